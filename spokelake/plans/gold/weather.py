@@ -27,10 +27,10 @@ def gold_daily_rides_weather(spark: SparkSession, data_dir: str, lake_dir: str |
     return Lake.at(spark, lake_dir).publish("gold", "daily_rides_weather", joined)
 
 
-def days_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def days_with_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """Each city's days that have ``rides``, ``TMAX`` and ``PRCP``, the last two in tenths of their units."""
-    weather = daily_elements(at_cities(read_table(spark, data_dir, "weather_year")), "TMAX", "PRCP").dropna()
-    return daily_rides(read_trips(spark, data_dir)).join(keyed_by_city(weather), ["city", "day"])
+    reported = daily_elements(at_cities(weather), "TMAX", "PRCP").dropna()
+    return daily_rides(trips).join(keyed_by_city(reported), ["city", "day"])
 
 
 def gold_rides_by_weather_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def gold_rides_by_weather_band(spark: SparkSession, data_dir: str) -> DataFrame:
     rain = F.when(F.col("PRCP") <= 0, "dry").when(F.col("PRCP") < _HEAVY_RAIN_TENTHS_MM, "light").otherwise("heavy")
     when_dry = F.max(F.when(F.col("rain") == "dry", F.col("avg_rides"))).over(Window.partitionBy("city", "temp_from_c"))
     return (
-        days_with_weather(spark, data_dir)
+        days_with_weather(read_trips(spark, data_dir), read_table(spark, data_dir, "weather_year"))
         .groupBy("city", band.alias("temp_from_c"), rain.alias("rain"))
         .agg(F.count("*").alias("days"), F.avg("rides").alias("avg_rides"))
         .withColumn("vs_dry", F.col("avg_rides") / when_dry)

@@ -11,7 +11,7 @@ from spokelake.functions.calendar import day_of, is_weekend
 from spokelake.operators.rides import departures
 from spokelake.plans.gold.weather import days_with_weather
 from spokelake.session import materialize_with
-from spokelake.sources.tables import read_trips
+from spokelake.sources.tables import read_table, read_trips
 
 # Predictors count as dependent on each other if their correlation matrix has a smaller determinant.
 _SINGULAR = 1e-12
@@ -42,7 +42,7 @@ def demand_weather_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     xs, y = list(predictors), "log_rides"
     moments = (
-        days_with_weather(spark, data_dir)
+        days_with_weather(read_trips(spark, data_dir), read_table(spark, data_dir, "weather_year"))
         .withColumns({**predictors, y: F.ln("rides")})
         .groupBy("city")
         .agg(
