@@ -1 +1 @@
-"""Column expressions: typed values from raw text, file names, calendars and geometry."""
+"""Column expressions: typed values from raw text, file names, calendars, geometry and aggregates."""

@@ -52,3 +52,10 @@ def measurement(name: str) -> Column:
 def category(name: str) -> Column:
     """A bike type or rider type without its case and space variants."""
     return F.lower(F.trim(name))
+
+
+def fingerprint(*names: str) -> Column:
+    """128 bits that stand for the columns' values, so that rows can be compared without being shuffled whole."""
+    # The hash passes over nulls, so it is told where they are.
+    content = [*names, *map(F.isnull, names)]
+    return F.struct(F.xxhash64(F.lit(1), *content).alias("high"), F.xxhash64(F.lit(2), *content).alias("low"))

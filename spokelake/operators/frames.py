@@ -5,8 +5,20 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+_LISTED_VALUES = 1000
+
+
+def local_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
+    """A few rows, or none, as a DataFrame that needs no Python worker to be read."""
+    columns = StructType.fromDDL(schema)
+    table = pa.Table.from_pylist([dict(zip(columns.names, row, strict=True)) for row in rows], to_arrow_schema(columns))
+    return spark.createDataFrame(table, columns)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -30,3 +42,12 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     aliases = {key: f"right_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
+
+
+def pruned_to(rows: DataFrame, partners: DataFrame, column: str) -> DataFrame:
+    """``rows`` made ready for an inner join with ``partners`` on ``column``, which does not change that join's result.
+
+    If the partners have few values, they become a filter, with which the scan passes over whole row groups.
+    """
+    values = [value for (value,) in partners.select(column).distinct().take(_LISTED_VALUES + 1)]
+    return rows if len(values) > _LISTED_VALUES else rows.where(F.col(column).isin(values))

@@ -1,8 +1,7 @@
-"""Graph algorithms as repeated joins. Links are rows from node ``a`` to node ``b``.
+"""Graph algorithms as repeated joins. Links are rows from node ``a`` to node ``b``, most with a ``weight``.
 
-Neither nodes nor links ever reach a single machine. Every few steps the state is written to scratch
-space, which keeps plans short and lets the work survive the loss of executors. Messages to a node are
-combined before they are shuffled, so a hub costs no more than its links.
+Every few steps the state is written to scratch space, which keeps plans short and lets the work survive the
+loss of executors. Messages to a node are combined before they are shuffled, so a hub costs no more than its links.
 """
 
 from __future__ import annotations
@@ -13,37 +12,56 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokelake.functions.aggregates import commonest
 from spokelake.session import materialize, materialize_with
 
 _RANK_STEPS = 6
 _PATH_STEPS = 4
 _LABEL_STEPS = 5
+# A node's state is its id, at most one other id, and a few numbers.
+_NUMBER_BYTES = 128
+BROADCAST_BYTES = 64 << 20
 
 
-def _nodes(links: DataFrame) -> DataFrame:
-    return links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    return links.unionByName(links.where(F.col("a") != F.col("b")).withColumns({"a": F.col("b"), "b": F.col("a")}))
-
-
-def _with_loops(links: DataFrame) -> DataFrame:
-    """Add a link of no weight from each node to itself. It carries the node's own state through a step."""
-    loops = _nodes(links).select(F.col("node").alias("a"), F.col("node").alias("b"), F.lit(0.0).alias("weight"))
-    return materialize(links.unionByName(loops), "links")
+class Graph:
+    """Weighted links and their nodes, both written to scratch space.
 
+    ``nodes`` has each ``node`` with its number of ``out_links`` and ``in_links``, and its ``out_weight``.
+    """
 
-def _step(state: DataFrame, links: DataFrame, *aggregates: Column) -> DataFrame:
-    """Send each node's state along its links, and aggregate what arrives at each node."""
-    return links.join(state.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node")).agg(*aggregates)
+    def __init__(self, links: DataFrame) -> None:
+        self.links = materialize(links, "links")
+        outgoing = F.col("side") == 0
+        nodes = (
+            self.links.select(F.posexplode(F.array("a", "b")).alias("side", "node"), "weight")
+            .groupBy("node")
+            .agg(
+                F.count_if(outgoing).alias("out_links"),
+                F.count_if(~outgoing).alias("in_links"),
+                F.sum(F.when(outgoing, F.col("weight"))).alias("out_weight"),
+            )
+        )
+        state_bytes = F.count("*") * (2 * F.zeroifnull(F.max(F.octet_length("node"))) + _NUMBER_BYTES)
+        self.nodes, seen = materialize_with(nodes, "nodes", state_bytes=state_bytes)
+        self._strategy = "broadcast" if seen["state_bytes"] <= BROADCAST_BYTES else "shuffle_hash"
+
+    def send(self, state: DataFrame, to_self: bool = False) -> DataFrame:
+        """Each link's receiving ``node`` and ``weight`` with its sender's state; ``to_self`` adds links without weight.
+
+        The links stay where they are if the state is known to be small enough to be broadcast.
+        """
+        links = self.links.select("a", "b", "weight")
+        if to_self:
+            links = links.unionByName(self.nodes.select("node", "node").toDF("a", "b"), allowMissingColumns=True)
+        return links.join(state.withColumnRenamed("node", "a").hint(self._strategy), "a").withColumnRenamed("b", "node")
 
 
 def _own(column: str) -> Column:
-    return F.max(F.when(F.col("a") == F.col("b"), F.col(column)))
+    """Aggregate that picks the value that a node has sent to itself."""
+    return F.max(F.when(F.col("weight").isNull(), F.col(column)))
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Weighted PageRank: a ``score`` per ``node``, summing to 1, each within ``tolerance`` of its exact value.
 
     The scores are proportional to the solution of y = 1 + damping * inflow(y), also where nodes have no
@@ -51,24 +69,26 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     than the fraction e. After every few steps, their results are mixed so as to leave the smallest error
     (reduced rank extrapolation), which about halves the number of steps.
     """
-    totals = materialize(links.groupBy("a").agg(F.sum("weight").alias("total")), "outflows")
-    shares = _with_loops(links.join(totals, "a").select("a", "b", (F.col("weight") / F.col("total")).alias("weight")))
     y = [f"y{step}" for step in range(_RANK_STEPS + 1)]
     errors = [F.col(after) - F.col(before) for before, after in zip(y, y[1:])]
-    products = F.array(*(F.zeroifnull(F.sum(one * other)) for one in errors for other in errors))
-
-    state = _nodes(shares).withColumn(y[0], F.lit(1 / (1 - damping)))
+    measures = {
+        "products": F.array(*(F.zeroifnull(F.sum(one * other)) for one in errors for other in errors)),
+        "total": F.zeroifnull(F.sum(F.abs(errors[-1]))),
+    }
+    state = graph.nodes.select("node", "out_weight", F.lit(1 / (1 - damping)).alias(y[0]))
     error, last_total, extrapolate = math.inf, math.inf, True
     while 2 * error > tolerance * (1 - error):
-        for done in range(1, len(y)):
-            advanced = (1 + damping * F.sum(F.col(y[done - 1]) * F.col("weight"))).alias(y[done])
-            state = _step(state, shares, *(_own(name).alias(name) for name in y[:done]), advanced)
-        state, seen = materialize_with(state, "ranks", products=products, total=F.zeroifnull(F.sum(F.abs(errors[-1]))))
+        for step in range(1, len(y)):
+            inflow = F.zeroifnull(F.sum(F.col(y[step - 1]) * F.col("weight") / F.col("out_weight")))
+            kept = (_own(name).alias(name) for name in ("out_weight", *y[:step]))
+            state = graph.send(state, to_self=True).groupBy("node").agg(*kept, (1 + damping * inflow).alias(y[step]))
+        state, seen = materialize_with(state, "ranks", **measures)
         # Plain steps are sure to shrink the total error; mixing is given up if it ever does worse than they would.
         extrapolate = extrapolate and seen["total"] <= last_total * damping**_RANK_STEPS
         last_total = seen["total"]
         mix, error = _best_mix(np.reshape(seen["products"], (_RANK_STEPS, _RANK_STEPS)), extrapolate)
-        state = state.select("node", sum(F.col(name) * float(part) for name, part in zip(y[1:], mix)).alias(y[0]))
+        mixed = sum(F.col(name) * float(part) for name, part in zip(y[1:], mix))
+        state = state.select("node", "out_weight", mixed.alias(y[0]))
     return state.select("node", (F.col(y[0]) / state.select(F.sum(y[0])).scalar()).alias("score"))
 
 
@@ -80,35 +100,47 @@ def _best_mix(products: np.ndarray, extrapolate: bool) -> tuple[np.ndarray, floa
     return mix, math.sqrt(mix @ padded @ mix)
 
 
-def shortest_paths(links: DataFrame, origin: str | None) -> DataFrame:
+def shortest_paths(graph: Graph, origin: str | None) -> DataFrame:
     """The least total ``weight`` from ``origin`` to each ``node`` as ``distance``; null where there is no way."""
-    links = _with_loops(links)
-    distance, before = F.col("distance"), F.col("before")
-    state = _nodes(links).withColumn("distance", F.when(F.col("node") == F.lit(origin), 0.0)).dropna()
+    distance, weight = F.col("distance"), F.col("weight")
+    improved = ~distance.eqNullSafe(F.col("before"))
+    state = graph.nodes.where(F.col("node") == F.lit(origin)).select(
+        "node", F.lit(0.0).alias("distance"), F.lit(None).cast("double").alias("before")
+    )
     while True:
         for _ in range(_PATH_STEPS):
-            state = _step(state, links, F.min(distance + F.col("weight")).alias("distance"), _own("distance").alias("before"))
-        state, seen = materialize_with(state, "distances", improved=F.count_if(~distance.eqNullSafe(before)))
+            state = (
+                graph.send(state, to_self=True)
+                .where(improved | weight.isNull())
+                .groupBy("node")
+                .agg(F.min(distance + F.zeroifnull(weight)).alias("distance"), _own("distance").alias("before"))
+            )
+        state, seen = materialize_with(state, "distances", improved=F.count_if(improved))
         if not seen["improved"]:
-            return _nodes(links).join(state.drop("before"), "node", "left")
+            return graph.nodes.join(state, "node", "left").select("node", "distance")
 
 
-def propagate_labels(links: DataFrame, steps: int) -> DataFrame:
-    """Each ``node``'s ``label`` after all nodes have, ``steps`` times at once, taken their neighbours' weightiest.
+def propagate_labels(graph: Graph, steps: int) -> DataFrame:
+    """Each ``node``'s ``label`` after all nodes have, ``steps`` times at once, taken the weightiest that reaches them.
 
-    Links have no direction and are given once. A node starts as its own label; ties go to the smallest.
+    A node starts as its own label, and ties go to the smallest.
     """
-    links = materialize(_both_ways(links), "links")
-    state = _nodes(links).withColumn("label", F.col("node"))
+    state = graph.nodes.select("node", F.col("node").alias("label"))
     for step in range(1, steps + 1):
-        votes = links.join(state.withColumnRenamed("node", "a"), "a").groupBy("b", "label").agg(F.sum("weight").alias("votes"))
-        winner = F.min_by("label", F.struct(-F.col("votes"), "label"))
-        state = votes.groupBy(F.col("b").alias("node")).agg(winner.alias("label"))
+        votes = graph.send(state).groupBy("node", "label").agg(F.sum("weight").alias("votes"))
+        state = votes.groupBy("node").agg(commonest("label", "votes"))
         if step % _LABEL_STEPS == 0 or step == steps:
             state = materialize(state, "labels")
     return state
 
 
+def both_ways(links: DataFrame) -> DataFrame:
+    """Each link and its reverse. A link from a node to itself stays one."""
+    a, b, sender = F.col("a"), F.col("b"), F.col("sender")
+    from_each_end = links.withColumn("sender", F.explode(F.when(a == b, F.array(a)).otherwise(F.array(a, b))))
+    return from_each_end.withColumns({"a": sender, "b": F.when(sender == a, b).otherwise(a)}).drop("sender")
+
+
 def connected_groups(nodes: DataFrame, links: DataFrame, leader: Column) -> DataFrame:
     """Each ``node`` with the ``leader`` and the ``size`` of the group that links, in either direction, connect it to.
 

@@ -1,4 +1,9 @@
-"""Exact quantiles of groups of any size."""
+"""Exact quantiles of groups of any size. Spark's own ``percentile`` would gather a whole group in one task.
+
+The input has a row per ``value`` of a group, which counts ``copies`` times. The result has, per group, its
+number ``n`` of values and a column for each named quantile. Quantile p is the value at position p * (n - 1)
+of the sorted values, interpolated between neighbours. ``bucket`` must never decrease as the value grows.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +11,13 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spokelake.operators.frames import join_groups
+from spokelake.session import materialize_with
+
+Bucketing = Callable[[Column], Column]
 
 
 def duration_bucket(seconds: Column) -> Column:
@@ -22,53 +30,71 @@ def degree_bucket(degrees: Column) -> Column:
     return F.floor(degrees * 100_000)
 
 
-def exact_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    quantiles: Mapping[str, float],
-    bucket: Callable[[Column], Column],
-    weight: str | None = None,
+def large_group_quantiles(
+    values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float], bucket: Bucketing
 ) -> DataFrame:
-    """Per group, the number ``n`` of its non-null values and a column for each of the named ``quantiles``.
-
-    Quantile p is the value at position p * (n - 1) of the sorted values, interpolated between neighbours.
-    A row counts ``weight`` times. ``bucket`` must never decrease as the value grows.
-
-    Spark's ``percentile`` gathers a whole group in one task. Here a histogram of the buckets shows which
-    of them hold the wanted positions, and only these few are sorted, each on its own.
-    """
-    counts = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, F.col(value).cast("double").alias("value"))
-        .agg((F.sum(weight) if weight else F.count("*")).alias("copies"))
-        .withColumn("bucket", bucket(F.col("value")))
-    )
-    group = Window.partitionBy(*keys)
+    """A histogram of the buckets shows which of them hold the wanted positions; only these few are sorted."""
+    counts = values.groupBy(*keys, "value").agg(F.sum("copies").alias("copies"), bucket(F.col("value")).alias("bucket"))
+    buckets = Window.partitionBy(*keys).orderBy("bucket")
     histogram = (
         counts.groupBy(*keys, "bucket")
         .agg(F.sum("copies").alias("size"))
-        .withColumns({"below": _total_before("size", group.orderBy("bucket")), "n": F.sum("size").over(group)})
+        .withColumns({"below": _total_before("size", buckets), "n": _total("size", buckets)})
     )
-    positions = {name: (F.col("n") - 1) * p for name, p in quantiles.items()}
     wanted = (
         (F.ceil(position) >= F.col("below")) & (F.floor(position) < F.col("below") + F.col("size"))
-        for position in positions.values()
+        for position in map(_position, quantiles.values())
     )
     in_bucket = Window.partitionBy(*keys, "bucket").orderBy("value")
-    ranked = join_groups(counts, histogram.where(reduce(or_, wanted)), [*keys, "bucket"]).withColumn(
-        "first_position", F.col("below") + _total_before("copies", in_bucket)
-    )
+    ranked = join_groups(counts, histogram.where(reduce(or_, wanted)), [*keys, "bucket"])
+    return _pick(ranked.withColumn("below", F.col("below") + _total_before("copies", in_bucket)), keys, quantiles)
+
+
+def many_group_quantiles(
+    values: DataFrame,
+    keys: Sequence[str],
+    quantiles: Mapping[str, float],
+    bucket: Bucketing,
+    sortable_rows: int = 250_000,
+) -> DataFrame:
+    """Groups of up to ``sortable_rows`` rows are simply sorted, and the others go to ``large_group_quantiles``.
+
+    The values are read more than once, so they should come from a written table.
+    """
+
+    def by_sorting(rows: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*keys).orderBy("value")
+        ranked = rows.withColumns({"below": _total_before("copies", group), "n": _total("copies", group)})
+        return _pick(ranked, keys, quantiles)
+
+    sizes = values.groupBy(*keys).count()
+    large, seen = materialize_with(sizes.where(F.col("count") > sortable_rows), "large-groups", groups=F.count("*"))
+    if not seen["groups"]:
+        return by_sorting(values)
+    in_large, in_small = (join_groups(values, large, keys, how) for how in ("semi", "anti"))
+    return by_sorting(in_small).unionByName(large_group_quantiles(in_large, keys, quantiles, bucket))
+
+
+def _pick(ranked: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
+    """The quantiles of values that know the size ``n`` of their group and how many of it sort ``below`` them."""
 
     def value_at(position: Column) -> Column:
-        return F.max(F.when(F.col("first_position") <= position, F.col("value")))
+        return F.max(F.when(F.col("below") <= position, F.col("value")))
 
     def interpolated(position: Column) -> Column:
         low, high = value_at(F.floor(position)), value_at(F.ceil(position))
         return low + (high - low) * (position - F.floor(position))
 
-    return ranked.groupBy(*keys, "n").agg(*(interpolated(position).alias(name) for name, position in positions.items()))
+    return ranked.groupBy(*keys, "n").agg(*(interpolated(_position(p)).alias(name) for name, p in quantiles.items()))
+
+
+def _position(quantile: float) -> Column:
+    return (F.col("n") - 1) * quantile
+
+
+def _total(column: str, ordered: WindowSpec) -> Column:
+    return F.sum(column).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
 
 
-def _total_before(column: str, ordered: Window) -> Column:
+def _total_before(column: str, ordered: WindowSpec) -> Column:
     return F.sum(column).over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)

@@ -11,7 +11,11 @@ from spokelake.functions.calendar import day_of
 from spokelake.functions.values import position, seconds_between, wall_clock
 from spokelake.operators.frames import with_computed
 from spokelake.schemas import RIDE_FIELDS
+from spokelake.session import materialize
 
+RIDE_KEY = ["ride_id", "city"]
+ROUTE = ["start_station_id", "end_station_id"]
+POSITIONS = ["start_lat", "start_lng", "end_lat", "end_lng"]
 # Of a ride's rows the greatest in these columns is current: the latest load, then the greatest content.
 PRECEDENCE = ("load_ts", *RIDE_FIELDS[1:], "source_file")
 
@@ -26,21 +30,27 @@ def newest_first(columns: Sequence[str] = PRECEDENCE) -> list[Column]:
     return [F.desc_nulls_last(name) for name in deciding]
 
 
-def current_rows(trips: DataFrame, *columns: str, within: Sequence[str] = ()) -> DataFrame:
-    """``city``, ``ride_id`` and ``columns`` of each ride's current row; with ``within``, of each such group's.
+def current_rows(trips: DataFrame, *columns: str) -> DataFrame:
+    """``city``, ``ride_id`` and ``columns`` of each ride's current row.
 
     Spark applies a filter on the first rank before the shuffle as well as after it, so of an id with very
     many rows only one per input partition is sent on.
     """
-    ride = Window.partitionBy("ride_id", "city", *within).orderBy(*newest_first(columns))
+    ride = Window.partitionBy(*RIDE_KEY).orderBy(*newest_first(columns))
     return (
         trips.where(F.col("ride_id").isNotNull())
         .withColumn("rank", F.row_number().over(ride))
         .where(F.col("rank") == 1)
-        .select(*within, "city", "ride_id", *columns)
+        .select("city", "ride_id", *columns)
     )
 
 
+def repeated_ids(trips: DataFrame) -> DataFrame:
+    """Each ``ride_id`` that has several rows, with the number of ``copies``, written to scratch space."""
+    counts = trips.where(F.col("ride_id").isNotNull()).groupBy("ride_id").agg(F.count("*").alias("copies"))
+    return materialize(counts.where(F.col("copies") > 1), "repeated-ids")
+
+
 def with_times(rows: DataFrame) -> DataFrame:
     """The rows that end after they start, with both times typed and the exact ``duration_s`` as a decimal."""
     typed = with_computed(rows, started_at=wall_clock("started_at"), ended_at=wall_clock("ended_at"))
@@ -60,12 +70,12 @@ def with_positions(rows: DataFrame) -> DataFrame:
 
 def timed_rides(trips: DataFrame, *columns: str) -> DataFrame:
     """The rides whose current row has usable times. An older row never stands in for a current one without."""
-    return with_times(current_rows(trips, "started_at", "ended_at", *columns))
+    return with_times(current_rows(trips, *dict.fromkeys(("started_at", "ended_at", *columns))))
 
 
 def located_rides(trips: DataFrame, *columns: str) -> DataFrame:
     """The timed rides that also have a well-formed ``start`` and ``end`` position."""
-    rides = with_positions(timed_rides(trips, "start_lat", "start_lng", "end_lat", "end_lng", *columns))
+    rides = with_positions(timed_rides(trips, *POSITIONS, *columns))
     return rides.where(F.col("start").isNotNull() & F.col("end").isNotNull())
 
 

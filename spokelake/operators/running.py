@@ -42,5 +42,5 @@ def daily_peaks(events: DataFrame, key: str) -> DataFrame:
     spans = instants.withColumns(
         {"first_at": at, "peak": F.col("ups") - F.col("downs"), "peak_at": at, "slot": slot_start(at, _SLOT_MINUTES)}
     )
-    slots = _chain(spans, [key, "slot"], "at")
+    slots = _chain(spans, ["slot", key], "at")
     return _chain(slots.withColumn("day", day_of("slot")), [key, "day"], "slot")

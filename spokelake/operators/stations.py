@@ -2,68 +2,65 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokelake.functions.aggregates import commonest
 from spokelake.functions.values import position
 from spokelake.operators.frames import with_computed
-from spokelake.operators.quantiles import degree_bucket, exact_quantiles
+from spokelake.operators.quantiles import degree_bucket, many_group_quantiles
 from spokelake.session import materialize
 
-
-def most_frequent_name(named: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
-    """Per group, the commonest non-null ``station_name``, the smallest on a tie, and the number of ``name_variants``."""
-    counts = (
-        named.where(F.col("station_name").isNotNull())
-        .groupBy(*keys, "station_name")
-        .agg((F.sum(weight) if weight else F.count("*")).alias("uses"))
-    )
-    commonest = F.min_by("station_name", F.struct(-F.col("uses"), "station_name"))
-    return counts.groupBy(*keys).agg(commonest.alias("station_name"), F.count("*").alias("name_variants"))
+_AXES = ("lat", "lng")
 
 
-def median_positions(sightings: DataFrame) -> DataFrame:
-    """Each station's ``position``: the separate medians of its well-formed ``lat`` and ``lng`` texts.
+def sightings(trips: DataFrame, *sides: str) -> DataFrame:
+    """How the raw rows describe the stations at their 'start' or 'end' sides, written to scratch space.
 
-    A row counts as often as ``mentions`` says. Stations without a well-formed position give no row.
+    A row is a ``station_id`` with a ``station_name`` and a ``point``, which is null unless it is well-formed, and
+    how many ``mentions`` and, among them, ``departures`` say so. Equal texts are counted before they are parsed.
     """
-    located = with_computed(sightings, point=position("lat", "lng")).select("station_id", "mentions", "point.*")
-    degrees = located.unpivot(["station_id", "mentions"], ["lat", "lng"], "axis", "degrees")
-    medians = exact_quantiles(degrees, ["station_id", "axis"], "degrees", {"median": 0.5}, degree_bucket, "mentions")
-    axes = (F.max(F.when(F.col("axis") == axis, F.col("median"))).alias(axis) for axis in ("lat", "lng"))
+    columns = ("station_id", "station_name", *_AXES)
+    mentions = (
+        F.struct(*(F.col(f"{side}_{name}").alias(name) for name in columns), F.lit(side == "start").alias("is_start"))
+        for side in sides
+    )
+    counted = (
+        trips.select(F.inline(F.array(*mentions)))
+        .where(F.col("station_id").isNotNull())
+        .groupBy(*columns)
+        .agg(F.count("*").alias("mentions"), F.count_if("is_start").alias("departures"))
+    )
+    return materialize(with_computed(counted, point=position(*_AXES)).drop(*_AXES), "sightings")
+
+
+def median_positions(seen: DataFrame) -> DataFrame:
+    """Each station's ``position``: the separate medians of the latitudes and longitudes at which it was seen."""
+    degrees = seen.where(F.col("point").isNotNull()).select(
+        "station_id",
+        F.posexplode(F.array(*(f"point.{axis}" for axis in _AXES))).alias("axis", "value"),
+        F.col("mentions").alias("copies"),
+    )
+    medians = many_group_quantiles(degrees, ["station_id", "axis"], {"median": 0.5}, degree_bucket)
+    axes = (F.max(F.when(F.col("axis") == index, F.col("median"))).alias(axis) for index, axis in enumerate(_AXES))
     return medians.groupBy("station_id").agg(F.struct(*axes).alias("position"))
 
 
 def station_profiles(trips: DataFrame) -> DataFrame:
     """One row per station id that any raw row mentions, as its start or its end.
 
-    The columns are ``station_id``, ``station_name``, ``name_variants``, ``position``, ``departures`` and
-    ``arrivals``. The rides are read once and reduced to their distinct sightings before anything is parsed.
+    The columns are ``station_id``, ``station_name``, ``name_variants``, ``departures``, ``arrivals`` and ``position``.
     """
-    sides = (
-        F.struct(
-            F.col(f"{side}_station_id").alias("station_id"),
-            F.col(f"{side}_station_name").alias("station_name"),
-            F.col(f"{side}_lat").alias("lat"),
-            F.col(f"{side}_lng").alias("lng"),
-            F.lit(side == "start").alias("is_start"),
-        )
-        for side in ("start", "end")
-    )
-    sightings = materialize(
-        trips.select(F.inline(F.array(*sides)))
-        .where(F.col("station_id").isNotNull())
-        .groupBy("station_id", "station_name", "lat", "lng")
-        .agg(F.count("*").alias("mentions"), F.count_if("is_start").alias("departures")),
-        "sightings",
-    )
-    traffic = sightings.groupBy("station_id").agg(
-        F.sum("departures").alias("departures"), F.sum(F.col("mentions") - F.col("departures")).alias("arrivals")
-    )
+    seen = sightings(trips, "start", "end")
     return (
-        traffic.join(most_frequent_name(sightings, ["station_id"], "mentions"), "station_id", "left")
-        .join(median_positions(sightings), "station_id", "left")
-        .fillna({"name_variants": 0})
+        seen.groupBy("station_id", "station_name")
+        .agg(F.sum("mentions").alias("mentions"), F.sum("departures").alias("departures"))
+        .groupBy("station_id")
+        .agg(
+            commonest("station_name", "mentions"),
+            F.count("station_name").alias("name_variants"),
+            F.sum("departures").alias("departures"),
+            F.sum(F.col("mentions") - F.col("departures")).alias("arrivals"),
+        )
+        .join(median_positions(seen), "station_id", "left")
     )

@@ -7,10 +7,9 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokelake.operators.rides import with_times
+from spokelake.operators.rides import ROUTE, with_times
 from spokelake.sources.tables import read_trips
 
-_ROUTE = ["start_station_id", "end_station_id"]
 # 2**14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
@@ -21,7 +20,7 @@ _MERGE_GROUPS = 256
 
 def approx_distinct_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rows and estimate distinct rides and routes per file, per city and overall, to expose doubled loads."""
-    start, end = map(F.col, _ROUTE)
+    start, end = map(F.col, ROUTE)
     hashes = {
         "rides": F.when(F.col("ride_id").isNotNull(), F.xxhash64("ride_id")),
         "routes": F.when(start.isNotNull() & end.isNotNull(), F.xxhash64(start, end)),
@@ -53,17 +52,18 @@ def approx_frequent_routes(spark: SparkSession, data_dir: str, min_share: float
     tracked, reported = math.ceil(10 / min_share), math.ceil(2 / min_share)
     sketches = (
         read_trips(spark, data_dir)
-        .dropna(subset=_ROUTE)
-        .select(F.to_json(F.array(*_ROUTE)).alias("route"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        .dropna(subset=ROUTE)
+        .select(F.to_json(F.array(*ROUTE)).alias("route"), (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(route, {tracked})").alias("sketch"), F.count("*").alias("rides"))
+        # A constant key gives no row without input, where a plain aggregate would fail to combine nothing.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"), F.sum("rides").alias("total_rides"))
     )
     ends = F.from_json("item", "array<string>")
     return (
-        sketches.where(F.col("total_rides") > 0)
-        .select("total_rides", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
+        sketches.select("total_rides", F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")))
         .where(F.col("count") / F.col("total_rides") >= min_share)
         .select(ends[0], ends[1], "count", "total_rides")
-        .toDF(*_ROUTE, "approx_rides", "total_rides")
+        .toDF(*ROUTE, "approx_rides", "total_rides")
     )

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from itertools import combinations
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokelake.cities import each_city
-from spokelake.functions.calendar import month_label
+from spokelake.functions.aggregates import rides_by_rider_type
+from spokelake.functions.calendar import month_label, month_of
 from spokelake.functions.geo import metres_between
 from spokelake.functions.values import category
-from spokelake.operators.quantiles import duration_bucket, exact_quantiles
-from spokelake.operators.rides import current_rows, located_rides, timed_rides, with_start_time
+from spokelake.operators.quantiles import duration_bucket, large_group_quantiles
+from spokelake.operators.rides import ROUTE, current_rows, located_rides, timed_rides, with_start_time
 from spokelake.operators.running import daily_peaks
 from spokelake.schemas import RIDER_TYPES
 from spokelake.sources.tables import read_trips
@@ -18,11 +21,6 @@ from spokelake.sources.tables import read_trips
 _LAST_KM_BAND = 10
 
 
-def rides_by_rider_type() -> list[Column]:
-    """The aggregates ``member_rides`` and ``casual_rides``."""
-    return [F.count_if(category("member_casual") == rider).alias(f"{rider}_rides") for rider in RIDER_TYPES]
-
-
 def gold_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show members' and casual riders' rides, and shares of them, for every hour of the week (Monday is 1)."""
     rides = with_start_time(current_rows(read_trips(spark, data_dir), "started_at", "member_casual"))
@@ -58,7 +56,7 @@ def gold_ridership_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     finest = rides.groupBy(*dimensions, "start_station_id").agg(
         F.count("*").alias("rides"), F.sum(F.col("duration_s").cast("double")).alias("seconds")
     )
-    subsets = [[name for bit, name in enumerate(dimensions) if chosen >> bit & 1] for chosen in range(2 ** len(dimensions))]
+    subsets = (subset for size in range(len(dimensions) + 1) for subset in combinations(dimensions, size))
     per_station = finest.groupingSets(
         [["start_station_id", *subset] for subset in subsets], "start_station_id", *dimensions
     ).agg(F.grouping_id().cast("int").alias("level"), F.sum("rides").alias("rides"), F.sum("seconds").alias("seconds"))
@@ -71,30 +69,34 @@ def gold_ridership_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_top_routes(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """Rank the most ridden station pairs of each city and month, with their share of all rides between stations."""
-    route, month = ["start_station_id", "end_station_id"], ["city", "yyyymm"]
-    docked = read_trips(spark, data_dir).dropna(subset=["ride_id", *route]).select("city", "ride_id", "started_at", *route)
+    month = ["city", "month"]
     routes = (
-        with_start_time(docked)
-        .groupBy("city", month_label("started_at").alias("yyyymm"), *route)
+        with_start_time(read_trips(spark, data_dir).dropna(subset=["ride_id", *ROUTE]))
+        .groupBy("city", month_of("started_at").alias("month"), *ROUTE)
         .agg(F.count_distinct("ride_id").alias("rides"))
     )
     # The filter on the rank is applied before the shuffle too, so a month's routes never meet in one task.
-    rank = F.row_number().over(Window.partitionBy(*month).orderBy(F.desc("rides"), *route))
+    rank = F.row_number().over(Window.partitionBy(*month).orderBy(F.desc("rides"), *ROUTE))
     return (
         routes.withColumn("rank", rank)
         .where(F.col("rank") <= places)
         .join(routes.groupBy(*month).agg(F.sum("rides").alias("total")), month)
-        .select(*month, "rank", *route, "rides", (F.col("rides") / F.col("total")).alias("share"))
+        .withColumns({"yyyymm": month_label("month"), "share": F.col("rides") / F.col("total")})
+        .select("city", "yyyymm", "rank", *ROUTE, "rides", "share")
     )
 
 
 def gold_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact median, 90th and 99th percentile and maximum of ride duration per city, month and rider type."""
-    rides = timed_rides(read_trips(spark, data_dir), "member_casual").withColumns(
-        {"yyyymm": month_label("started_at"), "member_casual": category("member_casual")}
+    durations = timed_rides(read_trips(spark, data_dir), "member_casual").select(
+        "city",
+        month_label("started_at").alias("yyyymm"),
+        category("member_casual").alias("member_casual"),
+        F.col("duration_s").cast("double").alias("value"),
+        F.lit(1).alias("copies"),
     )
     quantiles = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99, "max_s": 1.0}
-    result = exact_quantiles(rides, ["city", "yyyymm", "member_casual"], "duration_s", quantiles, duration_bucket)
+    result = large_group_quantiles(durations, ["city", "yyyymm", "member_casual"], quantiles, duration_bucket)
     return result.withColumnRenamed("n", "rides")
 
 
@@ -112,8 +114,8 @@ def gold_distance_speed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_peak_rides_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each day's largest number of rides in progress per city, and when it was first reached."""
-    ends = (F.struct(F.col(at).alias("at"), F.lit(at == "started_at").alias("is_up")) for at in ("started_at", "ended_at"))
-    days = daily_peaks(timed_rides(read_trips(spark, data_dir)).select("city", F.inline(F.array(*ends))), "city")
+    ends = F.expr("stack(2, started_at, true, ended_at, false)").alias("at", "is_up")
+    days = daily_peaks(timed_rides(read_trips(spark, data_dir)).select("city", ends), "city")
     earlier_days = Window.partitionBy("city").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     overnight = F.zeroifnull(F.sum(F.col("ups") - F.col("downs")).over(earlier_days))
     midnight = F.col("day").cast("timestamp_ntz")

@@ -11,11 +11,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokelake.functions.aggregates import commonest
 from spokelake.functions.calendar import day_of, is_weekend, month_of
 from spokelake.functions.values import category
 from spokelake.operators.frames import stack
-from spokelake.operators.rides import timed_rides
-from spokelake.operators.stations import most_frequent_name
+from spokelake.operators.rides import ROUTE, timed_rides
 from spokelake.session import materialize, run_together
 from spokelake.sources.lake import Lake
 from spokelake.sources.tables import read_trips
@@ -47,8 +47,8 @@ def _date_key(time: str) -> Column:
 
 def build_star_schema(trips: DataFrame) -> StarSchema:
     """The model of the clean rides. A missing station or rider type refers to the dimension's unknown member."""
-    columns = ["start_station_name", "start_station_id", "end_station_id", "member_casual"]
-    rides = materialize(timed_rides(trips, *columns).withColumn("member_casual", category("member_casual")), "rides")
+    rides = timed_rides(trips, "start_station_name", *ROUTE, "member_casual").drop("ended_at")
+    rides = materialize(rides.withColumn("member_casual", category("member_casual")), "rides")
     fact = rides.select(
         "city",
         "ride_id",
@@ -68,11 +68,13 @@ def build_star_schema(trips: DataFrame) -> StarSchema:
         (F.weekday("day") + 1).alias("weekday"),
         is_weekend("day").alias("is_weekend"),
     )
-    named = rides.select("start_station_id", "start_station_name").toDF("station_id", "station_name")
+    starts_at_station = (F.col("side") == 0) & F.col("station_id").isNotNull()
     stations = (
-        rides.select(F.explode(F.array("start_station_id", "end_station_id")).alias("station_id"))
-        .distinct()
-        .join(most_frequent_name(named, ["station_id"]), "station_id", "left")
+        rides.select(F.posexplode(F.array(*ROUTE)).alias("side", "station_id"), "start_station_name")
+        .groupBy("station_id", F.when(starts_at_station, F.col("start_station_name")).alias("station_name"))
+        .count()
+        .groupBy("station_id")
+        .agg(commonest("station_name", "count"))
         .select(_member_key("station_id").alias("station_key"), "station_id", "station_name")
     )
     riders = rides.select("member_casual").distinct().select(_member_key("member_casual").alias("rider_key"), "*")
@@ -98,15 +100,16 @@ def key_faults(model: StarSchema) -> DataFrame:
 def monthly_station_rides(model: StarSchema) -> DataFrame:
     """Rides and riding time per city, month, weekend or not, start station and rider type."""
     # The calendar bounds the date dimension. The others grow, and are joined only after the fact is summed.
+    when = ["city", "month", "is_weekend"]
     totals = (
         model.fact_rides.join(F.broadcast(model.dim_date), "date_key")
-        .groupBy("city", "month", "is_weekend", F.col("start_station_key").alias("station_key"), "rider_key")
+        .groupBy(*when, F.col("start_station_key").alias("station_key"), "rider_key")
         .agg(F.count("*").alias("rides"), F.sum("duration_s").cast("double").alias("total_seconds"))
     )
     return (
         totals.join(model.dim_station.withColumnRenamed("station_id", "start_station_id"), "station_key")
         .join(model.dim_rider, "rider_key")
-        .select("city", "month", "is_weekend", "start_station_id", "member_casual", "station_name", "rides", "total_seconds")
+        .select(*when, "start_station_id", "member_casual", "station_name", "rides", "total_seconds")
     )
 
 

@@ -6,19 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokelake.functions.calendar import month_number, month_of
-from spokelake.operators.rides import departures, timed_rides
+from spokelake.operators.rides import ROUTE, departures, timed_rides
 from spokelake.operators.running import daily_peaks
+from spokelake.session import materialize
 from spokelake.sources.tables import read_trips
 
 
 def gold_station_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each station's daily outflow and inflow, and how many bikes it needed at midnight to never run empty."""
-    rides = timed_rides(read_trips(spark, data_dir), "start_station_id", "end_station_id")
-    ends = F.array(
-        F.struct(F.col("start_station_id").alias("station_id"), F.col("started_at").alias("at"), F.lit(True).alias("is_up")),
-        F.struct(F.col("end_station_id").alias("station_id"), F.col("ended_at").alias("at"), F.lit(False).alias("is_up")),
+    ends = F.expr("stack(2, start_station_id, started_at, true, end_station_id, ended_at, false)")
+    events = (
+        timed_rides(read_trips(spark, data_dir), *ROUTE)
+        .select(ends.alias("station_id", "at", "is_up"))
+        .where(F.col("station_id").isNotNull())
     )
-    events = rides.select(F.inline(ends)).where(F.col("station_id").isNotNull())
     return daily_peaks(events, "station_id").select(
         "station_id",
         "day",
@@ -31,10 +32,11 @@ def gold_station_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_station_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each station's monthly departures against the month and the year before, with its rank in the month."""
-    monthly = (
+    monthly = materialize(
         departures(read_trips(spark, data_dir).where(F.col("ride_id").isNotNull()), "ride_id")
         .groupBy("station_id", month_of("started_at").alias("month"))
-        .agg(F.count_distinct("ride_id").alias("rides"))
+        .agg(F.count_distinct("ride_id").alias("rides")),
+        "monthly-rides",
     )
     # Ranks come from a histogram of the ride counts, so that no task has to sort all stations of a month.
     busier = Window.partitionBy("month").orderBy(F.desc("rides")).rowsBetween(Window.unboundedPreceding, -1)
@@ -45,10 +47,10 @@ def gold_station_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame
         months = Window.partitionBy("station_id").orderBy("month_no").rangeBetween(first, last)
         return F.zeroifnull(F.sum("rides").over(months))
 
-    earlier = {"prev_month_rides": rides_in(-1, -1), "prev_year_rides": rides_in(-12, -12), "rides_12m": rides_in(-11, 0)}
+    earlier = {"prev_month_rides": (-1, -1), "prev_year_rides": (-12, -12), "rides_12m": (-11, 0)}
     return (
         monthly.withColumn("month_no", month_number("month"))
-        .withColumns(earlier)
+        .withColumns({name: rides_in(*months) for name, months in earlier.items()})
         .join(ranks, ["month", "rides"])
         .select(
             "station_id",

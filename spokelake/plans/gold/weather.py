@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spokelake.functions.aggregates import rides_by_rider_type
 from spokelake.functions.calendar import day_of, month_of
 from spokelake.operators.observations import at_cities, daily_elements, daily_metrics, keyed_by_city, observations
 from spokelake.operators.rides import current_rows, daily_rides, with_start_time
-from spokelake.plans.gold.ridership import rides_by_rider_type
 from spokelake.sources.lake import Lake
 from spokelake.sources.tables import read_table, read_trips
 

@@ -61,13 +61,12 @@ def _unseen_uploads(table: BronzeTable, uploads: DataFrame) -> DataFrame:
 def write_records(table: BronzeTable, uploads: DataFrame) -> None:
     """First step of a load: write the records of the unseen uploads, if there are any, under one ``load_ts``."""
     feed = table.feed
-    unseen, extent = materialize_with(
-        _unseen_uploads(table, uploads.where(feed.accepts())), "unseen-files", earliest=F.min("modified_at")
-    )
+    uploads = uploads.where(feed.accepts())
+    unseen, extent = materialize_with(_unseen_uploads(table, uploads), "unseen-files", earliest=F.min("modified_at"))
     if extent["earliest"] is None:
         return
-    # These filters reach the scan, which then passes over the content of what was uploaded before.
-    recent = uploads.where((F.col("stage") == feed.stage) & (F.col("modified_at") >= moment(extent["earliest"])))
+    # This filter reaches the scan, which then passes over the content of what was uploaded before.
+    recent = uploads.where(F.col("modified_at") >= moment(extent["earliest"]))
     files = (
         recent.join(unseen, stages.UPLOAD_KEY)
         .withColumn("md5", F.md5("content"))

@@ -47,7 +47,7 @@ def refresh(
             raise
     if WEATHER_TASK in tasks:
         trip_tables = [lake.bronze(feed) for feed in FEEDS_OF_TASK[TRIPS_TASK]]
-        if any(table.has_unread_rows(WEATHER_TASK) for table in trip_tables):
+        if any(table.unread_rows(WEATHER_TASK) for table in trip_tables):
             run.execute(WEATHER_TASK)
             for table in trip_tables:
                 table.advance(WEATHER_TASK)

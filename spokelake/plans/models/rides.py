@@ -1,12 +1,17 @@
-"""Models of single rides. They learn from the rides before a cut-off and are applied to the rides from then on."""
+"""Models of single rides. They learn from the rides before a cut-off and are applied to the rides from then on.
+
+A ride is described by a few *traits*, each with a small number of values. Training rides with equal traits
+are summed into one weighted row, so every ride counts while the fit iterates over a table of bounded size.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +19,8 @@ from spokelake.functions.calendar import is_weekend, moment
 from spokelake.functions.geo import metres_between
 from spokelake.functions.values import category
 from spokelake.operators.frames import join_groups
-from spokelake.operators.rides import located_rides, timed_rides, with_positions
-from spokelake.schemas import RIDE_FIELDS, RIDER_TYPES
+from spokelake.operators.rides import POSITIONS, located_rides, timed_rides, with_positions
+from spokelake.schemas import RIDER_TYPES
 from spokelake.session import materialize, materialize_with
 from spokelake.sources.tables import read_trips
 
@@ -23,107 +28,105 @@ CUT_OFF = datetime(2025, 10, 1)
 
 # Enough of a penalty to keep constant or dependent features from making the fit singular.
 _RIDGE = 1e-4
-# Values outside these ranges come from bikes that were not docked properly or from bad positions. They are
-# held at the limits, so that they do not pull the fit.
+# Values outside these ranges come from bikes that were not docked properly or from bad positions.
 _USUAL_SECONDS = (30, 3 * 3600)
 _USUAL_METRES = (100, 30_000)
 # Rides at the network's casual share that are added to each station's own.
 _STATION_PRIOR = 20
 
 
-def _flag(condition: Column) -> Column:
-    return condition.eqNullSafe(True).cast("double")
-
-
 def _held(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def _waves(name: str, turns: Column, harmonics: int) -> dict[str, Column]:
-    """A point of a daily or yearly cycle as sines and cosines."""
-    return {
-        f"{name}_{wave.__name__}{k}": wave(turns * (2 * math.pi * k))
-        for k in range(1, harmonics + 1)
-        for wave in (F.sin, F.cos)
-    }
+def _in_steps(value: Column, step: float) -> Column:
+    return F.rint(value / step) * step
 
 
-def _trip_features() -> dict[str, Column]:
-    """What is known of a ride at its start, given its destination; ``metres`` is the distance to that."""
-    metres, (near, far) = F.col("metres"), _USUAL_METRES
+def _flags(**conditions: Column) -> dict[str, Column]:
+    return {name: condition.eqNullSafe(True) for name, condition in conditions.items()}
+
+
+def _start_traits(distance_step: float) -> dict[str, Column]:
+    """What is known of a ride at its start, given that its destination is ``metres`` away."""
+    metres, hour, (near, far) = F.col("metres"), F.hour("started_at"), _USUAL_METRES
     return {
-        "log_metres": F.when(metres.between(near, far), F.ln(metres / near)).otherwise(0.0),
-        "back_at_start": _flag(metres < 1),
-        "unknown_distance": 1 - _flag(metres <= far),
-        "electric": _flag(category("rideable_type") == "electric_bike"),
-        "weekend": _flag(is_weekend("started_at")),
-        **_waves("day", (F.hour("started_at") + F.minute("started_at") / 60) / 24, harmonics=3),
+        "log_metres": F.when(metres.between(near, far), _in_steps(F.ln(metres / near), distance_step)).otherwise(0.0),
+        **_flags(
+            back_at_start=metres < 1,
+            known_distance=metres <= far,
+            electric=category("rideable_type") == "electric_bike",
+            weekend=is_weekend("started_at"),
+            morning=hour.between(5, 9),
+            midday=hour.between(10, 15),
+        ),
     }
 
 
-def _fitted(estimator: LinearRegression | GeneralizedLinearRegression, training: DataFrame, features: list[str]) -> Column:
-    """Fit a linear model to ``label`` and return its linear predictor as a plain expression."""
-    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(training)
-    model = estimator.setRegParam(_RIDGE).fit(vectors.select("features", "label"))
-    return sum((F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+def _fit(rides: DataFrame, traits: Collection[str], family: str, default: float) -> Column:
+    """Fit a linear model to the rides that have a ``label``, and return its prediction as a plain expression."""
+    groups = rides.dropna(subset=["label"]).groupBy(*traits).agg(F.avg("label").alias("label"), F.count("*").alias("n"))
+    groups, seen = materialize_with(groups, "training-groups", lowest=F.min("label"), highest=F.max("label"))
+    if seen["lowest"] == seen["highest"]:
+        return F.lit(default if seen["lowest"] is None else seen["lowest"])
+    features = [F.col(name).cast("double") for name in traits]
+    estimator = GeneralizedLinearRegression(family=family, weightCol="n", regParam=_RIDGE, tol=1e-2)
+    model = estimator.fit(groups.withColumn("features", array_to_vector(F.array(*features))))
+    linear = sum((value * float(weight) for value, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+    return 1 / (1 + F.exp(-linear)) if family == "binomial" else linear
+
+
+def _examples(rides: DataFrame, cut_off: datetime, label: Column, columns: Mapping[str, Column]) -> DataFrame:
+    """The rides with ``columns``. Those before the cut-off get the ``label``, the others keep their ``ride_id``."""
+    is_new = F.col("started_at") >= moment(cut_off)
+    return rides.withColumn("metres", metres_between(F.col("start"), F.col("end"))).select(
+        "city",
+        F.when(is_new, F.col("ride_id")).alias("ride_id"),
+        F.when(~is_new, label).alias("label"),
+        *(value.alias(name) for name, value in columns.items()),
+    )
 
 
 def ride_duration_model(spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF) -> DataFrame:
     """Predict how long each ride from ``cut_off`` on takes, by a linear model of the logarithm of the duration."""
-    features = {**_trip_features(), "casual": _flag(category("member_casual") == "casual")}
-    is_training = F.col("is_training")
-    rides, seen = materialize_with(
-        located_rides(read_trips(spark, data_dir), "rideable_type", "member_casual")
-        .withColumn("metres", metres_between(F.col("start"), F.col("end")))
-        .withColumns({**features, "is_training": F.col("started_at") < moment(cut_off)})
-        .select("city", "ride_id", F.col("duration_s").cast("double").alias("actual_s"), "is_training", *features),
-        "ride-features",
-        training_rides=F.count_if(is_training),
-    )
-    shortest, longest = map(math.log, _USUAL_SECONDS)
-    log_seconds = F.lit((shortest + longest) / 2)
-    if seen["training_rides"]:
-        training = rides.where(is_training).withColumn("label", _held(F.ln("actual_s"), shortest, longest))
-        log_seconds = _held(_fitted(LinearRegression(solver="normal"), training, list(features)), shortest, longest)
-    return rides.where(~is_training).select("city", "ride_id", "actual_s", F.exp(log_seconds).alias("predicted_s"))
+    traits = {**_start_traits(distance_step=0.02), **_flags(casual=category("member_casual") == "casual")}
+    seconds, (shortest, longest) = F.col("duration_s").cast("double"), map(math.log, _USUAL_SECONDS)
+    located = located_rides(read_trips(spark, data_dir), "rideable_type", "member_casual")
+    examples = _examples(located, cut_off, _held(F.ln(seconds), shortest, longest), {"actual_s": seconds, **traits})
+    rides = materialize(examples, "ride-traits")
+    log_seconds = _held(_fit(rides, traits, "gaussian", default=(shortest + longest) / 2), shortest, longest)
+    new_rides = rides.where(F.col("ride_id").isNotNull())
+    return new_rides.select("city", "ride_id", "actual_s", F.exp(log_seconds).alias("predicted_s"))
 
 
 def rider_type_classifier(spark: SparkSession, data_dir: str, cut_off: datetime = CUT_OFF) -> DataFrame:
     """Give the chance that each ride from ``cut_off`` on is a casual rider's, by logistic regression.
 
-    The features are the ride's time, pace and bike, and the casual share of earlier rides from its station.
+    The traits are the ride's time, pace and bike, and the casual share of earlier rides from its station.
     """
-    features = {
-        **_trip_features(),
-        **_waves("year", F.dayofyear("started_at") / 365.25, harmonics=1),
-        "log_seconds": F.ln(_held(F.col("duration_s").cast("double"), *_USUAL_SECONDS)),
+    month, rider = F.month("started_at"), category("member_casual")
+    traits = {
+        **_start_traits(distance_step=0.2),
+        **_flags(summer=month.between(5, 9)),
+        "log_seconds": _in_steps(F.ln(_held(F.col("duration_s").cast("double"), *_USUAL_SECONDS)), 0.2),
     }
-    rider, is_casual, is_new = category("member_casual"), F.col("is_casual"), F.col("is_new")
-    columns = (name for name in RIDE_FIELDS if name not in ("ride_id", "started_at", "ended_at"))
+    is_casual = F.when(rider.isin(*RIDER_TYPES), rider == "casual")
+    timed = timed_rides(read_trips(spark, data_dir), "rideable_type", "start_station_id", *POSITIONS, "member_casual")
+    columns = {"is_casual": is_casual, "station_id": F.col("start_station_id"), **traits}
     rides, seen = materialize_with(
-        with_positions(timed_rides(read_trips(spark, data_dir), *columns))
-        .withColumn("metres", metres_between(F.col("start"), F.col("end")))
-        .withColumn("is_casual", F.when(rider.isin(*RIDER_TYPES), rider == "casual"))
-        .withColumn("is_new", F.col("started_at") >= moment(cut_off))
-        .withColumns({**features, "label": F.when(~is_new, is_casual.cast("double"))})
-        .select("city", "ride_id", "start_station_id", "is_casual", "is_new", "label", *features),
-        "ride-features",
-        casual=F.count_if(F.col("label") == 1),
-        members=F.count_if(F.col("label") == 0),
+        _examples(with_positions(timed), cut_off, is_casual.cast("double"), columns),
+        "ride-traits",
+        casual_share=(F.count_if(F.col("label") == 1) + 1) / (F.count("label") + 2),
     )
-    casual_share = (seen["casual"] + 1) / (seen["casual"] + seen["members"] + 2)
-    chance = F.lit(casual_share)
-    if seen["casual"] and seen["members"]:
-        rides = _with_station_odds(rides, casual_share)
-        logistic = GeneralizedLinearRegression(family="binomial", tol=1e-2)
-        chance = 1 / (1 + F.exp(-_fitted(logistic, rides.dropna(subset=["label"]), [*features, "station_odds"])))
-    return rides.where(is_new).select("city", "ride_id", "is_casual", chance.alias("p_casual"))
+    rides = _with_station_odds(rides, seen["casual_share"])
+    chance = _fit(rides, [*traits, "station_odds"], "binomial", default=seen["casual_share"])
+    return rides.where(F.col("ride_id").isNotNull()).select("city", "ride_id", "is_casual", chance.alias("p_casual"))
 
 
 def _with_station_odds(rides: DataFrame, casual_share: float) -> DataFrame:
     """Add the log odds of a casual rider at the ride's start station. A ride's own label never counts for it."""
-    stations = rides.groupBy("start_station_id").agg(F.sum("label").alias("casual"), F.count("label").alias("labelled"))
+    stations = rides.groupBy("station_id").agg(F.sum("label").alias("casual"), F.count("label").alias("labelled"))
     casual = F.zeroifnull("casual") - F.zeroifnull("label") + _STATION_PRIOR * casual_share
     labelled = F.col("labelled") - F.col("label").isNotNull().cast("int") + _STATION_PRIOR
-    joined = join_groups(rides, materialize(stations, "station-shares"), ["start_station_id"])
-    return joined.withColumn("station_odds", F.ln(casual / (labelled - casual)))
+    joined = join_groups(rides, materialize(stations, "station-shares"), ["station_id"])
+    return joined.withColumn("station_odds", _in_steps(F.ln(casual / (labelled - casual)), 0.5))

@@ -5,60 +5,54 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokelake.operators.graph import connected_groups, page_rank, propagate_labels, shortest_paths
-from spokelake.operators.quantiles import duration_bucket, exact_quantiles
-from spokelake.operators.rides import timed_rides
+from spokelake.functions.aggregates import commonest
+from spokelake.operators.graph import Graph, both_ways, connected_groups, page_rank, propagate_labels, shortest_paths
+from spokelake.operators.quantiles import duration_bucket, many_group_quantiles
+from spokelake.operators.rides import ROUTE, timed_rides
 from spokelake.session import materialize
 from spokelake.sources.tables import read_trips
 
-_ENDS = ("start_station_id", "end_station_id")
-
 
 def _links(trips: DataFrame, a: Column, b: Column) -> DataFrame:
     """Pairs of stations, weighted by their number of distinct rides."""
-    docked = trips.dropna(subset=["ride_id", *_ENDS])
+    docked = trips.dropna(subset=["ride_id", *ROUTE])
     return docked.groupBy(a.alias("a"), b.alias("b")).agg(F.count_distinct("ride_id").alias("weight"))
 
 
-def _two_way_links(trips: DataFrame) -> DataFrame:
-    return _links(trips, F.least(*_ENDS), F.greatest(*_ENDS))
+def _undirected_links(trips: DataFrame) -> DataFrame:
+    return _links(trips, F.least(*ROUTE), F.greatest(*ROUTE))
 
 
 def station_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank stations by how much of the network's bike flow passes through them (weighted PageRank)."""
-    start, end = map(F.col, _ENDS)
-    links = materialize(_links(read_trips(spark, data_dir).where(start != end), start, end), "flows")
-    degrees = (
-        links.select(F.posexplode(F.array("a", "b")).alias("side", "node"))
-        .groupBy("node")
-        .agg(F.count_if(F.col("side") == 0).alias("out_links"), F.count_if(F.col("side") == 1).alias("in_links"))
-    )
-    return page_rank(links).join(degrees, "node").withColumnRenamed("node", "station_id")
+    start, end = map(F.col, ROUTE)
+    flows = Graph(_links(read_trips(spark, data_dir).where(start != end), start, end))
+    ranked = page_rank(flows).join(flows.nodes, "node")
+    return ranked.select(F.col("node").alias("station_id"), "score", "out_links", "in_links")
 
 
 def station_components(spark: SparkSession, data_dir: str, min_rides: int = 2) -> DataFrame:
     """Find the groups of stations that links of at least ``min_rides`` rides connect, named by their smallest id."""
     trips = read_trips(spark, data_dir)
-    stations = trips.select(F.explode(F.array(*_ENDS)).alias("node")).dropna().distinct()
-    links = _two_way_links(trips).where(F.col("weight") >= min_rides)
+    stations = trips.select(F.explode(F.array(*ROUTE)).alias("node")).dropna().distinct()
+    links = _undirected_links(trips).where(F.col("weight") >= min_rides)
     return connected_groups(stations, links, leader=F.col("node")).toDF("station_id", "component", "component_size")
 
 
 def station_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the shortest riding time from the busiest station to every other, chaining routes at their median time."""
-    start, end = map(F.col, _ENDS)
-    rides = timed_rides(read_trips(spark, data_dir), *_ENDS).where(start != end)
-    legs = rides.select(start.alias("a"), end.alias("b"), "duration_s")
-    routes = materialize(exact_quantiles(legs, ["a", "b"], "duration_s", {"weight": 0.5}, duration_bucket), "routes")
-    departures = routes.groupBy("a").agg(F.sum("n").alias("rides"))
-    (origin,) = departures.agg(F.min_by("a", F.struct(-F.col("rides"), "a"))).first()
-    return shortest_paths(routes.drop("n"), origin).select(
-        F.col("node").alias("station_id"), F.lit(origin).cast("string").alias("origin_id"), F.col("distance").alias("seconds")
-    )
+    start, end = map(F.col, ROUTE)
+    rides = timed_rides(read_trips(spark, data_dir), *ROUTE).where(start != end)
+    durations = materialize(rides.select(start, end, F.col("duration_s").cast("double")), "durations")
+    legs = durations.toDF("a", "b", "value").withColumn("copies", F.lit(1))
+    routes = Graph(many_group_quantiles(legs, ["a", "b"], {"weight": 0.5}, duration_bucket))
+    (origin,) = routes.links.groupBy("a").agg(F.sum("n").alias("rides")).agg(commonest("a", "rides")).first()
+    times = shortest_paths(routes, origin).select("node", F.lit(origin).cast("string"), "distance")
+    return times.toDF("station_id", "origin_id", "seconds")
 
 
 def station_communities(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:
     """Divide the stations into neighbourhoods within which most rides stay, by label propagation."""
-    labels = propagate_labels(_two_way_links(read_trips(spark, data_dir)), steps)
-    sizes = materialize(labels.groupBy("label").count(), "community-sizes")
-    return labels.join(sizes, "label").select("node", "label", "count").toDF("station_id", "community", "community_size")
+    labels = propagate_labels(Graph(both_ways(_undirected_links(read_trips(spark, data_dir)))), steps)
+    members = labels.join(materialize(labels.groupBy("label").count(), "community-sizes"), "label")
+    return members.select("node", "label", "count").toDF("station_id", "community", "community_size")

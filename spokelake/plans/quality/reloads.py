@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokelake import schemas
-from spokelake.schemas import RIDE_FIELDS
+from spokelake.functions.values import fingerprint
+from spokelake.operators.frames import pruned_to
 from spokelake.session import materialize
+from spokelake.sources import folders
 from spokelake.sources.lake import Lake
 from spokelake.sources.tables import read_trips
 
 _FILE = ["city", "source_file"]
-# File names may be too long or too many to be folder names, so the working copy is partitioned by their hash.
-_FILE_BUCKETS = 256
 
 
 def file_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,11 +30,13 @@ def file_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     is_later = F.col("load_ts") == F.col("later")
     records = (
-        trips.where(F.col("ride_id").isNotNull())
+        pruned_to(trips, repeated_loads, "source_file")
+        .where(F.col("ride_id").isNotNull())
+        .withColumn("record", fingerprint(*schemas.RIDE_FIELDS))
         .join(repeated_loads, [*_FILE, "load_ts"])
         .select("*", F.inline(comparisons))
         .dropna(subset=["earlier", "later"])
-        .groupBy(*_FILE, "earlier", "later", *RIDE_FIELDS)
+        .groupBy(*_FILE, "earlier", "later", "ride_id", "record")
         .agg(F.bool_or(~is_later).alias("in_earlier"), F.bool_or(is_later).alias("in_later"))
     )
     change = (
@@ -46,46 +48,38 @@ def file_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         records.groupBy(*_FILE, "earlier", "later", "ride_id")
         .agg(change.alias("change"))
         .dropna(subset=["change"])
-        .select(*_FILE, F.col("later").alias("load_ts"), "ride_id", "change", F.col("earlier").alias("previous_load_ts"))
+        .select(*_FILE, "later", "ride_id", "change", "earlier")
+        .withColumnsRenamed({"later": "load_ts", "earlier": "previous_load_ts"})
     )
 
 
-def write_working_copy(trips: DataFrame, path: str) -> None:
-    """Write both cities' raw rows, partitioned so that a file's rows can be replaced without touching the rest."""
-    _write_buckets(trips.withColumn("bucket", F.pmod(F.xxhash64("source_file"), F.lit(_FILE_BUCKETS))), path, "static")
+def compact(trips: DataFrame, path: str) -> DataFrame:
+    """Copy the raw rows to the new folder ``path``, and there delete all but each file's latest load.
 
-
-def read_working_copy(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(f"{schemas.TRIPS}, city string, bucket bigint").parquet(path)
-
-
-def _write_buckets(rows: DataFrame, path: str, overwrite: str) -> None:
-    rows.write.partitionBy("city", "bucket").mode("overwrite").option("partitionOverwriteMode", overwrite).parquet(path)
-
-
-def drop_superseded_loads(spark: SparkSession, path: str) -> DataFrame:
-    """Keep only each file's latest load in the working copy, and return what each file held before.
-
-    Only the partitions with a file that was loaded more than once are read in full and rewritten.
+    Files that were loaded more than once get a partition of their own, and only that is rewritten. Returns
+    each file's ``loads``, ``kept_load_ts``, ``rows_before`` and, counted in the copy, ``rows_after``.
     """
-    rows = read_working_copy(spark, path)
-    loads = rows.groupBy(*_FILE, "bucket", "load_ts").count()
+    spark, reloaded = trips.sparkSession, F.col("reloaded")
     files = materialize(
-        loads.groupBy(*_FILE, "bucket").agg(
-            F.count("*").alias("loads"), F.max("load_ts").alias("kept_load_ts"), F.sum("count").alias("rows_before")
-        ),
+        trips.groupBy(*_FILE, "load_ts")
+        .count()
+        .groupBy(*_FILE)
+        .agg(F.count("*").alias("loads"), F.max("load_ts").alias("kept_load_ts"), F.sum("count").alias("rows_before")),
         "files",
     )
-    (buckets,) = files.where(F.col("loads") > 1).agg(F.collect_set("bucket")).first()
-    if buckets:
-        latest = files.select(*_FILE, F.col("kept_load_ts").alias("load_ts"))
-        _write_buckets(rows.where(F.col("bucket").isin(buckets)).join(latest, latest.columns, "semi"), path, "dynamic")
-    return files.drop("bucket")
+    rows = trips.join(files, _FILE).select(*trips.columns, (F.col("loads") > 1).alias("reloaded"))
+    rows.write.partitionBy("reloaded").parquet(path)
+
+    def working_copy() -> DataFrame:
+        return spark.read.schema(rows.schema).parquet(path)
+
+    latest = files.select(*_FILE, F.col("kept_load_ts").alias("load_ts"))
+    kept = working_copy().where(reloaded).join(latest, latest.columns, "semi").select(rows.columns)
+    kept.write.partitionBy("reloaded").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    return files.join(working_copy().groupBy(*_FILE).agg(F.count("*").alias("rows_after")), _FILE)
 
 
 def compact_reloaded_files(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Repair doubly loaded months in a working copy of the trip tables, and count each file's rows before and after."""
-    path = Lake.at(spark, lake_dir).path("work", "compacted_trips")
-    write_working_copy(read_trips(spark, data_dir), path)
-    before = drop_superseded_loads(spark, path)
-    return before.join(read_working_copy(spark, path).groupBy(*_FILE).agg(F.count("*").alias("rows_after")), _FILE)
+    path = folders.next_folder(spark, Lake.at(spark, lake_dir).path("work", "compacted_trips"), "version")
+    return compact(read_trips(spark, data_dir), path)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokelake.functions.names import base_name
-from spokelake.operators.frames import stack
-from spokelake.sources.batches import local_rows
+from spokelake.operators.frames import local_rows, stack
 from spokelake.sources.feeds import FEEDS, history_table
 from spokelake.sources.tables import read_table
 
@@ -41,11 +40,8 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum(F.when(value.contains(_REPAIRED_BYTE), rows)).alias("bad_byte_rows"),
         )
     )
-    names = local_rows(
-        spark,
-        "number int, table_name string, column_name string",
-        ({"number": number, "table_name": table, "column_name": name} for number, (table, name) in enumerate(fields)),
-    )
+    numbered = ((number, *field) for number, field in enumerate(fields))
+    names = local_rows(spark, "number int, table_name string, column_name string", numbered)
     counts = ["num_rows", "nulls", "distinct_values", "bad_byte_rows"]
     return names.join(profile, "number", "left").drop("number").fillna(0, subset=counts)
 

@@ -2,28 +2,41 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokelake import schemas
-from spokelake.cities import CITIES
+from spokelake.cities import by_city
 from spokelake.functions.calendar import moment
-from spokelake.operators.frames import with_computed
-from spokelake.operators.rides import PRECEDENCE, current_rows
-from spokelake.sources.batches import BatchTable, KeyedTable, local_rows
+from spokelake.functions.values import fingerprint
+from spokelake.operators.frames import local_rows, with_computed
+from spokelake.operators.rides import PRECEDENCE, RIDE_KEY, current_rows
+from spokelake.sources.batches import BatchTable, KeyedTable
 from spokelake.sources.lake import Lake
 from spokelake.sources.tables import read_trips
 
-_KEY = ["ride_id", "city"]
 _CHANGES = ("inserted", "updated", "unchanged")
-_STORED = f"city string, {schemas.TRIPS}, checksum binary, inserted_in bigint, merged_in bigint"
-_LOG = "city string, quarter string, merged_through timestamp_ntz, inserted bigint, updated bigint, unchanged bigint"
+_STORED = f"city string, {schemas.TRIPS}, fingerprint struct<high: bigint, low: bigint>, inserted_from timestamp_ntz"
+_LOG = "city string, merged_through timestamp_ntz, inserted bigint, updated bigint, unchanged bigint"
+
+# A load time for each city, since their tables are loaded independently.
+Position = dict[str, datetime]
+
+
+def _quarter(time: str) -> Column:
+    return F.concat(F.year(time), F.lit("-Q"), F.quarter(time)).alias("quarter")
+
+
+def _is_after(position: Position) -> Column:
+    load_ts = F.col("load_ts")
+    return by_city(lambda city: load_ts > moment(position[city.code]) if city.code in position else F.lit(True))
 
 
 def _last_merged(rows: DataFrame) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*_KEY).orderBy(F.desc("merged_in")))
+    rank = F.row_number().over(Window.partitionBy(*RIDE_KEY).orderBy(F.desc("load_ts")))
     return rows.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
 
 
@@ -36,57 +49,51 @@ class MergedRides:
 
     def catch_up(self, trips: DataFrame) -> None:
         """Merge the rows loaded after the last merge, one calendar quarter of load times after the other."""
-        done = self.log.batches()
-        merged_through = self.log.read(done[-1:]).first()["merged_through"] if done else None
-        quarter = F.concat(F.year("load_ts"), F.lit("-Q"), F.quarter("load_ts"))
-        load_times = _loaded_after(trips.where(F.col("ride_id").isNotNull()), merged_through).select("load_ts")
-        quarters = load_times.distinct().groupBy(quarter).agg(F.max("load_ts").alias("end")).collect()
-        in_order = sorted(quarters, key=lambda row: row["end"])
-        for number, (name, end) in enumerate(in_order, start=max(done, default=0) + 1):
-            self._merge(number, name, _loaded_after(trips, merged_through).where(F.col("load_ts") <= moment(end)), end)
-            merged_through = end
-
-    def _merge(self, number: int, quarter: str, rows: DataFrame, through: datetime) -> None:
-        """Upsert one batch. Of the stored rides only keys and checksums are read, and only changes are written."""
-        checksum = F.unhex(F.md5(F.to_json(F.array(*schemas.RIDE_FIELDS))))
-        arriving = with_computed(current_rows(rows, *PRECEDENCE), checksum=checksum)
-        stored = self.table.read(before=number).select(*_KEY, "inserted_in", F.col("checksum").alias("stored"))
-        known = F.col("stored")
-        change = F.when(known.isNull(), "inserted").when(known != F.col("checksum"), "updated").otherwise("unchanged")
+        position = dict(self.log.read().groupBy("city").agg(F.max("merged_through")).collect())
+        new_loads = trips.where(_is_after(position)).select("city", "load_ts").distinct()
+        quarter_ends = defaultdict(dict)
+        for quarter, city, end in new_loads.groupBy(_quarter("load_ts"), "city").agg(F.max("load_ts")).collect():
+            quarter_ends[quarter][city] = end
+        in_order = sorted(quarter_ends.values(), key=lambda ends: max(ends.values()))
+        for number, ends in enumerate(in_order, start=max(self.log.batches(), default=0) + 1):
+            self._merge(number, trips.where(_is_after(position) & ~_is_after(position | ends)), ends)
+            position |= ends
+
+    def _merge(self, number: int, rows: DataFrame, ends: Position) -> None:
+        """Upsert one batch. Of the stored rides only keys and fingerprints are read, and only changes are written."""
+        arriving = with_computed(current_rows(rows, *PRECEDENCE), fingerprint=fingerprint(*schemas.RIDE_FIELDS))
+        stored = self.table.read(before=number).select(*RIDE_KEY, "inserted_from", F.col("fingerprint").alias("known"))
+        known, arrived = F.col("known"), F.col("fingerprint")
+        change = F.when(known.isNull(), "inserted").when(known != arrived, "updated").otherwise("unchanged")
         tally = Observation()
         counts = (
-            F.count_if((F.col("city") == city.code) & (change == name)).alias(f"{city.code}_{name}")
-            for city in CITIES
-            for name in _CHANGES
+            F.array(*(F.count_if((F.col("city") == city) & (F.col("change") == name)) for name in _CHANGES)).alias(city)
+            for city in sorted(ends)
         )
-        changed = arriving.join(stored, _KEY, "left").observe(tally, *counts).where(change != "unchanged")
-        this_merge = F.lit(number).cast("bigint")
-        stamps = {"inserted_in": F.coalesce("inserted_in", this_merge), "merged_in": this_merge}
-        self.table.upsert(number, changed.drop("stored").withColumns(stamps))
-        entries = (
-            {"city": city.code, "quarter": quarter, "merged_through": through}
-            | {name: tally.get[f"{city.code}_{name}"] for name in _CHANGES}
-            for city in CITIES
+        changed = (
+            arriving.join(stored, RIDE_KEY, "left")
+            .withColumns({"change": change, "inserted_from": F.coalesce("inserted_from", "load_ts")})
+            .observe(tally, *counts)
+            .where(F.col("change") != "unchanged")
         )
+        self.table.upsert(number, changed.drop("known", "change"))
+        entries = ((city, end, *tally.get[city]) for city, end in ends.items())
         self.log.write(number, local_rows(rows.sparkSession, _LOG, entries).coalesce(1))
 
     def report(self) -> DataFrame:
-        """Per city and merged batch with any of its rides, what the merge did and the stored rides afterwards."""
-        stored = self.table.read().groupBy("city", F.col("inserted_in").alias("batch")).count()
-        so_far = F.sum("count").over(Window.partitionBy("city").orderBy("batch"))
+        """Per city and quarter with any of its rides, what the merges did and the stored rides afterwards."""
+        stored = self.table.read().groupBy("city", _quarter("inserted_from")).count()
+        so_far = F.sum("count").over(Window.partitionBy("city").orderBy("merged_through"))
         return (
             self.log.read()
             .where(F.greatest(*_CHANGES) > 0)
-            .join(stored, ["city", "batch"], "left")
-            .withColumn("table_rows", so_far)
-            .select("city", F.col("quarter").alias("batch"), *_CHANGES, "table_rows")
+            .groupBy("city", _quarter("merged_through"))
+            .agg(F.max("merged_through").alias("merged_through"), *(F.sum(name).alias(name) for name in _CHANGES))
+            .join(stored, ["city", "quarter"], "left")
+            .select("city", F.col("quarter").alias("batch"), *_CHANGES, so_far.alias("table_rows"))
         )
 
 
-def _loaded_after(trips: DataFrame, time: datetime | None) -> DataFrame:
-    return trips if time is None else trips.where(F.col("load_ts") > moment(time))
-
-
 def silver_trips_merge(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Merge newly loaded rows into ``silver/merged_trips``, and report on all merges so far.
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spokelake.functions.aggregates import commonest
 from spokelake.functions.calendar import month_of
 from spokelake.functions.values import position
 from spokelake.operators.frames import with_computed
 from spokelake.operators.graph import connected_groups
 from spokelake.operators.nearby import links_within, nearest_within
 from spokelake.operators.rides import departures
-from spokelake.operators.stations import median_positions, most_frequent_name, station_profiles
+from spokelake.operators.stations import median_positions, sightings, station_profiles
 from spokelake.session import materialize
 from spokelake.sources.lake import Lake
 from spokelake.sources.tables import read_trips
@@ -33,7 +34,11 @@ def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     in_order = Window.partitionBy("station_id").orderBy("valid_from")
     valid_to = F.lead("valid_from").over(in_order)
     return (
-        most_frequent_name(named, ["station_id", "valid_from"])
+        named.where(F.col("station_name").isNotNull())
+        .groupBy("station_id", "valid_from", "station_name")
+        .count()
+        .groupBy("station_id", "valid_from")
+        .agg(commonest("station_name", "count"))
         .withColumn("renamed", ~F.col("station_name").eqNullSafe(F.lag("station_name").over(in_order)))
         .where("renamed")
         .select(
@@ -50,16 +55,10 @@ def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def snap_dockless_ends(spark: SparkSession, data_dir: str, radius_m: float = 250) -> DataFrame:
     """Assign each ride that ended outside a station to the nearest station within ``radius_m``, if there is one."""
     trips = read_trips(spark, data_dir)
-    sightings = (
-        trips.where(F.col("start_station_id").isNotNull())
-        .groupBy("start_station_id", "start_lat", "start_lng")
-        .count()
-        .toDF("station_id", "lat", "lng", "mentions")
-    )
     dockless = trips.where(F.col("ride_id").isNotNull() & F.col("end_station_id").isNull())
     ends = dockless.select("city", "ride_id", "end_lat", "end_lng").distinct()
     points = with_computed(ends, position=position("end_lat", "end_lng")).dropna(subset=["position"])
-    return nearest_within(points, median_positions(sightings), "station_id", radius_m)
+    return nearest_within(points, median_positions(sightings(trips, "start")), "station_id", radius_m)
 
 
 def station_id_resolution(spark: SparkSession, data_dir: str, radius_m: float = 50) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokelake.functions.values import category, wall_clock
 from spokelake.operators.frames import with_computed
-from spokelake.operators.rides import current_rows, newest_first, timed_rides, with_positions, with_times
+from spokelake.operators.rides import RIDE_KEY, newest_first, repeated_ids, timed_rides, with_positions
 from spokelake.schemas import RIDE_FIELDS
 from spokelake.session import run_together
 from spokelake.sources.lake import Lake
@@ -20,7 +20,7 @@ def _null_if_empty(text: Column) -> Column:
 
 def clean_rides(trips: DataFrame) -> DataFrame:
     """Each ride's current row, if its times are usable, with typed values and without case and space variants."""
-    rides = with_positions(with_times(current_rows(trips, *RIDE_FIELDS[1:], "source_file")))
+    rides = with_positions(timed_rides(trips, *RIDE_FIELDS[1:], "source_file"))
     stations = (f"{side}_station_{part}" for side in ("start", "end") for part in ("name", "id"))
     return rides.select(
         "city",
@@ -45,32 +45,33 @@ def _mark_current(trips: DataFrame) -> DataFrame:
     """Add ``is_current``, which is true for exactly one row of each ride, even among identical copies.
 
     Every row has to come out, so one ranking per ride would give a single task all rows of a much repeated
-    id. Rows therefore compete within their input partition first, and only the winners meet.
+    id. Rows therefore compete within their ``heat`` first, and only the winners meet.
     """
 
     def is_first(heat: Column) -> Column:
-        return F.row_number().over(Window.partitionBy("ride_id", "city", heat).orderBy(*newest_first())) == 1
+        return F.row_number().over(Window.partitionBy(*RIDE_KEY, heat).orderBy(*newest_first())) == 1
 
     heat, won_heat = F.col("heat"), F.col("won_heat")
-    return (
-        trips.withColumn("heat", F.spark_partition_id())
-        .withColumn("won_heat", is_first(heat))
-        .withColumn("is_current", won_heat & is_first(F.when(~won_heat, heat)))
-        .drop("heat", "won_heat")
-    )
+    finals = trips.withColumn("won_heat", is_first(heat))
+    return finals.withColumn("is_current", won_heat & is_first(F.when(~won_heat, heat)))
 
 
 def quarantined_rows(trips: DataFrame) -> DataFrame:
-    """The raw rows that ``clean_rides`` leaves out, each with the first ``reason`` that applies."""
+    """The raw rows that ``clean_rides`` leaves out, each with the first ``reason`` that applies.
+
+    A row with sound times and an id of its own is a clean ride, so only the other rows are ranked.
+    """
     elapsed = F.col("elapsed")
-    reason = (
-        F.when(F.col("ride_id").isNull(), "no_ride_id")
-        .when(~F.col("is_current"), "superseded")
-        .when(elapsed.isNull(), "bad_time")
-        .when(elapsed <= F.expr("INTERVAL 0 HOURS"), "not_after_start")
+    no_id = F.when(F.col("ride_id").isNull(), "no_ride_id")
+    bad_times = F.when(elapsed.isNull(), "bad_time").when(elapsed <= F.expr("INTERVAL 0 HOURS"), "not_after_start")
+    suspects = (
+        with_computed(trips, elapsed=wall_clock("ended_at") - wall_clock("started_at"))
+        .withColumn("heat", F.spark_partition_id())
+        .join(repeated_ids(trips), "ride_id", "left")
+        .where(F.col("copies").isNotNull() | F.coalesce(no_id, bad_times).isNotNull())
     )
-    judged = with_computed(_mark_current(trips), elapsed=wall_clock("ended_at") - wall_clock("started_at"))
-    return judged.select(*trips.columns, reason.alias("reason")).dropna(subset=["reason"])
+    reason = F.coalesce(no_id, F.when(~F.col("is_current"), "superseded"), bad_times)
+    return _mark_current(suspects).select(*trips.columns, reason.alias("reason")).dropna(subset=["reason"])
 
 
 def silver_trips_quarantine(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokelake.cities import CITY_WEATHER_STATIONS, by_city
-from spokelake.operators.frames import stack
+from spokelake.operators.frames import local_rows, stack
 from spokelake.period import AS_OF
 from spokelake.plans.verify.history import recent_loads
-from spokelake.sources.batches import local_rows
 from spokelake.sources.feeds import FEEDS, WEATHER_YEAR, history_table
 from spokelake.sources.lake import Lake
 from spokelake.sources.tables import read_table, read_trips
@@ -33,7 +32,7 @@ def verify_bronze_report(
 
     Each table is read once. The report replaces the earlier one in the lake's ``reports`` folder.
     """
-    tables = local_rows(spark, "name string", ({"name": feed.table} for feed in FEEDS))
+    tables = local_rows(spark, "name string", ([feed.table] for feed in FEEDS))
     trips = read_trips(spark, data_dir).groupBy("city", "source_file", "rideable_type").count()
     trip_checks = _check("rows"), _check("rows_per_file", "source_file"), _check("bike_type", "rideable_type")
     in_city = F.col("station_id").isin(*CITY_WEATHER_STATIONS).alias("in_city")

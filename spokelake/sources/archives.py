@@ -48,9 +48,8 @@ _DAMAGE = (
 )
 
 # A quote opens a quoted field only at the start of a field; anywhere else it is plain text.
-_ONE_LINE_RECORD = r'(?:[^"\n]++|(?<![^,\n])"(?:[^"\n]++|"")*+"|(?<=[^,\n])")*+\n'
-_ANY_RECORD = r'(?:[^"\n]++|(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])")*+\n'
-_BLOCK = re.compile(rf"(?P<lines>(?:{_ONE_LINE_RECORD})++)|(?P<record>{_ANY_RECORD})|(?P<unclosed>.+)", re.DOTALL)
+_UP_TO_QUOTED_LINE_BREAK = re.compile(r'(?:[^"]++|(?<![^,\n])"(?:[^"\n]++|"")*+"|(?<=[^,\n])")*+')
+_RECORD = re.compile(r'(?:[^"\n]++|(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])")*+\n')
 
 
 def map_files(files: DataFrame, reader: Callable[[dict], Iterable[dict]], columns: str) -> DataFrame:
@@ -112,6 +111,22 @@ def _decode_lines(lines: bytes, first_line_no: int) -> str:
     return text if text.endswith("\n") else text + "\n"
 
 
+def _cut(text: str) -> Iterator[tuple[str, str]]:
+    """Whole lines as runs of one-line records, single records of several lines, and a rest that is still open."""
+    start = 0
+    while (stop := _UP_TO_QUOTED_LINE_BREAK.match(text, start).end()) < len(text):
+        line_start = text.rfind("\n", 0, stop) + 1
+        if line_start > start:
+            yield "lines", text[start:line_start]
+        if not (record := _RECORD.match(text, line_start)):
+            yield "unclosed", text[line_start:]
+            return
+        yield "record", record[0]
+        start = record.end()
+    if start < len(text):
+        yield "lines", text[start:]
+
+
 def _blocks(stream: BinaryIO, skip_lines: int, block_bytes: int) -> Iterator[dict]:
     for _ in range(skip_lines):
         stream.readline()
@@ -120,8 +135,7 @@ def _blocks(stream: BinaryIO, skip_lines: int, block_bytes: int) -> Iterator[dic
     while chunk := stream.read(max(block_bytes, len(unclosed))):
         text = unclosed + _decode_lines(chunk + stream.readline(), line_no + unclosed.count("\n"))
         unclosed = ""
-        blocks = [(found.lastgroup, found[0]) for found in _BLOCK.finditer(text)] if '"' in text else [("lines", text)]
-        for kind, block in blocks:
+        for kind, block in _cut(text):
             if kind == "unclosed":
                 unclosed = block
             else:

@@ -2,47 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from spokelake.operators.frames import local_rows
 from spokelake.sources import folders
 
 
-def local_rows(spark: SparkSession, schema: str, rows: Iterable[dict] = ()) -> DataFrame:
-    """A few rows, or none, as a DataFrame that needs no Python worker to be read."""
-    columns = StructType.fromDDL(schema)
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(columns)), columns)
-
-
 @dataclass(frozen=True)
 class BatchTable:
-    """A table partitioned by ``batch``. A batch counts once Spark has marked its write as complete."""
+    """A table partitioned by ``batch``. Of the attempts at writing a batch, only the last complete one counts."""
 
     spark: SparkSession
     path: str
     schema: str
 
-    def batches(self) -> list[int]:
-        return folders.numbered(self.spark, self.path, "batch", marker="_SUCCESS")
+    def batches(self) -> dict[int, str]:
+        """The complete batches in order, each with its folder below the table's."""
+        markers = folders.matching(self.spark, f"{self.path}/batch=*/attempt=*/{folders.COMPLETE}")
+        attempts = sorted((folders.number_in(path, "batch"), folders.number_in(path, "attempt")) for path in markers)
+        return {number: f"batch={number}/attempt={attempt}" for number, attempt in attempts}
 
     def write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Write a batch, in place of whatever an earlier attempt at it left."""
-        writer = rows.write.mode("overwrite").partitionBy(*partition_by)
-        settings = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-        writer.options(**settings).parquet(f"{self.path}/batch={number}")
+        folder = folders.next_folder(self.spark, f"{self.path}/batch={number}", "attempt")
+        rows.write.partitionBy(*partition_by).options(**folders.MARK_COMPLETE).parquet(folder)
 
-    def read(self, numbers: Iterable[int] | None = None) -> DataFrame:
+    def read(self, numbers: Container[int] | None = None) -> DataFrame:
         """The rows, with their ``batch``, of the given batches or of all that are complete."""
         schema = f"{self.schema}, batch bigint"
-        paths = [f"{self.path}/batch={number}" for number in (self.batches() if numbers is None else numbers)]
-        if not paths:
+        wanted = [folder for number, folder in self.batches().items() if numbers is None or number in numbers]
+        if not wanted:
             return local_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in wanted)).drop("attempt")
 
 
 @dataclass(frozen=True)

@@ -1,10 +1,10 @@
 """A bronze table in the lake, with its quarantine, its load history and the positions of its consumers.
 
-    <table>/generation=G/records/batch=N/outcome=accepted    the rows of load N
-                                         outcome=rejected    its quarantined records
-                                         outcome=file        the files it looked at
-                         history/batch=N                     one row per file of load N
-                         positions/<consumer>/batch=N        how far a consumer has read
+    <table>/generation=G/records/batch=N/attempt=A/outcome=accepted    the rows of load N
+                                                   outcome=rejected    its quarantined records
+                                                   outcome=file        the files it looked at
+                         history/batch=N/attempt=A                     one row per file of load N
+                         positions/<consumer>/batch=N                  how far a consumer has read
 
 A load counts once its history is written. Loads are never rewritten: the rows of a file are those of the
 last load that took it, so replacing a file costs only that file, and a stop leaves no half-replaced file.
@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokelake import schemas
+from spokelake.operators.frames import local_rows
 from spokelake.sources import folders
-from spokelake.sources.batches import BatchTable, local_rows
+from spokelake.sources.batches import BatchTable
 from spokelake.sources.feeds import Feed
 
 LOADED, PARTIALLY_LOADED, LOAD_FAILED, LOAD_SKIPPED = "LOADED", "PARTIALLY_LOADED", "LOAD_FAILED", "LOAD_SKIPPED"
@@ -25,6 +26,8 @@ LOADED, PARTIALLY_LOADED, LOAD_FAILED, LOAD_SKIPPED = "LOADED", "PARTIALLY_LOADE
 HISTORY = f"{schemas.LOAD_HISTORY}, modified_at timestamp_ntz, file_id bigint, md5 string"
 _REJECT = "member: string, line_no: bigint, reason: string, field_no: int, raw_text: string"
 _FILE = "modified_at: timestamp_ntz, file_id: bigint, md5: string, unchanged: boolean, error: string"
+# Holds a file with the schema and no rows, so that a new table can be read by any Parquet reader.
+_NO_LOAD = "batch=0/attempt=1"
 
 
 class BronzeTable:
@@ -33,11 +36,11 @@ class BronzeTable:
     def __init__(self, spark: SparkSession, path: str, feed: Feed) -> None:
         self.spark, self.path, self.feed = spark, path, feed
         self._row_schema = f"{schemas.text_columns(feed.format.fields)}, {schemas.LINEAGE}"
-        self._generation = max(folders.numbered(spark, path, "generation"), default=0)
+        self.generation = folders.last_number(spark, path, "generation")
 
     @property
     def _folder(self) -> str:
-        return f"{self.path}/generation={self._generation}"
+        return f"{self.path}/generation={self.generation}"
 
     @property
     def records(self) -> BatchTable:
@@ -50,8 +53,8 @@ class BronzeTable:
 
     def recreate(self) -> None:
         """Start again with an empty table, no history and no positions. The old generation stays on disk."""
-        self._generation += 1
-        local_rows(self.spark, self._row_schema).write.parquet(f"{self.records.path}/batch=0/outcome=accepted")
+        self.generation += 1
+        local_rows(self.spark, self._row_schema).write.parquet(f"{self.records.path}/{_NO_LOAD}/outcome=accepted")
 
     def last_load(self) -> int:
         """Number of the last load that counts; 0 before the first."""
@@ -88,10 +91,9 @@ class BronzeTable:
 
     def inserted_rows_path(self) -> str:
         """A pattern for every row ever inserted, replaced ones too: the table's append-only change feed."""
-        next_load = max(self.records.batches(), default=0) + 1
-        if folders.exists(self.spark, f"{self.records.path}/batch={next_load}/outcome=accepted"):
-            raise RuntimeError(f"Load {next_load} of {self.feed.table} is half written; run it again first.")
-        return f"{self.records.path}/batch=*/outcome=accepted"
+        last = self.last_load()
+        loads = [folder for number, folder in self.records.batches().items() if number <= last]
+        return f"{self.records.path}/{{{','.join(loads) or _NO_LOAD}}}/outcome=accepted"
 
     def state_folder(self, owner: str) -> str:
         """Where a consumer or a loading stream keeps its progress, so that recreating the table resets it."""
@@ -99,13 +101,12 @@ class BronzeTable:
 
     def position(self, consumer: str) -> int:
         """Number of the last load that the consumer has read."""
-        return max(folders.numbered(self.spark, self.state_folder(consumer), "batch"), default=0)
+        return folders.last_number(self.spark, self.state_folder(consumer), "batch")
 
-    def has_unread_rows(self, consumer: str) -> bool:
-        """Whether rows were inserted after the consumer's position. Only the history is read, and nothing moves."""
-        position = self.position(consumer)
-        unread = [number for number in self.history.batches() if number > position]
-        return bool(unread) and not self.history.read(unread).where(F.col("row_count") > 0).isEmpty()
+    def unread_rows(self, consumer: str) -> int:
+        """How many rows were inserted after the consumer's position. Only the history is read, and nothing moves."""
+        unread = range(self.position(consumer) + 1, self.last_load() + 1)
+        return self.history.read(unread).agg(F.zeroifnull(F.sum("row_count"))).first()[0] if unread else 0
 
     def advance(self, consumer: str) -> None:
         """Mark every load so far as read by the consumer."""

@@ -16,24 +16,21 @@ from spokelake.sources.feeds import CsvFormat
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+),'
 
 
-def _raw_fields(record: Column, count: int) -> Column:
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ",", count + 1))
-
-
 def _unquoted(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
-def _values(raw_fields: Column, layout: CsvFormat) -> Column:
-    texts = F.transform(F.slice(raw_fields, 1, len(layout.fields)), _unquoted)
-    return F.transform(texts, lambda text: F.when(~text.isin(*layout.null_markers), text))
+def _fields(record: Column, count: int) -> Column:
+    """The record's fields as text; those after the first ``count`` may be left in one piece."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.when(record.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(record, ",", count + 1))
 
 
-def _first_too_long(record: Column, values: Column, max_length: int) -> Column:
-    position = F.array_position(F.transform(values, lambda value: F.length(value) > max_length), True)
-    return F.when(F.octet_length(record) > max_length, F.nullif(position, F.lit(0)).cast("int"))
+def _first_too_long(record: Column, fields: Column, layout: CsvFormat) -> Column:
+    too_long = F.transform(F.slice(fields, 1, len(layout.fields)), lambda field: F.length(field) > layout.max_length)
+    position = F.nullif(F.array_position(too_long, True), F.lit(0)).cast("int")
+    return F.when(F.octet_length(record) > layout.max_length, position)
 
 
 def read_records(files: DataFrame, layout: CsvFormat, block_bytes: int = archives.BLOCK_BYTES) -> DataFrame:
@@ -56,13 +53,15 @@ def read_records(files: DataFrame, layout: CsvFormat, block_bytes: int = archive
         blocks.hint("rebalance", "file_name", "line_no")
         .select(*carried, "kind", "line_no", F.posexplode(texts).alias("line_in_block", "record"))
         .where(~record.eqNullSafe(""))
-        .withColumn("values", F.when(kind != "unclosed", _values(_raw_fields(record, len(layout.fields)), layout)))
-        .withColumn("field_no", _first_too_long(record, F.col("values"), layout.max_length))
+        .withColumn("fields", F.when(kind != "unclosed", _fields(record, len(layout.fields))))
+        .withColumn("field_no", _first_too_long(record, F.col("fields"), layout))
     )
+    null_markers = [F.lit(marker) for marker in layout.null_markers]
+    fields = {name: F.get("fields", index) for index, name in enumerate(layout.fields)}
     reason = F.when(kind == "unclosed", "unclosed_quote").when(F.col("field_no").isNotNull(), "too_long")
     return records.select(
         *carried,
-        *(F.get("values", index).alias(name) for index, name in enumerate(layout.fields)),
+        *(F.when(~text.isin(null_markers), text).alias(name) for name, text in fields.items()),
         (F.col("line_no") + F.col("line_in_block")).alias("line_no"),
         reason.alias("reason"),
         "field_no",

@@ -6,6 +6,10 @@ import re
 
 from pyspark.sql import SparkSession
 
+# The marker that Spark leaves in a folder once a write is complete, and the option that insists on it.
+COMPLETE = "_SUCCESS"
+MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -32,11 +36,25 @@ def make_temporary(spark: SparkSession, path: str) -> None:
     storage.deleteOnExit(location)
 
 
-def numbered(spark: SparkSession, parent: str, key: str, marker: str = "") -> list[int]:
-    """The numbers N, in order, for which ``parent/key=N/marker`` exists."""
-    storage, pattern = _locate(spark, f"{parent}/{key}=[0-9]*/{marker}")
-    number = re.compile(rf"{key}=(\d+)/?{re.escape(marker)}$")
-    return sorted(int(number.search(found.getPath().toString())[1]) for found in storage.globStatus(pattern) or ())
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    storage, location = _locate(spark, pattern)
+    return [found.getPath().toString() for found in storage.globStatus(location) or ()]
+
+
+def number_in(path: str, key: str) -> int:
+    """The N of the path's last part of the form ``key=N``."""
+    return int(re.findall(rf"/{key}=(\d+)", path)[-1])
+
+
+def last_number(spark: SparkSession, parent: str, key: str, marker: str = "") -> int:
+    """The highest N for which ``parent/key=N/marker`` exists; 0 if there is none."""
+    return max((number_in(path, key) for path in matching(spark, f"{parent}/{key}=[0-9]*/{marker}")), default=0)
+
+
+def next_folder(spark: SparkSession, parent: str, key: str) -> str:
+    """The path ``parent/key=N`` with a number higher than any used so far."""
+    return f"{parent}/{key}={last_number(spark, parent, key) + 1}"
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -1,8 +1,13 @@
-"""The lake: one root folder with the bronze, silver and gold layers, reports and stream state below it."""
+"""The lake: one root folder with the stages, the bronze, silver and gold layers, reports and stream state.
+
+The lake only ever gains tables. One that is replaced gets a new folder beside the old, so a job that fails
+leaves the earlier table as it was, and a reader is never left without its files.
+"""
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -12,15 +17,14 @@ from pyspark.sql.types import StructType
 
 from spokelake import schemas
 from spokelake.functions.calendar import moment
-from spokelake.operators.frames import stack
+from spokelake.operators.frames import local_rows, stack
 from spokelake.session import run_together, scratch_folder
-from spokelake.sources import folders
-from spokelake.sources.batches import local_rows
+from spokelake.sources import folders, stages
 from spokelake.sources.bronze import BronzeTable
 from spokelake.sources.feeds import FEED_OF_TABLE, FEEDS, Feed
 
 LOGS = ("load_log", "task_runs")
-LAKE_TABLES = (*FEED_OF_TABLE, "load_history", *LOGS)
+BRONZE_TABLES = (*FEED_OF_TABLE, "load_history", *LOGS)
 
 
 def _time_or_now(time: datetime | None) -> Column:
@@ -29,7 +33,7 @@ def _time_or_now(time: datetime | None) -> Column:
 
 @dataclass(frozen=True)
 class Lake:
-    """The tables below one root folder. The root itself, and anything else in it, is never touched."""
+    """The tables below one root folder. Each takes one writer at a time, and any number of readers."""
 
     spark: SparkSession
     root: str
@@ -50,10 +54,21 @@ class Lake:
         run_together(self.spark, lambda feed: self.bronze(feed).recreate(), FEEDS)
         self.publish("bronze", "load_log", local_rows(self.spark, schemas.RUN_LOG))
 
+    def uploads(self, outside: Mapping[str, str] | None = None) -> DataFrame:
+        """The files in the lake's ``stages/<stage>`` folders, or in the folders that ``outside`` gives for a stage."""
+        own = {posixpath.basename(folder): folder for folder in folders.matching(self.spark, self.path("stages", "*"))}
+        return stages.read_folders(self.spark, {**own, **(outside or {})})
+
     def publish(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
-        """Write a table in place of an earlier one of that name, and read it back."""
-        rows.write.mode("overwrite").parquet(self.path(layer, name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(layer, name))
+        """Write a table and read it back. It replaces an earlier one of that name at the moment it is complete."""
+        folder = folders.next_folder(self.spark, self.path(layer, name), "version")
+        rows.write.options(**folders.MARK_COMPLETE).parquet(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
+    def location(self, layer: str, name: str) -> str:
+        """The Parquet folder that now holds a published table or a log."""
+        version = folders.last_number(self.spark, self.path(layer, name), "version", folders.COMPLETE)
+        return self.path(layer, name, f"version={version}")
 
     def log_step(self, task_name: str, outcome: str, details: str, run_ts: datetime | None = None) -> None:
         """Add an entry to the jobs' own log. ``run_ts`` defaults to the time of writing."""
@@ -69,14 +84,25 @@ class Lake:
     def _append(self, log: str, *values: object) -> None:
         columns = StructType.fromDDL(schemas.TABLES[log])
         row = [F.lit(value).cast(column.dataType).alias(column.name) for column, value in zip(columns, values)]
-        self.spark.range(1, numPartitions=1).select(*row).write.mode("append").parquet(self.path("bronze", log))
+        self.spark.range(1, numPartitions=1).select(*row).write.mode("append").parquet(self.location("bronze", log))
 
     def read(self, name: str) -> DataFrame:
-        """One of ``LAKE_TABLES``, with exactly the columns of its fixed schema."""
-        empty = local_rows(self.spark, schemas.TABLES[name])
+        """One of ``BRONZE_TABLES``, with exactly the columns of its fixed schema."""
+        schema = schemas.TABLES[name]
         if name in FEED_OF_TABLE:
-            return self.bronze(FEED_OF_TABLE[name]).read().select(*empty.columns)
-        if name == "load_history":
-            return stack(self.bronze(feed).history.read() for feed in FEED_OF_TABLE.values()).select(*empty.columns)
-        path = self.path("bronze", name)
-        return self.spark.read.schema(empty.schema).parquet(path) if folders.exists(self.spark, path) else empty
+            rows = self.bronze(FEED_OF_TABLE[name]).read()
+        elif name == "load_history":
+            rows = stack(self.bronze(feed).history.read() for feed in FEED_OF_TABLE.values())
+        elif folders.exists(self.spark, folder := self.location("bronze", name)):
+            rows = self.spark.read.schema(schema).parquet(folder)
+        else:
+            rows = local_rows(self.spark, schema)
+        return rows.select(StructType.fromDDL(schema).names)
+
+    def create_views(self) -> None:
+        """Let SQL read the bronze tables and all published tables, as temporary views named ``<layer>_<table>``."""
+        for name in BRONZE_TABLES:
+            self.read(name).createOrReplaceTempView(f"bronze_{name}")
+        markers = folders.matching(self.spark, self.path("{silver,gold,reports}", "*", "version=*", folders.COMPLETE))
+        for layer, name in {tuple(marker.split("/")[-4:-2]) for marker in markers}:
+            self.spark.read.parquet(self.location(layer, name)).createOrReplaceTempView(f"{layer}_{name}")

@@ -9,12 +9,16 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from datetime import datetime
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokelake.functions.calendar import moment
+from spokelake.operators.frames import local_rows, stack
+from spokelake.schemas import UPLOADS
 from spokelake.session import materialize
 from spokelake.sources import archives, folders
 
@@ -45,20 +49,30 @@ def current_files(uploads: DataFrame) -> DataFrame:
     return with_content(current_versions(uploads), uploads)
 
 
-def read_folder(spark: SparkSession, stage: str, folder: str) -> DataFrame:
-    """The files in and below a folder or bucket as the uploads of ``stage``, with paths relative to the folder.
+def read_folders(spark: SparkSession, folder_of_stage: Mapping[str, str]) -> DataFrame:
+    """The files in and below folders or buckets as uploads, with paths relative to their stage's folder.
 
-    A folder holds one version of each file, so ``file_id`` is always 0. ``modified_at`` is in UTC.
+    A folder holds one version of each file, so ``file_id`` is always 0. ``modified_at`` is in UTC. Path and
+    time come from the listing, so a filter on them keeps the other files from being opened at all.
     """
-    root = folders.qualified(spark, folder)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    return files.select(
-        F.lit(0).cast("bigint").alias("file_id"),
-        F.lit(stage).alias("stage"),
-        F.substr("path", F.lit(len(root.rstrip("/")) + 2)).alias("path"),
-        F.expr("TIMESTAMP_NTZ'1970-01-01' + (modificationTime - TIMESTAMP'1970-01-01 00:00:00Z')").alias("modified_at"),
-        "content",
-    )
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    since_epoch = F.col("_metadata.file_modification_time") - F.timestamp_seconds(F.lit(0))
+
+    def uploads(stage: str, folder: str) -> DataFrame:
+        root = folders.qualified(spark, folder)
+        return (
+            spark.read.format("binaryFile")
+            .load(root, recursiveFileLookup=True)
+            .select(
+                F.lit(0).cast("bigint").alias("file_id"),
+                F.lit(stage).alias("stage"),
+                F.substr(path, F.lit(len(root.rstrip("/")) + 2)).alias("path"),
+                (moment(datetime(1970, 1, 1)) + since_epoch).alias("modified_at"),
+                "content",
+            )
+        )
+
+    return stack([local_rows(spark, UPLOADS), *(uploads(*stage) for stage in folder_of_stage.items())])
 
 
 def write_landed_files(files: DataFrame, folder: str) -> int:

@@ -6,6 +6,9 @@ warehouse, or the root of a lake that this package loads. Every job reads both i
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from spokelake.operators.frames import stack
 from spokelake.schemas import TABLES
 from spokelake.sources import folders
 from spokelake.sources.feeds import FEED_OF_TABLE
-from spokelake.sources.lake import LAKE_TABLES, Lake
+from spokelake.sources.lake import BRONZE_TABLES, Lake
 
 _STREAM_OPTIONS = {
     # A backlog is worked off in batches of bounded size, each of which is kept once it is done.
@@ -24,38 +27,50 @@ _STREAM_OPTIONS = {
 }
 
 
-def _in_lake(spark: SparkSession, data_dir: str, name: str) -> bool:
-    exported = folders.exists(spark, f"{data_dir}/{name}.parquet")
-    return not exported and name in LAKE_TABLES and folders.exists(spark, f"{data_dir}/bronze")
+class AppendedFiles(NamedTuple):
+    """A pattern for the files with every row appended to a table, and how often the table has been created anew."""
+
+    pattern: str
+    generation: int
+
+
+def _is_in_lake(spark: SparkSession, data_dir: str, name: str, layer: str) -> bool:
+    return folders.exists(spark, f"{data_dir}/{layer}") and not folders.exists(spark, f"{data_dir}/{name}.parquet")
+
+
+def _both_cities(read: Callable[[str], DataFrame]) -> DataFrame:
+    return stack(read(city.table).select(F.lit(city.code).alias("city"), "*") for city in CITIES)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    if _in_lake(spark, data_dir, name):
+    if name in BRONZE_TABLES and _is_in_lake(spark, data_dir, name, "bronze"):
         return Lake.at(spark, data_dir).read(name)
+    if name == "stage_files" and _is_in_lake(spark, data_dir, name, "stages"):
+        return Lake.at(spark, data_dir).uploads()
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rides of both cities, each with its ``city``."""
-    return stack(read_table(spark, data_dir, city.table).select(F.lit(city.code).alias("city"), "*") for city in CITIES)
+    return _both_cities(lambda table: read_table(spark, data_dir, table))
 
 
-def appended_files(spark: SparkSession, data_dir: str, name: str) -> str:
-    """A pattern for the data files that hold every row ever appended to a table."""
-    if _in_lake(spark, data_dir, name):
-        return Lake.at(spark, data_dir).bronze(FEED_OF_TABLE[name]).inserted_rows_path()
+def appended_files(spark: SparkSession, data_dir: str, name: str) -> AppendedFiles:
+    if name in FEED_OF_TABLE and _is_in_lake(spark, data_dir, name, "bronze"):
+        table = Lake.at(spark, data_dir).bronze(FEED_OF_TABLE[name])
+        return AppendedFiles(table.inserted_rows_path(), table.generation)
+    if not folders.exists(spark, path := f"{data_dir}/{name}.parquet"):
+        raise FileNotFoundError(path)
     # A stream refuses the plain path of a table that is a single file, but takes a pattern for it.
-    return f"{data_dir}/{{{name}.parquet}}"
+    return AppendedFiles(f"{data_dir}/{{{name}.parquet}}", generation=0)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The rows appended to a table, as a stream with the table's fixed schema."""
     reader = spark.readStream.schema(TABLES[name]).options(**_STREAM_OPTIONS)
-    return reader.parquet(appended_files(spark, data_dir, name))
+    return reader.parquet(appended_files(spark, data_dir, name).pattern)
 
 
 def stream_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides appended in both cities as one stream, each with its ``city``."""
-    return stack(
-        stream_table(spark, data_dir, city.table).select(F.lit(city.code).alias("city"), "*") for city in CITIES
-    )
+    return _both_cities(lambda table: stream_table(spark, data_dir, table))

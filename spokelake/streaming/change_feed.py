@@ -2,51 +2,56 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokelake.cities import CITIES
-from spokelake.operators.frames import stack
+from spokelake.operators.frames import local_rows, stack
 from spokelake.schemas import TABLES
 from spokelake.session import run_together
 from spokelake.sources import folders
-from spokelake.sources.batches import BatchTable
 from spokelake.sources.lake import Lake
 from spokelake.sources.tables import appended_files, stream_table
-from spokelake.streaming.runner import drain
+from spokelake.streaming.runner import drain_into_files
+
+_log = logging.getLogger(__name__)
 
 
 class ChangeFeed:
-    """One consumer's view of one table. Its position and the rows delivered to it are kept below ``folder``."""
+    """One consumer's view of one table. If the table is created anew, the feed starts again with it."""
 
     def __init__(self, spark: SparkSession, data_dir: str, table: str, folder: str) -> None:
-        self.spark, self.data_dir, self.table, self.folder = spark, data_dir, table, folder
-        self._sink = BatchTable(spark, f"{folder}/sink", f"read_no int, {TABLES[table]}, data_file string")
-
-    def has_unread_rows(self) -> bool:
-        """Whether the table has a data file with rows not yet delivered. No column of it is read, and nothing moves."""
-        rows = self.spark.read.schema(TABLES[self.table]).parquet(appended_files(self.spark, self.data_dir, self.table))
-        files = rows.select(F.col("_metadata.file_path").alias("data_file")).distinct()
-        return not files.join(self._sink.read().select("data_file").distinct(), "data_file", "anti").isEmpty()
-
-    def read(self, read_no: int) -> bool:
-        """Deliver the unread rows, marked with ``read_no``, and tell whether there were any."""
-        if not self.has_unread_rows():
-            return False
-        changes = stream_table(self.spark, self.data_dir, self.table).select(
-            F.lit(read_no).alias("read_no"), "*", F.col("_metadata.file_path").alias("data_file")
-        )
-        drain(changes, self.folder, lambda rows, number: self._sink.write(number, rows))
-        return True
+        self.spark, self.data_dir, self.table = spark, data_dir, table
+        self.folder = f"{folder}/generation={appended_files(spark, data_dir, table).generation}"
+
+    def unread_rows(self) -> int:
+        """How many rows have not been delivered yet. No column is read to count them, and nothing moves."""
+        appended = self._rows_at(appended_files(self.spark, self.data_dir, self.table).pattern, TABLES[self.table])
+        return appended.count() - self.delivered().count()
+
+    def read(self, read_no: int) -> None:
+        """Deliver the unread rows, if there are any, marked with ``read_no``."""
+        unread = self.unread_rows()
+        _log.info("%s has %d unread rows before read %d.", self.table, unread, read_no)
+        if unread:
+            changes = stream_table(self.spark, self.data_dir, self.table)
+            drain_into_files(changes.select(F.lit(read_no).alias("read_no"), "*"), self.folder)
 
     def delivered(self) -> DataFrame:
-        return self._sink.read().drop("data_file", "batch")
+        return self._rows_at(f"{self.folder}/sink", f"read_no int, {TABLES[self.table]}")
+
+    def _rows_at(self, pattern: str, schema: str) -> DataFrame:
+        if not folders.matching(self.spark, pattern):
+            return local_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(pattern)
 
 
 def deliver_trip_changes(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Read both trip tables' change feeds once, and return all rows delivered so far with the number of their read."""
     folder = Lake.at(spark, lake_dir).path("streams", "trip_changes")
-    read_no = max(folders.numbered(spark, folder, "read"), default=0) + 1
+    read_no = folders.last_number(spark, folder, "read") + 1
     feeds = {city.code: ChangeFeed(spark, data_dir, city.table, f"{folder}/{city.table}") for city in CITIES}
     run_together(spark, lambda feed: feed.read(read_no), feeds.values())
     folders.touch(spark, f"{folder}/read={read_no}")

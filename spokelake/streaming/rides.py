@@ -14,7 +14,7 @@ from spokelake.session import materialize
 from spokelake.sources.batches import BatchTable
 from spokelake.sources.lake import Lake
 from spokelake.sources.tables import read_table, stream_trips
-from spokelake.streaming.runner import drain
+from spokelake.streaming.runner import drain, drain_into_files
 
 _MONTH_BUCKETS = 1024
 
@@ -54,6 +54,4 @@ def stream_rides_with_weather(spark: SparkSession, data_dir: str, lake_dir: str
         .join(weather, ["city", "day"], "left")
         .select("city", "ride_id", "started_at", "tmax_c", "prcp_mm")
     )
-    sink = BatchTable(spark, f"{folder}/sink", enriched.schema.toDDL())
-    drain(enriched, folder, lambda rows, number: sink.write(number, rows))
-    return sink.read().drop("batch")
+    return drain_into_files(enriched, folder)

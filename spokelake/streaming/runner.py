@@ -1,27 +1,37 @@
-"""Running a stream up to the end of what has arrived."""
+"""Running a stream up to the end of what has arrived. Its checkpoint and its sink lie below one folder."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from spokelake.sources.batches import KeyedTable
 
 
+def _run(writer: DataStreamWriter, folder: str) -> None:
+    writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+
+
 def drain(
     stream: DataFrame, folder: str, write_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> None:
-    """Pass what is new in ``stream`` to ``write_batch``, keeping the progress in a checkpoint below ``folder``.
+    """Pass what is new in ``stream`` to ``write_batch``.
 
     After a stop, the last batch may come again under the same number, so ``write_batch`` must be repeatable.
     """
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{folder}/checkpoint")
-    writer.foreachBatch(write_batch).trigger(availableNow=True).start().awaitTermination()
+    _run(stream.writeStream.outputMode(output_mode).foreachBatch(write_batch), folder)
+
+
+def drain_into_files(stream: DataFrame, folder: str) -> DataFrame:
+    """Append what is new in ``stream`` to a Parquet sink, each row exactly once, and return the sink's rows."""
+    _run(stream.writeStream.format("parquet").option("path", f"{folder}/sink"), folder)
+    return stream.sparkSession.read.schema(stream.schema).parquet(f"{folder}/sink")
 
 
 def drain_into_keyed_table(stream: DataFrame, folder: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Upsert what is new in ``stream`` into the sink below ``folder``, and return the sink's rows."""
+    """Upsert what is new in ``stream`` into a keyed sink, and return the sink's rows."""
     sink = KeyedTable(stream.sparkSession, f"{folder}/sink", stream.schema.toDDL(), merge)
     drain(stream, folder, lambda rows, number: sink.upsert(number, merge(rows)))
     return sink.read()
