@@ -54,7 +54,7 @@ def nearest_within(points: DataFrame, sites: DataFrame, site_id: str, radius_m:
 
 
 def links_within(nodes: DataFrame, same: str, radius_m: float) -> DataFrame:
-    """Links ``a``, ``b`` that connect what is connected by steps of at most ``radius_m`` between nodes of equal ``same``.
+    """Links that connect whatever steps of at most ``radius_m`` between nodes of equal ``same`` connect.
 
     Not every close pair is listed, as a crowd would have quadratically many. The cells are so small that
     all nodes in one are close to each other, so each node is linked to one node of its own cell, and to one

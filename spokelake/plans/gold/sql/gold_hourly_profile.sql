@@ -3,7 +3,8 @@ WITH week AS (
     FROM range(7 * 24) slots(slot)
 ),
 counts AS (
-    SELECT week.*, count(*) FILTER (rider = 'member') AS member_rides, count(*) FILTER (rider = 'casual') AS casual_rides
+    SELECT week.*, count(*) FILTER (rider = 'member') AS member_rides,
+        count(*) FILTER (rider = 'casual') AS casual_rides
     FROM week
     LEFT JOIN current_rows r ON r.city = week.city AND isodow(start_time) = weekday AND hour(start_time) = hour
     GROUP BY ALL

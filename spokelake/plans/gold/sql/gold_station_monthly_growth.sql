@@ -1,5 +1,6 @@
 WITH monthly AS (
-    SELECT start_station_id AS station_id, date_trunc('month', start_time)::DATE AS month, count(DISTINCT ride_id) AS rides
+    SELECT start_station_id AS station_id, date_trunc('month', start_time)::DATE AS month,
+        count(DISTINCT ride_id) AS rides
     FROM trips
     WHERE ride_id IS NOT NULL AND start_station_id IS NOT NULL AND start_time IS NOT NULL
     GROUP BY ALL

@@ -40,21 +40,22 @@ def _landed_path() -> Column:
     return F.concat_ws("/", F.nullif(folder, F.lit("")), F.concat(base_name("member"), F.lit(".gz")))
 
 
-def land(uploads: DataFrame, landing_dir: str, first_month: str, last_month: str) -> DataFrame:
-    """Write the first CSV entry of each month's archive to ``landing_dir``, and report on every month.
+def land(lake: Lake, uploads: DataFrame, first_month: str, last_month: str) -> DataFrame:
+    """Write the first CSV entry of each month's archive to the lake's landing stage, and report on every month.
 
     A month is 'missing' without archive and 'failed' if its archive is damaged or has no CSV entry; neither
     stops the others. Should the entries of several months have the same name, the latest month's stays.
     """
     months = materialize(resolve_archives(uploads, first_month, last_month), "months")
-    found = uploads.join(months.drop("archive"), stages.UPLOAD_KEY)
+    zips = uploads.where((F.col("stage") == ARCHIVE_STAGE) & base_name("path").rlike(_ARCHIVE_NAME))
+    found = zips.join(months.drop("archive"), stages.UPLOAD_KEY)
     entries = materialize(archives.first_csv_entries(found), "entries")
     latest = (
         entries.groupBy(_landed_path().alias("landed_path"))
         .agg(F.max_by(F.struct(*stages.UPLOAD_KEY), "yyyymm").alias("upload"))
         .select("landed_path", "upload.*")
     )
-    stages.write_landed_files(stages.with_content(latest, uploads), landing_dir)
+    stages.write_landed_files(stages.with_content(latest, zips), lake.path("stages", TRIPS_JC.stage))
     status = F.when(F.col("archive").isNull(), "missing").when(F.col("member").isNull(), "failed").otherwise("landed")
     return months.join(entries.drop(*stages.UPLOAD_KEY), ["folder", "yyyymm"], "left").select(
         "folder", "yyyymm", status.alias("status"), "archive", "member", "csv_bytes", "csv_md5"
@@ -69,8 +70,7 @@ def land_jc_months(
     last_month: str = LAST_MONTH,
 ) -> DataFrame:
     """Land the Jersey City archives of the given months in the lake's landing stage, and report on each month."""
-    landing_dir = Lake.at(spark, lake_dir).path("stages", TRIPS_JC.stage)
-    return land(read_table(spark, data_dir, "stage_files"), landing_dir, first_month, last_month)
+    return land(Lake.at(spark, lake_dir), read_table(spark, data_dir, "stage_files"), first_month, last_month)
 
 
 def resolve_month_files(

@@ -12,6 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from spokelake.operators.frames import local_rows
 from spokelake.plans.ingest.loader import LoadSummary, load
 from spokelake.sources.feeds import TRIPS_JC, TRIPS_NY, WEATHER_YEAR, Feed
 from spokelake.sources.lake import Lake
@@ -56,6 +57,16 @@ def refresh(
     return run.loaded
 
 
+def change_positions(lake: Lake) -> DataFrame:
+    """Per trip table its last load, the last that the weather task has read, and the rows that came in between."""
+    tables = (lake.bronze(feed) for feed in FEEDS_OF_TASK[TRIPS_TASK])
+    return local_rows(
+        lake.spark,
+        "table_name string, last_load bigint, read_through bigint, unread_rows bigint",
+        ((t.feed.table, t.last_load(), t.position(WEATHER_TASK), t.unread_rows(WEATHER_TASK)) for t in tables),
+    )
+
+
 def _message(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"[:_MESSAGE_LENGTH]
 

@@ -32,8 +32,8 @@ def _uploaded_by(uploads: DataFrame, time: datetime) -> DataFrame:
 
 def _rows_by_file(table: BronzeTable) -> DataFrame:
     """Each file tried so far, with its checksum and the number of rows that the table now holds from it."""
-    counts = table.read().groupBy("file_name").count()
-    return table.files().join(counts, "file_name", "left").select("file_name", "md5", F.zeroifnull("count").alias("rows"))
+    counted = table.files().join(table.read().groupBy("file_name").count(), "file_name", "left")
+    return counted.select("file_name", "md5", F.zeroifnull("count").alias("rows"))
 
 
 def _table_states(lake: Lake, loaded: dict[str, LoadSummary]) -> DataFrame:

@@ -117,14 +117,15 @@ def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(history_table().alias("table_name"), "file_name")
         .agg(F.max(attempt).alias("last"))
     )
+    last_attempt = F.col("last.time")
     reason = (
         F.when(F.col("last").isNull(), "new")
-        .when(F.col("modified_at") > F.col("last.time"), "changed")
+        .when(F.col("modified_at") > last_attempt, "changed")
         .when(~F.col("last.succeeded"), "failed")
     )
     return (
         files.where(F.col("table_name").isNotNull())
         .join(attempts, ["table_name", "file_name"], "left")
-        .select("table_name", "file_name", reason.alias("reason"), "modified_at", F.col("last.time").alias("last_attempt"))
+        .select("table_name", "file_name", reason.alias("reason"), "modified_at", last_attempt.alias("last_attempt"))
         .where(F.col("reason").isNotNull())
     )

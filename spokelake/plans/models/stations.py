@@ -16,7 +16,9 @@ _STARTS = 4
 _MAX_ITERATIONS = 100
 
 
-def station_usage_clusters(spark: SparkSession, data_dir: str, clusters: int = 3, min_departures: int = 50) -> DataFrame:
+def station_usage_clusters(
+    spark: SparkSession, data_dir: str, clusters: int = 3, min_departures: int = 50
+) -> DataFrame:
     """Group the stations with enough departures by their shares of departures per hour of the day.
 
     With three clusters, these are home stations (mornings), work stations (evenings) and leisure stations.
@@ -36,17 +38,15 @@ def station_usage_clusters(spark: SparkSession, data_dir: str, clusters: int = 3
         "station-profiles",
         stations=F.count("*"),
     )
-    if seen["stations"]:
-        shares = F.transform(
-            F.sequence(F.lit(0), F.lit(23)), lambda at: F.zeroifnull(F.try_element_at(by_hour, at)) / F.col("departures")
-        )
-        vectors = profiles.withColumn("features", array_to_vector(shares))
-
-        def fit(seed: int) -> KMeansModel:
-            return KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-6, predictionCol="cluster").fit(vectors)
-
-        best = min(run_together(spark, fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
-        clustered = best.transform(vectors)
-    else:
-        clustered = profiles.withColumn("cluster", F.lit(0))
-    return clustered.select("station_id", "departures", "peak_hour", "cluster")
+    columns = ["station_id", "departures", "peak_hour", "cluster"]
+    if not seen["stations"]:
+        return profiles.withColumn("cluster", F.lit(0)).select(columns)
+    hours = F.sequence(F.lit(0), F.lit(23))
+    shares = F.transform(hours, lambda at: F.zeroifnull(F.try_element_at(by_hour, at)) / F.col("departures"))
+    vectors = profiles.withColumn("features", array_to_vector(shares))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-6, predictionCol="cluster").fit(vectors)
+
+    best = min(run_together(spark, fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
+    return best.transform(vectors).select(columns)

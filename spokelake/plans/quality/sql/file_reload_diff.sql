@@ -17,7 +17,8 @@ earlier AS (
     FROM reloads r JOIN contents c ON (c.city, c.source_file, c.load_ts) = (r.city, r.source_file, r.previous_load_ts)
 )
 SELECT city, source_file, load_ts, ride_id,
-    CASE WHEN earlier.records IS NULL THEN 'added' WHEN later.records IS NULL THEN 'removed' ELSE 'changed' END AS change,
+    CASE WHEN earlier.records IS NULL THEN 'added'
+        WHEN later.records IS NULL THEN 'removed' ELSE 'changed' END AS change,
     previous_load_ts
 FROM earlier FULL JOIN later USING (city, source_file, load_ts, previous_load_ts, ride_id)
 WHERE earlier.records IS DISTINCT FROM later.records

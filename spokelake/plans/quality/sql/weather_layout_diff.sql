@@ -2,7 +2,8 @@ WITH latest AS (
     SELECT *
     FROM (SELECT true AS by_year, * FROM weather_year UNION ALL SELECT false, * FROM weather_station)
     WHERE station_id IS NOT NULL AND element IS NOT NULL
-        AND regexp_full_match(observation_date, '202[4-6]\d{4}') AND try_strptime(observation_date, '%Y%m%d') IS NOT NULL
+        AND regexp_full_match(observation_date, '202[4-6]\d{4}')
+        AND try_strptime(observation_date, '%Y%m%d') IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY by_year, station_id, observation_date, element ORDER BY load_ts DESC, data_value DESC NULLS LAST
     ) = 1

@@ -38,6 +38,22 @@ def task_history_latest(spark: SparkSession, data_dir: str, entries: int = 20) -
     return runs.orderBy(F.desc("scheduled_time"), "run_id", "name", "attempt").limit(entries)
 
 
+def task_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each deployment's tasks with the state of their latest attempt, their last success and their next run."""
+    state, time = F.col("state"), F.col("scheduled_time")
+    started = state != "SCHEDULED"
+    return (
+        read_table(spark, data_dir, "task_runs")
+        .groupBy("database_name", "name")
+        .agg(
+            F.max_by(state, F.when(started, F.struct(time, "run_id", "attempt"))).alias("last_state"),
+            F.max(F.when(started, time)).alias("last_run_at"),
+            F.max(F.when(state == "SUCCEEDED", time)).alias("last_success_at"),
+            F.min(F.when(~started, time)).alias("next_run_at"),
+        )
+    )
+
+
 def gate_has_new_rows(
     spark: SparkSession, data_dir: str, first_check: datetime = datetime(2024, 1, 7, 4), as_of: datetime = AS_OF
 ) -> DataFrame:

@@ -17,7 +17,8 @@ from spokelake.sources.tables import read_table, read_trips
 
 
 def _check(name: str, item: str | None = None) -> Column:
-    return F.struct(F.lit(name).alias("check_name"), (F.col(item) if item else F.lit(None).cast("string")).alias("item"))
+    value = F.col(item) if item else F.lit(None).cast("string")
+    return F.struct(F.lit(name).alias("check_name"), value.alias("item"))
 
 
 def _tallies(rows: DataFrame, table_name: Column, amount: Column, *checks: Column) -> DataFrame:

@@ -32,9 +32,10 @@ def raw_range_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show New York's smallest and largest start time, compared as text, per bike type and rider type."""
     return (
         read_table(spark, data_dir, NY.table)
-        .groupBy(F.col("rideable_type").alias("distinct_bike_types"), F.col("member_casual").alias("distinct_user_types"))
+        .groupBy("rideable_type", "member_casual")
         .agg(F.min("started_at").alias("min_start_raw"), F.max("started_at").alias("max_start_raw"))
-        .select("min_start_raw", "max_start_raw", "distinct_bike_types", "distinct_user_types")
+        .select("min_start_raw", "max_start_raw", "rideable_type", "member_casual")
+        .withColumnsRenamed({"rideable_type": "distinct_bike_types", "member_casual": "distinct_user_types"})
     )
 
 

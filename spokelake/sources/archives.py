@@ -127,7 +127,8 @@ def _cut(text: str) -> Iterator[tuple[str, str]]:
         yield "lines", text[start:]
 
 
-def _blocks(stream: BinaryIO, skip_lines: int, block_bytes: int) -> Iterator[dict]:
+def blocks(stream: BinaryIO, skip_lines: int, block_bytes: int) -> Iterator[dict]:
+    """The ``kind``, first ``line_no`` and ``text`` of each block of one CSV text. No block splits a record."""
     for _ in range(skip_lines):
         stream.readline()
     line_no, unclosed = skip_lines + 1, ""
@@ -159,7 +160,7 @@ def text_blocks(files: DataFrame, packing: str, skip_lines: int, block_bytes: in
             error = "no CSV entry in the archive"
             for member, stream in _csv_streams(content, packing):
                 error = None
-                yield from ({"member": member, **block} for block in _blocks(stream, skip_lines, block_bytes))
+                yield from ({"member": member, **block} for block in blocks(stream, skip_lines, block_bytes))
         yield {"kind": "file", "error": error}
 
     return map_files(files, read, "kind string, member string, line_no bigint, text string, error string")

@@ -53,7 +53,8 @@ def read_folders(spark: SparkSession, folder_of_stage: Mapping[str, str]) -> Dat
     """The files in and below folders or buckets as uploads, with paths relative to their stage's folder.
 
     A folder holds one version of each file, so ``file_id`` is always 0. ``modified_at`` is in UTC. Path and
-    time come from the listing, so a filter on them keeps the other files from being opened at all.
+    time come from the listing, so a filter on them keeps the other files from being opened at all. Spark does
+    not list empty files, nor those whose name starts with a dot or an underscore.
     """
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     since_epoch = F.col("_metadata.file_modification_time") - F.timestamp_seconds(F.lit(0))

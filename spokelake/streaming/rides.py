@@ -27,7 +27,7 @@ def stream_dedup_rides(spark: SparkSession, data_dir: str, lake_dir: str | None
     """
     folder = Lake.at(spark, lake_dir).path("streams", "distinct_rides")
     month_bucket = F.pmod(F.hash(F.substring("started_at", 1, 7)), F.lit(_MONTH_BUCKETS)).alias("month_bucket")
-    records = stream_trips(spark, data_dir).where(F.col("ride_id").isNotNull()).select("city", *RIDE_FIELDS, month_bucket)
+    records = stream_trips(spark, data_dir).dropna(subset=["ride_id"]).select("city", *RIDE_FIELDS, month_bucket)
     sink = BatchTable(spark, f"{folder}/sink", records.schema.toDDL())
 
     def append_first_occurrences(batch: DataFrame, number: int) -> None:

@@ -93,5 +93,5 @@ def stream_station_busy_spells(spark: SparkSession, data_dir: str, lake_dir: str
     slots = drain_into_keyed_table(single_rides, folder, lambda rows: _spans(rows, "slot"))
     in_order = Window.partitionBy("station_id").orderBy("slot")
     after_quiet = F.col("first_at") - F.lag("last_at").over(in_order) > F.expr(f"INTERVAL {QUIET_MINUTES} MINUTES")
-    numbered = slots.withColumn("after_quiet", after_quiet).withColumn("spell", F.count_if("after_quiet").over(in_order))
-    return _spans(numbered, "spell").drop("spell")
+    marked = slots.withColumn("after_quiet", after_quiet)
+    return _spans(marked.withColumn("spell", F.count_if("after_quiet").over(in_order)), "spell").drop("spell")

@@ -13,9 +13,10 @@ _KEY = ["station_id", "observation_date", "element"]
 
 
 def _latest_versions(rows: DataFrame) -> DataFrame:
+    version = F.struct("load_ts", "data_value", "q_flag")
     return (
         rows.groupBy(*_KEY)
-        .agg(F.max(F.struct("load_ts", "data_value", "q_flag")).alias("latest"), F.sum("deliveries").alias("deliveries"))
+        .agg(F.max(version).alias("latest"), F.sum("deliveries").alias("deliveries"))
         .select(*_KEY, "latest.data_value", "latest.q_flag", "latest.load_ts", "deliveries")
     )
 
@@ -27,4 +28,5 @@ def stream_weather_upsert(spark: SparkSession, data_dir: str, lake_dir: str | No
         .dropna(subset=_KEY)
         .select(*_KEY, "data_value", "q_flag", "load_ts", F.lit(1).cast("bigint").alias("deliveries"))
     )
-    return drain_into_keyed_table(deliveries, Lake.at(spark, lake_dir).path("streams", "latest_weather"), _latest_versions)
+    folder = Lake.at(spark, lake_dir).path("streams", "latest_weather")
+    return drain_into_keyed_table(deliveries, folder, _latest_versions)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from spokelake.session import build_session
+from spokelake.sources.lake import Lake
 from tests.support.odd_rows import odd_tables
 from tests.support.tables import write_tables
 
@@ -15,6 +16,9 @@ from tests.support.tables import write_tables
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
+        # The inputs are tiny, so quick compilation and small memory pages matter more than peak speed.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -46,3 +50,8 @@ def empty_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """In turn: realistic tables, small tables full of odd rows, and tables without any row."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def lake(spark, tmp_path) -> Lake:
+    return Lake.at(spark, str(tmp_path / "lake"))

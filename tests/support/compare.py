@@ -36,3 +36,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     expected = run_sql(data_dir, statement)
     assert result.schema.simpleString() == from_arrow_schema(expected.schema, prefer_timestamp_ntz=True).simpleString()
     assert_same_rows(result, (tuple(row.values()) for row in expected.to_pylist()))
+
+
+def ride_ids(rows: DataFrame) -> list[str]:
+    return sorted(ride_id for (ride_id,) in rows.select("ride_id").collect())

@@ -42,12 +42,12 @@ BAD_DEGREES = (None, "", " 40.7", "40.7 ", "40.7\n", "40.", ".7", "-.7", "+40.7"
 BAD_DATES = (None, "", "2024", "202", "2025x", "20240230", "2024-03-01", " 20240301", "18991231", "21000101", "DATE")
 BAD_VALUES = (None, "", "-9999", "-09999", "1.5", "+1", " 1", "1\n", "1234567890", "-", "x")
 
-_NAMES = (None, "", " ", " Elm St", "Elm St", 'The "Dock", Pier 1', "Two\nLines", "Caf�", "～", "\U0001f6b2")
+_NAMES = (None, "", " ", " Elm St", "Elm St", 'The "Dock", Pier 1', "Two\nLines", "Caf\ufffd", "\uff5e", "\U0001f6b2")
 _BIKES = ("classic_bike", "electric_bike", "docked_bike", " Electric_Bike ", "electric_bike\t", "É", " ", "", None)
 _RIDERS = ("member", "member", "casual", "casual", " Member", "CASUAL ", "guest", " ", None)
 # Places in town, across the date line, at the pole and next to 0/0.
 _PLACES = ((40.7, -74.0), (40.7003, -74.0), (40.702, -74.0), (40.75, -73.9), (5.0, 179.9999), (5.0, -179.9999), (90, 0))
-_STATIONS = (*(f"{number}.01" for number in range(12)), " 1.01", "1.010", "JC1", "jc1", "", "～", "\U0001f6b2")
+_STATIONS = (*(f"{number}.01" for number in range(12)), " 1.01", "1.010", "JC1", "jc1", "", "\uff5e", "\U0001f6b2")
 _DAYS = (
     *(datetime(2024, 1, 1) + timedelta(weeks=week) for week in range(10)),
     datetime(2024, 2, 29),
@@ -182,8 +182,9 @@ def odd_csv(random: Random, lines: int) -> bytes:
     """CSV text with every kind of field, record and line end that the dialect gives a meaning to."""
     fields = (
         *(b"", b"a", b" b ", b"NULL", b"null", b"\\N", b"back\\slash", b'in"side', b' "padded"', b'end"'),
-        *(b'""', b'"NULL"', b'"\\N"', b'"a,b"', b'"say ""hi"""', b'""""', b'"two\nlines"', b'"two\r\n\r\nmore"', b'"\\"'),
-        *(b"\xff\xfebad", b"cut\xe2\x82", " \x85\x0b\x00".encode(), codecs.BOM_UTF8, b"#", b"ID", b"ride_id"),
+        *(b'""', b'"NULL"', b'"\\N"', b'"a,b"', b'"say ""hi"""', b'""""'),
+        *(b'"two\nlines"', b'"two\r\n\r\nmore"', b'"\\"'),
+        *(b"\xff\xfebad", b"cut\xe2\x82", "\u2028\x85\x0b\x00".encode(), codecs.BOM_UTF8, b"#", b"ID", b"ride_id"),
     )
     long_fields = (b"x" * 256, b"x" * 257, "\U0001f6b2".encode() * 256, b'"' + b'""' * 256 + b'"', b"\xff" * 257)
     records = (
@@ -196,12 +197,13 @@ def odd_csv(random: Random, lines: int) -> bytes:
 
 def _packed_csv(random: Random, packing: str) -> bytes:
     def text() -> bytes:
-        lead = random.choices((b"", b"# note", b"ride_id,x", b"ID,DATE", b"id,lost", b"R1,lost\xff", b'odd " quote'), k=3)
-        body = odd_csv(random, random.choice((0, 1, 12)))
+        leads = (b"", b"# note", b"ride_id,x", b"ID,DATE", b"id,lost", b"R1,lost\xff", b'odd " quote')
+        lead, body = random.choices(leads, k=3), odd_csv(random, random.choice((0, 1, 12)))
         return _mostly(random, b"", (codecs.BOM_UTF8,), 0.3) + random.choice((b"\n", b"\r\n")).join([*lead, body])
 
     if packing == "gzip":
-        content = _mostly(random, gzip_of(text()), (gzip_of(b""), gzip_of(b"header"), gzip_of(b"h\na\n") + gzip_of(b"b")))
+        two_parts = gzip_of(b"header\na\n") + gzip_of(b"b")
+        content = _mostly(random, gzip_of(text()), (gzip_of(b""), gzip_of(b"header"), two_parts))
     else:
         names = ("__MACOSX/._a.csv", "notes.txt", "folder/", "folder/A.CSV", "b.csv", "b.csv", "café.csv", "c.csv.zip")
         content = zip_of(*((name, text()) for name in random.sample(names, random.choice((0, 1, 2, 3, 4, 5)))))
@@ -212,7 +214,7 @@ def _uploads(random: Random) -> list[dict]:
     names = {
         "trips": [
             *(f"{month}-bikeshare-tripdata.zip" for month in ("202312", "202401", "202402", "202413", "202602")),
-            *(f"JC-{month}-bikeshare-tripdata{end}" for month in (202312, 202401, 202604) for end in (".zip", ".csv.zip")),
+            *(f"JC-{month}-bikeshare-tripdata{end}.zip" for month in (202312, 202401, 202604) for end in ("", ".csv")),
             *(f"202403-bikeshare-tripdata{end}" for end in (".ZIP", ".csv.zip", "_zip", ".zip\n")),
         ],
         "landing": [

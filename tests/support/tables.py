@@ -5,17 +5,20 @@ from __future__ import annotations
 import gzip
 import io
 import itertools
+import os
 import uuid
 import warnings
 import zipfile
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
+from spokelake.operators.frames import local_rows
 from spokelake.schemas import TABLES
 from spokelake.specification import with_definitions
 
@@ -91,6 +94,19 @@ def upload(stage: str, path: str, content: bytes, modified_at: datetime = dateti
     return {"file_id": next(_file_ids), "stage": stage, "path": path, "modified_at": modified_at, "content": content}
 
 
+def staged(*uploads: dict) -> DataFrame:
+    return local_rows(SparkSession.active(), TABLES["stage_files"], (file.values() for file in uploads))
+
+
+def put_files(folder: Path, *uploads: dict) -> None:
+    """Write the uploads as the real files ``<folder>/<stage>/<path>``, with their times."""
+    for file in uploads:
+        path, time = folder / file["stage"] / file["path"], file["modified_at"].replace(tzinfo=UTC).timestamp()
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(file["content"])
+        os.utime(path, (time, time))
+
+
 def gzip_of(text: str | bytes) -> bytes:
     return gzip.compress(text.encode() if isinstance(text, str) else text, mtime=0)
 

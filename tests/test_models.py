@@ -1,9 +1,8 @@
 """The models are judged on held-out rides, and must not look at what they predict."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from spokelake.plans.models.demand import demand_weather_regression, station_demand_forecast
@@ -12,6 +11,7 @@ from spokelake.plans.models.stations import station_usage_clusters
 from tests.support.compare import assert_same_rows
 from tests.support.tables import select, trip, write_tables
 
+TRAINING = "FROM rides WHERE start_time < '2025-10-01'"
 HELD_OUT = "FROM rides WHERE start_time >= '2025-10-01'"
 
 
@@ -39,8 +39,9 @@ def test_regression_is_the_least_squares_fit(spark, data_dir):
 def test_regression_leaves_open_what_the_days_do_not_determine(spark, tmp_path, rain, expected):
     days = range(10, 24)
     rides = [trip(str(day), started_at=f"2024-05-{day} 08:00:00") for day in days]
+    station = {"station_id": "USW00094728", "source_file": "2024.csv.gz", "load_ts": datetime(2024, 6, 9)}
     reports = [
-        {**trip(), "station_id": "USW00094728", "observation_date": f"202405{day}", "element": name, "data_value": value}
+        {**station, "observation_date": f"202405{day}", "element": name, "data_value": value}
         for day in days
         for name, value in (("TMAX", str(day)), ("PRCP", str(rain(day))))
     ]
@@ -70,7 +71,7 @@ def test_duration_is_predicted_for_every_held_out_ride(spark, data_dir):
     rides = result.toPandas()
     assert rides.predicted_s.between(0, np.inf, inclusive="neither").all()
     if len(rides) >= 1000:
-        ((median,),) = select(data_dir, f"SELECT median(duration_s) FROM rides WHERE start_time < '2025-10-01' {located}")
+        ((median,),) = select(data_dir, f"SELECT median(duration_s) {TRAINING} {located}")
         error, naive_error = (np.log(guess / rides.actual_s).abs().mean() for guess in (rides.predicted_s, median))
         assert error <= 0.75 * naive_error
 
@@ -92,7 +93,8 @@ def test_forecast_beats_repeating_the_last_week(spark, data_dir):
     days = result.toPandas()
     assert days.forecast.between(0, np.inf, inclusive="left").all()
     if days.actual.sum() >= 300:
-        error, naive_error = (np.linalg.norm(np.log1p(days[guess]) - np.log1p(days.actual)) for guess in ("forecast", "naive"))
+        logs = np.log1p(days[["actual", "forecast", "naive"]])
+        error, naive_error = (np.linalg.norm(guess - logs.actual) for guess in (logs.forecast, logs.naive))
         assert error <= 0.95 * naive_error
         assert 0.5 <= days.forecast.sum() / days.actual.sum() <= 2
 
@@ -118,21 +120,21 @@ def test_clusters_are_tight_and_every_station_is_in_its_nearest(spark, data_dir)
 
 
 @pytest.mark.parametrize(
-    ("job", "prediction", "outcomes"),
+    ("job", "prediction", "column", "outcomes"),
     [
-        (rider_type_classifier, "p_casual", [{"member_casual": "member"}, {"member_casual": "casual"}]),
-        (ride_duration_model, "predicted_s", [{"ended_at": "2026-02-03 08:05:00"}, {"ended_at": "2026-02-03 09:00:00"}]),
-        (station_demand_forecast, "forecast", [{"start_station_id": "1"}, {"start_station_id": "9"}]),
+        (rider_type_classifier, "p_casual", "member_casual", ["member", "casual"]),
+        (ride_duration_model, "predicted_s", "ended_at", ["2026-02-03 08:05:00", "2026-02-03 09:00:00"]),
+        (station_demand_forecast, "forecast", "start_station_id", ["1", "9"]),
     ],
 )
-def test_predictions_do_not_depend_on_the_outcome(spark, tmp_path, job, prediction, outcomes):
+def test_predictions_do_not_depend_on_the_outcome(spark, tmp_path, job, prediction, column, outcomes):
     known = [
         trip(str(n), started_at=f"2025-09-{n} 08:00:00", ended_at=f"2025-09-{n} 08:{n}:00", member_casual=rider)
         for n, rider in enumerate(["member", "member", "casual"] * 6, start=10)
     ]
     new = trip("new", started_at="2026-02-03 08:00:00", ended_at="2026-02-03 08:20:00")
     one, other = (
-        job(spark, write_tables(tmp_path / str(number), trips_ny=[*known, new | outcome])).select(prediction)
+        job(spark, write_tables(tmp_path / str(number), trips_ny=[*known, new | {column: outcome}])).select(prediction)
         for number, outcome in enumerate(outcomes)
     )
     assert not one.isEmpty()

@@ -10,15 +10,18 @@ from spokelake.plans.network import stations
 from tests.support.compare import assert_same_rows
 from tests.support.tables import select, trip, write_tables
 
-LINKS = "SELECT {}, {}, count(DISTINCT ride_id) FROM raw_trips WHERE ride_id || a || b IS NOT NULL GROUP BY ALL".replace(
-    "raw_trips", "(SELECT ride_id, start_station_id AS a, end_station_id AS b FROM raw_trips)"
-)
+LINKS = """
+SELECT {}, {}, count(DISTINCT ride_id)
+FROM (SELECT ride_id, start_station_id AS a, end_station_id AS b FROM raw_trips)
+WHERE ride_id || a || b IS NOT NULL
+GROUP BY ALL
+"""
 
 
 @pytest.fixture(scope="module")
 def line_dir(tmp_path_factory):
     """Stations in one long one-way line, which is the worst case for algorithms that move one link per step."""
-    legs = [(0, 1), *((number, number + 1) for number in range(25) for _ in range(2))]
+    legs = [(number, number + 1) for number in range(25)] * 2
     rides = (trip(str(n), start_station_id=f"s{a}", end_station_id=f"s{b}") for n, (a, b) in enumerate(legs))
     return write_tables(tmp_path_factory.mktemp("line"), trips_ny=rides)
 
