@@ -7,6 +7,7 @@ loss of executors. Messages to a node are combined before they are shuffled, so
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from spokelake.functions.aggregates import commonest
 from spokelake.session import materialize, materialize_with
 
-_RANK_STEPS = 6
+_RANK_STEPS = 7
 _PATH_STEPS = 4
 _LABEL_STEPS = 5
 # A node's state is its id, at most one other id, and a few numbers.
@@ -58,7 +59,7 @@ class Graph:
 
 def _own(column: str) -> Column:
     """Aggregate that picks the value that a node has sent to itself."""
-    return F.max(F.when(F.col("weight").isNull(), F.col(column)))
+    return F.expr(f"max(if(weight IS NULL, {column}, NULL))")
 
 
 def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -70,34 +71,36 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> D
     (reduced rank extrapolation), which about halves the number of steps.
     """
     y = [f"y{step}" for step in range(_RANK_STEPS + 1)]
-    errors = [F.col(after) - F.col(before) for before, after in zip(y, y[1:])]
-    measures = {
-        "products": F.array(*(F.zeroifnull(F.sum(one * other)) for one in errors for other in errors)),
-        "total": F.zeroifnull(F.sum(F.abs(errors[-1]))),
-    }
+    errors = [f"({after} - {before})" for before, after in zip(y, y[1:])]
+    products = F.array(*(F.expr(f"zeroifnull(sum({one} * {other}))") for one in errors for other in errors))
     state = graph.nodes.select("node", "out_weight", F.lit(1 / (1 - damping)).alias(y[0]))
-    error, last_total, extrapolate = math.inf, math.inf, True
-    while 2 * error > tolerance * (1 - error):
+    total_error, extrapolate = math.inf, True
+    while True:
         for step in range(1, len(y)):
             inflow = F.zeroifnull(F.sum(F.col(y[step - 1]) * F.col("weight") / F.col("out_weight")))
             kept = (_own(name).alias(name) for name in ("out_weight", *y[:step]))
             state = graph.send(state, to_self=True).groupBy("node").agg(*kept, (1 + damping * inflow).alias(y[step]))
-        state, seen = materialize_with(state, "ranks", **measures)
+        state, seen = materialize_with(state, "ranks", products=products)
+        parts = _shortest_mix(seen["products"]) if extrapolate else np.eye(_RANK_STEPS)[-1]
+        mixed, error = _mix(y[1:], parts), F.abs(_mix(errors, parts))
         # Plain steps are sure to shrink the total error; mixing is given up if it ever does worse than they would.
-        extrapolate = extrapolate and seen["total"] <= last_total * damping**_RANK_STEPS
-        last_total = seen["total"]
-        mix, error = _best_mix(np.reshape(seen["products"], (_RANK_STEPS, _RANK_STEPS)), extrapolate)
-        mixed = sum(F.col(name) * float(part) for name, part in zip(y[1:], mix))
+        assured = total_error * damping**_RANK_STEPS
+        worst_error, total_error, total = state.agg(F.max(error), F.sum(error), F.sum(mixed)).first()
+        if total is None or worst_error + total_error / (1 - damping) / abs(total) <= tolerance:
+            return state.select("node", (mixed / F.lit(total)).alias("score"))
+        extrapolate = extrapolate and total_error <= assured
         state = state.select("node", "out_weight", mixed.alias(y[0]))
-    return state.select("node", (F.col(y[0]) / state.select(F.sum(y[0])).scalar()).alias("score"))
 
 
-def _best_mix(products: np.ndarray, extrapolate: bool) -> tuple[np.ndarray, float]:
-    """Weights, summing to 1, for error vectors with these inner products, and a bound on their mix's length."""
-    padded = products + np.diag(np.diag(products) * 1e-10 + 1e-30)
-    mix = np.linalg.solve(padded, np.ones(len(padded))) if extrapolate else np.eye(len(padded))[-1]
-    mix /= mix.sum()
-    return mix, math.sqrt(mix @ padded @ mix)
+def _shortest_mix(products: Sequence[float]) -> np.ndarray:
+    """The parts, summing to 1, in which vectors with these inner products mix to the shortest vector."""
+    matrix = np.reshape(products, (_RANK_STEPS, _RANK_STEPS))
+    parts = np.linalg.solve(matrix + np.diag(np.diag(matrix) * 1e-10 + 1e-30), np.ones(_RANK_STEPS))
+    return parts / parts.sum()
+
+
+def _mix(expressions: Sequence[str], parts: np.ndarray) -> Column:
+    return sum(F.expr(expression) * float(part) for expression, part in zip(expressions, parts))
 
 
 def shortest_paths(graph: Graph, origin: str | None) -> DataFrame:

@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokelake.functions.geo import grid_coordinates, metres_between
-from spokelake.session import materialize
+from spokelake.session import materialize, materialize_with
 
 _AXES = ("x", "y", "z")
 # Keeps rounding errors from deciding a case that lies exactly on the radius.
 _MARGIN = 1.000001
+_DIAGONAL = math.sqrt(len(_AXES)) * _MARGIN
+# Sites that are still candidates of so small a cell are all equally near it, so it is not cut further.
+_SMALLEST_EDGE_M = 0.001
 
 
 def _cell(edge_m: float) -> Column:
@@ -33,7 +36,11 @@ def _in_reached_cells(rows: DataFrame, edge_m: float, radius_m: float) -> DataFr
     return spread.where(sum(gap * gap for gap in gaps) <= reach * reach).select(*rows.columns, cell.alias("cell"))
 
 
-def nearest_within(points: DataFrame, sites: DataFrame, site_id: str, radius_m: float) -> DataFrame:
+def _metres_to_site() -> Column:
+    return metres_between(F.col("position"), F.col("site"))
+
+
+def nearest_within(points: DataFrame, sites: DataFrame, site_id: str, radius_m: float, crowd: int = 256) -> DataFrame:
     """Replace each point's ``position`` by the nearest site within the radius and its ``distance_m``, or by nulls.
 
     The points' other columns must identify them. Ties go to the smallest id. A point meets only the sites
@@ -41,18 +48,39 @@ def nearest_within(points: DataFrame, sites: DataFrame, site_id: str, radius_m:
     """
     keys = points.drop("position").columns
     distinct_sites = sites.groupBy("position").agg(F.min(site_id).alias(site_id))
-    reaching = materialize(_in_reached_cells(distinct_sites, radius_m, radius_m), "site-cells")
-    distance = metres_between(F.col("position"), F.col("site"))
+    candidates = _in_reached_cells(distinct_sites, radius_m, radius_m).withColumnRenamed("position", "site")
     return (
-        points.withColumn("cell", _cell(radius_m))
-        .join(reaching.withColumnRenamed("position", "site"), "cell", "left")
-        .withColumn("distance_m", distance)
+        _with_candidates(points, candidates, radius_m, crowd)
+        .withColumn("distance_m", _metres_to_site())
         .groupBy(*keys)
         .agg(F.min(F.when(F.col("distance_m") <= radius_m, F.struct("distance_m", site_id))).alias("nearest"))
         .select(*keys, f"nearest.{site_id}", "nearest.distance_m")
     )
 
 
+def _with_candidates(points: DataFrame, candidates: DataFrame, edge_m: float, crowd: int) -> DataFrame:
+    """Pair each point with the candidate sites of its cell, among which is its nearest.
+
+    A cell with more than ``crowd`` candidates is cut into parts of half its width, as often as needed. A part
+    keeps only the sites that can be nearest to one of its points: seen from any of its points, they are at most
+    two of the part's diagonals farther away than the nearest.
+    """
+    points, candidates = points.withColumn("cell", _cell(edge_m)), materialize(candidates, "candidates")
+    sizes = candidates.groupBy("cell").count()
+    crowded, seen = materialize_with(sizes.where(F.col("count") > crowd), "crowded-cells", cells=F.count("*"))
+    if not seen["cells"] or edge_m < _SMALLEST_EDGE_M:
+        return points.join(candidates, "cell", "left")
+    half_m = edge_m / 2
+    in_crowds = materialize(points.join(crowded, "cell", "semi"), "points")
+    parts = in_crowds.groupBy("cell", _cell(half_m).alias("part")).agg(F.min("position").alias("position"))
+    inherited = candidates.join(materialize(parts, "parts"), "cell").withColumn("metres", _metres_to_site())
+    nearest = materialize(inherited.groupBy("part").agg(F.min("metres").alias("least")), "least-distances")
+    kept = inherited.join(nearest, "part").where(F.col("metres") <= F.col("least") + 2 * _DIAGONAL * half_m)
+    narrowed = kept.withColumn("cell", F.col("part")).select(candidates.columns)
+    elsewhere = points.join(crowded, "cell", "anti").join(candidates, "cell", "left")
+    return elsewhere.unionByName(_with_candidates(in_crowds, narrowed, half_m, crowd))
+
+
 def links_within(nodes: DataFrame, same: str, radius_m: float) -> DataFrame:
     """Links that connect whatever steps of at most ``radius_m`` between nodes of equal ``same`` connect.
 
@@ -60,8 +88,8 @@ def links_within(nodes: DataFrame, same: str, radius_m: float) -> DataFrame:
     all nodes in one are close to each other, so each node is linked to one node of its own cell, and to one
     of each other cell in which it has any close node: the grid method for DBSCAN of Gan and Tao (2015).
     """
-    edge_m = radius_m / _MARGIN / math.sqrt(len(_AXES))
-    shared = nodes.groupBy(same).count().where(F.col("count") > 1)
+    edge_m = radius_m / _DIAGONAL
+    shared = materialize(nodes.groupBy(same).count().where(F.col("count") > 1), "shared-values")
     placed = materialize(nodes.join(shared, same, "semi").select("node", same, "position"), "namesakes")
     residents = placed.withColumn("cell", _cell(edge_m))
     hosts = residents.groupBy(same, "cell").agg(F.min("node").alias("b"))

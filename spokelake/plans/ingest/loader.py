@@ -51,11 +51,14 @@ def load(table: BronzeTable, uploads: DataFrame) -> LoadSummary:
 
 def _unseen_uploads(table: BronzeTable, uploads: DataFrame) -> DataFrame:
     """Keys of the current uploads that are later than what the table has seen, with the checksum it knows."""
+    current = stages.current_versions(uploads)
+    if not table.last_load():
+        return current.withColumn("seen_md5", F.lit(None).cast("string"))
     seen = table.files().select(
         F.col("file_name").alias("path"), stages.version().alias("seen"), F.col("md5").alias("seen_md5")
     )
-    current = stages.current_versions(uploads).join(seen, "path", "left")
-    return current.where(F.col("seen").isNull() | (stages.version() > F.col("seen"))).drop("seen")
+    is_later = F.col("seen").isNull() | (stages.version() > F.col("seen"))
+    return current.join(seen, "path", "left").where(is_later).drop("seen")
 
 
 def write_records(table: BronzeTable, uploads: DataFrame) -> None:

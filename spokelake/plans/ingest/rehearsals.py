@@ -19,7 +19,7 @@ from spokelake.plans.ingest.loads import load_feeds, per_table
 from spokelake.plans.ingest.refresh import refresh
 from spokelake.sources import stages
 from spokelake.sources.bronze import LOAD_SKIPPED, BronzeTable
-from spokelake.sources.feeds import FEEDS, TRIPS_JC, TRIPS_NY
+from spokelake.sources.feeds import TRIPS_JC, TRIPS_NY
 from spokelake.sources.lake import Lake
 from spokelake.sources.tables import read_table
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokelake.operators.rides import departures
@@ -23,30 +23,30 @@ def station_usage_clusters(
 
     With three clusters, these are home stations (mornings), work stations (evenings) and leisure stations.
     """
-    hour, by_hour = F.col("hour"), F.col("by_hour")
+    by_hour, shares = F.col("by_hour"), F.col("shares")
     profiles, seen = materialize_with(
         departures(read_trips(spark, data_dir))
-        .groupBy("station_id", F.hour("started_at").alias("hour"))
-        .count()
+        .withColumn("hour", F.hour("started_at"))
         .groupBy("station_id")
         .agg(
-            F.sum("count").alias("departures"),
-            F.min_by(hour, F.struct(-F.col("count"), hour)).alias("peak_hour"),
-            F.map_from_entries(F.collect_list(F.struct(hour, "count"))).alias("by_hour"),
+            F.count("*").alias("departures"),
+            F.array(*(F.expr(f"count_if(hour = {hour})") for hour in range(24))).alias("by_hour"),
         )
-        .where(F.col("departures") >= min_departures),
+        .where(F.col("departures") >= min_departures)
+        .withColumn("peak_hour", (F.array_position(by_hour, F.array_max(by_hour)) - 1).cast("int"))
+        .withColumn("shares", F.transform(by_hour, lambda count: count / F.col("departures"))),
         "station-profiles",
-        stations=F.count("*"),
+        differ=F.min(shares) != F.max(shares),
     )
-    columns = ["station_id", "departures", "peak_hour", "cluster"]
-    if not seen["stations"]:
-        return profiles.withColumn("cluster", F.lit(0)).select(columns)
-    hours = F.sequence(F.lit(0), F.lit(23))
-    shares = F.transform(hours, lambda at: F.zeroifnull(F.try_element_at(by_hour, at)) / F.col("departures"))
-    vectors = profiles.withColumn("features", array_to_vector(shares))
+    clustered = _k_means(profiles, shares, clusters) if seen["differ"] else profiles.withColumn("cluster", F.lit(0))
+    return clustered.select("station_id", "departures", "peak_hour", "cluster")
+
+
+def _k_means(rows: DataFrame, features: Column, clusters: int) -> DataFrame:
+    vectors = rows.withColumn("features", array_to_vector(features))
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, tol=1e-6, predictionCol="cluster").fit(vectors)
 
-    best = min(run_together(spark, fit, range(_STARTS)), key=lambda model: model.summary.trainingCost)
-    return best.transform(vectors).select(columns)
+    models = run_together(rows.sparkSession, fit, range(_STARTS))
+    return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)

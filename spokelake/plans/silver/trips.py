@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spokelake.functions.values import category, wall_clock
 from spokelake.operators.frames import with_computed
 from spokelake.operators.rides import RIDE_KEY, newest_first, repeated_ids, timed_rides, with_positions
-from spokelake.schemas import RIDE_FIELDS
+from spokelake.schemas import RIDE_FIELDS, SILVER_TRIPS
 from spokelake.session import run_together
 from spokelake.sources.lake import Lake
 from spokelake.sources.tables import read_trips
@@ -22,18 +23,12 @@ def clean_rides(trips: DataFrame) -> DataFrame:
     """Each ride's current row, if its times are usable, with typed values and without case and space variants."""
     rides = with_positions(timed_rides(trips, *RIDE_FIELDS[1:], "source_file"))
     stations = (f"{side}_station_{part}" for side in ("start", "end") for part in ("name", "id"))
-    return rides.select(
-        "city",
-        "ride_id",
-        _null_if_empty(category("rideable_type")).alias("rideable_type"),
-        "started_at",
-        "ended_at",
-        F.col("duration_s").cast("double"),
-        *(_null_if_empty(F.trim(name)).alias(name) for name in stations),
-        *(F.col(side)[axis].alias(f"{side}_{axis}") for side in ("start", "end") for axis in ("lat", "lng")),
-        _null_if_empty(category("member_casual")).alias("member_casual"),
-        "source_file",
-    )
+    cleaned = {
+        **{name: _null_if_empty(category(name)) for name in ("rideable_type", "member_casual")},
+        **{name: _null_if_empty(F.trim(name)) for name in stations},
+        **{f"{side}_{axis}": F.col(side)[axis] for side in ("start", "end") for axis in ("lat", "lng")},
+    }
+    return rides.withColumns(cleaned).to(StructType.fromDDL(SILVER_TRIPS))
 
 
 def silver_trips(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -52,7 +47,8 @@ def _mark_current(trips: DataFrame) -> DataFrame:
         return F.row_number().over(Window.partitionBy(*RIDE_KEY, heat).orderBy(*newest_first())) == 1
 
     heat, won_heat = F.col("heat"), F.col("won_heat")
-    finals = trips.withColumn("won_heat", is_first(heat))
+    # Rows that come partitioned by id, as they do from a join, would otherwise be left together.
+    finals = trips.repartition(*RIDE_KEY, heat).withColumn("won_heat", is_first(heat))
     return finals.withColumn("is_current", won_heat & is_first(F.when(~won_heat, heat)))
 
 

@@ -6,9 +6,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spokelake.cities import CITY_WEATHER_STATIONS
 from spokelake.operators.observations import METRIC_COLUMNS, daily_metrics, observations
+from spokelake.schemas import SILVER_OBSERVATIONS
 from spokelake.sources.lake import Lake
 from spokelake.sources.tables import read_table
 
@@ -18,10 +20,9 @@ def silver_weather_stations(
 ) -> DataFrame:
     """Publish the stations' observations, typed and in the archive's units, as ``silver/weather_stations``."""
     weather = read_table(spark, data_dir, "weather_year").where(F.col("station_id").isin(*stations))
-    typed = observations(weather).select(
-        "station_id", F.col("day").alias("observation_date"), "element", "value", "is_trace", "load_ts"
-    )
-    return Lake.at(spark, lake_dir).publish("silver", "weather_stations", typed)
+    typed = observations(weather).withColumnRenamed("day", "observation_date")
+    schema = StructType.fromDDL(SILVER_OBSERVATIONS)
+    return Lake.at(spark, lake_dir).publish("silver", "weather_stations", typed.to(schema))
 
 
 def silver_weather_daily(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

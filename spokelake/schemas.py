@@ -1,4 +1,4 @@
-"""Fixed schemas of the raw tables. Nothing is ever inferred, and raw fields are always text."""
+"""Fixed schemas of the tables. Nothing is ever inferred, and raw fields are always text."""
 
 from __future__ import annotations
 
@@ -46,6 +46,17 @@ TASK_RUNS = (
     "scheduled_time timestamp_ntz, completed_time timestamp_ntz, error_message string"
 )
 
+SILVER_TRIPS = (
+    "city string, ride_id string, rideable_type string, started_at timestamp_ntz, ended_at timestamp_ntz, "
+    "duration_s double, start_station_name string, start_station_id string, end_station_name string, "
+    "end_station_id string, start_lat double, start_lng double, end_lat double, end_lng double, "
+    "member_casual string, source_file string"
+)
+SILVER_OBSERVATIONS = (
+    "station_id string, observation_date date, element string, value int, is_trace boolean, load_ts timestamp_ntz"
+)
+
+# The tables that jobs read.
 TABLES = {
     "trips_ny": TRIPS,
     "trips_jc": TRIPS,

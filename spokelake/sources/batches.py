@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokelake.operators.frames import local_rows
+from spokelake.operators.frames import local_rows, stack
 from spokelake.sources import folders
 
 
@@ -64,23 +65,22 @@ class KeyedTable:
         return BatchTable(self.spark, f"{self.path}/changes", self.schema)
 
     def _live_batches(self, before: float) -> tuple[list[int], list[int]]:
+        """The last snapshot, if there is one, and the changes after it."""
         snapshot = [number for number in self._snapshots.batches() if number < before][-1:]
         return snapshot, [number for number in self._changes.batches() if max(snapshot, default=-1) < number < before]
 
-    def _rows(self, snapshot: list[int], changes: list[int]) -> DataFrame:
-        return self._snapshots.read(snapshot).unionByName(self._changes.read(changes)).drop("batch")
+    def _merged(self, snapshot: list[int], changes: list[int]) -> DataFrame:
+        parts = [self._changes.read(changes), *(self._snapshots.read([number]) for number in snapshot)]
+        rows = stack(parts).drop("batch")
+        return self.merge(rows) if len(snapshot) + len(changes) > 1 else rows
 
     def upsert(self, number: int, rows: DataFrame) -> None:
         """Merge ``rows``, one per key, into the table as batch ``number``. Repeating the batch changes nothing."""
         snapshot, changes = self._live_batches(before=number)
-        if not snapshot:
-            self._snapshots.write(number, rows)
-        elif len(changes) + 1 < self.rewrite_every:
-            self._changes.write(number, rows)
-        else:
-            self._snapshots.write(number, self.merge(rows.unionByName(self._rows(snapshot, changes))))
-
-    def read(self, before: float = float("inf")) -> DataFrame:
+        self._changes.write(number, rows)
+        if len(changes) + 1 >= self.rewrite_every:
+            self._snapshots.write(number, self._merged(snapshot, [*changes, number]))
+
+    def read(self, before: float = math.inf) -> DataFrame:
         """The table as it is now, or as it was before the given batch."""
-        snapshot, changes = self._live_batches(before)
-        return self.merge(self._rows(snapshot, changes)) if changes else self._snapshots.read(snapshot).drop("batch")
+        return self._merged(*self._live_batches(before))

@@ -119,6 +119,11 @@ def test_clusters_are_tight_and_every_station_is_in_its_nearest(spark, data_dir)
         assert own.sum() <= 0.65 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_stations_that_are_all_alike_form_one_cluster(spark, tmp_path):
+    data_dir = write_tables(tmp_path, trips_ny=[trip(start_station_id=station) for station in "12" * 50])
+    assert_same_rows(station_usage_clusters(spark, data_dir), [("1", 50, 8, 0), ("2", 50, 8, 0)])
+
+
 @pytest.mark.parametrize(
     ("job", "prediction", "column", "outcomes"),
     [

@@ -10,14 +10,19 @@ from pyspark.sql import functions as F
 
 from spokelake.operators import graph
 from spokelake.operators.frames import local_rows, pruned_to
-from spokelake.operators.nearby import links_within
+from spokelake.operators.nearby import links_within, nearest_within
 from spokelake.operators.quantiles import duration_bucket, many_group_quantiles
 from tests.support.compare import assert_same_rows
 
-PLACES = "node string, name string, position struct<lat: double, lng: double>"
 METRES_PER_DEGREE = 6_371_000 * math.pi / 180
 
 
+def at_equator(spark, metres):
+    """Nodes of one name at the given metres north and east of 0/0, where the earth is as good as flat."""
+    rows = ((node, "same", (y / METRES_PER_DEGREE, x / METRES_PER_DEGREE)) for node, (y, x) in metres.items())
+    return local_rows(spark, "node string, name string, position struct<lat: double, lng: double>", rows)
+
+
 def test_quantiles_of_large_and_small_groups_are_exact(spark):
     random = Random(3)
     sizes = {"large": 900, None: 400, "small": 50, "pair": 2, "single": 1}
@@ -36,9 +41,24 @@ def test_a_state_too_large_to_broadcast_is_shuffled(spark, monkeypatch):
     assert_same_rows(graph.shortest_paths(network, "a"), [("a", 0.0), ("b", 1.0), ("c", 2.0), ("d", None)])
 
 
+def test_the_nearest_site_is_found_in_and_around_a_crowd(spark):
+    random = Random(5)
+
+    def scattered(count, spread_m):
+        return [(random.gauss(0, spread_m), random.gauss(0, spread_m)) for _ in range(count)]
+
+    sites = {f"{number:03}": place for number, place in enumerate(scattered(300, 80) + scattered(20, 900))}
+    points = {str(number): place for number, place in enumerate(scattered(200, 80) + scattered(200, 600))}
+    nearest = {point: min((math.dist(place, sites[site]), site) for site in sites) for point, place in points.items()}
+    expected = [(point, site, far) if far <= 250 else (point, None, None) for point, (far, site) in nearest.items()]
+    named_sites = at_equator(spark, sites).withColumnRenamed("node", "site_id")
+    result = nearest_within(at_equator(spark, points).drop("name"), named_sites, "site_id", 250, crowd=100)
+    assert_same_rows(result, expected, tolerance=1e-6)
+
+
 def test_a_crowd_is_connected_without_listing_its_pairs(spark):
-    crowd = [(f"{number:04}", "same", (40.7 + number * 1e-7, -74.0)) for number in range(1000)]
-    assert links_within(local_rows(spark, PLACES, crowd), "name", 50).count() < 10 * len(crowd)
+    crowd = {str(number): (number / 100, 0) for number in range(1000)}
+    assert links_within(at_equator(spark, crowd), "name", 50).count() < 10 * len(crowd)
 
 
 def test_links_connect_exactly_the_chains_of_close_nodes(spark):
@@ -49,8 +69,7 @@ def test_links_connect_exactly_the_chains_of_close_nodes(spark):
         if math.dist(metres[one], metres[other]) <= 50:
             joined = groups[one] | groups[other]
             groups.update(dict.fromkeys(joined, joined))
-    at_equator = ((node, "same", (y / METRES_PER_DEGREE, x / METRES_PER_DEGREE)) for node, (y, x) in metres.items())
-    nodes = local_rows(spark, PLACES, at_equator)
+    nodes = at_equator(spark, metres)
     result = graph.connected_groups(nodes, links_within(nodes, "name", 50), leader=F.col("node"))
     assert_same_rows(result, [(node, min(group), len(group)) for node, group in groups.items()])
 
