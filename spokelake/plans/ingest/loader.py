@@ -20,6 +20,8 @@ from spokelake.sources import stages
 from spokelake.sources.bronze import LOAD_FAILED, LOAD_SKIPPED, LOADED, PARTIALLY_LOADED, BronzeTable
 from spokelake.sources.csv_records import read_records
 
+_FILE_DETAILS = ("modified_at", "file_id", "md5", "unchanged", "replaces")
+
 
 @dataclass(frozen=True)
 class LoadSummary:
@@ -50,15 +52,13 @@ def load(table: BronzeTable, uploads: DataFrame) -> LoadSummary:
 
 
 def _unseen_uploads(table: BronzeTable, uploads: DataFrame) -> DataFrame:
-    """Keys of the current uploads that are later than what the table has seen, with the checksum it knows."""
+    """Keys of the current uploads that are later than what the table has seen, with what it holds of their files."""
     current = stages.current_versions(uploads)
     if not table.last_load():
-        return current.withColumn("seen_md5", F.lit(None).cast("string"))
-    seen = table.files().select(
-        F.col("file_name").alias("path"), stages.version().alias("seen"), F.col("md5").alias("seen_md5")
-    )
+        return current.withColumn("held", F.lit(None).cast("struct<md5: string, batch: bigint>"))
+    known = table.files().select("file_name", stages.version(), F.struct("md5", "batch")).toDF("path", "seen", "held")
     is_later = F.col("seen").isNull() | (stages.version() > F.col("seen"))
-    return current.join(seen, "path", "left").where(is_later).drop("seen")
+    return current.join(known, "path", "left").where(is_later).drop("seen")
 
 
 def write_records(table: BronzeTable, uploads: DataFrame) -> None:
@@ -70,18 +70,17 @@ def write_records(table: BronzeTable, uploads: DataFrame) -> None:
         return
     # This filter reaches the scan, which then passes over the content of what was uploaded before.
     recent = uploads.where(F.col("modified_at") >= moment(extent["earliest"]))
+    changed = ~F.col("unchanged")
     files = (
         recent.join(unseen, stages.UPLOAD_KEY)
         .withColumn("md5", F.md5("content"))
-        .withColumn("unchanged", F.col("md5").eqNullSafe(F.col("seen_md5")))
+        .withColumn("unchanged", F.col("md5").eqNullSafe(F.col("held.md5")))
+        .withColumn("replaces", F.zeroifnull(F.when(changed, F.col("held.batch"))))
         .select(
             F.col("path").alias("file_name"),
             base_name("path").alias("source_file"),
-            "modified_at",
-            "file_id",
-            "md5",
-            "unchanged",
-            F.when(~F.col("unchanged"), F.col("content")).alias("content"),
+            *_FILE_DETAILS,
+            F.when(changed, F.col("content")).alias("content"),
         )
     )
     records = read_records(files, feed.format).select(
@@ -90,7 +89,7 @@ def write_records(table: BronzeTable, uploads: DataFrame) -> None:
         F.localtimestamp().alias("load_ts"),
         "file_name",
         _details("rejected", "member", "line_no", "reason", "field_no", "raw_text").alias("reject"),
-        _details("file", "modified_at", "file_id", "md5", "unchanged", "error").alias("file"),
+        _details("file", *_FILE_DETAILS, "error").alias("file"),
         "outcome",
     )
     table.records.write(table.last_load() + 1, records, partition_by=["outcome"])
@@ -112,7 +111,7 @@ def record_history(table: BronzeTable) -> LoadSummary:
         F.zeroifnull(F.sum("row_count")).alias("rows_loaded"),
         F.zeroifnull(F.sum("error_count")).alias("errors"),
     )
-    table.history.write(number, history)
+    table.history.write(number, history, partition_by=["replaces"])
     return LoadSummary(**totals.get)
 
 
@@ -153,4 +152,5 @@ def _file_outcomes(records: DataFrame, table_name: str) -> DataFrame:
         "file.modified_at",
         "file.file_id",
         "file.md5",
+        "file.replaces",
     )

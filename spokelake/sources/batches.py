@@ -30,14 +30,22 @@ class BatchTable:
         folder = folders.next_folder(self.spark, f"{self.path}/batch={number}", "attempt")
         rows.write.partitionBy(*partition_by).options(**folders.MARK_COMPLETE).parquet(folder)
 
-    def read(self, numbers: Container[int] | None = None) -> DataFrame:
-        """The rows, with their ``batch``, of the given batches or of all that are complete."""
+    def read(self, numbers: Container[int] | None = None, partitions: str = "") -> DataFrame:
+        """The rows, with their ``batch``, of the given batches or of all that are complete.
+
+        ``partitions`` is a pattern for the folders to read within a batch. Unlike a filter, it lets the optimizer
+        know how small the result is.
+        """
         schema = f"{self.schema}, batch bigint"
-        wanted = [folder for number, folder in self.batches().items() if numbers is None or number in numbers]
-        if not wanted:
+        paths = folders.matching(self.spark, self.pattern(numbers, partitions))
+        if not paths:
             return local_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in wanted)).drop("attempt")
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).drop("attempt")
+
+    def pattern(self, numbers: Container[int] | None = None, partitions: str = "") -> str:
+        """A glob pattern for the folders that ``read`` would read."""
+        wanted = [folder for number, folder in self.batches().items() if numbers is None or number in numbers]
+        return f"{self.path}/{{{','.join(wanted) or 'no-batch'}}}/{partitions}"
 
 
 @dataclass(frozen=True)

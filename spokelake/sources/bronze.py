@@ -3,11 +3,12 @@
     <table>/generation=G/records/batch=N/attempt=A/outcome=accepted    the rows of load N
                                                    outcome=rejected    its quarantined records
                                                    outcome=file        the files it looked at
-                         history/batch=N/attempt=A                     one row per file of load N
+                         history/batch=N/attempt=A/replaces=M          one row per file of load N
                          positions/<consumer>/batch=N                  how far a consumer has read
 
-A load counts once its history is written. Loads are never rewritten: the rows of a file are those of the
-last load that took it, so replacing a file costs only that file, and a stop leaves no half-replaced file.
+A load counts once its history is written. Loads are never rewritten: the history notes which earlier load M
+of a file is replaced (0 for none), and a read leaves those rows out. So replacing a file costs only that file,
+and a stop leaves no half-replaced file.
 """
 
 from __future__ import annotations
@@ -23,11 +24,9 @@ from spokelake.sources.feeds import Feed
 
 LOADED, PARTIALLY_LOADED, LOAD_FAILED, LOAD_SKIPPED = "LOADED", "PARTIALLY_LOADED", "LOAD_FAILED", "LOAD_SKIPPED"
 
-HISTORY = f"{schemas.LOAD_HISTORY}, modified_at timestamp_ntz, file_id bigint, md5 string"
+HISTORY = f"{schemas.LOAD_HISTORY}, modified_at timestamp_ntz, file_id bigint, md5 string, replaces bigint"
 _REJECT = "member: string, line_no: bigint, reason: string, field_no: int, raw_text: string"
-_FILE = "modified_at: timestamp_ntz, file_id: bigint, md5: string, unchanged: boolean, error: string"
-# Holds a file with the schema and no rows, so that a new table can be read by any Parquet reader.
-_NO_LOAD = "batch=0/attempt=1"
+_FILE = "modified_at: timestamp_ntz, file_id: bigint, md5: string, unchanged: boolean, replaces: bigint, error: string"
 
 
 class BronzeTable:
@@ -54,7 +53,8 @@ class BronzeTable:
     def recreate(self) -> None:
         """Start again with an empty table, no history and no positions. The old generation stays on disk."""
         self.generation += 1
-        local_rows(self.spark, self._row_schema).write.parquet(f"{self.records.path}/{_NO_LOAD}/outcome=accepted")
+        no_rows = local_rows(self.spark, self._row_schema)
+        no_rows.write.parquet(f"{self.records.path}/batch=0/attempt=1/outcome=accepted")
 
     def last_load(self) -> int:
         """Number of the last load that counts; 0 before the first."""
@@ -62,11 +62,8 @@ class BronzeTable:
 
     def _current(self, outcome: str) -> DataFrame:
         loads = self.history.batches()
-        rows = self.records.read(loads).where(F.col("outcome") == outcome)
-        if len(loads) < 2:
-            return rows
-        taken = self.history.read(loads).where(F.col("status") != LOAD_SKIPPED).select("file_name", "batch")
-        return rows.join(taken.groupBy("file_name").agg(F.max("batch").alias("batch")), ["file_name", "batch"], "semi")
+        replaced = self.history.read(loads, "replaces=[1-9]*").select("file_name", F.col("replaces").alias("batch"))
+        return self.records.read(loads, f"outcome={outcome}").join(replaced, ["file_name", "batch"], "anti")
 
     def read(self) -> DataFrame:
         """The table's rows: the feed's fields, ``source_file``, ``load_ts`` and the file's path as ``file_name``."""
@@ -77,8 +74,8 @@ class BronzeTable:
         return self._current("rejected").select("file_name", "reject.*", "load_ts")
 
     def files(self) -> DataFrame:
-        """Per file, the last upload seen and the outcome of the load that its rows come from."""
-        outcome = F.struct("status", "row_count", "row_parsed", "error_count", "first_error_message", "last_load_time")
+        """Per file, the last upload seen, and the outcome and ``batch`` of the load that its rows come from."""
+        outcome = F.struct("status", "row_count", "row_parsed", "error_count", "first_error_message", "batch")
         return (
             self.history.read()
             .groupBy("file_name")
@@ -91,9 +88,7 @@ class BronzeTable:
 
     def inserted_rows_path(self) -> str:
         """A pattern for every row ever inserted, replaced ones too: the table's append-only change feed."""
-        last = self.last_load()
-        loads = [folder for number, folder in self.records.batches().items() if number <= last]
-        return f"{self.records.path}/{{{','.join(loads) or _NO_LOAD}}}/outcome=accepted"
+        return self.records.pattern(self.history.batches(), "outcome=accepted")
 
     def state_folder(self, owner: str) -> str:
         """Where a consumer or a loading stream keeps its progress, so that recreating the table resets it."""

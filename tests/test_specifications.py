@@ -1,5 +1,7 @@
 """Every job that has an SQL statement returns exactly what the statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from spokelake.jobs import JOBS
@@ -7,6 +9,19 @@ from spokelake.specification import sql_of
 from tests.support.compare import assert_matches_sql
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir):
+    """The comparisons of the selected jobs. They run a few at a time, as a job on small tables mostly waits."""
+
+    def compare(job):
+        assert_matches_sql(job(spark, data_dir), data_dir, sql_of(job))
+
+    selected = (test.callspec.params["name"] for test in request.session.items if test.module is request.module)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(compare, JOBS[name]) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if sql_of(job)])
-def test_job_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, sql_of(JOBS[name]))
+def test_job_matches_its_statement(comparisons, name):
+    comparisons[name].result()
