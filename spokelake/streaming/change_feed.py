@@ -43,9 +43,8 @@ class ChangeFeed:
         return self._rows_at(f"{self.folder}/sink", f"read_no int, {TABLES[self.table]}")
 
     def _rows_at(self, pattern: str, schema: str) -> DataFrame:
-        if not folders.matching(self.spark, pattern):
-            return local_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(pattern)
+        paths = folders.matching(self.spark, pattern)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else local_rows(self.spark, schema)
 
 
 def deliver_trip_changes(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
