@@ -13,6 +13,16 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def in_utc(instant: Column) -> Column:
+    """What a clock in UTC shows at the instant."""
+    return moment(datetime(1970, 1, 1)) + (instant - F.timestamp_seconds(F.lit(0)))
+
+
+def now() -> Column:
+    """The start of the query in UTC, where no change of the clocks can make a later load look earlier."""
+    return in_utc(F.current_timestamp())
+
+
 def day_of(time: Column | str) -> Column:
     return F.to_date(time)
 

@@ -11,9 +11,9 @@ spells AS (
     GROUP BY ALL
 )
 SELECT station_id, month, count(DISTINCT day)::INTEGER AS days_reported,
-    avg(value / 10) FILTER (element = 'TMAX') AS avg_tmax_c,
-    min(value / 10) FILTER (element = 'TMIN') AS min_tmin_c,
-    sum(value / 10) FILTER (element = 'PRCP') AS prcp_mm,
+    avg(value) FILTER (element = 'TMAX') / 10 AS avg_tmax_c,
+    min(value) FILTER (element = 'TMIN') / 10 AS min_tmin_c,
+    sum(value) FILTER (element = 'PRCP') / 10 AS prcp_mm,
     (count(*) FILTER (element = 'PRCP' AND value > 0))::INTEGER AS wet_days,
     coalesce(max(longest), 0)::INTEGER AS longest_dry_spell
 FROM days LEFT JOIN spells USING (station_id, month)

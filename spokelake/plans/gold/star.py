@@ -22,7 +22,7 @@ from spokelake.sources.tables import read_trips
 
 UNKNOWN_MEMBER = 0
 # The fact's key columns, each with the dimension key that it refers to.
-_REFERENCES = {
+_FOREIGN_KEYS = {
     "date_key": "date_key",
     "start_station_key": "station_key",
     "end_station_key": "station_key",
@@ -93,7 +93,7 @@ def key_faults(model: StarSchema) -> DataFrame:
 
     fact, *dimensions = model
     held = (keys(rows, {rows.columns[0]: rows.columns[0]}, members=1) for rows in dimensions)
-    counts = stack([keys(fact, _REFERENCES, members=0), *held]).groupBy("dimension", "key")
+    counts = stack([keys(fact, _FOREIGN_KEYS, members=0), *held]).groupBy("dimension", "key")
     return counts.agg(F.sum("members").alias("members")).where(F.col("members") != 1)
 
 

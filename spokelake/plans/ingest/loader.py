@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from spokelake.functions.calendar import moment
+from spokelake.functions.calendar import moment, now
 from spokelake.functions.names import base_name
 from spokelake.session import materialize_with
 from spokelake.sources import stages
@@ -86,7 +86,7 @@ def write_records(table: BronzeTable, uploads: DataFrame) -> None:
     records = read_records(files, feed.format).select(
         *feed.format.fields,
         "source_file",
-        F.localtimestamp().alias("load_ts"),
+        now().alias("load_ts"),
         "file_name",
         _details("rejected", "member", "line_no", "reason", "field_no", "raw_text").alias("reject"),
         _details("file", *_FILE_DETAILS, "error").alias("file"),

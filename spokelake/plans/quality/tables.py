@@ -1,12 +1,15 @@
-"""Whole-table checks: a profile of every raw column, and the tables set against the load history."""
+"""Whole-table checks: a profile of every raw column, and what the load history says about the tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokelake.functions.aggregates import commonest
+from spokelake.functions.calendar import month_of
 from spokelake.functions.names import base_name
 from spokelake.operators.frames import local_rows, stack
+from spokelake.sources.bronze import LOAD_FAILED
 from spokelake.sources.feeds import FEEDS, history_table
 from spokelake.sources.tables import read_table
 
@@ -46,12 +49,14 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.join(profile, "number", "left").drop("number").fillna(0, subset=counts)
 
 
+def _distinct_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "load_history").where(history_table().isNotNull()).distinct()
+
+
 def history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare, file by file, the rows that the load history reports with the rows that the tables hold."""
     reported = (
-        read_table(spark, data_dir, "load_history")
-        .where(history_table().isNotNull())
-        .distinct()
+        _distinct_history(spark, data_dir)
         .groupBy(history_table().alias("table_name"), base_name("file_name").alias("source_file"))
         .agg(F.sum(F.zeroifnull("row_count")).alias("history_rows"))
     )
@@ -69,3 +74,23 @@ def history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     both = reported.join(held, ["table_name", "source_file"], "full").fillna({"table_rows": 0})
     return both.withColumn("verdict", verdict)
+
+
+def load_error_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each table's load errors from month to month, with the commonest kind, to notice a feed that decays.
+
+    Messages are of one kind if they differ only in their numbers. Fully equal history rows count once.
+    """
+    totals = ["attempts", "failed_attempts", "row_parsed", "error_count"]
+    kind = F.regexp_replace("first_error_message", r"\d+", "N").alias("commonest_error")
+    return (
+        _distinct_history(spark, data_dir)
+        .groupBy(history_table().alias("table_name"), month_of("last_load_time").alias("month"), kind)
+        .agg(
+            F.count("*").alias("attempts"),
+            F.count_if(F.col("status") == LOAD_FAILED).alias("failed_attempts"),
+            *(F.sum(F.zeroifnull(name)).alias(name) for name in ("row_parsed", "error_count")),
+        )
+        .groupBy("table_name", "month")
+        .agg(*(F.sum(name).alias(name) for name in totals), commonest("commonest_error", "attempts"))
+    )

@@ -40,16 +40,16 @@ def _mark_current(trips: DataFrame) -> DataFrame:
     """Add ``is_current``, which is true for exactly one row of each ride, even among identical copies.
 
     Every row has to come out, so one ranking per ride would give a single task all rows of a much repeated
-    id. Rows therefore compete within their ``heat`` first, and only the winners meet.
+    id. Rows are therefore ranked within their input ``partition`` first, and only the best of each meet.
     """
 
-    def is_first(heat: Column) -> Column:
-        return F.row_number().over(Window.partitionBy(*RIDE_KEY, heat).orderBy(*newest_first())) == 1
+    def is_first(part: Column) -> Column:
+        return F.row_number().over(Window.partitionBy(*RIDE_KEY, part).orderBy(*newest_first())) == 1
 
-    heat, won_heat = F.col("heat"), F.col("won_heat")
+    partition, is_best = F.col("partition"), F.col("is_best")
     # Rows that come partitioned by id, as they do from a join, would otherwise be left together.
-    finals = trips.repartition(*RIDE_KEY, heat).withColumn("won_heat", is_first(heat))
-    return finals.withColumn("is_current", won_heat & is_first(F.when(~won_heat, heat)))
+    ranked = trips.repartition(*RIDE_KEY, partition).withColumn("is_best", is_first(partition))
+    return ranked.withColumn("is_current", is_best & is_first(F.when(~is_best, partition)))
 
 
 def quarantined_rows(trips: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def quarantined_rows(trips: DataFrame) -> DataFrame:
     bad_times = F.when(elapsed.isNull(), "bad_time").when(elapsed <= F.expr("INTERVAL 0 HOURS"), "not_after_start")
     suspects = (
         with_computed(trips, elapsed=wall_clock("ended_at") - wall_clock("started_at"))
-        .withColumn("heat", F.spark_partition_id())
+        .withColumn("partition", F.spark_partition_id())
         .join(repeated_ids(trips), "ride_id", "left")
         .where(F.col("copies").isNotNull() | F.coalesce(no_id, bad_times).isNotNull())
     )

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokelake.cities import JC, NY, by_city, each_city, file_month
-from spokelake.functions.calendar import month_labels
+from spokelake.functions.calendar import day_of, moment, month_labels
 from spokelake.operators.frames import stack
-from spokelake.period import FIRST_MONTH, LAST_MONTH
+from spokelake.period import AS_OF, FIRST_MONTH, LAST_MONTH
 from spokelake.sources.feeds import FEEDS
 from spokelake.sources.tables import read_table, read_trips
 
@@ -72,3 +74,16 @@ def table_counts_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of each bronze table, and of all three under the name 'Total'."""
     counts = table_counts(spark, data_dir).rollup("tabla").agg(F.sum("filas").alias("filas"))
     return counts.fillna({"tabla": "Total"})
+
+
+def bronze_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Show when each bronze table last received rows and how many days before ``as_of`` that was."""
+    last_load = F.max("load_ts")
+    return stack(
+        read_table(spark, data_dir, feed.table).select(
+            F.lit(feed.table).alias("table_name"),
+            last_load.alias("last_load_ts"),
+            F.datediff(day_of(moment(as_of)), day_of(last_load)).alias("days_since"),
+        )
+        for feed in FEEDS
+    )

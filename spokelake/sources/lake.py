@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spokelake import schemas
-from spokelake.functions.calendar import moment
+from spokelake.functions.calendar import moment, now
 from spokelake.operators.frames import local_rows, stack
 from spokelake.session import run_together, scratch_folder
 from spokelake.sources import folders, stages
@@ -28,7 +28,7 @@ BRONZE_TABLES = (*FEED_OF_TABLE, "load_history", *LOGS)
 
 
 def _time_or_now(time: datetime | None) -> Column:
-    return moment(time) if time else F.localtimestamp()
+    return moment(time) if time else now()
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ class Lake:
     ) -> None:
         """Add a task that has just ended to the task history. The lake's folder name stands for the deployment."""
         deployment, scheduled = posixpath.basename(self.root), _time_or_now(scheduled_time)
-        self._append("task_runs", run_id, name, 1, deployment, state, scheduled, F.localtimestamp(), error_message)
+        self._append("task_runs", run_id, name, 1, deployment, state, scheduled, now(), error_message)
 
     def _append(self, log: str, *values: object) -> None:
         columns = StructType.fromDDL(schemas.TABLES[log])

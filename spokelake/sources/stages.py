@@ -10,13 +10,12 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator, Mapping
-from datetime import datetime
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokelake.functions.calendar import moment
+from spokelake.functions.calendar import in_utc
 from spokelake.operators.frames import local_rows, stack
 from spokelake.schemas import UPLOADS
 from spokelake.session import materialize
@@ -57,7 +56,6 @@ def read_folders(spark: SparkSession, folder_of_stage: Mapping[str, str]) -> Dat
     not list empty files, nor those whose name starts with a dot or an underscore.
     """
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    since_epoch = F.col("_metadata.file_modification_time") - F.timestamp_seconds(F.lit(0))
 
     def uploads(stage: str, folder: str) -> DataFrame:
         root = folders.qualified(spark, folder)
@@ -68,7 +66,7 @@ def read_folders(spark: SparkSession, folder_of_stage: Mapping[str, str]) -> Dat
                 F.lit(0).cast("bigint").alias("file_id"),
                 F.lit(stage).alias("stage"),
                 F.substr(path, F.lit(len(root.rstrip("/")) + 2)).alias("path"),
-                (moment(datetime(1970, 1, 1)) + since_epoch).alias("modified_at"),
+                in_utc(F.col("_metadata.file_modification_time")).alias("modified_at"),
                 "content",
             )
         )

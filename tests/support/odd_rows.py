@@ -259,6 +259,7 @@ def _history(random: Random, paths: list[str]) -> list[dict]:
             "status": random.choice(("LOADED", "PARTIALLY_LOADED", "LOAD_FAILED", "LOAD_FAILED", "LOAD_SKIPPED")),
             "row_count": random.choice((None, 0, 1, 40)),
             "error_count": random.choice((None, 0, 3)),
+            "first_error_message": random.choice((None, None, "open quote", f"{random.randrange(999)} too long")),
             "last_load_time": random.choice((*_UPLOAD_TIMES, datetime(2026, 4, 5, 23, 59, 59), datetime(2027, 1, 1))),
         }
         for _ in range(400)

@@ -1,4 +1,4 @@
-"""Input tables from Python rows, and the other way round."""
+"""Building, writing and querying small input tables."""
 
 from __future__ import annotations
 

@@ -1,6 +1,6 @@
 """Incremental loads: repeats, re-uploads, stops and resets."""
 
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 from spokelake.plans.ingest.loader import LoadSummary, load, write_records
@@ -27,6 +27,7 @@ def test_a_second_load_adds_nothing(lake):
     assert load(table, uploads) == LoadSummary()
     assert ride_ids(table.read()) == ["A", "A", "B"]
     (load_time,) = table.read().select("load_ts").distinct().collect()
+    assert abs(datetime.now(UTC) - load_time.load_ts.replace(tzinfo=UTC)) < timedelta(minutes=30)
     assert_same_rows(lake.read("load_history").select("last_load_time"), [load_time] * 2)
     assert_same_rows(table.quarantine().select("raw_text"), [(TOO_LONG,)])
 
