@@ -20,6 +20,8 @@ METRIC_COLUMNS = {
     "snow_depth_mm": ("SNWD", 1),
     "wind_ms": ("AWND", 10),
 }
+# Of the reports of one station, day and element, the greatest in these columns counts.
+_PRECEDENCE = ("load_ts", "value")
 
 
 def usable_reports(weather: DataFrame, *columns: str, elements: Collection[str] | None = None) -> DataFrame:
@@ -36,7 +38,7 @@ def observations(weather: DataFrame, elements: Collection[str] | None = None) ->
     A later flagged or malformed row does not withdraw an earlier sound one. ``is_trace`` tells whether
     any of the winning reports was marked as a trace amount.
     """
-    report = F.struct("load_ts", "value", F.col("m_flag").eqNullSafe("T").alias("is_trace"))
+    report = F.struct(*_PRECEDENCE, F.col("m_flag").eqNullSafe("T").alias("is_trace"))
     return (
         usable_reports(weather, "load_ts", "m_flag", elements=elements)
         .groupBy("day", "station_id", "element")
@@ -46,9 +48,10 @@ def observations(weather: DataFrame, elements: Collection[str] | None = None) ->
 
 
 def daily_elements(weather: DataFrame, *elements: str) -> DataFrame:
-    """One row per station and day with any of the elements, and a column for each in the archive's unit."""
-    values = (F.max(F.when(F.col("element") == element, F.col("value"))).alias(element) for element in elements)
-    return observations(weather, elements).groupBy("station_id", "day").agg(*values)
+    """One row per station and day with any of the elements, and each one's observation in the archive's unit."""
+    report = F.struct(*_PRECEDENCE)
+    values = (F.max(F.when(F.col("element") == element, report))["value"].alias(element) for element in elements)
+    return usable_reports(weather, "load_ts", elements=elements).groupBy("day", "station_id").agg(*values)
 
 
 def daily_metrics(weather: DataFrame, *columns: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokelake.functions.aggregates import rides_by_rider_type
 from spokelake.functions.calendar import day_of, month_of
-from spokelake.operators.observations import at_cities, daily_elements, daily_metrics, keyed_by_city, observations
+from spokelake.operators.observations import at_cities, daily_elements, daily_metrics, keyed_by_city
 from spokelake.operators.rides import current_rows, daily_rides, with_start_time
 from spokelake.sources.lake import Lake
 from spokelake.sources.tables import read_table, read_trips
@@ -53,15 +53,14 @@ def _longest_run_of_ones(bits: Column) -> Column:
 def gold_weather_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each weather station's month: temperature, rain and the longest run of days reported as dry."""
     elements = ("TMAX", "TMIN", "PRCP")
-    tmax, tmin, prcp = (F.when(F.col("element") == element, F.col("value")) for element in elements)
-    # A month's days fit into the bits of one number, which spares a distinct count and a window.
-    day_bit = F.expr("shiftleft(1L, dayofmonth(day))")
-    dry_days = F.bit_or(F.when(prcp == 0, day_bit).otherwise(0))
+    tmax, tmin, prcp = map(F.col, elements)
+    # A month's days fit into the bits of one number, which spares a window.
+    dry_days = F.bit_or(F.when(prcp == 0, F.expr("shiftleft(1L, dayofmonth(day))")).otherwise(0))
     return (
-        observations(read_table(spark, data_dir, "weather_year"), elements)
+        daily_elements(read_table(spark, data_dir, "weather_year"), *elements)
         .groupBy("station_id", month_of("day").alias("month"))
         .agg(
-            F.bit_count(F.bit_or(day_bit)).alias("days_reported"),
+            F.count("*").cast("int").alias("days_reported"),
             (F.avg(tmax) / 10).alias("avg_tmax_c"),
             (F.min(tmin) / 10).alias("min_tmin_c"),
             (F.sum(prcp) / 10).alias("prcp_mm"),

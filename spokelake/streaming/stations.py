@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokelake.functions.calendar import day_of, slot_start
+from spokelake.functions.calendar import month_of, slot_start
 from spokelake.functions.values import wall_clock
 from spokelake.operators.rides import departures
 from spokelake.sources.batches import KeyedTable
@@ -35,38 +35,48 @@ def stream_hourly_departures(spark: SparkSession, data_dir: str, lake_dir: str |
 def stream_station_status(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Keep each station's departures, arrivals, latest event and number of active days.
 
-    The state is one row per station in Spark's state store; its set of days is bounded by the calendar.
-    A batch updates, and writes to the sink, only the stations that it has events of.
+    The state is one small row per station and month in Spark's state store, with the active days as bits.
+    A batch updates, and writes to the sink, only the rows that it has events of.
     """
     folder = Lake.at(spark, lake_dir).path("streams", "station_status")
+    key, at, is_arrival = ["station_id", "month"], F.col("at"), F.col("is_arrival")
     ends = (
         F.struct(F.col(station).alias("station_id"), wall_clock(time).alias("at"), F.lit(arrives).alias("is_arrival"))
         for station, time, arrives in (("start_station_id", "started_at", False), ("end_station_id", "ended_at", True))
     )
-    arrivals, leavings = F.count_if("is_arrival"), F.count_if(~F.col("is_arrival"))
-    last_arrival = F.max(F.when(F.col("is_arrival"), F.col("at")))
-    status = (
+    state = (
         stream_trips(spark, data_dir)
         .select(F.inline(F.array(*ends)))
         .dropna()
-        .groupBy("station_id")
+        .withColumn("month", month_of(at))
+        .groupBy(*key)
         .agg(
-            leavings.alias("departures"),
-            arrivals.alias("arrivals"),
-            (arrivals - leavings).alias("net_inflow"),
-            F.max("at").alias("last_event_at"),
-            F.when(last_arrival == F.max("at"), "arrival").otherwise("departure").alias("last_event"),
-            F.size(F.collect_set(day_of("at"))).alias("active_days"),
+            F.count_if(~is_arrival).alias("departures"),
+            F.count_if(is_arrival).alias("arrivals"),
+            F.max(at).alias("last_at"),
+            F.max(F.when(is_arrival, at)).alias("last_arrival_at"),
+            F.bit_or(F.expr("shiftleft(1L, dayofmonth(at))")).alias("days"),
         )
     )
 
     def most_events(rows: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct(*rows.columns[1:]), F.col("departures") + F.col("arrivals"))
-        return rows.groupBy("station_id").agg(latest.alias("latest")).select("station_id", "latest.*")
+        latest = F.max_by(F.struct(*rows.drop(*key).columns), F.col("departures") + F.col("arrivals"))
+        return rows.groupBy(*key).agg(latest.alias("latest")).select(*key, "latest.*")
 
-    sink = KeyedTable(spark, f"{folder}/sink", status.schema.toDDL(), most_events)
-    drain(status, folder, lambda changed, number: sink.upsert(number, changed), output_mode="update")
-    return sink.read()
+    sink = KeyedTable(spark, f"{folder}/sink", state.schema.toDDL(), most_events)
+    drain(state, folder, lambda changed, number: sink.upsert(number, changed), output_mode="update")
+    return (
+        sink.read()
+        .groupBy("station_id")
+        .agg(
+            F.sum("departures").alias("departures"),
+            F.sum("arrivals").alias("arrivals"),
+            (F.sum("arrivals") - F.sum("departures")).alias("net_inflow"),
+            F.max("last_at").alias("last_event_at"),
+            F.when(F.max("last_arrival_at") == F.max("last_at"), "arrival").otherwise("departure").alias("last_event"),
+            F.sum(F.bit_count("days")).cast("int").alias("active_days"),
+        )
+    )
 
 
 def _spans(rows: DataFrame, key: str) -> DataFrame:
