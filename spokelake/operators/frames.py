@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+BROADCAST_BYTES = 64 << 20
 _LISTED_VALUES = 1000
 
 
@@ -44,6 +45,11 @@ def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def as_lookup(rows: DataFrame, size_bytes: int) -> DataFrame:
+    """The narrow side of a join, of known size. It is broadcast if small; either way the other side is not sorted."""
+    return rows.hint("broadcast" if size_bytes <= BROADCAST_BYTES else "shuffle_hash")
+
+
 def pruned_to(rows: DataFrame, partners: DataFrame, column: str) -> DataFrame:
     """``rows`` made ready for an inner join with ``partners`` on ``column``, which does not change that join's result.
 

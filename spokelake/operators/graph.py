@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokelake.functions.aggregates import commonest
+from spokelake.operators.frames import as_lookup
 from spokelake.session import materialize, materialize_with
 
 _RANK_STEPS = 7
@@ -21,7 +22,6 @@ _PATH_STEPS = 4
 _LABEL_STEPS = 5
 # A node's state is its id, at most one other id, and a few numbers.
 _NUMBER_BYTES = 128
-BROADCAST_BYTES = 64 << 20
 
 
 class Graph:
@@ -44,7 +44,7 @@ class Graph:
         )
         state_bytes = F.count("*") * (2 * F.zeroifnull(F.max(F.octet_length("node"))) + _NUMBER_BYTES)
         self.nodes, seen = materialize_with(nodes, "nodes", state_bytes=state_bytes)
-        self._strategy = "broadcast" if seen["state_bytes"] <= BROADCAST_BYTES else "shuffle_hash"
+        self._state_bytes = seen["state_bytes"]
 
     def send(self, state: DataFrame, to_self: bool = False) -> DataFrame:
         """Each link's receiving ``node`` and ``weight`` with its sender's state; ``to_self`` adds links without weight.
@@ -54,7 +54,8 @@ class Graph:
         links = self.links.select("a", "b", "weight")
         if to_self:
             links = links.unionByName(self.nodes.select("node", "node").toDF("a", "b"), allowMissingColumns=True)
-        return links.join(state.withColumnRenamed("node", "a").hint(self._strategy), "a").withColumnRenamed("b", "node")
+        senders = as_lookup(state.withColumnRenamed("node", "a"), self._state_bytes)
+        return links.join(senders, "a").withColumnRenamed("b", "node")
 
 
 def _own(column: str) -> Column:

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from spokelake.functions.calendar import day_of
 from spokelake.functions.values import position, seconds_between, wall_clock
-from spokelake.operators.frames import with_computed
+from spokelake.operators.frames import as_lookup, with_computed
 from spokelake.schemas import RIDE_FIELDS
-from spokelake.session import materialize
+from spokelake.session import materialize_with
 
 RIDE_KEY = ["ride_id", "city"]
 ROUTE = ["start_station_id", "end_station_id"]
 POSITIONS = ["start_lat", "start_lng", "end_lat", "end_lng"]
 # Of a ride's rows the greatest in these columns is current: the latest load, then the greatest content.
 PRECEDENCE = ("load_ts", *RIDE_FIELDS[1:], "source_file")
+_BYTES_PER_MARK = 32
 
 
 def newest_first(columns: Sequence[str] = PRECEDENCE) -> list[Column]:
@@ -45,10 +46,16 @@ def current_rows(trips: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def repeated_ids(trips: DataFrame) -> DataFrame:
-    """Each ``ride_id`` that has several rows, with the number of ``copies``, written to scratch space."""
-    counts = trips.where(F.col("ride_id").isNotNull()).groupBy("ride_id").agg(F.count("*").alias("copies"))
-    return materialize(counts.where(F.col("copies") > 1), "repeated-ids")
+def mark_repeats(trips: DataFrame) -> DataFrame:
+    """Add ``may_repeat``: true if another row has the same ``ride_id``, and otherwise almost always null.
+
+    Only hashes of the ids are counted and looked up, so that the costly work on repeats can skip most rows.
+    """
+    hashed = trips.withColumn("id_hash", F.xxhash64("ride_id"))
+    counts = hashed.where(F.col("ride_id").isNotNull()).groupBy("id_hash").count()
+    repeated, seen = materialize_with(counts.where(F.col("count") > 1), "repeated-ids", hashes=F.count("*"))
+    marks = as_lookup(repeated.select("id_hash", F.lit(True).alias("may_repeat")), seen["hashes"] * _BYTES_PER_MARK)
+    return hashed.join(marks, "id_hash", "left").drop("id_hash")
 
 
 def with_times(rows: DataFrame) -> DataFrame:

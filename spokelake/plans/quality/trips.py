@@ -9,7 +9,7 @@ from spokelake.cities import CITIES, file_month
 from spokelake.functions.calendar import month_number
 from spokelake.functions.names import matches
 from spokelake.functions.values import fingerprint, position, wall_clock
-from spokelake.operators.rides import daily_rides, repeated_ids
+from spokelake.operators.rides import daily_rides, mark_repeats
 from spokelake.schemas import BIKE_TYPES, RIDE_FIELDS, RIDER_TYPES
 from spokelake.sources.tables import read_trips
 
@@ -40,19 +40,21 @@ def trip_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_ride_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ride ids with several rows, and tell plain repeats from corrections and clashes between the cities."""
-    trips = read_trips(spark, data_dir)
+    trips = read_trips(spark, data_dir).where(F.col("ride_id").isNotNull())
     cities = sum(F.max((F.col("city") == city.code).cast("int")) for city in CITIES)
     return (
-        trips.withColumn("version", fingerprint(*RIDE_FIELDS))
-        .join(repeated_ids(trips), "ride_id")
-        .groupBy("ride_id", "copies")
+        mark_repeats(trips.withColumn("version", fingerprint(*RIDE_FIELDS)))
+        .where("may_repeat")
+        .groupBy("ride_id")
         .agg(
+            F.count("*").alias("copies"),
             F.count_distinct("version").alias("versions"),
             F.count_distinct("city", "source_file", "load_ts").alias("loads"),
             cities.alias("cities"),
             F.min("load_ts").alias("first_load"),
             F.max("load_ts").alias("last_load"),
         )
+        .where(F.col("copies") > 1)
     )
 
 

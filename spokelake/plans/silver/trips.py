@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from spokelake.functions.values import category, wall_clock
 from spokelake.operators.frames import with_computed
-from spokelake.operators.rides import RIDE_KEY, newest_first, repeated_ids, timed_rides, with_positions
+from spokelake.operators.rides import RIDE_KEY, mark_repeats, newest_first, timed_rides, with_positions
 from spokelake.schemas import RIDE_FIELDS, SILVER_TRIPS
 from spokelake.session import run_together
 from spokelake.sources.lake import Lake
@@ -47,8 +47,7 @@ def _mark_current(trips: DataFrame) -> DataFrame:
         return F.row_number().over(Window.partitionBy(*RIDE_KEY, part).orderBy(*newest_first())) == 1
 
     partition, is_best = F.col("partition"), F.col("is_best")
-    # Rows that come partitioned by id, as they do from a join, would otherwise be left together.
-    ranked = trips.repartition(*RIDE_KEY, partition).withColumn("is_best", is_first(partition))
+    ranked = trips.withColumn("is_best", is_first(partition))
     return ranked.withColumn("is_current", is_best & is_first(F.when(~is_best, partition)))
 
 
@@ -60,12 +59,9 @@ def quarantined_rows(trips: DataFrame) -> DataFrame:
     elapsed = F.col("elapsed")
     no_id = F.when(F.col("ride_id").isNull(), "no_ride_id")
     bad_times = F.when(elapsed.isNull(), "bad_time").when(elapsed <= F.expr("INTERVAL 0 HOURS"), "not_after_start")
-    suspects = (
-        with_computed(trips, elapsed=wall_clock("ended_at") - wall_clock("started_at"))
-        .withColumn("partition", F.spark_partition_id())
-        .join(repeated_ids(trips), "ride_id", "left")
-        .where(F.col("copies").isNotNull() | F.coalesce(no_id, bad_times).isNotNull())
-    )
+    marked = mark_repeats(trips.withColumn("partition", F.spark_partition_id()))
+    timed = with_computed(marked, elapsed=wall_clock("ended_at") - wall_clock("started_at"))
+    suspects = timed.where(F.col("may_repeat") | F.coalesce(no_id, bad_times).isNotNull())
     reason = F.coalesce(no_id, F.when(~F.col("is_current"), "superseded"), bad_times)
     return _mark_current(suspects).select(*trips.columns, reason.alias("reason")).dropna(subset=["reason"])
 

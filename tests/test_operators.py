@@ -8,11 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from spokelake.operators import graph
+from spokelake.jobs import JOBS
+from spokelake.operators import frames, graph
 from spokelake.operators.frames import local_rows, pruned_to
 from spokelake.operators.nearby import links_within, nearest_within
 from spokelake.operators.quantiles import duration_bucket, many_group_quantiles
-from tests.support.compare import assert_same_rows
+from spokelake.specification import sql_of
+from tests.support.compare import assert_matches_sql, assert_same_rows
 
 METRES_PER_DEGREE = 6_371_000 * math.pi / 180
 
@@ -35,12 +37,18 @@ def test_quantiles_of_large_and_small_groups_are_exact(spark):
 
 
 def test_a_state_too_large_to_broadcast_is_shuffled(spark, monkeypatch):
-    monkeypatch.setattr(graph, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
     links = [("a", "b", 1.0), ("b", "c", 1.0), ("a", "c", 5.0), ("d", "a", 1.0)]
     network = graph.Graph(local_rows(spark, "a string, b string, weight double", links))
     assert_same_rows(graph.shortest_paths(network, "a"), [("a", 0.0), ("b", 1.0), ("c", 2.0), ("d", None)])
 
 
+@pytest.mark.parametrize("name", ["duplicate_ride_ids", "silver_trips_quarantine"])
+def test_repeated_ids_too_many_to_broadcast_are_shuffled(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, sql_of(JOBS[name]))
+
+
 def test_the_nearest_site_is_found_in_and_around_a_crowd(spark):
     random = Random(5)
 
