@@ -54,7 +54,10 @@ def _distinct_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare, file by file, the rows that the load history reports with the rows that the tables hold."""
+    """Compare, file by file, the rows that the load history reports with the rows that the tables hold.
+
+    All loads of a file are summed, so one whose rows were replaced or compacted shows as 'rows_missing'.
+    """
     reported = (
         _distinct_history(spark, data_dir)
         .groupBy(history_table().alias("table_name"), base_name("file_name").alias("source_file"))
