@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
+from weakref import WeakKeyDictionary, WeakSet
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from spokelake.sources import folders
@@ -30,6 +35,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_has_package: WeakSet[SparkContext] = WeakSet()
+_shipping = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for the lake's jobs. Their results do not depend on these settings."""
@@ -56,16 +65,18 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to scratch space and read them back.
 
     This cuts the lineage in a way that survives the loss of executors. It also tells the optimizer the
     true size of the rows, so that it broadcasts them in a join exactly when they are small enough.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, label)
+    rows.write.parquet(f"{folder}/rows", compression=compression)
+    written = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folder_of[written] = folder
+    return written
 
 
 def materialize_with(rows: DataFrame, label: str, **metrics: Column) -> tuple[DataFrame, dict]:
@@ -75,6 +86,31 @@ def materialize_with(rows: DataFrame, label: str, **metrics: Column) -> tuple[Da
     return materialize(observed, label), observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Free the scratch space of results of ``materialize`` that nothing will read again."""
+    for table in tables:
+        folders.remove_temporary(table.sparkSession, _folder_of.pop(table))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package even if it is not installed on the executors.
+
+    A package that was itself imported from an archive has come through ``--py-files``, and is there already.
+    """
+    package = Path(__file__).parent
+    with _shipping:
+        if spark.sparkContext in _has_package or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = f"{scratch_folder(spark, 'code')}/spokelake-{uuid.uuid4().hex}.zip"
+        folders.write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(folders.qualified(spark, path))
+        _has_package.add(spark.sparkContext)
+
+
 def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run a few independent Spark actions at the same time, so that none leaves the cluster idle."""
     with ThreadPoolExecutor() as pool:

@@ -36,6 +36,24 @@ def make_temporary(spark: SparkSession, path: str) -> None:
     storage.deleteOnExit(location)
 
 
+def remove_temporary(spark: SparkSession, path: str) -> None:
+    """Remove a folder ahead of time. It must have been made by ``make_temporary`` in this application."""
+    storage, location = _locate(spark, path)
+    if not storage.cancelDeleteOnExit(location):
+        raise ValueError(f"{path} is not a temporary folder of this application")
+    storage.delete(location, True)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must be new."""
+    storage, location = _locate(spark, path)
+    stream = storage.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     storage, location = _locate(spark, pattern)
