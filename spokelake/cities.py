@@ -23,6 +23,7 @@ class City:
 NY = City("NY", "trips_ny", "USW00094728", "", "-bikeshare-tripdata.zip")
 JC = City("JC", "trips_jc", "USW00014734", "JC-", "-bikeshare-tripdata.csv.gz")
 CITIES = (NY, JC)
+TRIP_TABLES = tuple(city.table for city in CITIES)
 
 # Weather stations at Central Park, JFK airport and Newark airport.
 CITY_WEATHER_STATIONS = ("USW00094728", "USW00094789", "USW00014734")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ def now() -> Column:
     return in_utc(F.current_timestamp())
 
 
+def utc_now() -> datetime:
+    """What a clock in UTC shows at present."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def day_of(time: Column | str) -> Column:
     return F.to_date(time)
 

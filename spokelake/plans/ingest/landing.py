@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokelake.functions.calendar import month_labels
 from spokelake.functions.names import base_name, folder_name
 from spokelake.period import FIRST_MONTH, LAST_MONTH
 from spokelake.session import materialize
-from spokelake.sources import archives, stages
+from spokelake.sources import archives, folders, stages, task_files
 from spokelake.sources.feeds import TRIPS_JC
 from spokelake.sources.lake import Lake
 from spokelake.sources.tables import read_table
@@ -34,28 +36,45 @@ def resolve_archives(uploads: DataFrame, first_month: str, last_month: str) -> D
     return expected.join(found, ["folder", "yyyymm"], "left")
 
 
-def _landed_path() -> Column:
+def _landed_path(folder: str, member: str) -> str:
     """The entry's base name plus .gz in the archive's folder, which is never allowed to lead out of the stage."""
-    folder = F.regexp_replace("folder", r"(?<![^/])\.\.(?![^/])", "%2E%2E")
-    return F.concat_ws("/", F.nullif(folder, F.lit("")), F.concat(base_name("member"), F.lit(".gz")))
+    parts = ("%2E%2E" if part == ".." else part for part in folder.split("/") if part)
+    return "/".join([*parts, f"{member.rpartition('/')[2]}.gz"])
 
 
 def land(lake: Lake, uploads: DataFrame, first_month: str, last_month: str) -> DataFrame:
     """Write the first CSV entry of each month's archive to the lake's landing stage, and report on every month.
 
     A month is 'missing' without archive and 'failed' if its archive is damaged or has no CSV entry; neither
-    stops the others. Should the entries of several months have the same name, the latest month's stays.
+    stops the others. Should the entries of several months have the same name, the latest month's stays. A landed
+    file that already holds the entry is left untouched, so it does not look new to the loads. Any other is replaced
+    in one step, so a task that is run twice does no harm.
     """
+    stage = folders.for_tasks(lake.spark, lake.path("stages", TRIPS_JC.stage))
+
+    def describe(file: dict) -> Iterator[dict]:
+        if entry := archives.first_csv(file, "zip"):
+            target = f"{stage}/{_landed_path(file['folder'], entry['member'])}"
+            landed = task_files.exists(target) and archives.first_csv({"location": target}, "gzip")
+            yield {**entry, "target": target, "is_landed": bool(landed) and landed["csv_md5"] == entry["csv_md5"]}
+
+    def write(file: dict) -> Iterator[dict]:
+        with task_files.create_file(file["target"]) as stream:
+            archives.repack_first_csv(file, stream)
+        yield {"written": True}
+
     months = materialize(resolve_archives(uploads, first_month, last_month), "months")
     zips = uploads.where((F.col("stage") == ARCHIVE_STAGE) & base_name("path").rlike(_ARCHIVE_NAME))
-    found = zips.join(months.drop("archive"), stages.UPLOAD_KEY)
-    entries = materialize(archives.first_csv_entries(found), "entries")
-    latest = (
-        entries.groupBy(_landed_path().alias("landed_path"))
-        .agg(F.max_by(F.struct(*stages.UPLOAD_KEY), "yyyymm").alias("upload"))
-        .select("landed_path", "upload.*")
+    found = stages.for_opening(zips.join(months.drop("archive"), stages.UPLOAD_KEY))
+    columns = "member string, csv_bytes bigint, csv_md5 string, target string, is_landed boolean"
+    entries = materialize(archives.map_files(found, describe, columns), "entries")
+    due = (
+        entries.groupBy("target")
+        .agg(F.max_by(F.struct(*stages.UPLOAD_KEY, "is_landed"), "yyyymm").alias("latest"))
+        .select("target", "latest.*")
+        .where(~F.col("is_landed"))
     )
-    stages.write_landed_files(stages.with_content(latest, zips), lake.path("stages", TRIPS_JC.stage))
+    archives.map_files(stages.with_content(due, zips), write, "written boolean").count()
     status = F.when(F.col("archive").isNull(), "missing").when(F.col("member").isNull(), "failed").otherwise("landed")
     return months.join(entries.drop(*stages.UPLOAD_KEY), ["folder", "yyyymm"], "left").select(
         "folder", "yyyymm", status.alias("status"), "archive", "member", "csv_bytes", "csv_md5"

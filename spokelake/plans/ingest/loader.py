@@ -9,6 +9,7 @@ records them and goes on, so no file is parsed twice and no row is lost or doubl
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from spokelake.sources import stages
 from spokelake.sources.bronze import LOAD_FAILED, LOAD_SKIPPED, LOADED, PARTIALLY_LOADED, BronzeTable
 from spokelake.sources.csv_records import read_records
 
+_PLACE = ("entry_no", "member", "line_no")
 _FILE_DETAILS = ("modified_at", "file_id", "md5", "unchanged", "replaces")
 
 
@@ -40,14 +42,15 @@ class LoadSummary:
         return f"{self.rows_loaded} rows loaded from {self.files_taken} files, {self.errors} errors"
 
 
-def load(table: BronzeTable, uploads: DataFrame) -> LoadSummary:
+def load(table: BronzeTable, uploads: DataFrame, load_ts: datetime | None = None) -> LoadSummary:
     """Bring the table up to date with the uploads of its feed.
 
     A file never tried is loaded. A later upload of a known file replaces the file's rows, even by none, if
-    its bytes differ, and is skipped if they do not. An upload older than the one last seen is ignored.
+    its bytes differ, and is skipped if they do not. An upload older than the one last seen is ignored. The rows are
+    stamped with ``load_ts``, by default the present time in UTC.
     """
     left_over = record_history(table)
-    write_records(table, uploads)
+    write_records(table, uploads, load_ts)
     return left_over + record_history(table)
 
 
@@ -61,34 +64,36 @@ def _unseen_uploads(table: BronzeTable, uploads: DataFrame) -> DataFrame:
     return current.join(known, "path", "left").where(is_later).drop("seen")
 
 
-def write_records(table: BronzeTable, uploads: DataFrame) -> None:
+def write_records(table: BronzeTable, uploads: DataFrame, load_ts: datetime | None = None) -> None:
     """First step of a load: write the records of the unseen uploads, if there are any, under one ``load_ts``."""
-    feed = table.feed
+    feed, source = table.feed, stages.bytes_column(uploads)
     uploads = uploads.where(feed.accepts())
-    unseen, extent = materialize_with(_unseen_uploads(table, uploads), "unseen-files", earliest=F.min("modified_at"))
+    unseen, extent = materialize_with(
+        _unseen_uploads(table, uploads), "unseen-files", earliest=F.min("modified_at"), files=F.count("*")
+    )
     if extent["earliest"] is None:
         return
     # This filter reaches the scan, which then passes over the content of what was uploaded before.
     recent = uploads.where(F.col("modified_at") >= moment(extent["earliest"]))
     changed = ~F.col("unchanged")
     files = (
-        recent.join(unseen, stages.UPLOAD_KEY)
-        .withColumn("md5", F.md5("content"))
+        stages.with_checksums(recent.join(unseen, stages.UPLOAD_KEY), extent["files"])
         .withColumn("unchanged", F.col("md5").eqNullSafe(F.col("held.md5")))
         .withColumn("replaces", F.zeroifnull(F.when(changed, F.col("held.batch"))))
         .select(
             F.col("path").alias("file_name"),
             base_name("path").alias("source_file"),
             *_FILE_DETAILS,
-            F.when(changed, F.col("content")).alias("content"),
+            F.when(changed, F.col(source)).alias(source),
         )
     )
-    records = read_records(files, feed.format).select(
+    records = read_records(files, feed.format, n_files=extent["files"]).select(
         *feed.format.fields,
         "source_file",
-        now().alias("load_ts"),
+        (moment(load_ts) if load_ts else now()).alias("load_ts"),
         "file_name",
-        _details("rejected", "member", "line_no", "reason", "field_no", "raw_text").alias("reject"),
+        _details("rejected", *_PLACE, "reason", "field_no", "raw_text", "pieces").alias("reject"),
+        _details("piece", *_PLACE, "piece_no", "raw_text").alias("piece"),
         _details("file", *_FILE_DETAILS, "error").alias("file"),
         "outcome",
     )
@@ -126,7 +131,7 @@ def _file_outcomes(records: DataFrame, table_name: str) -> DataFrame:
         F.concat(F.lit("field "), "reject.field_no"),
     )
     per_file = (
-        records.where(outcome != "accepted")
+        records.where(outcome.isin("rejected", "file"))
         .unionByName(accepted, allowMissingColumns=True)
         .groupBy("file_name")
         .agg(
@@ -134,7 +139,7 @@ def _file_outcomes(records: DataFrame, table_name: str) -> DataFrame:
             F.max("load_ts").alias("last_load_time"),
             F.zeroifnull(F.sum("accepted")).alias("accepted"),
             F.count("reject.reason").alias("rejected"),
-            F.min_by(message, _details("rejected", "reject.member", "reject.line_no")).alias("first_reject"),
+            F.min_by(message, _details("rejected", "reject.entry_no", "reject.line_no")).alias("first_reject"),
         )
     )
     rows, taken = F.col("accepted"), ~F.col("file.unchanged")

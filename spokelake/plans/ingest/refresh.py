@@ -6,7 +6,7 @@ It is meant to be started once a week by whatever scheduler the cluster uses.
 from __future__ import annotations
 
 import time
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -15,20 +15,22 @@ from pyspark.sql import DataFrame
 from spokelake.operators.frames import local_rows
 from spokelake.plans.ingest.loader import LoadSummary, load
 from spokelake.sources.feeds import TRIPS_JC, TRIPS_NY, WEATHER_YEAR, Feed
-from spokelake.sources.lake import Lake
+from spokelake.sources.lake import Lake, Step
 
 TRIPS_TASK = "TSK_BRONZE_TRIPS"
 WEATHER_TASK = "TSK_BRONZE_WEATHER"
 FEEDS_OF_TASK = {TRIPS_TASK: (TRIPS_NY, TRIPS_JC), WEATHER_TASK: (WEATHER_YEAR,)}
 
-_MESSAGE_LENGTH = 1024
+# The uploads of all stages, or those of each stage by its name.
+Uploads = DataFrame | Mapping[str, DataFrame]
 
 
 def refresh(
     lake: Lake,
-    uploads: DataFrame,
+    uploads: Uploads,
     scheduled_time: datetime | None = None,
     tasks: Collection[str] = tuple(FEEDS_OF_TASK),
+    load_ts: datetime | None = None,
 ) -> dict[str, LoadSummary]:
     """Run the refresh, or only some of its tasks, and tell what was loaded into each table that was not skipped.
 
@@ -38,7 +40,7 @@ def refresh(
     """
     if unknown := set(tasks) - set(FEEDS_OF_TASK):
         raise ValueError(f"Unknown tasks: {sorted(unknown)}")
-    run = _Run(lake, uploads, scheduled_time)
+    run = _Run(lake, uploads, scheduled_time, load_ts)
     if TRIPS_TASK in tasks:
         try:
             run.execute(TRIPS_TASK)
@@ -67,8 +69,12 @@ def change_positions(lake: Lake) -> DataFrame:
     )
 
 
-def _message(error: Exception) -> str:
-    return f"{type(error).__name__}: {error}"[:_MESSAGE_LENGTH]
+def describe_error(error: Exception) -> str:
+    return f"{type(error).__name__}: {error}"
+
+
+def _step(feed: Feed, outcome: str, details: str) -> Step:
+    return Step(f"LOAD_{feed.table.upper()}", outcome, details)
 
 
 @dataclass
@@ -76,29 +82,29 @@ class _Run:
     """One run of the refresh, and its bookkeeping."""
 
     lake: Lake
-    uploads: DataFrame
+    uploads: Uploads
     scheduled_time: datetime | None
+    load_ts: datetime | None
     run_id: int = field(default_factory=lambda: time.time_ns() // 1000)
     loaded: dict[str, LoadSummary] = field(default_factory=dict)
 
     def execute(self, task: str) -> None:
+        steps = []
         for feed in FEEDS_OF_TASK[task]:
+            uploads = self.uploads[feed.stage] if isinstance(self.uploads, Mapping) else self.uploads
             try:
-                self.loaded[feed.table] = load(self.lake.bronze(feed), self.uploads)
+                self.loaded[feed.table] = load(self.lake.bronze(feed), uploads, self.load_ts)
             except Exception as error:
-                self._log_step(feed, "ERROR", _message(error))
-                self._record_task(task, "FAILED", _message(error))
+                self._record(
+                    task, "FAILED", [*steps, _step(feed, "ERROR", describe_error(error))], describe_error(error)
+                )
                 raise
-            self._log_step(feed, "OK", str(self.loaded[feed.table]))
-        self._record_task(task, "SUCCEEDED")
+            steps.append(_step(feed, "OK", str(self.loaded[feed.table])))
+        self._record(task, "SUCCEEDED", steps)
 
     def skip(self, task: str, why: str) -> None:
-        for feed in FEEDS_OF_TASK[task]:
-            self._log_step(feed, "SKIPPED", why)
-        self._record_task(task, "SKIPPED")
-
-    def _log_step(self, feed: Feed, outcome: str, details: str) -> None:
-        self.lake.log_step(f"LOAD_{feed.table.upper()}", outcome, details)
+        self._record(task, "SKIPPED", [_step(feed, "SKIPPED", why) for feed in FEEDS_OF_TASK[task]])
 
-    def _record_task(self, task: str, state: str, error_message: str | None = None) -> None:
+    def _record(self, task: str, state: str, steps: list[Step], error_message: str | None = None) -> None:
+        self.lake.log_steps(*steps)
         self.lake.log_task_run(self.run_id, task, state, self.scheduled_time, error_message)

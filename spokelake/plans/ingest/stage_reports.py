@@ -1,56 +1,79 @@
-"""Reports on what lies in the stages, for checking that data has arrived and will be loaded."""
+"""Reports on what lies in the stages, for checking that data has arrived and will be loaded.
+
+Each takes ``stages``, which names real folders or buckets to look at before anything is loaded from them.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokelake.functions.names import base_name, matches
 from spokelake.operators.frames import stack
-from spokelake.sources import archives, stages
+from spokelake.sources import archives
 from spokelake.sources.bronze import LOAD_FAILED, LOADED, PARTIALLY_LOADED
-from spokelake.sources.feeds import FEEDS, TRIPS_JC, TRIPS_NY, WEATHER_YEAR, Feed, history_table, target_table
-from spokelake.sources.tables import read_table
+from spokelake.sources.csv_records import read_records
+from spokelake.sources.feeds import (
+    FEED_OF_TABLE,
+    FEEDS,
+    TRIPS_JC,
+    TRIPS_NY,
+    WEATHER_YEAR,
+    Feed,
+    history_table,
+    target_table,
+)
+from spokelake.sources.stages import (
+    as_bucket_listing,
+    bytes_column,
+    current_files,
+    current_versions,
+    version,
+    with_checksums,
+)
+from spokelake.sources.tables import lies_in_folders, read_table, read_uploads
 
 # The files that the lake would need under each layout of the weather archive.
 NEEDED_WEATHER_FILES = {
     "weather_year": r".*(2024|2025|2026).csv.gz",
     "weather_station": r".*(USW00094728|USW00014734)\.csv\.gz",
 }
-# Lead lines that are meant to be skipped: empty ones, comments, and the trip and weather headers.
-_NOT_DATA = r"|#.*|ride_id,.*|ID,.*"
+# Lead lines that are meant to be skipped: comments, and the trip and weather headers.
+_NOT_DATA = r"#.*|ride_id,.*|ID,.*"
 
 
-def stage_listing(spark: SparkSession, data_dir: str, pattern: str = ".*") -> DataFrame:
+def stage_listing(
+    spark: SparkSession, data_dir: str, pattern: str = ".*", stages: Mapping[str, str] | None = None
+) -> DataFrame:
     """List the current version of each staged file whose path matches, with its size, checksum and time."""
-    described = F.struct(
-        F.octet_length("content").cast("bigint").alias("size"),
-        F.md5("content").alias("md5"),
-        F.col("modified_at").alias("last_modified"),
-    )
+    described = F.struct("size", "md5", F.col("modified_at").alias("last_modified"))
     return (
-        read_table(spark, data_dir, "stage_files")
-        .where(matches("path", pattern))
-        .select("stage", "path", stages.version().alias("version"), described.alias("file"))
+        with_checksums(read_uploads(spark, data_dir, stages).where(matches("path", pattern)))
+        .select("stage", "path", version().alias("version"), described.alias("file"))
         .groupBy("stage", "path")
         .agg(F.max_by("file", "version").alias("file"))
         .select("stage", "path", "file.*")
     )
 
 
-def stage_size_by_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_size_by_layout(spark: SparkSession, data_dir: str, stages: Mapping[str, str] | None = None) -> DataFrame:
     """Compare the size of the needed weather files in the by-year and the by-station layout, largest first.
 
-    ``total_mb`` is in bytes despite its name. The listed files stay in the temporary view ``stage_size``.
+    ``total_mb`` is in bytes despite its name. The listed files stay in the temporary view ``stage_size``. A stored
+    listing tells a file's layout by its path. Real folders may be called anything, so there the stage tells it.
     """
-    listing = read_table(spark, data_dir, "bucket_listing")
+    if stages or lies_in_folders(spark, data_dir, "bucket_listing"):
+        listing = as_bucket_listing(read_uploads(spark, data_dir, stages))
+        name = F.replace("listed_stage", F.lit("weather"), F.lit("by"))
+    else:
+        listing, name = read_table(spark, data_dir, "bucket_listing"), F.col("name_stage")
     stack(
         listing.where((F.col("listed_stage") == stage) & matches("name_stage", pattern))
         for stage, pattern in NEEDED_WEATHER_FILES.items()
     ).createOrReplaceTempView("stage_size")
-    name = F.col("name_stage")
     layout = F.when(name.like("%by_year%"), "BY_YEAR").when(name.like("%by_station%"), "BY_STATION")
     size = F.when(matches("size", r"\d{1,15}(\.\d{0,6})?"), F.col("size").try_cast("decimal(21, 6)"))
     return (
@@ -61,11 +84,11 @@ def stage_size_by_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def file_pattern_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_pattern_match(spark: SparkSession, data_dir: str, stages: Mapping[str, str] | None = None) -> DataFrame:
     """Show which feeds' name patterns each staged file matches and which table it would load into."""
     name = base_name("path")
     return (
-        read_table(spark, data_dir, "stage_files")
+        read_uploads(spark, data_dir, stages)
         .select("stage", "path")
         .distinct()
         .withColumns(
@@ -80,34 +103,76 @@ def file_pattern_match(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def zip_member_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def zip_member_inventory(spark: SparkSession, data_dir: str, stages: Mapping[str, str] | None = None) -> DataFrame:
     """List the entries of every trip archive, marking those with CSV data and the first of them."""
-    uploads = read_table(spark, data_dir, "stage_files")
+    uploads = read_uploads(spark, data_dir, stages)
     zips = uploads.where((F.col("stage") == TRIPS_NY.stage) & F.col("path").endswith(".zip"))
-    return archives.zip_entries(stages.current_files(zips).select("path", "content"))
+    return archives.zip_entries(current_files(zips).select("path", bytes_column(uploads))).drop("location")
 
 
-def header_skip_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the data lines that the loads drop because they skip a fixed number of lead lines."""
+def _feed_files(uploads: DataFrame) -> DataFrame:
+    """The current files that a feed accepts, with their ``stage``, ``table_name``, ``file_name`` and bytes."""
+    files = current_files(uploads.where(target_table().isNotNull()))
+    return files.select(
+        "stage", target_table().alias("table_name"), F.col("path").alias("file_name"), bytes_column(uploads)
+    )
 
-    def of_feed(value: Callable[[Feed], object]) -> Column:
-        return F.coalesce(*(F.when(F.col("stage") == feed.stage, value(feed)) for feed in FEEDS))
 
-    uploads = read_table(spark, data_dir, "stage_files").where(target_table().isNotNull())
-    files = stages.current_files(uploads).select(
-        of_feed(lambda feed: feed.table).alias("table_name"),
-        F.col("path").alias("file_name"),
-        of_feed(lambda feed: feed.format.packing).alias("packing"),
-        of_feed(lambda feed: feed.format.skip_lines).alias("skip_lines"),
-        "content",
-    )
-    lost = archives.lead_lines(files).where(~matches("text", _NOT_DATA))
+def header_skip_audit(spark: SparkSession, data_dir: str, stages: Mapping[str, str] | None = None) -> DataFrame:
+    """Find the data lines that the loads drop because they skip a fixed number of lead lines.
+
+    A line of more than a million characters comes in several rows.
+    """
+    files = _feed_files(read_uploads(spark, data_dir, stages))
+    skipped = archives.lead_lines(files, lambda file: FEED_OF_TABLE[file["table_name"]].format)
+    lost = skipped.where(~matches("beginning", _NOT_DATA))
     return lost.select("table_name", "file_name", "member", "line_no", F.col("text").alias("line"))
 
 
-def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_layout_check(spark: SparkSession, data_dir: str, stages: Mapping[str, str] | None = None) -> DataFrame:
+    """Hold each CSV text's header and record widths against the columns that its fields are bound to by position.
+
+    The header is the first skipped line that names an expected column. Its ``verdict`` is 'match' if it begins with
+    all of them in order, 'moved' if it has them in other places, which shifts the loaded values, and else 'different'.
+    """
+    files = _feed_files(read_uploads(spark, data_dir, stages))
+    return stack(_layouts(files.where(F.col("stage") == feed.stage), feed) for feed in FEEDS)
+
+
+def _layouts(files: DataFrame, feed: Feed) -> DataFrame:
+    expected, width = F.lit([name.lower() for name in feed.format.header]), len(feed.format.fields)
+    accepted, names = F.col("outcome") == "accepted", F.col("names")
+    bare = F.translate("raw_text", f'{ascii_uppercase}\ufeff" ', ascii_lowercase)
+    verdict = (
+        F.when(F.slice(names, 1, width) == expected, "match")
+        .when(F.size(F.array_except(expected, names)) == 0, "moved")
+        .otherwise("different")
+    )
+    header = F.struct(F.col("line_no").cast("int").alias("line_no"), "piece_no", verdict.alias("verdict"))
+    return (
+        read_records(files, feed.format, with_lead=True)
+        .where(F.col("outcome") != "file")
+        .withColumn("names", F.when(F.col("outcome") == "lead", F.split(bare, ",")))
+        .withColumn("header", F.when(F.arrays_overlap(names, expected), header))
+        .groupBy("table_name", "file_name", "entry_no", "member", "header")
+        .agg(
+            F.count_if(accepted).alias("records"),
+            F.count_if(accepted & (F.col("n_fields") < width)).alias("short_records"),
+            F.count_if(accepted & (F.col("n_fields") > width)).alias("long_records"),
+        )
+        .groupBy("table_name", "file_name", "entry_no", "member")
+        .agg(
+            F.min("header")["line_no"].alias("header_line"),
+            F.coalesce(F.min("header")["verdict"], F.lit("no_header")).alias("verdict"),
+            *(F.sum(name).alias(name) for name in ("records", "short_records", "long_records")),
+        )
+        .drop("entry_no")
+    )
+
+
+def pending_files(spark: SparkSession, data_dir: str, stages: Mapping[str, str] | None = None) -> DataFrame:
     """List the feeds' files that the load history shows as never tried, changed since, or failed."""
-    files = stages.current_versions(read_table(spark, data_dir, "stage_files")).select(
+    files = current_versions(read_uploads(spark, data_dir, stages)).select(
         target_table().alias("table_name"), F.col("path").alias("file_name"), "modified_at"
     )
     attempt = F.struct(F.col("last_load_time").alias("time"), (F.col("status") != LOAD_FAILED).alias("succeeded"))

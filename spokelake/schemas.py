@@ -21,6 +21,8 @@ RIDE_FIELDS = (
     "member_casual",
 )
 WEATHER_FIELDS = ("station_id", "observation_date", "element", "data_value", "m_flag", "q_flag", "s_flag", "obs_time")
+# The fields that the files' headers name differently.
+HEADER_NAMES = {"station_id": "ID", "observation_date": "DATE"}
 
 BIKE_TYPES = ("classic_bike", "electric_bike", "docked_bike")
 RIDER_TYPES = ("member", "casual")

@@ -92,6 +92,11 @@ def release(*tables: DataFrame) -> None:
         folders.remove_temporary(table.sparkSession, _folder_of.pop(table))
 
 
+def task_count(spark: SparkSession, items: int = 0) -> int:
+    """Tasks for rows that each mean much work, such as files: one per item, between the cores and a shuffle's tasks."""
+    return max(spark.sparkContext.defaultParallelism, min(items, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Let Python tasks import this package even if it is not installed on the executors.
 

@@ -1,38 +1,44 @@
-"""Opening zip and gzip content inside a task. This is the only step of a load that runs in Python.
+"""Opening zip and gzip files inside tasks. Unpacking and cutting are the only steps of a load that run in Python.
 
-Spark has no zip reader, and its CSV reader can neither skip several lines nor number them. So a task
-unpacks each file as a stream and cuts the text into blocks of whole records; Spark then spreads the
-blocks over the cluster and does the parsing. No file is ever held unpacked in memory.
+Spark has no zip reader, and its CSV reader can neither skip several lines nor number them. So a task unpacks a file
+as a stream and cuts the text into blocks; Spark then spreads the blocks over the cluster and does the parsing.
+
+A file is a row with either its bytes as ``content``, or the ``location`` of a real file, which may have any size.
 """
 
 from __future__ import annotations
 
-import codecs
 import gzip
 import hashlib
 import io
 import lzma
-import re
 import shutil
 import struct
-import sys
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from typing import BinaryIO
+from itertools import takewhile
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# The code travels with each task, so that executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from spokelake.session import materialize, ship_package, task_count
+from spokelake.sources.csv_blocks import BLOCK_BYTES, blocks
+from spokelake.sources.feeds import CsvFormat, Packing
+from spokelake.sources.task_files import open_file
 
-BLOCK_BYTES = 1 << 20
 _BATCH_ROWS = 4096
 _BATCH_CHARACTERS = 4 << 20
+# So much of one text stays together when the blocks are spread, which keeps the written files from being tiny.
+_STRETCH_CHARACTERS = 16 << 20
+_BLOCKS = (
+    "kind string, entry_no int, member string, line_no bigint, piece_no bigint, pieces bigint, stretch bigint, "
+    "text string, error string"
+)
 
 # What the standard library raises for content that is cut off, corrupt, encrypted or of another format.
 _DAMAGE = (
@@ -47,13 +53,22 @@ _DAMAGE = (
     ValueError,
 )
 
-# A quote opens a quoted field only at the start of a field; anywhere else it is plain text.
-_UP_TO_QUOTED_LINE_BREAK = re.compile(r'(?:[^"]++|(?<![^,\n])"(?:[^"\n]++|"")*+"|(?<=[^,\n])")*+')
-_RECORD = re.compile(r'(?:[^"\n]++|(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])")*+\n')
+
+class Entry(NamedTuple):
+    """An entry of a zip, counted from 1, or the nameless one of a gzip file."""
+
+    entry_no: int
+    member: str | None
+    stream: BinaryIO
+
+    @property
+    def holds_csv(self) -> bool:
+        return self.member is None or is_csv(self.member)
 
 
 def map_files(files: DataFrame, reader: Callable[[dict], Iterable[dict]], columns: str) -> DataFrame:
-    """Replace each row's ``content`` by the rows, of schema ``columns``, that ``reader`` yields for the row."""
+    """Replace each row, less any ``content``, by those with further ``columns`` that ``reader`` yields for it."""
+    ship_package(files.sparkSession)
     schema = StructType([*files.drop("content").schema, *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
 
@@ -78,144 +93,150 @@ def is_csv(member: str) -> bool:
     return member.lower().endswith(".csv") and not member.startswith("__MACOSX")
 
 
-def _streams(content: bytes, packing: str) -> Iterator[tuple[str | None, BinaryIO]]:
-    if packing == "gzip":
-        yield None, gzip.GzipFile(fileobj=io.BytesIO(content))
-    else:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        yield from ((entry.filename, archive.open(entry)) for entry in archive.infolist())
+def md5_of(stream: BinaryIO) -> str:
+    return hashlib.file_digest(stream, lambda: hashlib.md5(usedforsecurity=False)).hexdigest()
+
 
+def _open(file: dict) -> BinaryIO:
+    return open_file(file["location"]) if "location" in file else io.BytesIO(file["content"])
 
-def _csv_streams(content: bytes, packing: str) -> Iterator[tuple[str | None, BinaryIO]]:
-    return ((member, stream) for member, stream in _streams(content, packing) if member is None or is_csv(member))
 
+def _entries(file: dict, packing: Packing) -> Iterator[Entry]:
+    """All entries of the file, or only number ``only_entry`` if the row names one."""
+    with _open(file) as source:
+        if not source.read(1):
+            raise EOFError("it is empty")
+        source.seek(0)
+        if packing == "gzip":
+            yield Entry(1, None, gzip.GzipFile(fileobj=source, mode="rb"))
+            return
+        archive = zipfile.ZipFile(source)
+        for entry_no, entry in enumerate(archive.infolist(), start=1):
+            if file.get("only_entry") in (None, entry_no):
+                yield Entry(entry_no, entry.filename, archive.open(entry))
 
-def damage(content: bytes, packing: str) -> str | None:
-    """Why the content cannot be unpacked to its end, or None if it can."""
-    if not content:
-        return "empty file"
+
+def _skip_to_end(stream: BinaryIO) -> int:
+    while stream.read(BLOCK_BYTES):
+        pass
+    return stream.tell()
+
+
+def _damage(file: dict, packing: Packing) -> str | None:
+    """Why the file cannot be unpacked to its end, or None if it can."""
     try:
-        for _, stream in _streams(content, packing):
-            while stream.read(BLOCK_BYTES):
-                pass
+        for entry in _entries(file, packing):
+            _skip_to_end(entry.stream)
     except _DAMAGE as error:
         return f"unreadable {packing} file: {error}"
     return None
 
 
-def _decode_lines(lines: bytes, first_line_no: int) -> str:
-    """Whole lines as text: bad bytes repaired, no byte order mark, every line ending in LF."""
-    if first_line_no == 1:
-        lines = lines.removeprefix(codecs.BOM_UTF8)
-    text = lines.replace(b"\r\n", b"\n").decode("utf-8", "replace")
-    return text if text.endswith("\n") else text + "\n"
+def _fault(file: dict, packing: Packing) -> str | None:
+    """Why the file gives no text, or None if it does."""
+    if error := _damage(file, packing):
+        return error
+    return None if any(
+        entry.holds_csv for entry in _entries(file | {"only_entry": None}, packing)
+    ) else "no CSV entry in the archive"
 
 
-def _cut(text: str) -> Iterator[tuple[str, str]]:
-    """Whole lines as runs of one-line records, single records of several lines, and a rest that is still open."""
-    start = 0
-    while (stop := _UP_TO_QUOTED_LINE_BREAK.match(text, start).end()) < len(text):
-        line_start = text.rfind("\n", 0, stop) + 1
-        if line_start > start:
-            yield "lines", text[start:line_start]
-        if not (record := _RECORD.match(text, line_start)):
-            yield "unclosed", text[line_start:]
-            return
-        yield "record", record[0]
-        start = record.end()
-    if start < len(text):
-        yield "lines", text[start:]
-
-
-def blocks(stream: BinaryIO, skip_lines: int, block_bytes: int) -> Iterator[dict]:
-    """The ``kind``, first ``line_no`` and ``text`` of each block of one CSV text. No block splits a record."""
-    for _ in range(skip_lines):
-        stream.readline()
-    line_no, unclosed = skip_lines + 1, ""
-    # Reading at least as much as is carried over keeps the time for a very long record linear.
-    while chunk := stream.read(max(block_bytes, len(unclosed))):
-        text = unclosed + _decode_lines(chunk + stream.readline(), line_no + unclosed.count("\n"))
-        unclosed = ""
-        for kind, block in _cut(text):
-            if kind == "unclosed":
-                unclosed = block
-            else:
-                yield {"kind": kind, "line_no": line_no, "text": block[:-1]}
-                line_no += block.count("\n")
-    if unclosed:
-        yield {"kind": "unclosed", "line_no": line_no, "text": unclosed[:-1]}
-
-
-def text_blocks(files: DataFrame, packing: str, skip_lines: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Cut the CSV text of each file into blocks of about ``block_bytes`` that start on physical line ``line_no``.
-
-    ``kind`` tells what ``text`` holds: 'lines' (one record per line), 'record' (one record with line breaks
-    in it) or 'unclosed' (a record whose quote never closes). Every file also gets one row of kind 'file',
-    whose ``error`` says why the file gave no text, if it is damaged. Null content gives only that row.
-    """
+def _checked_entries(files: DataFrame, packing: Packing, tasks: int) -> DataFrame:
+    """A row per ``only_entry`` of each real file, with the whole file's ``fault``. Entries are checked side by side."""
 
-    def read(file: dict) -> Iterator[dict]:
-        content, error = file["content"], None
-        if content is not None and not (error := damage(content, packing)):
-            error = "no CSV entry in the archive"
-            for member, stream in _csv_streams(content, packing):
-                error = None
-                yield from ({"member": member, **block} for block in blocks(stream, skip_lines, block_bytes))
-        yield {"kind": "file", "error": error}
+    def split(file: dict) -> Iterator[dict]:
+        try:
+            count = sum(1 for _ in _entries(file, packing)) if file["location"] else 0
+        except _DAMAGE:
+            count = 0
+        yield from ({"only_entry": entry_no} for entry_no in range(1, count + 1) or [None])
 
-    return map_files(files, read, "kind string, member string, line_no bigint, text string, error string")
+    def check(file: dict) -> Iterator[dict]:
+        yield {"fault": file["location"] and _fault(file, packing)}
 
+    entries = map_files(files, split, "only_entry int").repartition(tasks, "file_name", "only_entry")
+    entries = materialize(map_files(entries, check, "fault string"), "entries")
+    faults = entries.groupBy("file_name").agg(F.min("fault").alias("fault"))
+    return entries.drop("fault").join(faults, "file_name").repartition(tasks, "file_name", "only_entry")
 
-def lead_lines(files: DataFrame) -> DataFrame:
-    """The first ``skip_lines`` lines of each CSV text of the readable files; ``packing`` is a column too."""
+
+def text_blocks(files: DataFrame, layout: CsvFormat, block_bytes: int = BLOCK_BYTES, n_files: int = 0) -> DataFrame:
+    """The rows of ``csv_blocks.blocks`` for each CSV text of the files, with its ``entry_no`` and ``member``.
+
+    Each text also gets a row of kind 'entry', and each ``file_name`` one of kind 'file', whose ``error`` says why a
+    damaged file gave no text. A null content or location gives only that row. A file is unpacked once to check it
+    and once to cut it, so nothing of a damaged one is ever passed on. The entries of real files each get a task.
+    ``stretch`` numbers runs of blocks of about equal size. ``n_files``, if known, helps to choose the number of tasks.
+    """
 
     def read(file: dict) -> Iterator[dict]:
-        if damage(file["content"], file["packing"]):
-            return
-        for member, stream in _csv_streams(file["content"], file["packing"]):
-            for line_no, line in zip(range(1, file["skip_lines"] + 1), stream):
-                yield {"member": member, "line_no": line_no, "text": _decode_lines(line, line_no)[:-1]}
+        is_given = file.get("content", file.get("location")) is not None
+        error = file["fault"] if "fault" in file else _fault(file, layout.packing) if is_given else None
+        for entry in _entries(file, layout.packing) if is_given and not error else ():
+            if entry.holds_csv:
+                place, characters = {"entry_no": entry.entry_no, "member": entry.member}, 0
+                yield {"kind": "entry", **place}
+                for block in blocks(entry.stream, layout, block_bytes):
+                    yield {**place, **block, "stretch": characters // _STRETCH_CHARACTERS}
+                    characters += len(block["text"])
+        if file.get("only_entry") in (None, 1):
+            yield {"kind": "file", "error": error}
+
+    if "location" in files.columns:
+        files = _checked_entries(files, layout.packing, task_count(files.sparkSession, n_files))
+    return map_files(files, read, _BLOCKS).drop("location", "only_entry", "fault")
+
+
+def lead_lines(files: DataFrame, layout_of: Callable[[dict], CsvFormat]) -> DataFrame:
+    """The skipped lines that are not empty, of each CSV text of the readable files, each with its ``beginning``."""
+
+    def read(file: dict) -> Iterator[dict]:
+        layout = layout_of(file)
+        for entry in () if _damage(file, layout.packing) else _entries(file, layout.packing):
+            for block in takewhile(
+                lambda block: block["kind"] == "lead", blocks(entry.stream, layout) if entry.holds_csv else ()
+            ):
+                if block["piece_no"] == 1:
+                    beginning = block["text"][: layout.max_length]
+                yield {"member": entry.member, "beginning": beginning, **block}
 
-    return map_files(files, read, "member string, line_no int, text string")
+    return map_files(files, read, "member string, line_no int, beginning string, text string")
 
 
 def zip_entries(files: DataFrame) -> DataFrame:
     """One row per entry of each archive, or a row with ``position`` 0 if it is unreadable or has none."""
 
     def read(file: dict) -> Iterator[dict]:
-        content = file["content"]
-        entries = [] if damage(content, "zip") else zipfile.ZipFile(io.BytesIO(content)).infolist()
-        first_csv = next((entry for entry in entries if is_csv(entry.filename)), None)
-        for position, entry in enumerate(entries, start=1):
-            yield {
-                "position": position,
-                "member": entry.filename,
-                "bytes": entry.file_size,
-                "is_csv": is_csv(entry.filename),
-                "is_first": entry is first_csv,
-            }
+        try:
+            entries = [(entry, _skip_to_end(entry.stream)) for entry in _entries(file, "zip")]
+        except _DAMAGE:
+            entries = []
+        first_csv = next((entry for entry, _ in entries if entry.holds_csv), None)
+        for entry, size in entries:
+            marks = {"is_csv": entry.holds_csv, "is_first": entry is first_csv}
+            yield {"position": entry.entry_no, "member": entry.member, "bytes": size, **marks}
         if not entries:
             yield {"position": 0, "is_csv": False, "is_first": False}
 
     return map_files(files, read, "position int, member string, bytes bigint, is_csv boolean, is_first boolean")
 
 
-def first_csv_entries(files: DataFrame) -> DataFrame:
-    """Name, size and MD5 of each archive's first CSV entry. Damaged archives and those without one give no row."""
-
-    def read(file: dict) -> Iterator[dict]:
-        if damage(file["content"], "zip"):
-            return
-        for member, stream in _csv_streams(file["content"], "zip"):
-            digest = hashlib.file_digest(stream, lambda: hashlib.md5(usedforsecurity=False))
-            yield {"member": member, "csv_bytes": stream.tell(), "csv_md5": digest.hexdigest()}
-            return
-
-    return map_files(files, read, "member string, csv_bytes bigint, csv_md5 string")
+def first_csv(file: dict, packing: Packing) -> dict | None:
+    """Name, size and MD5 of the first CSV entry, taken while checking the file. None if it is damaged or has none."""
+    first = None
+    try:
+        for entry in _entries(file, packing):
+            if entry.holds_csv and not first:
+                first = {"member": entry.member, "csv_md5": md5_of(entry.stream), "csv_bytes": entry.stream.tell()}
+            _skip_to_end(entry.stream)
+    except _DAMAGE:
+        return None
+    return first
 
 
-def repack_first_csv(content: bytes, target: BinaryIO) -> None:
+def repack_first_csv(file: dict, target: BinaryIO) -> None:
     """Write a zip's first CSV entry as gzip, without name or time, so that equal entries give equal bytes."""
-    _, stream = next(_csv_streams(content, "zip"))
-    with gzip.GzipFile(filename="", mode="wb", compresslevel=3, fileobj=target, mtime=0) as packed:
-        shutil.copyfileobj(stream, packed, BLOCK_BYTES)
+    for entry in _entries(file, "zip"):
+        if entry.holds_csv:
+            with gzip.GzipFile(filename="", mode="wb", compresslevel=3, fileobj=target, mtime=0) as packed:
+                return shutil.copyfileobj(entry.stream, packed, BLOCK_BYTES)

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spokelake.operators.frames import local_rows, stack
 from spokelake.sources import folders
 
+Rows = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -28,7 +30,7 @@ class BatchTable:
 
     def write(self, number: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         folder = folders.next_folder(self.spark, f"{self.path}/batch={number}", "attempt")
-        rows.write.partitionBy(*partition_by).options(**folders.MARK_COMPLETE).parquet(folder)
+        rows.write.partitionBy(*partition_by).option(folders.MARK_COMPLETE, True).parquet(folder)
 
     def read(self, numbers: Container[int] | None = None, partitions: str = "") -> DataFrame:
         """The rows, with their ``batch``, of the given batches or of all that are complete.
@@ -61,7 +63,7 @@ class KeyedTable:
     spark: SparkSession
     path: str
     schema: str
-    merge: Callable[[DataFrame], DataFrame]
+    merge: Rows
     rewrite_every: int = 32
 
     @property
@@ -77,9 +79,9 @@ class KeyedTable:
         snapshot = [number for number in self._snapshots.batches() if number < before][-1:]
         return snapshot, [number for number in self._changes.batches() if max(snapshot, default=-1) < number < before]
 
-    def _merged(self, snapshot: list[int], changes: list[int]) -> DataFrame:
+    def _merged(self, snapshot: list[int], changes: list[int], only: Rows = lambda rows: rows) -> DataFrame:
         parts = [self._changes.read(changes), *(self._snapshots.read([number]) for number in snapshot)]
-        rows = stack(parts).drop("batch")
+        rows = only(stack(parts).drop("batch"))
         return self.merge(rows) if len(snapshot) + len(changes) > 1 else rows
 
     def upsert(self, number: int, rows: DataFrame) -> None:
@@ -89,6 +91,6 @@ class KeyedTable:
         if len(changes) + 1 >= self.rewrite_every:
             self._snapshots.write(number, self._merged(snapshot, [*changes, number]))
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table as it is now, or as it was before the given batch."""
-        return self._merged(*self._live_batches(before))
+    def read(self, before: float = math.inf, only: Rows = lambda rows: rows) -> DataFrame:
+        """The table as it is now, or as it was before the given batch. ``only`` drops keys ahead of the merge."""
+        return self._merged(*self._live_batches(before), only)

@@ -2,6 +2,7 @@
 
     <table>/generation=G/records/batch=N/attempt=A/outcome=accepted    the rows of load N
                                                    outcome=rejected    its quarantined records
+                                                   outcome=piece       the raw text of its very long records
                                                    outcome=file        the files it looked at
                          history/batch=N/attempt=A/replaces=M          one row per file of load N
                          positions/<consumer>/batch=N                  how far a consumer has read
@@ -25,7 +26,9 @@ from spokelake.sources.feeds import Feed
 LOADED, PARTIALLY_LOADED, LOAD_FAILED, LOAD_SKIPPED = "LOADED", "PARTIALLY_LOADED", "LOAD_FAILED", "LOAD_SKIPPED"
 
 HISTORY = f"{schemas.LOAD_HISTORY}, modified_at timestamp_ntz, file_id bigint, md5 string, replaces bigint"
-_REJECT = "member: string, line_no: bigint, reason: string, field_no: int, raw_text: string"
+_PLACE = "entry_no: int, member: string, line_no: bigint"
+_REJECT = f"{_PLACE}, reason: string, field_no: int, raw_text: string, pieces: bigint"
+_PIECE = f"{_PLACE}, piece_no: bigint, raw_text: string"
 _FILE = "modified_at: timestamp_ntz, file_id: bigint, md5: string, unchanged: boolean, replaces: bigint, error: string"
 
 
@@ -43,8 +46,8 @@ class BronzeTable:
 
     @property
     def records(self) -> BatchTable:
-        details = f"file_name string, reject struct<{_REJECT}>, file struct<{_FILE}>, outcome string"
-        return BatchTable(self.spark, f"{self._folder}/records", f"{self._row_schema}, {details}")
+        details = f"reject struct<{_REJECT}>, piece struct<{_PIECE}>, file struct<{_FILE}>, outcome string"
+        return BatchTable(self.spark, f"{self._folder}/records", f"{self._row_schema}, file_name string, {details}")
 
     @property
     def history(self) -> BatchTable:
@@ -70,9 +73,20 @@ class BronzeTable:
         return self._current("accepted").select(*self.feed.format.fields, "source_file", "load_ts", "file_name")
 
     def quarantine(self) -> DataFrame:
-        """The rejected records of the files in the table, with their place, reason and raw text."""
+        """The rejected records of the files in the table, with their place, reason and ``raw_text``.
+
+        A record that is longer than a block has the number of its ``pieces`` instead; see ``quarantined_text``.
+        """
         return self._current("rejected").select("file_name", "reject.*", "load_ts")
 
+    def quarantined_text(self) -> DataFrame:
+        """The whole text of every rejected record: its rows' ``raw_text`` joined in the order of ``piece_no``."""
+        place, rejected = ["file_name", "entry_no", "line_no"], self.quarantine()
+        pieces = self._current("piece").select("file_name", "piece.*").join(rejected.where("pieces > 0"), place, "semi")
+        return pieces.unionByName(
+            rejected.where(F.isnull("pieces")).withColumn("piece_no", F.lit(1)).select(pieces.columns)
+        )
+
     def files(self) -> DataFrame:
         """Per file, the last upload seen, and the outcome and ``batch`` of the load that its rows come from."""
         outcome = F.struct("status", "row_count", "row_parsed", "error_count", "first_error_message", "batch")

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokelake.session import task_count
 from spokelake.sources import archives
+from spokelake.sources.csv_blocks import BLOCK_BYTES
 from spokelake.sources.feeds import CsvFormat
 
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"[^,]*+|[^,]*+),'
@@ -33,38 +35,49 @@ def _first_too_long(record: Column, fields: Column, layout: CsvFormat) -> Column
     return F.when(F.octet_length(record) > layout.max_length, position)
 
 
-def read_records(files: DataFrame, layout: CsvFormat, block_bytes: int = archives.BLOCK_BYTES) -> DataFrame:
-    """Parse the ``content`` of ``files``. Their other columns, ``file_name`` among them, are repeated on each row.
+def read_records(
+    files: DataFrame, layout: CsvFormat, block_bytes: int = BLOCK_BYTES, n_files: int = 0, with_lead: bool = False
+) -> DataFrame:
+    """Parse the bytes of ``files``. Their other columns, ``file_name`` among them, are repeated on each row.
 
-    ``outcome`` tells three kinds of row apart:
+    ``outcome`` tells the kinds of row apart:
 
-    * 'accepted': a record, with its fields, ``member`` and ``line_no``;
-    * 'rejected': a record with ``reason`` 'unclosed_quote' or 'too_long', ``field_no`` and ``raw_text``;
-    * 'file': one row per file, whose ``error`` is set if the file could not be read.
+    * 'accepted': a record, with its fields, ``entry_no``, ``member`` and ``line_no``. ``n_fields`` counts the fields
+      that it has, except that several surplus ones may count as one;
+    * 'rejected': a record with ``reason`` 'unclosed_quote' or 'too_long', ``field_no``, and either its ``raw_text``
+      or, if it is longer than a block, the number of its ``pieces``;
+    * 'piece': part ``piece_no`` of the ``raw_text`` of a record that is longer than a block;
+    * 'file': one row per file, whose ``error`` is set if the file could not be read;
+    * only ``with_lead``, 'entry': one row per CSV text, and 'lead': the ``raw_text`` of a skipped line.
 
-    The blocks are shuffled before they are parsed, so a file far larger than the rest is parsed and
-    written by the whole cluster; only the unpacking, which cannot be split, stays with one task.
+    The blocks are shuffled before they are parsed, by their unpacked size, so a file far larger than the rest is
+    parsed and written by the whole cluster; only the unpacking of an entry, which cannot be split, stays with one task.
     """
     kind, record = F.col("kind"), F.col("record")
-    carried = [*files.drop("content").columns, "member", "error"]
-    blocks = archives.text_blocks(files, layout.packing, layout.skip_lines, block_bytes)
+    carried = [*files.drop("content", "location").columns, "entry_no", "member", "piece_no", "pieces", "error"]
+    blocks = archives.text_blocks(files, layout, block_bytes, n_files).where(
+        F.lit(with_lead) | ~kind.isin("entry", "lead")
+    )
     texts = F.when(kind == "lines", F.split("text", "\n")).otherwise(F.array("text"))
+    is_record = kind.isin("lines", "record")
     records = (
-        blocks.hint("rebalance", "file_name", "line_no")
+        blocks.repartition(task_count(files.sparkSession, n_files), "file_name", "entry_no", "stretch")
         .select(*carried, "kind", "line_no", F.posexplode(texts).alias("line_in_block", "record"))
         .where(~record.eqNullSafe(""))
-        .withColumn("fields", F.when(kind != "unclosed", _fields(record, len(layout.fields))))
+        .withColumn("fields", F.when(is_record, _fields(record, len(layout.fields))))
         .withColumn("field_no", _first_too_long(record, F.col("fields"), layout))
     )
     null_markers = [F.lit(marker) for marker in layout.null_markers]
     fields = {name: F.get("fields", index) for index, name in enumerate(layout.fields)}
     reason = F.when(kind == "unclosed", "unclosed_quote").when(F.col("field_no").isNotNull(), "too_long")
+    outcome = F.when(reason.isNotNull(), "rejected").when(is_record, "accepted").otherwise(kind)
     return records.select(
         *carried,
         *(F.when(~text.isin(null_markers), text).alias(name) for name, text in fields.items()),
         (F.col("line_no") + F.col("line_in_block")).alias("line_no"),
+        F.array_size("fields").alias("n_fields"),
         reason.alias("reason"),
         "field_no",
-        F.when(reason.isNotNull(), record).alias("raw_text"),
-        F.when(kind == "file", "file").when(reason.isNull(), "accepted").otherwise("rejected").alias("outcome"),
+        F.when((outcome != "accepted") & F.isnull("pieces"), record).alias("raw_text"),
+        outcome.alias("outcome"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from spokelake.functions.names import base_name, matches
-from spokelake.schemas import RIDE_FIELDS, WEATHER_FIELDS
+from spokelake.schemas import HEADER_NAMES, RIDE_FIELDS, WEATHER_FIELDS
 
 Packing = Literal["zip", "gzip"]
 
@@ -24,6 +24,11 @@ class CsvFormat:
     null_markers: tuple[str, ...] = ("NULL", "\\N", "")
     max_length: int = 256
 
+    @property
+    def header(self) -> tuple[str, ...]:
+        """What the publisher calls the fields, in whatever case."""
+        return tuple(HEADER_NAMES.get(field, field) for field in self.fields)
+
 
 @dataclass(frozen=True)
 class Feed:

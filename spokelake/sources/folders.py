@@ -6,9 +6,9 @@ import re
 
 from pyspark.sql import SparkSession
 
-# The marker that Spark leaves in a folder once a write is complete, and the option that insists on it.
+# The marker that Spark leaves in a folder once a write is complete, and the option that decides whether it does.
 COMPLETE = "_SUCCESS"
-MARK_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -21,6 +21,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return storage.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The size in bytes of a file; None for a folder."""
+    storage, location = _locate(spark, path)
+    status = storage.getFileStatus(location)
+    return status.getLen() if status.isFile() else None
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there already."""
     storage, location = _locate(spark, path)
@@ -75,6 +82,20 @@ def next_folder(spark: SparkSession, parent: str, key: str) -> str:
     return f"{parent}/{key}={last_number(spark, parent, key) + 1}"
 
 
+def for_tasks(spark: SparkSession, path: str) -> str:
+    """The qualified path of a folder that tasks will write to.
+
+    On a cluster, a path that merely defaults to the local file system is refused: each executor would write to its
+    own disk. A file system that all of them have mounted must be named as ``file:/...``.
+    """
+    full = qualified(spark, path)
+    if full.startswith("file:") and not path.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(
+            f"{path} is on a local disk. Name shared storage, or write {full} if every executor mounts it."
+        )
+    return full
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path in full, with its scheme, as Spark reports the files below it."""
     storage, location = _locate(spark, path)

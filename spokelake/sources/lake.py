@@ -7,16 +7,16 @@ leaves the earlier table as it was, and a reader is never left without its files
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spokelake import schemas
-from spokelake.functions.calendar import moment, now
+from spokelake.functions.calendar import utc_now
 from spokelake.operators.frames import local_rows, stack
 from spokelake.session import run_together, scratch_folder
 from spokelake.sources import folders, stages
@@ -25,10 +25,30 @@ from spokelake.sources.feeds import FEED_OF_TABLE, FEEDS, Feed
 
 LOGS = ("load_log", "task_runs")
 BRONZE_TABLES = (*FEED_OF_TABLE, "load_history", *LOGS)
+_DETAILS_LENGTH = 1024
 
 
-def _time_or_now(time: datetime | None) -> Column:
-    return moment(time) if time else now()
+@dataclass(frozen=True)
+class Step:
+    """An entry of the run log. ``run_ts`` defaults to the time at which it is made."""
+
+    task_name: str
+    outcome: str
+    details: str
+    run_ts: datetime = field(default_factory=utc_now)
+
+
+@dataclass(frozen=True)
+class Draft:
+    """A version that no reader sees yet. It is one table, or several named parts that only make sense together."""
+
+    folder: str
+
+    def write(self, rows: DataFrame, part: str = "") -> DataFrame:
+        """Write the table, or one part, and read it back."""
+        path = f"{self.folder}/{part}"
+        rows.write.option(folders.MARK_COMPLETE, bool(part)).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -54,37 +74,53 @@ class Lake:
         run_together(self.spark, lambda feed: self.bronze(feed).recreate(), FEEDS)
         self.publish("bronze", "load_log", local_rows(self.spark, schemas.RUN_LOG))
 
-    def uploads(self, outside: Mapping[str, str] | None = None) -> DataFrame:
-        """The files in the lake's ``stages/<stage>`` folders, or in the folders that ``outside`` gives for a stage."""
+    def stage_folders(self, outside: Mapping[str, str] | None = None) -> dict[str, str]:
+        """Each stage's folder: the one that ``outside`` gives for it, or else the lake's own ``stages/<stage>``."""
         own = {posixpath.basename(folder): folder for folder in folders.matching(self.spark, self.path("stages", "*"))}
-        return stages.read_folders(self.spark, {**own, **(outside or {})})
+        return {**own, **(outside or {})}
+
+    def uploads(self, outside: Mapping[str, str] | None = None) -> DataFrame:
+        """The files that are in the ``stage_folders`` now."""
+        return stages.read_folders(self.spark, self.stage_folders(outside))
+
+    @contextmanager
+    def publishing(self, layer: str, name: str) -> Iterator[Draft]:
+        """A new version to write and check. It replaces the earlier one in one step, unless the block fails."""
+        draft = Draft(folders.next_folder(self.spark, self.path(layer, name), "version"))
+        yield draft
+        folders.touch(self.spark, f"{draft.folder}/{folders.COMPLETE}")
 
     def publish(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Write a table and read it back. It replaces an earlier one of that name at the moment it is complete."""
-        folder = folders.next_folder(self.spark, self.path(layer, name), "version")
-        rows.write.options(**folders.MARK_COMPLETE).parquet(folder)
-        return self.spark.read.schema(rows.schema).parquet(folder)
+        with self.publishing(layer, name) as draft:
+            return draft.write(rows)
+
+    def published(self, layer: str, name: str, schema: str) -> DataFrame:
+        """The rows of a published table or a log; none if there is no such table yet."""
+        if folders.exists(self.spark, folder := self.location(layer, name)):
+            return self.spark.read.schema(schema).parquet(folder)
+        return local_rows(self.spark, schema)
 
     def location(self, layer: str, name: str) -> str:
         """The Parquet folder that now holds a published table or a log."""
         version = folders.last_number(self.spark, self.path(layer, name), "version", folders.COMPLETE)
         return self.path(layer, name, f"version={version}")
 
-    def log_step(self, task_name: str, outcome: str, details: str, run_ts: datetime | None = None) -> None:
-        """Add an entry to the jobs' own log. ``run_ts`` defaults to the time of writing."""
-        self._append("load_log", _time_or_now(run_ts), task_name, outcome, details)
+    def log_steps(self, *steps: Step) -> None:
+        """Add entries to the jobs' own log, in one write."""
+        entries = ((step.run_ts, step.task_name, step.outcome, step.details[:_DETAILS_LENGTH]) for step in steps)
+        self._append("load_log", entries)
 
     def log_task_run(
         self, run_id: int, name: str, state: str, scheduled_time: datetime | None, error_message: str | None
     ) -> None:
         """Add a task that has just ended to the task history. The lake's folder name stands for the deployment."""
-        deployment, scheduled = posixpath.basename(self.root), _time_or_now(scheduled_time)
-        self._append("task_runs", run_id, name, 1, deployment, state, scheduled, now(), error_message)
+        deployment, ended = posixpath.basename(self.root), utc_now()
+        self._append("task_runs", [(run_id, name, 1, deployment, state, scheduled_time or ended, ended, error_message)])
 
-    def _append(self, log: str, *values: object) -> None:
-        columns = StructType.fromDDL(schemas.TABLES[log])
-        row = [F.lit(value).cast(column.dataType).alias(column.name) for column, value in zip(columns, values)]
-        self.spark.range(1, numPartitions=1).select(*row).write.mode("append").parquet(self.location("bronze", log))
+    def _append(self, log: str, entries: Iterable[tuple]) -> None:
+        rows = local_rows(self.spark, schemas.TABLES[log], entries)
+        rows.coalesce(1).write.mode("append").parquet(self.location("bronze", log))
 
     def read(self, name: str) -> DataFrame:
         """One of ``BRONZE_TABLES``, with exactly the columns of its fixed schema."""
@@ -93,10 +129,8 @@ class Lake:
             rows = self.bronze(FEED_OF_TABLE[name]).read()
         elif name == "load_history":
             rows = stack(self.bronze(feed).history.read() for feed in FEED_OF_TABLE.values())
-        elif folders.exists(self.spark, folder := self.location("bronze", name)):
-            rows = self.spark.read.schema(schema).parquet(folder)
         else:
-            rows = local_rows(self.spark, schema)
+            rows = self.published("bronze", name, schema)
         return rows.select(StructType.fromDDL(schema).names)
 
     def create_views(self) -> None:
@@ -105,4 +139,7 @@ class Lake:
             self.read(name).createOrReplaceTempView(f"bronze_{name}")
         markers = folders.matching(self.spark, self.path("{silver,gold,reports}", "*", "version=*", folders.COMPLETE))
         for layer, name in {tuple(marker.split("/")[-4:-2]) for marker in markers}:
-            self.spark.read.parquet(self.location(layer, name)).createOrReplaceTempView(f"{layer}_{name}")
+            folder = self.location(layer, name)
+            parts = [marker.split("/")[-2] for marker in folders.matching(self.spark, f"{folder}/*/{folders.COMPLETE}")]
+            for part in parts or [""]:
+                self.spark.read.parquet(f"{folder}/{part}").createOrReplaceTempView(f"{layer}_{part or name}")

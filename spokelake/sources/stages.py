@@ -1,27 +1,24 @@
 """Stages: places where files wait to be loaded.
 
-Stages are read as *uploads*: rows of ``file_id``, ``stage``, ``path``, ``modified_at`` and ``content``.
-A file is a stage and a path. Its uploads are versions, ordered by ``modified_at`` and then ``file_id``.
-Files are always chosen from these small columns first, and only then is their content fetched.
+Stages are read as *uploads*: rows of ``file_id``, ``stage``, ``path`` and ``modified_at``, with either the bytes as
+``content`` or, for real folders, the file's ``location`` and ``size``. A file is a stage and a path. Its uploads are
+versions, ordered by ``modified_at`` and then ``file_id``. Files are always chosen from the small columns first, and
+only then are their bytes fetched.
 """
 
 from __future__ import annotations
 
-import posixpath
-import uuid
 from collections.abc import Iterator, Mapping
 
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokelake.functions.calendar import in_utc
 from spokelake.operators.frames import local_rows, stack
-from spokelake.schemas import UPLOADS
-from spokelake.session import materialize
-from spokelake.sources import archives, folders
+from spokelake.session import materialize_with, task_count
+from spokelake.sources import archives, folders, task_files
 
 UPLOAD_KEY = ["stage", "path", "modified_at", "file_id"]
+FOLDERS_PER_TASK = 64
 
 
 def version() -> Column:
@@ -29,18 +26,30 @@ def version() -> Column:
     return F.struct("modified_at", "file_id")
 
 
+def bytes_column(uploads: DataFrame) -> str:
+    """The name of the column through which the uploads' bytes are reached."""
+    return "location" if "location" in uploads.columns else "content"
+
+
 def current_versions(uploads: DataFrame) -> DataFrame:
     """The key of each file's last upload. No content is read."""
     return uploads.groupBy("stage", "path").agg(F.max(version()).alias("last")).select("stage", "path", "last.*")
 
 
+def for_opening(uploads: DataFrame, n_files: int = 0) -> DataFrame:
+    """Real files are dealt out by their number, since their rows say nothing of the work that they mean."""
+    is_real = "location" in uploads.columns
+    return uploads.repartition(task_count(uploads.sparkSession, n_files), "location") if is_real else uploads
+
+
 def with_content(chosen: DataFrame, uploads: DataFrame) -> DataFrame:
-    """Add ``content`` to the chosen uploads.
+    """Add the ``content`` or ``location`` to the chosen uploads.
 
     The choice is written out first: with its size known, it is broadcast whenever it is small enough, and
     then the content is read where it lies instead of being shuffled.
     """
-    return uploads.join(materialize(chosen, "chosen-files"), UPLOAD_KEY)
+    chosen, seen = materialize_with(chosen, "chosen-files", files=F.count("*"))
+    return for_opening(uploads.join(chosen, UPLOAD_KEY), seen["files"])
 
 
 def current_files(uploads: DataFrame) -> DataFrame:
@@ -48,49 +57,72 @@ def current_files(uploads: DataFrame) -> DataFrame:
     return with_content(current_versions(uploads), uploads)
 
 
-def read_folders(spark: SparkSession, folder_of_stage: Mapping[str, str]) -> DataFrame:
-    """The files in and below folders or buckets as uploads, with paths relative to their stage's folder.
+def with_checksums(uploads: DataFrame, n_files: int = 0) -> DataFrame:
+    """The uploads with the ``size`` and ``md5`` of their bytes."""
+    if "location" not in uploads.columns:
+        return uploads.withColumns({"size": F.octet_length("content").cast("bigint"), "md5": F.md5("content")})
 
-    A folder holds one version of each file, so ``file_id`` is always 0. ``modified_at`` is in UTC. Path and
-    time come from the listing, so a filter on them keeps the other files from being opened at all. Spark does
-    not list empty files, nor those whose name starts with a dot or an underscore.
-    """
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-
-    def uploads(stage: str, folder: str) -> DataFrame:
-        root = folders.qualified(spark, folder)
-        return (
-            spark.read.format("binaryFile")
-            .load(root, recursiveFileLookup=True)
-            .select(
-                F.lit(0).cast("bigint").alias("file_id"),
-                F.lit(stage).alias("stage"),
-                F.substr(path, F.lit(len(root.rstrip("/")) + 2)).alias("path"),
-                in_utc(F.col("_metadata.file_modification_time")).alias("modified_at"),
-                "content",
-            )
-        )
-
-    return stack([local_rows(spark, UPLOADS), *(uploads(*stage) for stage in folder_of_stage.items())])
-
-
-def write_landed_files(files: DataFrame, folder: str) -> int:
-    """Repack the first CSV entry of each zip ``content`` as the gzip file ``landed_path`` below ``folder``.
-
-    The executors write the files, and their number is returned. Each file appears in one step and replaces
-    one of the same name, so a task that is run twice does no harm.
+    def checksum(file: dict) -> Iterator[dict]:
+        with task_files.open_file(file["location"]) as stream:
+            yield {"md5": archives.md5_of(stream)}
+
+    return archives.map_files(for_opening(uploads, n_files), checksum, "md5 string")
+
+
+def read_folders(
+    spark: SparkSession, folder_of_stage: Mapping[str, str], folders_per_task: int = FOLDERS_PER_TASK
+) -> DataFrame:
+    """Every file in and below folders or buckets as an upload, with its path relative to its stage's folder.
+
+    A folder holds one version of each file, so ``file_id`` is always 0. ``modified_at`` is in UTC. Empty files and
+    names that start with a dot or an underscore count like any other; only files that this library has not finished
+    writing are left out. No file is opened. A task lists ``folders_per_task`` folders of a tree, and hands those that
+    it has found but not listed to a further set of tasks.
     """
-    # Arrow knows Hadoop's S3 connector by the plain scheme.
-    root = folders.qualified(files.sparkSession, folder).replace("s3a://", "s3://", 1)
-
-    def write(file: dict) -> Iterator[dict]:
-        storage, base = (fs.LocalFileSystem(), root[5:]) if root.startswith("file:") else fs.FileSystem.from_uri(root)
-        target = f"{base}/{file['landed_path']}"
-        unfinished = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.part"
-        storage.create_dir(posixpath.dirname(target))
-        with storage.open_output_stream(unfinished, compression=None) as stream:
-            archives.repack_first_csv(file["content"], stream)
-        storage.move(unfinished, target)
-        yield {"target": target}
-
-    return archives.map_files(files, write, "target string").count()
+
+    def list_tree(tree: dict) -> Iterator[dict]:
+        waiting = [tree["folder"]]
+        for _ in range(folders_per_task):
+            folder = waiting.pop()
+            for name, size, modified_at in task_files.list_folder(f"{tree['root']}/{folder}"):
+                if size is None:
+                    waiting.append(f"{folder}{name}/")
+                else:
+                    yield {"path": folder + name, "size": size, "modified_at": modified_at}
+            if not waiting:
+                break
+        yield from ({"path": folder} for folder in waiting)
+
+    roots = [(stage, folders.qualified(spark, folder).rstrip("/"), "") for stage, folder in folder_of_stage.items()]
+    trees, listings, is_folder = local_rows(
+        spark, "stage string, root string, folder string", roots
+    ), [], F.isnull("size")
+    while True:
+        found = archives.map_files(trees, list_tree, "path string, size bigint, modified_at timestamp_ntz")
+        found, seen = materialize_with(found, "listing", folders=F.count_if(is_folder))
+        listings.append(found.where(~is_folder))
+        if not seen["folders"]:
+            break
+        trees = found.where(is_folder).select("stage", "root", F.col("path").alias("folder"))
+        trees = trees.repartition(task_count(spark, seen["folders"]), "stage", "folder")
+    location = F.concat_ws("/", "root", "path").alias("location")
+    return stack(listings).select(
+        F.lit(0).cast("bigint").alias("file_id"), "stage", "path", "modified_at", location, "size"
+    )
+
+
+def as_bucket_listing(files: DataFrame) -> DataFrame:
+    """The files of ``read_folders`` in the columns of ``bucket_listing``. None is opened, so there are no checksums."""
+    return files.select(
+        F.col("location").alias("name_stage"),
+        F.col("size").cast("string"),
+        F.lit(None).cast("string").alias("md5_"),
+        _http_date("modified_at").alias("last_modify"),
+        F.col("stage").alias("listed_stage"),
+    )
+
+
+def _http_date(time: str) -> Column:
+    """Like ``Sun, 5 Apr 2026 03:00:00 GMT``. ``date_format`` would shift times that the session's zone skips."""
+    parts = (F.dayname, F.dayofmonth, F.monthname, F.year, F.hour, F.minute, F.second)
+    return F.format_string("%s, %d %s %d %02d:%02d:%02d GMT", *(part(time) for part in parts))

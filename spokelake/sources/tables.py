@@ -6,7 +6,7 @@ warehouse, or the root of a lake that this package loads. Every job reads both i
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +38,11 @@ def _is_in_lake(spark: SparkSession, data_dir: str, name: str, layer: str) -> bo
     return folders.exists(spark, f"{data_dir}/{layer}") and not folders.exists(spark, f"{data_dir}/{name}.parquet")
 
 
+def lies_in_folders(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether ``data_dir`` is a lake without that table of files, so that its stage folders stand in for it."""
+    return any(_is_in_lake(spark, data_dir, name, layer) for layer in ("stages", "bronze"))
+
+
 def _both_cities(read: Callable[[str], DataFrame]) -> DataFrame:
     return stack(read(city.table).select(F.lit(city.code).alias("city"), "*") for city in CITIES)
 
@@ -45,11 +50,16 @@ def _both_cities(read: Callable[[str], DataFrame]) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in BRONZE_TABLES and _is_in_lake(spark, data_dir, name, "bronze"):
         return Lake.at(spark, data_dir).read(name)
-    if name == "stage_files" and _is_in_lake(spark, data_dir, name, "stages"):
+    if name == "stage_files" and lies_in_folders(spark, data_dir, name):
         return Lake.at(spark, data_dir).uploads()
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_uploads(spark: SparkSession, data_dir: str, stages: Mapping[str, str] | None = None) -> DataFrame:
+    """The staged files. ``stages`` names real folders, which are read together with the lake's own."""
+    return Lake.at(spark, data_dir).uploads(stages) if stages else read_table(spark, data_dir, "stage_files")
+
+
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rides of both cities, each with its ``city``."""
     return _both_cities(lambda table: read_table(spark, data_dir, table))
@@ -65,6 +75,12 @@ def appended_files(spark: SparkSession, data_dir: str, name: str) -> AppendedFil
     return AppendedFiles(f"{data_dir}/{{{name}.parquet}}", generation=0)
 
 
+def stream_folder(spark: SparkSession, data_dir: str, lake_dir: str | None, name: str, *tables: str) -> str:
+    """Where a stream over ``tables`` keeps its checkpoint and sink. It starts afresh if one is recreated."""
+    generations = "-".join(str(appended_files(spark, data_dir, table).generation) for table in tables)
+    return Lake.at(spark, lake_dir).path("streams", name, f"generations-{generations}")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The rows appended to a table, as a stream with the table's fixed schema."""
     reader = spark.readStream.schema(TABLES[name]).options(**_STREAM_OPTIONS)

@@ -5,20 +5,62 @@ Paths must be qualified (``folders.qualified``). They are taken as written, with
 
 from __future__ import annotations
 
+import io
 import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 from functools import lru_cache
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
 
-UNFINISHED_NAME = re.compile(r"\.[0-9a-f]{32}\.part")
+_UNFINISHED_NAME = re.compile(r"\.[0-9a-f]{32}\.part")
+_BUFFER_BYTES = 1 << 20
 _ROOT_AND_REST = re.compile(r"(\w+:(?://[^/]*)?)(.*)", re.DOTALL)
 
 
+class StorageError(Exception):
+    """The storage failed. Unlike an ``OSError``, which unpackers also raise, this says nothing about content."""
+
+
+@contextmanager
+def _storage_errors() -> Iterator[None]:
+    try:
+        yield
+    except OSError as error:
+        raise StorageError(str(error)) from error
+
+
+class _StoredFile(io.RawIOBase):
+    def __init__(self, source: pa.NativeFile) -> None:
+        self._source, self._size, self._position = source, source.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = max(0, offset + (0, self._position, self._size)[whence])
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        with _storage_errors():
+            content = self._source.read_at(len(buffer), self._position) if self._position < self._size else b""
+        buffer[: len(content)] = content
+        self._position += len(content)
+        return len(content)
+
+    def close(self) -> None:
+        self._source.close()
+        super().close()
+
+
 @lru_cache
 def _storage(root: str) -> tuple[fs.FileSystem, str]:
     if root.startswith("file:"):
@@ -35,10 +77,26 @@ def locate(path: str) -> tuple[fs.FileSystem, str]:
     return storage, base + rest
 
 
-def open_file(path: str) -> pa.NativeFile:
-    """The file's bytes as a stream that can seek."""
+def exists(path: str) -> bool:
+    storage, location = locate(path)
+    return storage.get_file_info(location).is_file
+
+
+def list_folder(path: str) -> Iterator[tuple[str, int | None, datetime | None]]:
+    """Name, size and time in UTC of each finished file directly in a folder, and the bare name of each folder."""
+    storage, location = locate(path)
+    for found in storage.get_file_info(fs.FileSelector(location)):
+        if found.type == fs.FileType.Directory:
+            yield found.base_name, None, None
+        elif found.is_file and not _UNFINISHED_NAME.fullmatch(found.base_name):
+            yield found.base_name, found.size, found.mtime.replace(tzinfo=None)
+
+
+def open_file(path: str) -> BinaryIO:
+    """The file's bytes as a buffered stream that can seek. A failure of the storage raises ``StorageError``."""
     storage, location = locate(path)
-    return storage.open_input_file(location)
+    with _storage_errors():
+        return io.BufferedReader(_StoredFile(storage.open_input_file(location)), _BUFFER_BYTES)
 
 
 @contextmanager
@@ -48,6 +106,6 @@ def create_file(path: str) -> Iterator[pa.NativeFile]:
     folder = posixpath.dirname(location)
     unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
     storage.create_dir(folder)
-    with storage.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
+    with storage.open_output_stream(unfinished, compression=None, buffer_size=_BUFFER_BYTES) as stream:
         yield stream
     storage.move(unfinished, location)

@@ -1,6 +1,7 @@
 """The CSV dialect. The corrupted text in here is made up for the tests."""
 
 import io
+import tracemalloc
 from random import Random
 
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from spokelake.operators.frames import local_rows
-from spokelake.sources import archives
+from spokelake.sources.csv_blocks import blocks
 from spokelake.sources.csv_records import read_records
 from spokelake.sources.feeds import TRIPS_JC, CsvFormat
 from tests.support import plain_loader
@@ -70,8 +71,38 @@ def test_records_do_not_depend_on_where_the_blocks_end(spark, block_bytes):
     assert rejected == [record for file in files for record in file.rejected]
 
 
-@given(text=st.text('a,"\n', max_size=40), block_bytes=st.integers(1, 50))
-def test_blocks_cover_any_text_exactly_once(text, block_bytes):
-    blocks = list(archives.blocks(io.BytesIO(f"{text}\n".encode()), 0, block_bytes))
-    numbered = [line for block in blocks for line in enumerate(block["text"].split("\n"), start=block["line_no"])]
+@given(text=st.text('aé,"\n', max_size=40), block_bytes=st.integers(1, 50), line_end=st.sampled_from(["\n", "\r\n"]))
+def test_blocks_cover_any_text_exactly_once(text, block_bytes, line_end):
+    numbered, pieces = [], []
+    for block in blocks(
+        io.BytesIO(f"{text}\n".replace("\n", line_end).encode()), CsvFormat("gzip", 0, ("a",)), block_bytes
+    ):
+        if block["kind"] == "piece":
+            pieces.append(block["text"])
+        else:
+            assert block.get("pieces", 0) == len(pieces)
+            numbered += enumerate(("".join(pieces) or block["text"]).split("\n"), start=block["line_no"])
+            pieces = []
     assert numbered == list(enumerate(text.split("\n"), start=1))
+
+
+@pytest.mark.parametrize(
+    ("start", "repeated", "end", "last"),
+    [
+        (b'header\n1,"open', b"a,b\n", b"", ("unclosed", 2)),
+        (b'header\n1,"closed late', b"a,b\n", b'"\nnext', ("lines", 2_000_003)),
+        (b"header\n", b"a,b\r", b"", ("record", 2)),
+        (b"", b"a,b\r", b"", ("lead", 1)),
+    ],
+    ids=["unclosed quote", "quote that closes late", "record without line break", "file without line break"],
+)
+def test_memory_and_blocks_stay_small_whatever_the_text(start, repeated, end, last):
+    stream, block_bytes = io.BytesIO(start + repeated * 2_000_000 + end), 1 << 16
+    tracemalloc.start()
+    sizes = [
+        (len(block["text"]), block["kind"], block["line_no"]) for block in blocks(stream, THREE_FIELDS, block_bytes)
+    ]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sizes[-1][1:] == last
+    assert max(sizes)[0] < 1_200_000 and peak < 4_000_000

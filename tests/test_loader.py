@@ -49,6 +49,19 @@ def test_only_later_uploads_with_other_bytes_replace_rows(lake):
     assert sorted(row.file_name[0] for row in table.quarantine().collect()) == ["a", "d", "e"]
 
 
+def test_records_longer_than_a_block_keep_their_fate_and_their_whole_text(lake):
+    huge = "é,1\n" * 700_000
+    too_long, unclosed = f'long,"{huge}"', f'open,"{huge}end'
+    table = lake.bronze(TRIPS_JC)
+    surplus = f'B{"," * 13}"{huge}"'
+    load(table, staged(jc_upload("202401", "A", too_long, surplus, "C", unclosed), jc_upload("202402", "sibling")))
+    assert ride_ids(table.read()) == ["A", "B", "C", "sibling"]
+    rejects = [(3, "too_long", 2), (1_400_006, "unclosed_quote", None)]
+    assert_same_rows(table.quarantine().select("line_no", "reason", "field_no"), rejects)
+    pieces = table.quarantined_text().orderBy("line_no", "piece_no").collect()
+    assert "".join(piece.raw_text for piece in pieces) == too_long + unclosed
+
+
 def test_rows_count_only_once_their_load_is_recorded(lake):
     table, uploads = lake.bronze(TRIPS_JC), staged(jc_upload("202401", "A"))
     write_records(table, uploads)

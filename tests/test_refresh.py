@@ -12,12 +12,13 @@ from tests.support.tables import jc_upload, ny_upload, staged, weather_upload
 
 WEATHER = weather_upload(2024, "USW00094728,20240101,TMAX,50")
 NY, JC = ny_upload("202401", "A"), jc_upload("202401", "B", "C")
+LONG_MESSAGE = "stage not reachable " * 100
 
 
 def fail_loads_of(table_name, monkeypatch):
     def failing_load(table, uploads):
         if table.feed.table == table_name:
-            raise OSError("stage not reachable")
+            raise OSError(LONG_MESSAGE)
         return load(table, uploads)
 
     monkeypatch.setattr(module, "load", failing_load)
@@ -62,7 +63,7 @@ def test_a_failed_trip_task_keeps_the_weather_from_running(lake, monkeypatch):
         refresh(lake, staged(NY, WEATHER))
     assert_same_rows(
         lake.read("task_runs").select("name", "state", "error_message"),
-        [(TRIPS_TASK, "FAILED", "OSError: stage not reachable"), (WEATHER_TASK, "SKIPPED", None)],
+        [(TRIPS_TASK, "FAILED", f"OSError: {LONG_MESSAGE}"), (WEATHER_TASK, "SKIPPED", None)],
     )
 
 
