@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 BROADCAST_BYTES = 64 << 20
 _LISTED_VALUES = 1000
+_BYTES_PER_HASH = 32
 
 
 def local_rows(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
@@ -50,6 +51,17 @@ def as_lookup(rows: DataFrame, size_bytes: int) -> DataFrame:
     return rows.hint("broadcast" if size_bytes <= BROADCAST_BYTES else "shuffle_hash")
 
 
+def narrowed_to(rows: DataFrame, partners: DataFrame, columns: Sequence[str], n_partners: int) -> DataFrame:
+    """At least the ``rows`` that agree with one of the ``n_partners`` partners in ``columns``, without any shuffle.
+
+    If the partners' hashes are few enough to be broadcast, next to no other row is left. Otherwise all rows are.
+    """
+    if n_partners * _BYTES_PER_HASH > BROADCAST_BYTES:
+        return rows
+    hashes = F.broadcast(partners.select(F.xxhash64(*columns).alias("partner_hash")))
+    return rows.join(hashes, F.xxhash64(*columns) == F.col("partner_hash"), "semi")
+
+
 def pruned_to(rows: DataFrame, partners: DataFrame, column: str) -> DataFrame:
     """``rows`` made ready for an inner join with ``partners`` on ``column``, which does not change that join's result.
 

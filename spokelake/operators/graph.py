@@ -1,7 +1,8 @@
 """Graph algorithms as repeated joins. Links are rows from node ``a`` to node ``b``, most with a ``weight``.
 
 Every few steps the state is written to scratch space, which keeps plans short and lets the work survive the
-loss of executors. Messages to a node are combined before they are shuffled, so a hub costs no more than its links.
+loss of executors. The state before it is then freed. Messages to a node are combined before they are shuffled, so a
+hub costs no more than its links.
 """
 
 from __future__ import annotations
@@ -14,8 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokelake.functions.aggregates import commonest
+from spokelake.operators.components import smallest_linked
 from spokelake.operators.frames import as_lookup
-from spokelake.session import materialize, materialize_with
+from spokelake.operators.skew import join_totals
+from spokelake.session import materialize, materialize_with, release
 
 _RANK_STEPS = 7
 _PATH_STEPS = 4
@@ -58,6 +61,19 @@ class Graph:
         return links.join(senders, "a").withColumnRenamed("b", "node")
 
 
+class _Checkpoints:
+    """Writes the successive states of one computation, and frees each once the next is written."""
+
+    def __init__(self, label: str) -> None:
+        self._label, self._held = label, []
+
+    def save(self, state: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
+        state, seen = materialize_with(state, self._label, nodes=F.count("*"), **metrics)
+        release(*self._held)
+        self._held = [state]
+        return state, seen
+
+
 def _own(column: str) -> Column:
     """Aggregate that picks the value that a node has sent to itself."""
     return F.expr(f"max(if(weight IS NULL, {column}, NULL))")
@@ -75,13 +91,13 @@ def page_rank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-3) -> D
     errors = [f"({after} - {before})" for before, after in zip(y, y[1:])]
     products = F.array(*(F.expr(f"zeroifnull(sum({one} * {other}))") for one in errors for other in errors))
     state = graph.nodes.select("node", "out_weight", F.lit(1 / (1 - damping)).alias(y[0]))
-    total_error, extrapolate = math.inf, True
+    total_error, extrapolate, checkpoints = math.inf, True, _Checkpoints("ranks")
     while True:
         for step in range(1, len(y)):
             inflow = F.zeroifnull(F.sum(F.col(y[step - 1]) * F.col("weight") / F.col("out_weight")))
             kept = (_own(name).alias(name) for name in ("out_weight", *y[:step]))
             state = graph.send(state, to_self=True).groupBy("node").agg(*kept, (1 + damping * inflow).alias(y[step]))
-        state, seen = materialize_with(state, "ranks", products=products)
+        state, seen = checkpoints.save(state, products=products)
         parts = _shortest_mix(seen["products"]) if extrapolate else np.eye(_RANK_STEPS)[-1]
         mixed, error = _mix(y[1:], parts), F.abs(_mix(errors, parts))
         # Plain steps are sure to shrink the total error; mixing is given up if it ever does worse than they would.
@@ -106,7 +122,7 @@ def _mix(expressions: Sequence[str], parts: np.ndarray) -> Column:
 
 def shortest_paths(graph: Graph, origin: str | None) -> DataFrame:
     """The least total ``weight`` from ``origin`` to each ``node`` as ``distance``; null where there is no way."""
-    distance, weight = F.col("distance"), F.col("weight")
+    distance, weight, checkpoints = F.col("distance"), F.col("weight"), _Checkpoints("distances")
     improved = ~distance.eqNullSafe(F.col("before"))
     state = graph.nodes.where(F.col("node") == F.lit(origin)).select(
         "node", F.lit(0.0).alias("distance"), F.lit(None).cast("double").alias("before")
@@ -119,7 +135,7 @@ def shortest_paths(graph: Graph, origin: str | None) -> DataFrame:
                 .groupBy("node")
                 .agg(F.min(distance + F.zeroifnull(weight)).alias("distance"), _own("distance").alias("before"))
             )
-        state, seen = materialize_with(state, "distances", improved=F.count_if(improved))
+        state, seen = checkpoints.save(state, improved=F.count_if(improved))
         if not seen["improved"]:
             return graph.nodes.join(state, "node", "left").select("node", "distance")
 
@@ -129,12 +145,12 @@ def propagate_labels(graph: Graph, steps: int) -> DataFrame:
 
     A node starts as its own label, and ties go to the smallest.
     """
-    state = graph.nodes.select("node", F.col("node").alias("label"))
+    state, checkpoints = graph.nodes.select("node", F.col("node").alias("label")), _Checkpoints("labels")
     for step in range(1, steps + 1):
         votes = graph.send(state).groupBy("node", "label").agg(F.sum("weight").alias("votes"))
         state = votes.groupBy("node").agg(commonest("label", "votes"))
         if step % _LABEL_STEPS == 0 or step == steps:
-            state = materialize(state, "labels")
+            state, _ = checkpoints.save(state)
     return state
 
 
@@ -150,33 +166,18 @@ def connected_groups(nodes: DataFrame, links: DataFrame, leader: Column) -> Data
 
     The leader is the node with the smallest value of ``leader``, an expression over the columns of ``nodes``.
     """
-    group = F.coalesce("group", "node").alias("group")
+    group = F.coalesce("root", "node").alias("group")
     members = materialize(
-        nodes.join(_groups(links), "node", "left").select("node", group, leader.alias("precedence")), "members"
+        nodes.join(smallest_linked(links), "node", "left").select("node", group, leader.alias("precedence")), "members"
+    )
+    return with_group_size(members, "group", F.min_by("node", "precedence").alias("leader")).select(
+        "node", "leader", "size"
     )
-    groups = members.groupBy("group").agg(F.min_by("node", "precedence").alias("leader"), F.count("*").alias("size"))
-    return members.join(materialize(groups, "groups"), "group").select("node", "leader", "size")
-
-
-def _groups(links: DataFrame, depth: int = 0) -> DataFrame:
-    """Each linked ``node`` with some node of its connected component as ``group``.
-
-    Every node merges into whichever of itself and its neighbours hashes lowest, and the rest of the work is
-    done on the merged graph. With a new hash each time, the number of nodes is expected to shrink by a
-    constant factor whatever the shape of the graph (randomised contraction; Bögeholz, Brand and Todor, 2020).
-    """
-    proper = links.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    links, seen = materialize_with(proper.distinct(), "links", count=F.count("*"))
-    if not seen["count"]:
-        return links.toDF("node", "group")
 
-    def drawn(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(depth), node).alias("lot"), F.col(node).alias("node"))
 
-    lowest = F.min(F.least(drawn("a"), drawn("b")))["node"]
-    merges = materialize(
-        links.withColumn("node", F.explode(F.array("a", "b"))).groupBy("node").agg(lowest.alias("into")), "merges"
-    )
-    merged = links.join(merges.toDF("a", "merged_a"), "a").join(merges.toDF("b", "merged_b"), "b")
-    groups = _groups(merged.select("merged_a", "merged_b").toDF("a", "b"), depth + 1).toDF("into", "group")
-    return merges.join(groups, "into", "left").select("node", F.coalesce("group", "into").alias("group"))
+def with_group_size(members: DataFrame, group: str, *more: Column) -> DataFrame:
+    """Each ``node`` with the ``size`` of its ``group``, and ``more`` aggregates that each pick one of its nodes."""
+    longest = F.max(F.octet_length("node")).alias("longest_id")
+    groups = members.groupBy(group).agg(F.count("*").alias("size"), longest, *more)
+    row_bytes = (2 + len(more)) * F.greatest("longest_id", F.octet_length(group)) + _NUMBER_BYTES
+    return join_totals(members, groups, group, "size", "node", row_bytes).drop("longest_id")

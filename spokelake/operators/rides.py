@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from spokelake.functions.calendar import day_of
 from spokelake.functions.values import position, seconds_between, wall_clock
-from spokelake.operators.frames import as_lookup, with_computed
+from spokelake.operators.frames import with_computed
+from spokelake.operators.skew import join_totals
 from spokelake.schemas import RIDE_FIELDS
-from spokelake.session import materialize_with
 
 RIDE_KEY = ["ride_id", "city"]
 ROUTE = ["start_station_id", "end_station_id"]
 POSITIONS = ["start_lat", "start_lng", "end_lat", "end_lng"]
 # Of a ride's rows the greatest in these columns is current: the latest load, then the greatest content.
 PRECEDENCE = ("load_ts", *RIDE_FIELDS[1:], "source_file")
-_BYTES_PER_MARK = 32
+_BYTES_PER_MARK = 48
 
 
 def newest_first(columns: Sequence[str] = PRECEDENCE) -> list[Column]:
@@ -49,13 +49,13 @@ def current_rows(trips: DataFrame, *columns: str) -> DataFrame:
 def mark_repeats(trips: DataFrame) -> DataFrame:
     """Add ``may_repeat``: true if another row has the same ``ride_id``, and otherwise almost always null.
 
-    Only hashes of the ids are counted and looked up, so that the costly work on repeats can skip most rows.
+    Only hashes of the ids are counted and looked up, so that the costly work on repeats can skip most rows. Null
+    counts as an id here, so that rows without one are spread over the tasks like those of any other frequent id.
     """
-    hashed = trips.withColumn("id_hash", F.xxhash64("ride_id"))
-    counts = hashed.where(F.col("ride_id").isNotNull()).groupBy("id_hash").count()
-    repeated, seen = materialize_with(counts.where(F.col("count") > 1), "repeated-ids", hashes=F.count("*"))
-    marks = as_lookup(repeated.select("id_hash", F.lit(True).alias("may_repeat")), seen["hashes"] * _BYTES_PER_MARK)
-    return hashed.join(marks, "id_hash", "left").drop("id_hash")
+    hashed = trips.withColumns({"id_hash": F.xxhash64("ride_id"), "place": F.monotonically_increasing_id()})
+    repeated = trips.groupBy(F.xxhash64("ride_id").alias("id_hash")).count().where(F.col("count") > 1)
+    marked = join_totals(hashed, repeated, "id_hash", "count", "place", _BYTES_PER_MARK, how="left")
+    return marked.select(*trips.columns, (F.col("count") > 1).alias("may_repeat"))
 
 
 def with_times(rows: DataFrame) -> DataFrame:

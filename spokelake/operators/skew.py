@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spokelake.operators import frames
+from spokelake.session import materialize_with
+
 HOT_KEYS = 10_000
 _ROWS_PER_PART = 64
 _MOST_PARTS = 4096
@@ -28,3 +31,22 @@ def join_spread(
     )
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)))
     return salted.join(repeated, [key, _SALT], how).drop(_PARTS, _SALT)
+
+
+def join_totals(
+    rows: DataFrame,
+    totals: DataFrame,
+    key: str,
+    count: str,
+    spread_by: Column | str,
+    row_bytes: Column | int,
+    how: str = "inner",
+) -> DataFrame:
+    """Join ``rows`` to their ``totals`` per key, which are written out and measured, a row taking ``row_bytes``.
+
+    They are broadcast if they prove small enough. Otherwise the join is that of ``join_spread``.
+    """
+    totals, seen = materialize_with(totals, f"totals-by-{key}", bytes=F.zeroifnull(F.sum(F.lit(row_bytes))))
+    if seen["bytes"] <= frames.BROADCAST_BYTES:
+        return rows.join(F.broadcast(totals), key, how)
+    return join_spread(rows, totals, key, count, spread_by, how)

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from spokelake.functions.calendar import is_weekend, moment
 from spokelake.functions.geo import metres_between
 from spokelake.functions.values import category
-from spokelake.operators.frames import join_groups
 from spokelake.operators.rides import POSITIONS, located_rides, timed_rides, with_positions
+from spokelake.operators.skew import join_totals
 from spokelake.schemas import RIDER_TYPES
 from spokelake.session import materialize, materialize_with
 from spokelake.sources.tables import read_trips
@@ -33,6 +33,7 @@ _USUAL_SECONDS = (30, 3 * 3600)
 _USUAL_METRES = (100, 30_000)
 # Rides at the network's casual share that are added to each station's own.
 _STATION_PRIOR = 20
+_BYTES_PER_STATION = 128
 
 
 def _held(value: Column, low: float, high: float) -> Column:
@@ -125,8 +126,11 @@ def rider_type_classifier(spark: SparkSession, data_dir: str, cut_off: datetime
 
 def _with_station_odds(rides: DataFrame, casual_share: float) -> DataFrame:
     """Add the log odds of a casual rider at the ride's start station. A ride's own label never counts for it."""
-    stations = rides.groupBy("station_id").agg(F.sum("label").alias("casual"), F.count("label").alias("labelled"))
+    # Wrapped in a struct, the null id of rides without a station joins like any other.
+    rides = rides.withColumns({"station": F.struct("station_id"), "place": F.monotonically_increasing_id()})
+    totals = F.sum("label").alias("casual"), F.count("label").alias("labelled"), F.count("*").alias("rides")
+    row_bytes = 2 * F.zeroifnull(F.octet_length("station.station_id")) + _BYTES_PER_STATION
     casual = F.zeroifnull("casual") - F.zeroifnull("label") + _STATION_PRIOR * casual_share
     labelled = F.col("labelled") - F.col("label").isNotNull().cast("int") + _STATION_PRIOR
-    joined = join_groups(rides, materialize(stations, "station-shares"), ["station_id"])
+    joined = join_totals(rides, rides.groupBy("station").agg(*totals), "station", "rides", "place", row_bytes)
     return joined.withColumn("station_odds", _in_steps(F.ln(casual / (labelled - casual)), 0.5))

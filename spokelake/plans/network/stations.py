@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokelake.functions.aggregates import commonest
-from spokelake.operators.graph import Graph, both_ways, connected_groups, page_rank, propagate_labels, shortest_paths
+from spokelake.operators.graph import (
+    Graph,
+    both_ways,
+    connected_groups,
+    page_rank,
+    propagate_labels,
+    shortest_paths,
+    with_group_size,
+)
 from spokelake.operators.quantiles import duration_bucket, many_group_quantiles
 from spokelake.operators.rides import ROUTE, timed_rides
 from spokelake.session import materialize
@@ -54,5 +62,5 @@ def station_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_communities(spark: SparkSession, data_dir: str, steps: int = 10) -> DataFrame:
     """Divide the stations into neighbourhoods within which most rides stay, by label propagation."""
     labels = propagate_labels(Graph(both_ways(_undirected_links(read_trips(spark, data_dir)))), steps)
-    members = labels.join(materialize(labels.groupBy("label").count(), "community-sizes"), "label")
-    return members.select("node", "label", "count").toDF("station_id", "community", "community_size")
+    members = with_group_size(labels, "label")
+    return members.select("node", "label", "size").toDF("station_id", "community", "community_size")

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokelake.functions.values import compact_date
-from spokelake.operators.frames import stack, with_computed
+from spokelake.operators.frames import narrowed_to, stack, with_computed
 from spokelake.operators.observations import usable_reports
 from spokelake.period import WEATHER_YEARS
+from spokelake.session import materialize_with
 from spokelake.sources.tables import read_table
 
 
@@ -32,11 +33,15 @@ def weather_coverage_gaps(
 
 
 def weather_layout_diff(spark: SparkSession, data_dir: str, years: Sequence[int] = WEATHER_YEARS) -> DataFrame:
-    """Compare the latest raw values of the by-year and the by-station table, for the stations that both hold."""
-    rows = stack(
-        read_table(spark, data_dir, name).withColumn("by_year", F.lit(name == "weather_year"))
-        for name in ("weather_year", "weather_station")
-    ).where(F.col("station_id").isNotNull() & F.col("element").isNotNull())
+    """Compare the latest raw values of the by-year and the by-station table, for the stations that both hold.
+
+    The by-station table covers few stations, so the by-year rows of all others are dropped as they are scanned.
+    """
+    stationwise = read_table(spark, data_dir, "weather_station")
+    stations, seen = materialize_with(stationwise.select("station_id").distinct(), "stations", count=F.count("*"))
+    yearly = narrowed_to(read_table(spark, data_dir, "weather_year"), stations, ["station_id"], seen["count"])
+    rows = stack(table.withColumn("by_year", F.lit(table is yearly)) for table in (yearly, stationwise))
+    rows = rows.where(F.col("station_id").isNotNull() & F.col("element").isNotNull())
     dated = with_computed(rows, day=compact_date("observation_date")).where(F.year("day").isin(*years))
     report, by_year = F.struct("load_ts", "data_value"), F.col("by_year")
     keys = dated.groupBy("day", "station_id", "element").agg(
