@@ -1,94 +1,135 @@
-"""A table with one row per ride that is kept up to date by merging in what was loaded since the last merge."""
+"""A table with one row per ride that is kept up to date by merging in what was loaded since the last merge.
 
-from __future__ import annotations
+A *load* is a city's rows of one ``load_ts``, and a *batch* is the loads of one calendar quarter. The log holds the
+size of every load that was merged, so a load that is new, or has grown since, is found whatever its time.
+"""
 
-from collections import defaultdict
-from datetime import datetime
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spokelake import schemas
-from spokelake.cities import by_city
 from spokelake.functions.calendar import moment
 from spokelake.functions.values import fingerprint
-from spokelake.operators.frames import local_rows, with_computed
-from spokelake.operators.rides import PRECEDENCE, RIDE_KEY, current_rows
+from spokelake.operators.frames import narrowed_to, with_computed
+from spokelake.operators.rides import PRECEDENCE, RIDE_KEY, newest_first
+from spokelake.session import materialize, materialize_with, scratch_folder
 from spokelake.sources.batches import BatchTable, KeyedTable
 from spokelake.sources.lake import Lake
 from spokelake.sources.tables import read_trips
 
 _CHANGES = ("inserted", "updated", "unchanged")
-_STORED = f"city string, {schemas.TRIPS}, fingerprint struct<high: bigint, low: bigint>, inserted_from timestamp_ntz"
-_LOG = "city string, merged_through timestamp_ntz, inserted bigint, updated bigint, unchanged bigint"
-
-# A load time for each city, since their tables are loaded independently.
-Position = dict[str, datetime]
+_LOAD = ["city", "load_ts"]
+_FINGERPRINT = "struct<high: bigint, low: bigint>"
+# A ride's current row, the fingerprints of its fields now and before that row's quarter, the time of its first load,
+# and how many rows it has had. A stored row always outranks those before it, so that number is enough to pick it.
+_BOOKKEEPING = f"fingerprint {_FINGERPRINT}, before {_FINGERPRINT}, inserted_from timestamp_ntz, revision int"
+_STORED = f"city string, {schemas.TRIPS}, {_BOOKKEEPING}"
+_LOG = "city string, load_ts timestamp_ntz, input_rows bigint, inserted bigint, updated bigint, unchanged bigint"
 
 
 def _quarter(time: str) -> Column:
     return F.concat(F.year(time), F.lit("-Q"), F.quarter(time)).alias("quarter")
 
 
-def _is_after(position: Position) -> Column:
-    load_ts = F.col("load_ts")
-    return by_city(lambda city: load_ts > moment(position[city.code]) if city.code in position else F.lit(True))
+def _first(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
 
 
-def _last_merged(rows: DataFrame) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*RIDE_KEY).orderBy(F.desc("load_ts")))
-    return rows.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
+def _last_revisions(rows: DataFrame) -> DataFrame:
+    return _first(rows, RIDE_KEY, [F.desc("revision")])
+
+
+def _change(before: str, after: str) -> Column:
+    return F.when(F.isnull(before), "inserted").when(F.col(before) != F.col(after), "updated").otherwise("unchanged")
 
 
 class MergedRides:
     """The stored rides, and the log of their merges. A merge counts once it is in the log."""
 
     def __init__(self, lake: Lake) -> None:
-        self.table = KeyedTable(lake.spark, lake.path("silver", "merged_trips"), _STORED, _last_merged)
+        self.table = KeyedTable(lake.spark, lake.path("silver", "merged_trips"), _STORED, _last_revisions)
         self.log = BatchTable(lake.spark, lake.path("silver", "merged_trips_log"), _LOG)
 
     def catch_up(self, trips: DataFrame) -> None:
-        """Merge the rows loaded after the last merge, one calendar quarter of load times after the other."""
-        position = dict(self.log.read().groupBy("city").agg(F.max("merged_through")).collect())
-        new_loads = trips.where(_is_after(position)).select("city", "load_ts").distinct()
-        quarter_ends = defaultdict(dict)
-        for quarter, city, end in new_loads.groupBy(_quarter("load_ts"), "city").agg(F.max("load_ts")).collect():
-            quarter_ends[quarter][city] = end
-        in_order = sorted(quarter_ends.values(), key=lambda ends: max(ends.values()))
-        for number, ends in enumerate(in_order, start=max(self.log.batches(), default=0) + 1):
-            self._merge(number, trips.where(_is_after(position) & ~_is_after(position | ends)), ends)
-            position |= ends
-
-    def _merge(self, number: int, rows: DataFrame, ends: Position) -> None:
-        """Upsert one batch. Of the stored rides only keys and fingerprints are read, and only changes are written."""
-        arriving = with_computed(current_rows(rows, *PRECEDENCE), fingerprint=fingerprint(*schemas.RIDE_FIELDS))
-        stored = self.table.read(before=number).select(*RIDE_KEY, "inserted_from", F.col("fingerprint").alias("known"))
-        known, arrived = F.col("known"), F.col("fingerprint")
-        change = F.when(known.isNull(), "inserted").when(known != arrived, "updated").otherwise("unchanged")
-        tally = Observation()
-        counts = (
-            F.array(*(F.count_if((F.col("city") == city) & (F.col("change") == name)) for name in _CHANGES)).alias(city)
-            for city in sorted(ends)
+        """Merge the new and the grown loads, one batch after the other.
+
+        However many batches are due, the raw rows are scanned twice, once for their load times alone, and the stored
+        rides once. The changes of all batches are worked out together, and then each batch is upserted and logged.
+        """
+        spark, first_number = trips.sparkSession, max(self.log.batches(), default=0) + 1
+        merged = self.log.read().groupBy(*_LOAD).agg(F.max("input_rows").alias("merged_rows"))
+        loads = trips.groupBy(*_LOAD).agg(F.count("*").alias("input_rows")).join(merged, _LOAD, "left")
+        due, seen = materialize_with(
+            loads.where(F.col("input_rows") > F.zeroifnull("merged_rows")).drop("merged_rows"),
+            "due-loads",
+            loads=F.count("*"),
+            input_rows=F.sum("input_rows"),
+            earliest=F.min("load_ts"),
+            quarters=F.collect_set(_quarter("load_ts")),
         )
-        changed = (
-            arriving.join(stored, RIDE_KEY, "left")
-            .withColumns({"change": change, "inserted_from": F.coalesce("inserted_from", "load_ts")})
-            .observe(tally, *counts)
-            .where(F.col("change") != "unchanged")
+        if not seen["quarters"]:
+            return
+        recent = trips.where(F.col("ride_id").isNotNull() & (F.col("load_ts") >= moment(seen["earliest"])))
+        changes = self._changes(narrowed_to(recent, due, _LOAD, seen["loads"]), seen["input_rows"], first_number)
+        staged = BatchTable(spark, scratch_folder(spark, "changes"), changes.schema.toDDL())
+        staged.write(0, changes, partition_by=["quarter"])
+
+        tallies = (F.count_if(F.col("change") == name) - F.count_if(F.col("undone") == name) for name in _CHANGES)
+        entries = staged.read().unionByName(due, allowMissingColumns=True).groupBy(*_LOAD)
+        entries = materialize(
+            entries.agg(F.max("input_rows"), *tallies).toDF(*StructType.fromDDL(_LOG).names), "tallies"
+        )
+        for number, quarter in enumerate(sorted(seen["quarters"]), start=first_number):
+            self.table.upsert(
+                number, staged.read(partitions=f"quarter={quarter}").select(StructType.fromDDL(_STORED).names)
+            )
+            self.log.write(number, entries.where(_quarter("load_ts") == quarter))
+
+    def _changes(self, rows: DataFrame, n_rows: int, number: int) -> DataFrame:
+        """Each ride's row per quarter, with its ``change``, if that row outranks the stored one.
+
+        So a row that was merged before, or that comes after a later one, changes nothing. Where a ride's quarter was
+        merged before, the change that was counted then is ``undone``, and the quarter is judged as a whole.
+        """
+        arriving = _first(rows.withColumn("quarter", _quarter("load_ts")), [*RIDE_KEY, "quarter"], newest_first())
+        if number > 1:
+            arriving = materialize(arriving, "arriving")
+        stored = self.table.read(before=number, only=lambda held: narrowed_to(held, arriving, RIDE_KEY, n_rows))
+        stored = stored.select(*RIDE_KEY, F.struct(*stored.drop(*RIDE_KEY).columns).alias("held"))
+
+        outranks = F.isnull("held") | (F.struct(*PRECEDENCE) > F.struct(*(f"held.{name}" for name in PRECEDENCE)))
+        again = _quarter("held.load_ts") == F.col("quarter")
+        ride = Window.partitionBy(*RIDE_KEY).orderBy("load_ts")
+        held_before = F.when(again, F.col("held.before")).otherwise(F.col("held.fingerprint"))
+        return (
+            with_computed(
+                arriving.join(stored, RIDE_KEY, "left").where(outranks), fingerprint=fingerprint(*schemas.RIDE_FIELDS)
+            )
+            .withColumn("before", F.coalesce(F.lag("fingerprint").over(ride), held_before))
+            .withColumns(
+                {
+                    "inserted_from": F.coalesce("held.inserted_from", F.first("load_ts").over(ride)),
+                    "revision": F.zeroifnull("held.revision") + F.row_number().over(ride),
+                    "change": _change("before", "fingerprint"),
+                    "undone": F.when(again, _change("held.before", "held.fingerprint")),
+                }
+            )
+            .drop("held")
         )
-        self.table.upsert(number, changed.drop("known", "change"))
-        entries = ((city, end, *tally.get[city]) for city, end in ends.items())
-        self.log.write(number, local_rows(rows.sparkSession, _LOG, entries).coalesce(1))
 
     def report(self) -> DataFrame:
         """Per city and quarter with any of its rides, what the merges did and the stored rides afterwards."""
         stored = self.table.read().groupBy("city", _quarter("inserted_from")).count()
-        so_far = F.sum("count").over(Window.partitionBy("city").orderBy("merged_through"))
+        so_far = F.sum("count").over(Window.partitionBy("city").orderBy("quarter"))
         return (
             self.log.read()
+            .groupBy("city", _quarter("load_ts"))
+            .agg(*(F.sum(name).alias(name) for name in _CHANGES))
             .where(F.greatest(*_CHANGES) > 0)
-            .groupBy("city", _quarter("merged_through"))
-            .agg(F.max("merged_through").alias("merged_through"), *(F.sum(name).alias(name) for name in _CHANGES))
             .join(stored, ["city", "quarter"], "left")
             .select("city", F.col("quarter").alias("batch"), *_CHANGES, so_far.alias("table_rows"))
         )

@@ -1,6 +1,7 @@
 """Streaming jobs on the append-only raw tables.
 
 Each job works off whatever has arrived since its checkpoint, stops, and returns its sink. Called again
-on the same ``lake_dir``, it goes on from there. Rides arrive months late and none may be dropped, so
-there are no watermarks. Where there are about as many keys as rows, the sink table itself is the state.
+on the same ``lake_dir``, it goes on from there, unless one of its tables has been created anew. Rides
+arrive months late and none may be dropped, so there are no watermarks. Where there are about as many keys
+as rows, the sink table itself is the state.
 """

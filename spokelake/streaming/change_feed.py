@@ -14,11 +14,15 @@ from spokelake.session import run_together
 from spokelake.sources import folders
 from spokelake.sources.lake import Lake
 from spokelake.sources.tables import appended_files, stream_table
-from spokelake.streaming.runner import drain_into_files
+from spokelake.streaming.runner import committed_files, drain_into_files
 
 _log = logging.getLogger(__name__)
 
 
+def _as_in_metadata(uri: str) -> str:
+    return uri.replace(":///", ":/", 1)
+
+
 class ChangeFeed:
     """One consumer's view of one table. If the table is created anew, the feed starts again with it."""
 
@@ -27,9 +31,11 @@ class ChangeFeed:
         self.folder = f"{folder}/generation={appended_files(spark, data_dir, table).generation}"
 
     def unread_rows(self) -> int:
-        """How many rows have not been delivered yet. No column is read to count them, and nothing moves."""
+        """How many rows have not been delivered yet. Only the footers of their files are read, and nothing moves."""
         appended = self._rows_at(appended_files(self.spark, self.data_dir, self.table).pattern, TABLES[self.table])
-        return appended.count() - self.delivered().count()
+        unread = set(appended.inputFiles()) - committed_files(self.spark, self.folder)
+        # A filter on the path drops files from the listing before any is opened.
+        return appended.where(F.col("_metadata.file_path").isin(*map(_as_in_metadata, unread))).count() if unread else 0
 
     def read(self, read_no: int) -> None:
         """Deliver the unread rows, if there are any, marked with ``read_no``."""

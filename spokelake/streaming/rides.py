@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokelake.cities import TRIP_TABLES
 from spokelake.functions.calendar import day_of
 from spokelake.functions.values import wall_clock
 from spokelake.operators.frames import join_groups
@@ -12,31 +13,30 @@ from spokelake.operators.observations import at_cities, daily_metrics, keyed_by_
 from spokelake.schemas import RIDE_FIELDS
 from spokelake.session import materialize
 from spokelake.sources.batches import BatchTable
-from spokelake.sources.lake import Lake
-from spokelake.sources.tables import read_table, stream_trips
+from spokelake.sources.tables import read_table, stream_folder, stream_trips
 from spokelake.streaming.runner import drain, drain_into_files
 
-_MONTH_BUCKETS = 1024
+# The months of two centuries. All other start times share one partition, so there are at most 2,401.
+_MONTH = r"\A(?:19|20)\d\d-(?:0[1-9]|1[0-2])"
 
 
 def stream_dedup_rides(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Pass on each distinct ride record once, however long after the first its copies arrive.
 
-    A copy starts in the same month as its original, and the sink's files are sorted by a hash of that month.
-    So a batch is compared only with the stored records of its own months.
+    A copy starts in the same month as its original, and the sink is partitioned by that month. So a batch opens
+    only the stored files of its own months.
     """
-    folder = Lake.at(spark, lake_dir).path("streams", "distinct_rides")
-    month_bucket = F.pmod(F.hash(F.substring("started_at", 1, 7)), F.lit(_MONTH_BUCKETS)).alias("month_bucket")
-    records = stream_trips(spark, data_dir).dropna(subset=["ride_id"]).select("city", *RIDE_FIELDS, month_bucket)
+    folder = stream_folder(spark, data_dir, lake_dir, "distinct_rides", *TRIP_TABLES)
+    month = F.zeroifnull(F.replace(F.regexp_substr("started_at", F.lit(_MONTH)), F.lit("-")).cast("int")).alias("month")
+    records = stream_trips(spark, data_dir).dropna(subset=["ride_id"]).select("city", *RIDE_FIELDS, month)
     sink = BatchTable(spark, f"{folder}/sink", records.schema.toDDL())
 
     def append_first_occurrences(batch: DataFrame, number: int) -> None:
         unseen = batch.distinct()
         if earlier := [other for other in sink.batches() if other < number]:
-            (buckets,) = batch.agg(F.collect_set("month_bucket")).first()
-            stored = sink.read(earlier).where(F.col("month_bucket").isin(buckets))
-            unseen = join_groups(unseen, stored, batch.columns, "anti")
-        sink.write(number, unseen.sortWithinPartitions("month_bucket"))
+            (months,) = batch.agg(F.concat_ws(",", F.collect_set(F.col("month").cast("string")))).first()
+            unseen = join_groups(unseen, sink.read(earlier, f"month={{{months}}}"), batch.columns, "anti")
+        sink.write(number, unseen.hint("rebalance", "month"), partition_by=["month"])
 
     drain(records, folder, append_first_occurrences)
     return sink.read().select("city", *RIDE_FIELDS)
@@ -44,7 +44,7 @@ def stream_dedup_rides(spark: SparkSession, data_dir: str, lake_dir: str | None
 
 def stream_rides_with_weather(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Attach the city's highest temperature and rain on the day of its start to every trip row that arrives."""
-    folder = Lake.at(spark, lake_dir).path("streams", "rides_with_weather")
+    folder = stream_folder(spark, data_dir, lake_dir, "rides_with_weather", *TRIP_TABLES, "weather_year")
     days = daily_metrics(at_cities(read_table(spark, data_dir, "weather_year")), "tmax_c", "prcp_mm")
     # One row per city and calendar day, computed once for all batches.
     weather = F.broadcast(materialize(keyed_by_city(days), "city-weather"))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from spokelake.sources import folders
 from spokelake.sources.batches import KeyedTable
 
 
@@ -14,6 +15,15 @@ def _run(writer: DataStreamWriter, folder: str) -> None:
     writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination()
 
 
+def committed_files(spark: SparkSession, folder: str) -> set[str]:
+    """The files that a stream with one source has finished with, as its checkpoint lists them."""
+    commits = [int(path.rpartition("/")[2]) for path in folders.matching(spark, f"{folder}/checkpoint/commits/[0-9]*")]
+    if not commits:
+        return set()
+    taken = spark.read.schema("path string, batchId bigint").json(f"{folder}/checkpoint/sources/0")
+    return {row.path for row in taken.where(taken.batchId <= max(commits)).collect()}
+
+
 def drain(
     stream: DataFrame, folder: str, write_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> None:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spokelake.cities import TRIP_TABLES
 from spokelake.functions.calendar import month_of, slot_start
 from spokelake.functions.values import wall_clock
 from spokelake.operators.rides import departures
 from spokelake.sources.batches import KeyedTable
-from spokelake.sources.lake import Lake
-from spokelake.sources.tables import stream_trips
+from spokelake.sources.tables import stream_folder, stream_trips
 from spokelake.streaming.runner import drain, drain_into_keyed_table
 
 QUIET_MINUTES = 30
@@ -29,7 +29,8 @@ def stream_hourly_departures(spark: SparkSession, data_dir: str, lake_dir: str |
         totals = (F.sum(name).alias(name) for name in ("departures", "electric"))
         return rows.groupBy("station_id", "hour_start").agg(*totals)
 
-    return drain_into_keyed_table(counts, Lake.at(spark, lake_dir).path("streams", "hourly_departures"), add_up)
+    folder = stream_folder(spark, data_dir, lake_dir, "hourly_departures", *TRIP_TABLES)
+    return drain_into_keyed_table(counts, folder, add_up)
 
 
 def stream_station_status(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -38,7 +39,7 @@ def stream_station_status(spark: SparkSession, data_dir: str, lake_dir: str | No
     The state is one small row per station and month in Spark's state store, with the active days as bits.
     A batch updates, and writes to the sink, only the rows that it has events of.
     """
-    folder = Lake.at(spark, lake_dir).path("streams", "station_status")
+    folder = stream_folder(spark, data_dir, lake_dir, "station_status", *TRIP_TABLES)
     key, at, is_arrival = ["station_id", "month"], F.col("at"), F.col("is_arrival")
     ends = (
         F.struct(F.col(station).alias("station_id"), wall_clock(time).alias("at"), F.lit(arrives).alias("is_arrival"))
@@ -99,7 +100,7 @@ def stream_station_busy_spells(spark: SparkSession, data_dir: str, lake_dir: str
         F.col("started_at").alias("last_at"),
         F.lit(1).cast("bigint").alias("departures"),
     )
-    folder = Lake.at(spark, lake_dir).path("streams", "busy_spells")
+    folder = stream_folder(spark, data_dir, lake_dir, "busy_spells", *TRIP_TABLES)
     slots = drain_into_keyed_table(single_rides, folder, lambda rows: _spans(rows, "slot"))
     in_order = Window.partitionBy("station_id").orderBy("slot")
     after_quiet = F.col("first_at") - F.lag("last_at").over(in_order) > F.expr(f"INTERVAL {QUIET_MINUTES} MINUTES")

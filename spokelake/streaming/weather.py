@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokelake.sources.lake import Lake
-from spokelake.sources.tables import stream_table
+from spokelake.sources.tables import stream_folder, stream_table
 from spokelake.streaming.runner import drain_into_keyed_table
 
 _KEY = ["station_id", "observation_date", "element"]
@@ -28,5 +27,5 @@ def stream_weather_upsert(spark: SparkSession, data_dir: str, lake_dir: str | No
         .dropna(subset=_KEY)
         .select(*_KEY, "data_value", "q_flag", "load_ts", F.lit(1).cast("bigint").alias("deliveries"))
     )
-    folder = Lake.at(spark, lake_dir).path("streams", "latest_weather")
+    folder = stream_folder(spark, data_dir, lake_dir, "latest_weather", "weather_year")
     return drain_into_keyed_table(deliveries, folder, _latest_versions)

@@ -7,14 +7,18 @@ import pytest
 
 from spokelake.jobs import JOBS
 from spokelake.plans.ingest.loader import load
+from spokelake.plans.ingest.loads import load_feeds
 from spokelake.plans.silver.merge import MergedRides, silver_trips_merge
-from spokelake.sources.feeds import TRIPS_JC
+from spokelake.session import run_together
+from spokelake.sources.feeds import TRIPS_JC, WEATHER_YEAR
 from spokelake.specification import sql_of
-from spokelake.streaming.change_feed import ChangeFeed
+from spokelake.streaming.change_feed import ChangeFeed, deliver_trip_changes
 from spokelake.streaming.landing import stream_landing_ingest
 from tests.support.compare import assert_matches_sql, assert_same_rows, ride_ids
 from tests.support.odd_rows import odd_tables
-from tests.support.tables import append_rows, jc_upload, staged, trip, write_tables
+from tests.support.tables import append_rows, jc_upload, ny_upload, staged, trip, weather_upload, write_tables
+
+STREAMS = [name for name, job in JOBS.items() if name.startswith("stream_") and sql_of(job)]
 
 
 def forget_last_commit(lake):
@@ -25,7 +29,7 @@ def forget_last_commit(lake):
         (commits / name).unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if name.startswith("stream_") and sql_of(job)])
+@pytest.mark.parametrize("name", STREAMS)
 def test_waves_restarts_and_a_replayed_batch_leave_no_trace(spark, lake, tmp_path, name):
     tables = odd_tables(seed=2)
     streamed = ["weather_year"] if name == "stream_weather_upsert" else ["trips_ny", "trips_jc"]
@@ -38,6 +42,33 @@ def test_waves_restarts_and_a_replayed_batch_leave_no_trace(spark, lake, tmp_pat
     assert_matches_sql(JOBS[name](spark, data_dir, lake.root), data_dir, sql_of(JOBS[name]))
 
 
+def test_streams_start_afresh_when_a_table_is_recreated(spark, lake):
+    ride = "A,classic_bike,2024-01-05 08:00:00,2024-01-05 08:10:00,First St,1,Second St,2"
+    uploads = staged(
+        ny_upload("202401", ride), jc_upload("202401", ride), weather_upload(2024, "USW00094728,20240105,TMAX,56")
+    )
+
+    def load_and_stream():
+        load_feeds(lake, uploads)
+        return run_together(spark, lambda name: sorted(JOBS[name](spark, lake.root, lake.root).collect()), STREAMS)
+
+    first = load_and_stream()
+    for feed in (TRIPS_JC, WEATHER_YEAR):
+        lake.bronze(feed).recreate()
+    assert all(first) and load_and_stream() == first
+
+
+def test_each_appended_row_is_delivered_by_the_next_read(spark, lake, tmp_path):
+    data_dir = write_tables(tmp_path / "odd name %41", trips_ny=[trip("A"), trip("A")])
+    deliver_trip_changes(spark, data_dir, lake.root)
+    append_rows(data_dir, "trips_ny", [trip("A")])
+    append_rows(data_dir, "trips_jc", [trip(None)])
+    assert ChangeFeed(spark, data_dir, "trips_ny", lake.path("streams", "trip_changes", "trips_ny")).unread_rows() == 1
+    for _read in (2, 3):
+        delivered = deliver_trip_changes(spark, data_dir, lake.root).select("city", "read_no", "ride_id")
+        assert_same_rows(delivered, [("NY", 1, "A"), ("NY", 1, "A"), ("NY", 2, "A"), ("JC", 2, None)])
+
+
 def test_a_streamed_upload_counts_only_if_it_is_the_latest(spark, lake, tmp_path):
     data_dir = write_tables(tmp_path, stage_files=[jc_upload("202401", "A"), jc_upload("202402", "B")])
     stream_landing_ingest(spark, data_dir, lake.root)
@@ -83,3 +114,18 @@ def test_a_merge_goes_on_from_its_log(spark, lake, tmp_path):
     assert_same_rows(merge(), expected)
     stored = MergedRides(lake).table.read().select("city", "ride_id", "end_lat")
     assert_same_rows(stored, [("NY", "A", None), ("NY", "B", "40.71"), ("NY", "C", "40.71"), ("JC", "A", "40.71")])
+
+
+def test_a_merge_takes_rows_that_join_a_load_or_come_late(spark, lake, tmp_path):
+    january, march, june = (datetime(2024, month, 1) for month in (1, 3, 6))
+    data_dir = write_tables(
+        tmp_path, trips_ny=[trip("A", load_ts=january), trip("A", load_ts=june), trip("B", load_ts=june)]
+    )
+    silver_trips_merge(spark, data_dir, lake.root)
+    append_rows(
+        data_dir, "trips_ny", [trip("C", load_ts=june), trip("A", load_ts=june, end_lat="41"), trip("D", load_ts=march)]
+    )
+    append_rows(data_dir, "trips_ny", [trip("A", load_ts=march, end_lat="outdated")])
+    assert_matches_sql(silver_trips_merge(spark, data_dir, lake.root), data_dir, sql_of(silver_trips_merge))
+    stored = MergedRides(lake).table.read().select("ride_id", "end_lat")
+    assert_same_rows(stored, [("A", "41"), ("B", "40.71"), ("C", "40.71"), ("D", "40.71")])
