@@ -5,16 +5,20 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokelake.functions.calendar import utc_now
 from spokelake.jobs import JOBS, Job
 from spokelake.period import FIRST_MONTH
+from spokelake.plans.ingest.inventory import take_stock
 from spokelake.plans.ingest.landing import land
 from spokelake.plans.ingest.refresh import FEEDS_OF_TASK, change_positions, refresh
+from spokelake.plans.verify.health import record_health
+from spokelake.plans.whole_lake import refresh_all_layers
 from spokelake.session import build_session
 from spokelake.sources.feeds import FEED_OF_TABLE
 from spokelake.sources.lake import Lake
@@ -48,6 +52,23 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
         print(f"{table}: {summary}")
 
 
+def _refresh_all(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Land, load, and rebuild the silver tables and the daily rides with weather."""
+    lake = Lake.at(spark, args.lake_dir)
+    return refresh_all_layers(lake, _uploads(lake, args), args.run_time)
+
+
+def _stock(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store a listing of stage folders, and size what has arrived and what the loads need."""
+    lake = Lake.at(spark, args.lake_dir)
+    return take_stock(lake, lake.stage_folders(dict(args.stages)))
+
+
+def _health(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Check the bronze tables' sizes, recent loads and missing months, and keep the results."""
+    return record_health(Lake.at(spark, args.lake_dir), args.lake_dir, args.as_of)
+
+
 def _positions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show how far the weather task has read each trip table."""
     return change_positions(Lake.at(spark, args.lake_dir))
@@ -62,11 +83,12 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one job on a lake, or on a folder with one <table>.parquet per table."""
     job = JOBS[args.job]
-    return job(spark, args.data_dir, **{option.name: getattr(args, option.name) for option in _options(job)})
+    options = {option.name: getattr(args, option.name) for option in _options(job)}
+    return job(spark, args.data_dir, **options | ({"stages": dict(args.stages)} if "stages" in options else {}))
 
 
 def _uploads(lake: Lake, args: argparse.Namespace) -> DataFrame:
-    return read_table(lake.spark, args.data_dir, "stage_files") if args.data_dir else lake.uploads(dict(args.stage))
+    return read_table(lake.spark, args.data_dir, "stage_files") if args.data_dir else lake.uploads(dict(args.stages))
 
 
 def _options(job: Job) -> list[inspect.Parameter]:
@@ -76,8 +98,13 @@ def _options(job: Job) -> list[inspect.Parameter]:
 def _add_uploads(parser: argparse.ArgumentParser) -> None:
     source = parser.add_mutually_exclusive_group()
     source.add_argument("--data-dir", help="take the uploads from this folder's stage_files.parquet")
-    source.add_argument(
+    _add_stages(source.add_argument)
+
+
+def _add_stages(add_argument: Callable[..., argparse.Action]) -> None:
+    add_argument(
         "--stage",
+        dest="stages",
         nargs=2,
         action="append",
         default=[],
@@ -92,17 +119,21 @@ def _add_output(parser: argparse.ArgumentParser) -> None:
 
 
 def _add_job(parser: argparse.ArgumentParser, job: Job) -> None:
-    """Offer each of the job's parameters as an option."""
+    """Offer each of the job's parameters as an option. A reporting period ends now, unless it is given."""
     parser.add_argument("data_dir")
-    hints = get_type_hints(job)
+    hints, now = get_type_hints(job), utc_now()
+    present = {"as_of": now, "last_month": f"{now:%Y%m}"}
     for option in _options(job):
         hint = hints[option.name]
         item_type = next(iter(get_args(hint)), hint)
+        if get_origin(item_type) is Mapping:
+            _add_stages(parser.add_argument)
+            continue
         parser.add_argument(
             f"--{option.name.replace('_', '-')}",
             type=_PARSER_OF_TYPE.get(item_type, item_type),
             nargs="+" if get_origin(hint) is Sequence else None,
-            default=option.default,
+            default=present.get(option.name, option.default),
             help="default: %(default)s",
         )
     _add_output(parser)
@@ -133,6 +164,19 @@ def build_parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--scheduled-time", type=datetime.fromisoformat, help="for the task history (default: now)")
     _add_uploads(refreshing)
 
+    everything = add("refresh-all", _refresh_all, "lake_dir")
+    everything.add_argument("--run-time", type=datetime.fromisoformat, help="in UTC (default: now)")
+    _add_uploads(everything)
+    _add_output(everything)
+
+    stock = add("stock", _stock, "lake_dir")
+    _add_stages(stock.add_argument)
+    _add_output(stock)
+
+    health = add("health", _health, "lake_dir")
+    health.add_argument("--as-of", type=datetime.fromisoformat, nargs="+", default=(), help="in UTC (default: now)")
+    _add_output(health)
+
     _add_output(add("positions", _positions, "lake_dir"))
     _add_output(add("sql", _sql, "lake_dir", "statement"))
 

@@ -1,6 +1,7 @@
 """The reporting period that jobs use unless they are given another.
 
-No job reads the clock to decide what to report, so a report can be repeated later with the same result.
+No job reads the clock to decide what to report, so a report can be repeated later with the same result. The
+command line passes the present moment instead, unless it is given a time.
 """
 
 from datetime import datetime

@@ -114,10 +114,13 @@ def monthly_station_rides(model: StarSchema) -> DataFrame:
 
 
 def gold_star_schema(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Publish the star schema in the gold layer, check its keys, and answer from the published tables."""
-    lake = Lake.at(spark, lake_dir)
+    """Publish the star schema as ``gold/star``, and answer from the published tables.
+
+    The four tables replace the earlier ones together, and only once all are written and their keys are checked.
+    """
     tables = build_star_schema(read_trips(spark, data_dir))._asdict()
-    model = StarSchema(*run_together(spark, lambda name: lake.publish("gold", name, tables[name]), tables))
-    if fault := key_faults(model).first():
-        raise RuntimeError(f"{fault['dimension']} {fault['key']} is held {fault['members']} times instead of once.")
+    with Lake.at(spark, lake_dir).publishing("gold", "star") as draft:
+        model = StarSchema(*run_together(spark, lambda name: draft.write(tables[name], name), tables))
+        if fault := key_faults(model).first():
+            raise RuntimeError(f"{fault['dimension']} {fault['key']} is held {fault['members']} times instead of once.")
     return monthly_station_rides(model)

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokelake.functions.calendar import day_of
+from spokelake.functions.calendar import day_of, moment
+from spokelake.period import AS_OF
+from spokelake.plans.ingest.refresh import TRIPS_TASK, WEATHER_TASK
 from spokelake.sources.tables import read_table
 
 _TASK = ["database_name", "name"]
+_WEEK = timedelta(days=7)
 
 
 def _next_success(success: Column, group: list[str], order: Column) -> Column:
@@ -67,3 +72,44 @@ def task_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
             ended_by["scheduled_time"].alias("recovered_at"),
         )
     )
+
+
+def task_schedule_audit(
+    spark: SparkSession, data_dir: str, first_due: datetime = datetime(2024, 1, 7, 3), as_of: datetime = AS_OF
+) -> DataFrame:
+    """Tell for each deployment and week since its first whether the refresh was missed, failed, incomplete or ok.
+
+    The refresh is due weekly from ``first_due`` until ``as_of``. What counts for a week is its last trip task, and the
+    last attempt of that run's weather task, whenever that took place.
+    """
+    runs, n_weeks = read_table(spark, data_dir, "task_runs"), (as_of - first_due) // _WEEK + 1
+    seconds = (F.col("scheduled_time") - moment(first_due)).cast("decimal(20, 6)")
+    parents = (
+        runs.withColumn("week", F.floor(seconds / int(_WEEK.total_seconds())).cast("int"))
+        .where((F.col("name") == TRIPS_TASK) & F.col("week").between(0, n_weeks - 1))
+        .groupBy("database_name", "week")
+        .agg(F.max(F.struct("scheduled_time", "run_id", "attempt", "state")).alias("last"))
+        .select("database_name", "week", "last.run_id", F.col("last.state").alias("parent_state"))
+    )
+    children = runs.where(F.col("name") == WEATHER_TASK).groupBy("database_name", "run_id")
+    children = children.agg(F.max_by("state", "attempt").alias("child_state"))
+    # Each week with a run brings the missed weeks after it. The calendar bounds the window.
+    next_run = F.lead("week", default=n_weeks).over(Window.partitionBy("database_name").orderBy("week"))
+    ran, parent, child = F.col("weeks_since") == 0, F.col("parent_state"), F.col("child_state")
+    verdict = (
+        F.when(~ran, "missed")
+        .when((parent == "FAILED") | (child == "FAILED"), "failed")
+        .when((parent == "SUCCEEDED") & child.isin("SUCCEEDED", "SKIPPED"), "ok")
+        .otherwise("incomplete")
+    )
+    return (
+        parents.join(children, ["database_name", "run_id"], "left")
+        .withColumn("weeks", F.sequence("week", next_run - 1))
+        .select("*", F.posexplode("weeks").alias("weeks_since", "due_week"))
+        .select(
+            "database_name",
+            (moment(first_due) + F.col("due_week") * F.lit(_WEEK)).alias("due_at"),
+            *(F.when(ran, F.col(name)).alias(name) for name in ("run_id", "parent_state", "child_state")),
+            verdict.alias("verdict"),
+        )
+    )

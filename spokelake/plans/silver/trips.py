@@ -67,10 +67,11 @@ def quarantined_rows(trips: DataFrame) -> DataFrame:
 
 
 def silver_trips_quarantine(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Publish every raw row that is not a clean ride as ``silver/trips_quarantine``, and check that none is lost."""
+    """Publish every raw row that is not a clean ride as ``silver/trips_quarantine``, if none proves lost."""
     trips = read_trips(spark, data_dir)
-    quarantine = Lake.at(spark, lake_dir).publish("silver", "trips_quarantine", quarantined_rows(trips))
-    raw, kept, set_aside = run_together(spark, lambda rows: rows.count(), [trips, timed_rides(trips), quarantine])
-    if kept + set_aside != raw:
-        raise RuntimeError(f"{kept} clean rides and {set_aside} quarantined rows do not add up to {raw} raw rows.")
+    with Lake.at(spark, lake_dir).publishing("silver", "trips_quarantine") as draft:
+        quarantine = draft.write(quarantined_rows(trips))
+        raw, kept, set_aside = run_together(spark, lambda rows: rows.count(), [trips, timed_rides(trips), quarantine])
+        if kept + set_aside != raw:
+            raise RuntimeError(f"{kept} clean rides and {set_aside} quarantined rows do not add up to {raw} raw rows.")
     return quarantine.select("city", "ride_id", "started_at", "ended_at", "source_file", "load_ts", "reason")

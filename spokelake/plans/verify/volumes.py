@@ -77,8 +77,8 @@ def table_counts_with_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_freshness(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Show when each bronze table last received rows and how many days before ``as_of`` that was."""
-    last_load = F.max("load_ts")
+    """Show when each bronze table had last received rows at ``as_of``, and how many days earlier that was."""
+    last_load = F.max(F.when(F.col("load_ts") <= moment(as_of), F.col("load_ts")))
     return stack(
         read_table(spark, data_dir, feed.table).select(
             F.lit(feed.table).alias("table_name"),

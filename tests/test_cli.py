@@ -1,10 +1,11 @@
 """From real files to published tables through the command line."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 
 from spokelake.cli import build_parser, main
+from spokelake.functions.calendar import utc_now
 from tests.support.tables import ny_upload, put_files, upload, weather_upload, zip_of
 
 RIDE = "{},classic_bike,2024-01-05 08:00:00,2024-01-05 08:10:00,First St,1,Second St,2,40.7,-74,40.71,-74,member"
@@ -25,6 +26,12 @@ def test_files_become_a_gold_table(spark, tmp_path, capsys):
         main(["land", lake, "--last-month", "202402", *stages])
         main(["refresh", lake, *stages])
         assert f"trips_jc: {rows_and_files} rows loaded from {rows_and_files} files" in capsys.readouterr().out
+    main(["run", "pending_files", lake, *stages, "--output", str(tmp_path / "pending")])
+    assert pq.read_table(tmp_path / "pending").num_rows == 0
+    main(["run", "bronze_freshness", lake, "--output", str(tmp_path / "freshness")])
+    assert set(pq.read_table(tmp_path / "freshness")["days_since"].to_pylist()) <= {0, 1}
+    main(["health", lake, "--output", str(tmp_path / "health")])
+    assert sorted(pq.read_table(tmp_path / "health")["table_rows"].to_pylist()) == [1, 1, 2]
     main(["run", "gold_daily_rides_weather", lake, "--lake-dir", lake])
     statement = "SELECT city, rides, tmax_c FROM gold_daily_rides_weather ORDER BY city"
     main(["sql", lake, statement, "--output", str(result)])
@@ -37,4 +44,6 @@ def test_job_parameters_become_typed_options():
 
     assert parse("verify_bronze_report", "--as-of", "2026-05-01").as_of == datetime(2026, 5, 1)
     assert parse("weather_layout_diff", "--years", "2024", "2025").years == [2024, 2025]
+    assert utc_now() - parse("copy_history_last_week").as_of < timedelta(minutes=1)
+    assert parse("missing_months").last_month == f"{utc_now():%Y%m}"
     assert parse("snap_dockless_ends").radius_m == 250

@@ -1,5 +1,6 @@
 """Publishing, upserts and scratch space."""
 
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,12 +8,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from spokelake.jobs import JOBS
 from spokelake.operators.frames import local_rows
 from spokelake.plans.gold.star import build_star_schema, key_faults
-from spokelake.session import materialize, shared_folder
+from spokelake.plans.verify.health import record_health
+from spokelake.session import materialize, release, shared_folder
+from spokelake.sources import folders
 from spokelake.sources.batches import KeyedTable
+from spokelake.sources.lake import Draft
 from spokelake.sources.tables import read_trips
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, ride_ids
 from tests.support.tables import trip, write_tables
 
 
@@ -28,6 +33,62 @@ def test_a_published_table_is_replaced_only_by_a_complete_one(spark, lake):
     assert published().count() == 2
 
 
+def test_a_failed_write_or_check_leaves_the_earlier_tables_live(spark, lake, tmp_path, monkeypatch):
+    def publish(name, ride_id):
+        rows = [trip(ride_id, start_station_id=ride_id), trip(ride_id.lower(), ended_at=None)]
+        JOBS[name](spark, write_tables(tmp_path / name / ride_id, trips_ny=rows), lake.root)
+
+    def write_no_stations(draft, rows, part="", write=Draft.write):
+        if part == "dim_station":
+            raise RuntimeError("no space left")
+        return write(draft, rows, part)
+
+    for name in ("gold_star_schema", "silver_trips_quarantine"):
+        publish(name, "A")
+        with monkeypatch.context() as losing_rows, pytest.raises(RuntimeError, match="is held 0 times|do not add up"):
+            losing_rows.setattr(
+                Draft,
+                "write",
+                lambda draft, rows, part="", write=Draft.write: write(
+                    draft, rows.where(F.lit(part == "fact_rides")), part
+                ),
+            )
+            publish(name, "B")
+    monkeypatch.setattr(Draft, "write", write_no_stations)
+    with pytest.raises(RuntimeError, match="no space"):
+        publish("gold_star_schema", "C")
+    lake.create_views()
+    facts = "SELECT ride_id, station_id FROM gold_fact_rides JOIN gold_dim_station ON start_station_key = station_key"
+    assert_same_rows(spark.sql(facts), [("A", "A")])
+    assert ride_ids(spark.table("silver_trips_quarantine")) == ["a"]
+
+
+@pytest.mark.parametrize("name", ["compact_reloaded_files", "silver_trips", "gold_star_schema", "verify_bronze_report"])
+def test_a_second_run_replaces_the_first(spark, lake, tmp_path, name):
+    data_dir = write_tables(tmp_path, trips_ny=[trip("A"), trip("A", load_ts=datetime(2025, 1, 1)), trip("B")])
+    first = JOBS[name](spark, data_dir, lake.root).collect()
+    assert_same_rows(JOBS[name](spark, data_dir, lake.root), first)
+    assert {path.name for path in Path(lake.root).glob("*/*/*")} == {"version=1", "version=2"}
+
+
+def test_health_results_replace_only_those_of_the_same_time(spark, lake, tmp_path):
+    july, august = datetime(2024, 7, 1), datetime(2024, 8, 1)
+    record_health(lake, write_tables(tmp_path / "one", trips_ny=[trip()]), [july, august])
+    record_health(lake, write_tables(tmp_path / "two", trips_ny=[trip(), trip()]), [august])
+    stored = spark.read.parquet(lake.location("reports", "bronze_health")).where("table_name = 'trips_ny'")
+    assert_same_rows(stored.select("as_of", "table_rows"), [(july, 1), (august, 2)])
+
+
+def test_only_this_runs_own_scratch_space_can_be_removed(spark, tmp_path):
+    table = materialize(spark.range(1, numPartitions=1), "test")
+    (file,) = table.inputFiles()
+    release(table)
+    assert not Path(file.removeprefix("file://")).exists()
+    with pytest.raises(ValueError, match="not a temporary folder"):
+        folders.remove_temporary(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_upserts_add_up_across_repeats_and_rewrites(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
