@@ -70,7 +70,9 @@ def split_words(texts: pa.Array) -> Words:
     """Split at ASCII white space, making a Python string only once per distinct word. A blank text is one word ''."""
     lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts.fill_null("")))
     words = lists.flatten().dictionary_encode()
-    return Words(words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy(), lists.offsets.to_numpy())
+    return Words(
+        words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy(), lists.offsets.to_numpy()
+    )
 
 
 def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokelake.operators.frames import BROADCAST_BYTES
+from spokelake.operators import frames
 from spokelake.session import materialize_with
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -26,4 +26,4 @@ def uniform(*seeds: Column | str) -> Column:
 def as_decisions(rows: DataFrame, label: str) -> DataFrame:
     """Rows of a few numbers, to be joined to texts. They are counted, and broadcast only if they are few enough."""
     written, seen = materialize_with(rows, label, count=F.count("*"))
-    return written.hint("broadcast" if seen["count"] * _DECISION_BYTES <= BROADCAST_BYTES else "merge")
+    return written.hint("broadcast" if seen["count"] * _DECISION_BYTES <= frames.BROADCAST_BYTES else "merge")

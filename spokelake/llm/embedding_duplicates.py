@@ -94,7 +94,7 @@ def _local_roots(size: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
 
 
 def _principal_axes(vectors: DataFrame) -> np.ndarray:
-    """The eigenvectors, as columns by falling eigenvalue, of the second moments of the vectors of the commonest width."""
+    """The principal directions, as columns and strongest first, of all unit vectors of the commonest width."""
     commonest = vectors.groupBy("width").count().orderBy(F.desc("count"), "width").first()
     width = commonest.width if commonest else 0
 
@@ -105,7 +105,9 @@ def _principal_axes(vectors: DataFrame) -> np.ndarray:
         if total.any():
             yield {"row": np.arange(width), "sums": list(total)}
 
-    partial = map_partitions(vectors.where(F.col("width") == width).select("vector"), moments, "row bigint, sums array<double>")
+    partial = map_partitions(
+        vectors.where(F.col("width") == width).select("vector"), moments, "row bigint, sums array<double>"
+    )
     cells = partial.select("row", F.posexplode("sums")).groupBy("row", "pos").agg(F.sum("col").alias("sum")).toArrow()
     matrix = np.zeros((width, width))
     matrix[cells["row"].to_numpy(), cells["pos"].to_numpy()] = cells["sum"].to_numpy()
@@ -119,7 +121,11 @@ def _tiles(vectors: DataFrame, axes: np.ndarray, threshold: float, tile_rows: in
     sqrt(2 - 2 threshold) in any direction, so blocks that lie further apart than that are never brought together.
     """
     unit = F.transform("vector", lambda value: value / F.col("largest"))
-    along = F.aggregate(F.zip_with(unit, F.lit(axes[:, :1].ravel()), lambda value, part: F.zeroifnull(value * part)), F.lit(0.0), lambda total, term: total + term)
+    along = F.aggregate(
+        F.zip_with(unit, F.lit(axes[:, :1].ravel()), lambda value, part: F.zeroifnull(value * part)),
+        F.lit(0.0),
+        lambda total, term: total + term,
+    )
     norm = F.sqrt(F.aggregate(unit, F.lit(0.0), lambda total, value: total + value * value))
     ranked = vectors.select("node", "copies", "vector", *_GROUP, (along / norm).alias("along"))
     ranked = with_total_before(ranked, "rank", F.lit(1), order=["along", "node"], by=_GROUP)
@@ -142,7 +148,9 @@ def _compare(tiles: DataFrame, axes: np.ndarray, threshold: float) -> DataFrame:
 
     def compare(tile: pa.Table) -> Columns:
         nodes, copies, block, low, high = (tile[name].to_numpy() for name in ("node", "copies", "block", "low", "high"))
-        vectors, left, right = _matrix(tile["vector"].combine_chunks()), np.flatnonzero(block == low), np.flatnonzero(block == high)
+        vectors, left, right = _matrix(
+            tile["vector"].combine_chunks()
+        ), np.flatnonzero(block == low), np.flatnonzero(block == high)
         i, j = _similar_pairs(vectors[left], vectors[right], shared_axes.value, threshold)
         once = (i < j) | (low[0] != high[0])
         i, j = left[i[once]], right[j[once]]
@@ -173,7 +181,9 @@ def embedding_components(embeddings: DataFrame, threshold: float, tile_rows: int
     is_usable = F.col("label").isNotNull() & (F.col("largest") > 0) & (F.col("largest") < math.inf)
     digest = F.struct(*(F.xxhash64(F.lit(seed), "label", "vector").alias(f"half_{seed}") for seed in range(2)))
     # Row numbers are only used once they are written, so a task that is run again cannot change them.
-    rows = materialize(rows.withColumns({"node": F.monotonically_increasing_id(), "digest": F.when(is_usable, digest)}), "vectors")
+    rows = materialize(
+        rows.withColumns({"node": F.monotonically_increasing_id(), "digest": F.when(is_usable, digest)}), "vectors"
+    )
     usable, unusable = rows.dropna(subset=["digest"]), rows.where(F.isnull("digest"))
 
     distinct = usable.groupBy("digest", "label", "vector", "largest").agg(
@@ -190,7 +200,11 @@ def embedding_components(embeddings: DataFrame, threshold: float, tile_rows: int
     )
     placed = materialize(placed, "placed-vectors")
     components = placed.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("n"))
-    placed = materialize(join_spread(placed, materialize(components, "components"), "root", "n", "digest"), "placed-vectors")
-    linked = join_spread(usable, placed, "digest", "copies", spread_by="node").select("vec_id", "n_links", "component_id")
+    placed = materialize(
+        join_spread(placed, materialize(components, "components"), "root", "n", "digest"), "placed-vectors"
+    )
+    linked = join_spread(usable, placed, "digest", "copies", spread_by="node").select(
+        "vec_id", "n_links", "component_id"
+    )
     alone = unusable.selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
     return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

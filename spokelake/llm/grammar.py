@@ -14,7 +14,7 @@ _SCRAMBLE = 0x9E3779B1
 
 @dataclass(frozen=True)
 class Grammar:
-    """Symbols below ``first_rule`` are ids. Symbol ``first_rule + i`` is the pair ``rules[i]``, of ``lengths[i]`` ids."""
+    """Symbol ``first_rule + i`` is the pair ``rules[i]``, and gives ``lengths[i]`` ids. Lower symbols are ids."""
 
     first_rule: int
     rules: np.ndarray

@@ -9,9 +9,11 @@ import binascii
 import bz2
 import lzma
 import re
+import sys
 import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from html.entities import html5
 from typing import NamedTuple
 
@@ -28,20 +30,24 @@ UNICODE_ESCAPE = (
 )
 BASE64_START = r"[A-Za-z0-9+/_-]{16}"
 
+_ESCAPE = re.compile(f"(?P<url>{PERCENT_ESCAPE})|(?P<unicode>{UNICODE_ESCAPE})")
 _BASE64 = re.compile(r"(?:[A-Za-z0-9+/]{60,76}\r?\n)+[A-Za-z0-9+/]*={0,2}|[A-Za-z0-9+/_-]{16,}={0,2}")
 _URL_SAFE = str.maketrans("-_", "+/", "\r\n=")
 _CODE_POINT = re.compile(r"&#([0-9]+);|(?:&#|[\\%])[uUxX]\{?([0-9A-Fa-f]+)[;}]?")
-_TOKEN = re.compile(r"[^\x20\x09-\x0d]+")
-
-# How the data of each compressed format begins, and a decompressor for it.
-_COMPRESSED: dict[str, tuple[re.Pattern, Callable]] = {
-    "gzip": (re.compile("\x1f\x8b\x08"), lambda: zlib.decompressobj(wbits=31)),
-    "zlib": (re.compile("x[\x01^\x9c\xda]"), zlib.decompressobj),
-    "zstd": (re.compile("\\(\xb5/\xfd"), lambda: zstandard.ZstdDecompressor().decompressobj()),
-    "bzip2": (re.compile("BZh[1-9]"), bz2.BZ2Decompressor),
-    "xz": (re.compile("\xfd7zXZ\x00"), lambda: lzma.LZMADecompressor(memlimit=256 << 20)),
+_LINE = re.compile(r"[^\n]+")
+
+# How the data of each compressed format begins.
+COMPRESSED_START = (
+    r"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>x[\x01^\x9c\xda])|(?P<zstd>\(\xb5/\xfd)|(?P<bzip2>BZh[1-9])|(?P<xz>\xfd7zXZ\x00)"
+)
+_COMPRESSED = re.compile(COMPRESSED_START)
+_DECOMPRESSORS = {
+    "gzip": lambda: zlib.decompressobj(wbits=31),
+    "zlib": zlib.decompressobj,
+    "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": lambda: lzma.LZMADecompressor(memlimit=256 << 20),
 }
-COMPRESSED_START = "|".join(start.pattern for start, _ in _COMPRESSED.values())
 _DECOMPRESSION_ERRORS = (zlib.error, zstandard.ZstdError, lzma.LZMAError, OSError)
 _FED_AT_ONCE = 256
 
@@ -67,10 +73,11 @@ class Layer(NamedTuple):
 
 
 class Piece(NamedTuple):
-    """What decoding a text from ``start`` on gives. ``spans`` works out each character's source, counted from there."""
+    """What a text from ``start`` to ``end`` decodes to. ``spans`` works out each character's source there."""
 
     encoding: str
     start: int
+    end: int
     text: str
     spans: Callable[[], np.ndarray]
 
@@ -79,33 +86,31 @@ def _each_character(start: int, end: int) -> np.ndarray:
     return np.arange(start, end, dtype=np.int32)[:, None] + np.array([0, 1], np.int32)
 
 
-def _from_percent(escape: str) -> str:
-    return chr(int(escape[1:], 16))
-
-
-def _from_unicode(escape: str) -> str:
-    if number := _CODE_POINT.fullmatch(escape):
-        return chr(min(int(number[1]) if number[1] else int(number[2], 16), 0x10FFFF))
-    if escape[0] in "\\&":
-        return html5.get(escape[1:], escape[1:])
-    character = escape if len(escape) == 1 else escape.encode("latin-1").decode()
+def _meaning(escape: re.Match) -> str:
+    text = escape[0]
+    if escape.lastgroup == "url":
+        return chr(int(text[1:], 16))
+    if number := _CODE_POINT.fullmatch(text):
+        return chr(min(int(number[1]) if number[1] else int(number[2], 16), sys.maxunicode))
+    if text[0] in "\\&":
+        return html5.get(text[1:], text[1:])
+    character = text if len(text) == 1 else text.encode("latin-1").decode()
     return "" if unicodedata.category(character).startswith("C") else unicodedata.normalize("NFKC", character)
 
 
-_ESCAPES = {"url": (re.compile(PERCENT_ESCAPE), _from_percent), "unicode": (re.compile(UNICODE_ESCAPE), _from_unicode)}
-
-
-def _unescaped(encoding: str, token: re.Match) -> Piece:
-    escapes, meaning = _ESCAPES[encoding]
+def _unescaped(line: re.Match) -> Piece:
+    """The line with all its escapes undone at once, so that their order does not multiply the layers."""
+    text = line[0]
 
     def spans() -> np.ndarray:
-        sources, is_left = _each_character(0, len(token[0])), np.ones(len(token[0]), bool)
-        for escape in escapes.finditer(token[0]):
+        sources, is_left = _each_character(0, len(text)), np.ones(len(text), bool)
+        for escape in _ESCAPE.finditer(text):
             sources[escape.start(), 1] = escape.end()
-            is_left[escape.start() + len(meaning(escape[0])) : escape.end()] = False
+            is_left[escape.start() + len(_meaning(escape)) : escape.end()] = False
         return sources[is_left]
 
-    return Piece(encoding, token.start(), escapes.sub(lambda escape: meaning(escape[0]), token[0]), spans)
+    kinds = sorted({escape.lastgroup for escape in _ESCAPE.finditer(text)})
+    return Piece("+".join(kinds), *line.span(), _ESCAPE.sub(_meaning, text), spans)
 
 
 def _from_base64(run: re.Match, skipped: int) -> Piece:
@@ -119,35 +124,33 @@ def _from_base64(run: re.Match, skipped: int) -> Piece:
         sources[-1, 1] = len(run[0].rstrip())
         return sources
 
-    return Piece("base64", run.start(), content.decode("latin-1"), spans)
+    return Piece("base64", *run.span(), content.decode("latin-1"), spans)
 
 
-def _decompressed(encoding: str, text: str, start: int, most_bytes: int) -> Piece:
-    """All that can be recovered, also from damaged data, stopping soon after ``most_bytes``."""
-    data, content, decompressor = text[start:].encode("latin-1", "replace"), bytearray(), _COMPRESSED[encoding][1]()
-    for fed in range(0, len(data), _FED_AT_ONCE):
-        # Zstandard takes no limit, but cannot make more than a few megabytes from so little input.
-        limit = () if encoding == "zstd" else (most_bytes + 1 - len(content),)
-        try:
-            content += decompressor.decompress(data[fed : fed + _FED_AT_ONCE], *limit)
-        except _DECOMPRESSION_ERRORS:
-            break
-        if decompressor.eof or len(content) > most_bytes:
-            break
-    whole = np.array([0, len(data)], np.int32)
-    return Piece(encoding, start, content.decode("latin-1"), lambda: np.tile(whole, (len(content), 1)))
+def _decompressed(magic: re.Match, most_bytes: int) -> Piece:
+    """All that can be recovered from the data that begins here, also if damaged, stopping soon after ``most_bytes``."""
+    encoding, text, start = magic.lastgroup, magic.string, magic.start()
+    content, decompressor, end = bytearray(), _DECOMPRESSORS[encoding](), start
+    with suppress(*_DECOMPRESSION_ERRORS):
+        while end < len(text) and len(content) <= most_bytes and not decompressor.eof:
+            data = text[end : end + _FED_AT_ONCE].encode("latin-1", "replace")
+            # Zstandard takes no limit, but cannot make more than a few megabytes from so little input.
+            limit = () if encoding == "zstd" else (most_bytes + 1 - len(content),)
+            content += decompressor.decompress(data, *limit)
+            end += len(data) - len(decompressor.unused_data)
+    # Data that was not followed to its end may go on to that of the text.
+    end = end if decompressor.eof else len(text)
+    whole = np.array([0, end - start], np.int32)
+    return Piece(encoding, start, end, content.decode("latin-1"), lambda: np.tile(whole, (len(content), 1)))
 
 
-def decoded_pieces(text: str, start: int, most_bytes: int) -> Iterator[Piece]:
-    """Every way to take one encoding off a part of ``text``. Compressed data is looked for at ``start``.
+def decoded_pieces(text: str, start: int, most_bytes: Callable[[], int]) -> Iterator[Piece]:
+    """Every way to take one encoding off a part of ``text`` from ``start`` on.
 
     Base64 is tried at all four alignments, since other text may be glued to its front.
     """
-    for encoding, (magic, _) in _COMPRESSED.items():
-        if magic.match(text, start):
-            yield _decompressed(encoding, text, start, most_bytes)
-    for encoding, (escapes, _) in _ESCAPES.items():
-        if escapes.search(text, start):
-            yield from (_unescaped(encoding, token) for token in _TOKEN.finditer(text, start) if escapes.search(token[0]))
+    yield from (_decompressed(magic, most_bytes()) for magic in _COMPRESSED.finditer(text, start))
+    if _ESCAPE.search(text, start):
+        yield from (_unescaped(line) for line in _LINE.finditer(text, start) if _ESCAPE.search(line[0]))
     for run in _BASE64.finditer(text, start):
         yield from (_from_base64(run, skipped) for skipped in range(4))

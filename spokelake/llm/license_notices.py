@@ -173,14 +173,19 @@ def templates() -> dict[str, list[str]]:
 
 
 def labelled_examples(per_notice: int = 6, seed: int = 0) -> Iterator[tuple[str, str]]:
-    """Paragraphs with their families: each notice as it is, and with words left out and other text around it."""
+    """Paragraphs with their families: each notice as it is, and cut short, thinned out or among other text."""
     draw, notices = random.Random(seed), templates()
     words = sorted({word for family in notices.values() for notice in family for word in notice.split()})
+    names = {word for titles, _, _ in _FAMILIES.values() for title in titles for word in title.split()}
 
     def varied(notice: str, family: str) -> str:
         kept = notice.split()
         if len(kept) > 15:
-            kept = [word for word in kept if word[0].isupper() or draw.random() > 0.15]
+            # Names stay, since they are all that tells some families apart.
+            first, last = draw.randrange(len(kept) // 4), draw.randint(len(kept) // 2, 2 * len(kept))
+            kept = [
+                word for at, word in enumerate(kept) if word in names or first <= at <= last and draw.random() > 0.15
+            ]
         # Open licences often follow a reservation of rights, which must not outweigh them.
         rights = ["Copyright 2024 The Authors. All rights reserved."] * (family != UNKNOWN and draw.random() < 0.25)
         return " ".join([*rights, *draw.sample(_NO_NOTICES, draw.choice((0, 0, 1, 2))), *kept])

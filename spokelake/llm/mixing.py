@@ -35,7 +35,9 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         named = (F.when(F.col("source").eqNullSafe(source), float(weight)) for source, weight in weights.items())
         return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
-    ranked = with_total_before(sources.withColumn("unnamed", F.isnull("source")), "rank", F.lit(1), ["unnamed", "source"])
+    ranked = with_total_before(
+        sources.withColumn("unnamed", F.isnull("source")), "rank", F.lit(1), ["unnamed", "source"]
+    )
     cycle = F.lit([float(weight) for weight in weights])
     return ranked.withColumn("weight", F.get(cycle, (F.col("rank") % len(weights)).cast("int"))).drop("unnamed", "rank")
 

@@ -24,7 +24,7 @@ _NORMAL_SLOPE = 1.702
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
-    """The place on the Hilbert curve of each row of ``cells``, whose coordinates have ``bits`` bits (Skilling, 2004)."""
+    """The place on the Hilbert curve of each row of ``cells``, with ``bits`` per coordinate (Skilling, 2004)."""
     axes = cells.T.astype(np.int64)
     for level in range(bits - 1, 0, -1):
         lower = (1 << level) - 1

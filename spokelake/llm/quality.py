@@ -66,7 +66,9 @@ def _common_words(docs: DataFrame, rules: Rules) -> dict[str, list[str]]:
     """For each frequent language, the words that most of its documents use."""
     languages = docs.dropna(subset=["lang"]).groupBy("lang").count().where(F.col("count") >= rules.min_language_docs)
     frequent = [row.lang for row in languages.orderBy(F.desc("count"), "lang").take(rules.max_languages)]
-    uses = docs.where(F.col("lang").isin(frequent)).select("lang", F.explode_outer(F.array_distinct(_terms())).alias("word"))
+    uses = docs.where(F.col("lang").isin(frequent)).select(
+        "lang", F.explode_outer(F.array_distinct(_terms())).alias("word")
+    )
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
     ranked = uses.groupBy("lang", "word").agg(F.count("word").alias("uses")).withColumn("rank", rank)
     common = defaultdict(list)
@@ -168,7 +170,9 @@ def _judge(profiles: DataFrame, references: Sequence[Reference], rules: Rules) -
     def compared(reference: Column) -> Column:
         counts = F.transform(reference["words"], lambda word: F.coalesce(F.col("word_counts")[word], F.lit(0.0)))
         distance = jensen_shannon(F.array_append(counts, n_terms - _total(counts)), n_terms, reference["word_shares"])
-        return F.struct(distance.alias("word_distance"), reference["lang"].alias("lang"), reference["class_shares"].alias("shares"))
+        return F.struct(
+            distance.alias("word_distance"), reference["lang"].alias("lang"), reference["class_shares"].alias("shares")
+        )
 
     known = F.from_json(F.lit(json.dumps([asdict(reference) for reference in references])), _REFERENCES)
     closest = with_computed(profiles, closest=F.array_min(F.transform(known, compared)))
@@ -177,7 +181,9 @@ def _judge(profiles: DataFrame, references: Sequence[Reference], rules: Rules) -
         closest_lang=F.when(n_terms > 0, F.col("closest.lang")),
         word_distance=F.col("closest.word_distance"),
         char_distance=F.when(
-            F.col("closest").isNotNull(), jensen_shannon(F.col("class_counts"), F.col("word_chars"), F.col("closest.shares"))
+            F.col("closest").isNotNull(), jensen_shannon(
+                F.col("class_counts"), F.col("word_chars"), F.col("closest.shares")
+            )
         ),
     )
     odd_characters = _too_far("char_distance", rules.max_char_distance, "word_chars", rules.min_chars, _N_CLASSES)
@@ -228,7 +234,9 @@ def assess_quality(docs: DataFrame, rules: Rules = Rules(), references: Sequence
     )
 
 
-def drop_low_quality(docs: DataFrame, rules: Rules = Rules(), references: Sequence[Reference] | None = None) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, rules: Rules = Rules(), references: Sequence[Reference] | None = None
+) -> DataFrame:
     """The rows of ``docs`` that ``assess_quality`` keeps, with all their columns."""
     rejected = assess_quality(docs, rules, references).where(~F.col("kept")).select("doc_id", "text_key")
     rejected = as_decisions(rejected.distinct(), "rejected")

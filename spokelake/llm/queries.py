@@ -22,7 +22,8 @@ from spokelake.llm.sharding import assign_shards, shard_of
 from spokelake.llm.token_shards import read_token_shards, write_token_shards
 from spokelake.llm.tokens import ID_TYPE
 from spokelake.llm.warc import index_records, read_warc, write_warc
-from spokelake.session import scratch_folder
+from spokelake.session import materialize, scratch_folder, task_count
+from spokelake.sources import folders
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SHARD_END_ID = 2
@@ -32,12 +33,19 @@ N_SHARDS = 24
 MIN_COSINE = 0.93
 # The length prefix that a record takes in a shard.
 _RECORD_PREFIX_BYTES = 8
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, for work that is costly per text. A lone file that may be one row group is dealt to all cores."""
+    docs, size = read_table(spark, data_dir, "documents"), folders.file_size(spark, f"{data_dir}/documents.parquet")
+    return docs if size is None or size > _ROW_GROUP_BYTES else docs.repartition(task_count(spark), "doc_id")
+
+
 def tokenizer_path(tokenizer_dir: str | None = None) -> str:
     """The production vocabulary, in the given folder or else in the one named by TOKENIZER_DIR."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -53,7 +61,7 @@ def token_shard_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: st
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its class of near duplicates, and tell which one of each class stays."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents")).drop("text_key")
+    return near_duplicate_classes(read_documents(spark, data_dir)).select("doc_id", "class_id", "kept")
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,17 +74,17 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licence family that each document declares."""
-    return scan_licenses(read_table(spark, data_dir, "documents"), train_license_model(spark))
+    return scan_licenses(read_documents(spark, data_dir), train_license_model(spark))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each document, and tell whether it reads like its language."""
-    return assess_quality(read_table(spark, data_dir, "documents")).drop("text_key")
+    return assess_quality(read_documents(spark, data_dir)).drop("text_key")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words the training mix takes of each document."""
-    plan = plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+    plan = plan_mix(read_documents(spark, data_dir), SOURCE_WEIGHTS)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
@@ -103,7 +111,7 @@ def document_shards(spark: SparkSession, data_dir: str, n_shards: int = N_SHARDS
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    placed = assign_shards(records, "doc_id", [1] * n_shards)
+    placed = assign_shards(materialize(records, "records"), "doc_id", [1] * n_shards)
     return placed.withColumn("grown_shard", shard_of("doc_id", [1] * (n_shards + 1)))
 
 
@@ -114,5 +122,5 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the documents into training sequences, and report where each piece lies."""
-    pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path(tokenizer_dir), PACKING_END_ID)
+    pieces = pack_documents(read_documents(spark, data_dir), tokenizer_path(tokenizer_dir), PACKING_END_ID)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

@@ -41,7 +41,8 @@ def assign_shards(rows: DataFrame, key: str, weights: Sequence[float], seed: int
 
     Slots follow a hash of the key, so each shard is shuffled. They are numbered by many tasks per shard. Rows with
     equal or null keys all stay, and take neighbouring slots in the order of a hash of their other columns. Texts
-    play no other part, and an empty table gives an empty result.
+    play no other part, and an empty table gives an empty result. ``rows`` is read and shuffled twice, so where slots
+    are not needed, ``shard_of`` or ``write_shards`` is cheaper.
     """
     rows = rows.drop("shard", "slot")
     lot = F.struct(F.xxhash64(F.lit(seed), key).alias("key"), F.xxhash64(F.struct("*").cast("string")).alias("row"))

@@ -125,7 +125,7 @@ def write_token_shards(
         raise ValueError("A rule must be used at least twice.")
     if folders.exists(spark, folder):
         raise FileExistsError(folder)
-    root, encode = folders.qualified(spark, folder), task_encoder(spark, tokenizer_path, end_id)
+    root, encode = folders.for_tasks(spark, folder), task_encoder(spark, tokenizer_path, end_id)
 
     def write(batches: Batches) -> Iterator[Columns]:
         for number, (documents, ids) in enumerate(_fill_shards(batches, encode, shard_tokens)):

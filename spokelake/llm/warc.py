@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import io
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
@@ -82,7 +81,7 @@ def write_warc(
     spark = pages.sparkSession
     if folders.exists(spark, folder):
         raise FileExistsError(folder)
-    root, date = folders.qualified(spark, folder), f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%FT%TZ}"
+    root, date = folders.for_tasks(spark, folder), f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%FT%TZ}"
 
     def write(batches: Batches) -> Iterator[Columns]:
         records = (_page_record(page, date) for batch in batches for page in batch.to_pylist())
@@ -90,7 +89,9 @@ def write_warc(
         for number in count():
             if not (samples := list(_up_to(sized, min(_SAMPLE_BYTES, file_bytes)))):
                 return
-            name, room = f"pages-{TaskContext.get().partitionId():08d}-{number:05d}.warc.zst", file_bytes - sum(map(len, samples))
+            name, room = f"pages-{TaskContext.get().partitionId():08d}-{number:05d}.warc.zst", file_bytes - sum(
+                map(len, samples)
+            )
             with create_file(f"{root}/{name}") as target:
                 compressor, written = start_archive(target, samples, dictionary_bytes), 0
                 for record in chain(samples, _up_to(sized, room) if room > 0 else ()):
@@ -118,7 +119,9 @@ def write_warc(
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of each archive that ``write_warc`` wrote to ``folder``, with its ``records`` and ``bytes``."""
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
-    return manifest.select(F.concat(F.lit(f"{folders.qualified(spark, folder)}/"), "file").alias("path"), "records", "bytes")
+    return manifest.select(
+        F.concat(F.lit(f"{folders.qualified(spark, folder)}/"), "file").alias("path"), "records", "bytes"
+    )
 
 
 def read_warc(archives: DataFrame, max_record_bytes: int = 1 << 30) -> DataFrame:
@@ -131,7 +134,7 @@ def read_warc(archives: DataFrame, max_record_bytes: int = 1 << 30) -> DataFrame
 
     def read(batches: Batches) -> Iterator[Columns]:
         for path in (path for batch in batches for path in batch["path"].to_pylist()):
-            with io.BufferedReader(open_file(path), 1 << 20) as source:
+            with open_file(path) as source:
                 records = read_archive(source, max_record_bytes)
                 sized = ((record, len(record.payload or b"") + _RECORD_OVERHEAD) for record in records)
                 while some := list(_up_to(sized, BATCH_BYTES)):
