@@ -18,7 +18,7 @@ from spokelake.llm.mixing import mix_sources
 from spokelake.llm.near_duplicates import drop_near_duplicates
 from spokelake.llm.packing import pack_documents
 from spokelake.llm.quality import drop_low_quality
-from spokelake.llm.queries import PACKING_END_ID, SOURCE_WEIGHTS, read_table, tokenizer_path
+from spokelake.llm.queries import PACKING_END_ID, SOURCE_WEIGHTS, read_documents, tokenizer_path
 from spokelake.llm.secret_scan import mask_secrets
 from spokelake.session import build_session, materialize, release
 
@@ -60,7 +60,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` in ``sf_dir``. A stage's table is freed once the next is written."""
-    docs, earlier = read_table(spark, sf_dir, "documents"), []
+    docs, earlier = read_documents(spark, sf_dir), []
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
         release(*earlier)
