@@ -79,3 +79,14 @@ def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The bytes of each ``values[offsets[i]:offsets[i + 1]]``, without copying them."""
     bounds = pa.array(offsets.astype(np.int64) * values.itemsize, pa.int32())
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds.buffers()[1], pa.py_buffer(values)])
+
+
+def local_roots(size: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """For each of ``size`` rows, the first row that the pairs ``i`` and ``j`` connect it to."""
+    roots = np.arange(size)
+    while (apart := roots[i] != roots[j]).any():
+        i, j = roots[i[apart]], roots[j[apart]]
+        np.minimum.at(roots, np.maximum(i, j), np.minimum(i, j))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots

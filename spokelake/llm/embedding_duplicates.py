@@ -13,14 +13,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokelake.llm.batches import Batches, Columns, map_groups, map_partitions
+from spokelake.llm.batches import Batches, Columns, local_roots, map_groups, map_partitions
 from spokelake.operators.components import smallest_linked
 from spokelake.operators.prefix_sums import with_total_before
 from spokelake.operators.skew import join_spread
-from spokelake.session import materialize
+from spokelake.session import materialize, release
 
 # Covers the rounding of the rotation, so that bounds only ever err towards keeping a pair.
 _SLACK = 1e-9
@@ -82,17 +82,6 @@ def _similar_pairs(
     return i[cosines >= threshold], j[cosines >= threshold]
 
 
-def _local_roots(size: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """For each of ``size`` rows, the first row that the pairs connect it to."""
-    roots = np.arange(size)
-    while (apart := roots[i] != roots[j]).any():
-        i, j = roots[i[apart]], roots[j[apart]]
-        np.minimum.at(roots, np.maximum(i, j), np.minimum(i, j))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-    return roots
-
-
 def _principal_axes(vectors: DataFrame) -> np.ndarray:
     """The principal directions, as columns and strongest first, of all unit vectors of the commonest width."""
     commonest = vectors.groupBy("width").count().orderBy(F.desc("count"), "width").first()
@@ -114,31 +103,42 @@ def _principal_axes(vectors: DataFrame) -> np.ndarray:
     return np.linalg.eigh(matrix).eigenvectors[:, ::-1].copy()
 
 
+def _along(direction: np.ndarray) -> Column:
+    """The coordinate of a row's unit vector in a direction."""
+
+    def product(one: Column, other: Column) -> Column:
+        terms = F.zip_with(one, other, lambda a, b: F.coalesce(a * b, F.lit(0.0)))
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    scaled = F.transform("vector", lambda value: value / F.col("largest"))
+    return product(scaled, F.lit(direction)) / F.sqrt(product(scaled, scaled))
+
+
 def _tiles(vectors: DataFrame, axes: np.ndarray, threshold: float, tile_rows: int) -> DataFrame:
     """Each vector once for every pair of blocks, ``low`` and ``high``, that its own ``block`` is part of.
 
     A label's vectors are cut into blocks along the first component. Linked unit vectors differ by at most
     sqrt(2 - 2 threshold) in any direction, so blocks that lie further apart than that are never brought together.
     """
-    unit = F.transform("vector", lambda value: value / F.col("largest"))
-    along = F.aggregate(
-        F.zip_with(unit, F.lit(axes[:, :1].ravel()), lambda value, part: F.zeroifnull(value * part)),
-        F.lit(0.0),
-        lambda total, term: total + term,
-    )
-    norm = F.sqrt(F.aggregate(unit, F.lit(0.0), lambda total, value: total + value * value))
-    ranked = vectors.select("node", "copies", "vector", *_GROUP, (along / norm).alias("along"))
-    ranked = with_total_before(ranked, "rank", F.lit(1), order=["along", "node"], by=_GROUP)
-    blocked = materialize(ranked.withColumn("block", F.expr(f"rank div {tile_rows}")), "blocks")
+    places = materialize(vectors.select("node", *_GROUP, _along(axes[:, :1].ravel()).alias("along")), "places")
+    ranked = with_total_before(places, "rank", F.lit(1), order=["along", "node"], by=_GROUP)
+    blocked = ranked.withColumn("block", F.expr(f"rank div {tile_rows}"))
 
     spans = blocked.groupBy(*_GROUP, "block").agg(F.min("along").alias("from"), F.max("along").alias("to"))
-    others = spans.toDF(*_GROUP, "other", "other_from", "other_to")
-    gap = F.greatest(F.col("other_from") - F.col("to"), F.col("from") - F.col("other_to"))
-    partners = spans.join(others, _GROUP).where(gap <= math.sqrt(2 - 2 * threshold + _SLACK))
-    return blocked.join(partners.select(*_GROUP, "block", "other"), [*_GROUP, "block"]).select(
-        *("node", "copies", "vector", *_GROUP, "block"),
-        F.least("block", "other").alias("low"),
-        F.greatest("block", "other").alias("high"),
+    reach, by_label = math.sqrt(2 - 2 * threshold + _SLACK), Window.partitionBy(*_GROUP)
+    # With each block stretched by the reach, its partners are the blocks that have begun when it ends, less those
+    # that have ended when it begins. The window holds two rows per block.
+    edges = spans.selectExpr(*_GROUP, "block", f"stack(2, `from`, false, `to` + {reach}D, true) AS (at, is_end)")
+    passed, is_end = by_label.orderBy("at", "is_end"), F.col("is_end")
+    bound = F.when(is_end, F.count_if(~is_end).over(passed) - 1).otherwise(F.count_if(is_end).over(passed))
+    partners = edges.withColumn("bound", bound).groupBy(*_GROUP, "block")
+    partners = partners.agg(F.min("bound").alias("first"), F.max("bound").alias("last"))
+    return (
+        blocked.join(partners, [*_GROUP, "block"])
+        .join(vectors.select("node", "copies", "vector"), "node")
+        .withColumn("other", F.explode(F.sequence("first", "last")))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select("node", "copies", "vector", *_GROUP, "block", "low", "high")
     )
 
 
@@ -147,16 +147,16 @@ def _compare(tiles: DataFrame, axes: np.ndarray, threshold: float) -> DataFrame:
     shared_axes = tiles.sparkSession.sparkContext.broadcast(axes)
 
     def compare(tile: pa.Table) -> Columns:
+        tile = tile.sort_by("node")
         nodes, copies, block, low, high = (tile[name].to_numpy() for name in ("node", "copies", "block", "low", "high"))
-        vectors, left, right = _matrix(
-            tile["vector"].combine_chunks()
-        ), np.flatnonzero(block == low), np.flatnonzero(block == high)
+        vectors = _matrix(tile["vector"].combine_chunks())
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
         i, j = _similar_pairs(vectors[left], vectors[right], shared_axes.value, threshold)
         once = (i < j) | (low[0] != high[0])
         i, j = left[i[once]], right[j[once]]
         links = (np.bincount(i, copies[j], len(nodes)) + np.bincount(j, copies[i], len(nodes))).astype(np.int64)
         linked = np.flatnonzero(links)
-        return {"node": nodes[linked], "links": links[linked], "via": nodes[_local_roots(len(nodes), i, j)[linked]]}
+        return {"node": nodes[linked], "links": links[linked], "via": nodes[local_roots(len(nodes), i, j)[linked]]}
 
     return map_groups(tiles, [*_GROUP, "low", "high"], compare, "node bigint, links bigint, via bigint")
 
@@ -203,8 +203,7 @@ def embedding_components(embeddings: DataFrame, threshold: float, tile_rows: int
     placed = materialize(
         join_spread(placed, materialize(components, "components"), "root", "n", "digest"), "placed-vectors"
     )
-    linked = join_spread(usable, placed, "digest", "copies", spread_by="node").select(
-        "vec_id", "n_links", "component_id"
-    )
+    release(distinct, found)
     alone = unusable.selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
+    linked = join_spread(usable, placed, "digest", "copies", spread_by="node").select(alone.columns)
     return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

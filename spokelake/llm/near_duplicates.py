@@ -224,7 +224,6 @@ def _loners(texts: DataFrame, n_shingles: int, settings: OrderMinHash) -> DataFr
         return dict(zip(("node", "own"), np.unique(owners[owners != _NO_OWNER], return_counts=True)))
 
     parcels = map_batches(texts, send, "parcel bigint, entries binary")
-    own = map_groups(parcels, ["parcel"], count, "node bigint, own bigint").groupBy("node").agg(
-        F.sum("own").alias("own")
-    )
+    own = map_groups(parcels, ["parcel"], count, "node bigint, own bigint")
+    own = own.groupBy("node").agg(F.sum("own").alias("own"))
     return own.join(texts, "node").where(F.col("own") > (1 - settings.similarity) * F.col("n_shingles") + ROUNDING)

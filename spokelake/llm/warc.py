@@ -89,9 +89,8 @@ def write_warc(
         for number in count():
             if not (samples := list(_up_to(sized, min(_SAMPLE_BYTES, file_bytes)))):
                 return
-            name, room = f"pages-{TaskContext.get().partitionId():08d}-{number:05d}.warc.zst", file_bytes - sum(
-                map(len, samples)
-            )
+            name = f"pages-{TaskContext.get().partitionId():08d}-{number:05d}.warc.zst"
+            room = file_bytes - sum(map(len, samples))
             with create_file(f"{root}/{name}") as target:
                 compressor, written = start_archive(target, samples, dictionary_bytes), 0
                 for record in chain(samples, _up_to(sized, room) if room > 0 else ()):

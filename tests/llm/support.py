@@ -34,12 +34,10 @@ _SYLLABLES = "ka lo mi ren tus bel ora vin dal pe".split()
 def prose(seed: Hashable, n_words: int = 120, lang: str = "en") -> str:
     """Sentences of invented words, among which the language's function words stand with falling frequencies."""
     draw, common = Random(str(seed)), _FUNCTION_WORDS[lang]
+    frequencies = [1 / rank for rank in range(1, len(common) + 1)]
 
     def word(place: int) -> str:
-        is_common = draw.random() < 0.4
-        text = draw.choices(common, 1 / np.arange(1, len(common) + 1))[0] if is_common else "".join(
-            draw.choices(_SYLLABLES, k=3)
-        )
+        text = "".join(draw.choices(common, frequencies) if draw.random() < 0.4 else draw.choices(_SYLLABLES, k=3))
         return text.capitalize() if place % 12 == 0 else f"{text}." if place % 12 == 11 else text
 
     return " ".join(map(word, range(n_words)))
@@ -97,9 +95,7 @@ def smallest_connected(items: Iterable, is_linked: Callable[[object, object], bo
     groups: list[list] = []
     for item in items:
         touched = [group for group in groups if any(is_linked(item, other) for other in group)]
-        groups = [group for group in groups if group not in touched] + [
-            [item, *(x for group in touched for x in group)]
-        ]
+        groups = [group for group in groups if group not in touched] + [sum(touched, [item])]
     return {item: min(group) for group in groups for item in group}
 
 

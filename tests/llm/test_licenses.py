@@ -58,9 +58,8 @@ def test_the_model_is_sparse_and_its_probabilities_are_calibrated(model):
     right = sum(row.family == fresh[row.doc_id][1] for row in accepted)
     assert right > 0.95 * sum(family != UNKNOWN for _, family in fresh)
     assert right == pytest.approx(sum(row.probability for row in accepted), rel=0.02)
-    assert sum(fresh[row.doc_id][1] == UNKNOWN for row in accepted) < 0.04 * sum(
-        family == UNKNOWN for _, family in fresh
-    )
+    false_accepts = sum(fresh[row.doc_id][1] == UNKNOWN for row in accepted)
+    assert false_accepts < 0.04 * sum(family == UNKNOWN for _, family in fresh)
 
 
 def test_a_prediction_needs_a_template_to_count(model):

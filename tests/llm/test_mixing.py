@@ -10,12 +10,9 @@ from tests.llm.support import assert_runs_no_python, documents, many_partitions
 
 SIZES = {"Z": 900, "a": 10, "b": 40, "é": 300, "ｚ": 200, "😀": 100, None: 200}
 ROWS = [
-    (
-        1000 * place + n,
-        "word " * (n % 9),
-        "en",
-        source,
-    ) for place, source in enumerate(SIZES) for n in range(SIZES[source])
+    (1000 * place + n, "word " * (n % 9), "en", source)
+    for place, source in enumerate(SIZES)
+    for n in range(SIZES[source])
 ]
 
 

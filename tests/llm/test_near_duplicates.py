@@ -74,9 +74,8 @@ def test_spanning_links_connect_what_all_pairs_would(rows):
         return smallest_connected(range(len(rows)), lambda a, b: classes[a] == classes[b] or is_linked(a, b))
 
     assert len(links) < len(rows)
-    assert connected(lambda a, b: {(a, b), (b, a)} & links) == connected(
-        lambda a, b: are_similar(sequences[a], sequences[b])
-    )
+    by_all_pairs = connected(lambda a, b: are_similar(sequences[a], sequences[b]))
+    assert connected(lambda a, b: {(a, b), (b, a)} & links) == by_all_pairs
 
 
 def test_crowded_groups_lose_no_link(spark, monkeypatch):

@@ -108,7 +108,6 @@ def test_an_empty_table_gives_no_archives(spark, tmp_path):
 
 def test_the_round_trip_matches_its_statement(spark, sample_dir, tmp_path):
     pages = spark.read.parquet(f"{sample_dir}/pages.parquet")
-    pages.union(pages.selectExpr("page_id + 10000", "url", "if(page_id % 5 = 0, NULL, html)")).write.parquet(
-        f"{tmp_path}/pages.parquet"
-    )
+    copies = pages.selectExpr("page_id + 10000", "url", "if(page_id % 5 = 0, NULL, html)")
+    pages.union(copies).write.parquet(f"{tmp_path}/pages.parquet")
     assert_matches_its_sql(spark, warc_round_trip, str(tmp_path))
