@@ -170,9 +170,8 @@ def connected_groups(nodes: DataFrame, links: DataFrame, leader: Column) -> Data
     members = materialize(
         nodes.join(smallest_linked(links), "node", "left").select("node", group, leader.alias("precedence")), "members"
     )
-    return with_group_size(members, "group", F.min_by("node", "precedence").alias("leader")).select(
-        "node", "leader", "size"
-    )
+    first = F.min_by("node", "precedence").alias("leader")
+    return with_group_size(members, "group", first).select("node", "leader", "size")
 
 
 def with_group_size(members: DataFrame, group: str, *more: Column) -> DataFrame:

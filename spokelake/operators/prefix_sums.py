@@ -31,6 +31,5 @@ def with_total_before(
     totals = ranged.groupBy(*by, _RANGE).agg(F.sum(size).alias(_CARRIED))
     carried = totals.withColumn(_CARRIED, _sum_before(F.col(_CARRIED), by, [_RANGE])).dropna(subset=[_CARRIED])
     total = F.zeroifnull(F.col(_CARRIED)) + F.zeroifnull(_sum_before(size, [*by, _RANGE], order))
-    return join_groups(
-        ranged, F.broadcast(carried), [*by, _RANGE], "left"
-    ).withColumn(name, total).drop(_RANGE, _CARRIED)
+    joined = join_groups(ranged, F.broadcast(carried), [*by, _RANGE], "left")
+    return joined.withColumn(name, total).drop(_RANGE, _CARRIED)

@@ -41,8 +41,7 @@ def take_stock(lake: Lake, folder_of_stage: Mapping[str, str]) -> DataFrame:
         )
     )
     # The totals are the rows of the null folder, so they meet in one small window.
-    competes, totals = F.isnull("folder") & stage.isin(*NEEDED_WEATHER_FILES) & (
-        F.col("needed_files") > 0
-    ), Window.partitionBy("folder")
+    totals = Window.partitionBy("folder")
+    competes = F.isnull("folder") & stage.isin(*NEEDED_WEATHER_FILES) & (F.col("needed_files") > 0)
     weight = F.when(competes, F.col("needed_bytes"))
     return sizes.withColumn("lighter", F.when(F.count(weight).over(totals) == 2, weight == F.min(weight).over(totals)))

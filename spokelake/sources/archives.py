@@ -17,6 +17,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing
 from itertools import takewhile
 from typing import BinaryIO, NamedTuple
 
@@ -116,6 +117,10 @@ def _entries(file: dict, packing: Packing) -> Iterator[Entry]:
                 yield Entry(entry_no, entry.filename, archive.open(entry))
 
 
+def _csv_entries(file: dict, packing: Packing) -> Iterator[Entry]:
+    return (entry for entry in _entries(file, packing) if entry.holds_csv)
+
+
 def _skip_to_end(stream: BinaryIO) -> int:
     while stream.read(BLOCK_BYTES):
         pass
@@ -136,9 +141,7 @@ def _fault(file: dict, packing: Packing) -> str | None:
     """Why the file gives no text, or None if it does."""
     if error := _damage(file, packing):
         return error
-    return None if any(
-        entry.holds_csv for entry in _entries(file | {"only_entry": None}, packing)
-    ) else "no CSV entry in the archive"
+    return None if any(_csv_entries(file | {"only_entry": None}, packing)) else "no CSV entry in the archive"
 
 
 def _checked_entries(files: DataFrame, packing: Packing, tasks: int) -> DataFrame:
@@ -172,8 +175,8 @@ def text_blocks(files: DataFrame, layout: CsvFormat, block_bytes: int = BLOCK_BY
     def read(file: dict) -> Iterator[dict]:
         is_given = file.get("content", file.get("location")) is not None
         error = file["fault"] if "fault" in file else _fault(file, layout.packing) if is_given else None
-        for entry in _entries(file, layout.packing) if is_given and not error else ():
-            if entry.holds_csv:
+        if is_given and not error:
+            for entry in _csv_entries(file, layout.packing):
                 place, characters = {"entry_no": entry.entry_no, "member": entry.member}, 0
                 yield {"kind": "entry", **place}
                 for block in blocks(entry.stream, layout, block_bytes):
@@ -192,10 +195,10 @@ def lead_lines(files: DataFrame, layout_of: Callable[[dict], CsvFormat]) -> Data
 
     def read(file: dict) -> Iterator[dict]:
         layout = layout_of(file)
-        for entry in () if _damage(file, layout.packing) else _entries(file, layout.packing):
-            for block in takewhile(
-                lambda block: block["kind"] == "lead", blocks(entry.stream, layout) if entry.holds_csv else ()
-            ):
+        if _damage(file, layout.packing):
+            return
+        for entry in _csv_entries(file, layout.packing):
+            for block in takewhile(lambda block: block["kind"] == "lead", blocks(entry.stream, layout)):
                 if block["piece_no"] == 1:
                     beginning = block["text"][: layout.max_length]
                 yield {"member": entry.member, "beginning": beginning, **block}
@@ -236,7 +239,6 @@ def first_csv(file: dict, packing: Packing) -> dict | None:
 
 def repack_first_csv(file: dict, target: BinaryIO) -> None:
     """Write a zip's first CSV entry as gzip, without name or time, so that equal entries give equal bytes."""
-    for entry in _entries(file, "zip"):
-        if entry.holds_csv:
-            with gzip.GzipFile(filename="", mode="wb", compresslevel=3, fileobj=target, mtime=0) as packed:
-                return shutil.copyfileobj(entry.stream, packed, BLOCK_BYTES)
+    with closing(_csv_entries(file, "zip")) as entries:
+        with gzip.GzipFile(filename="", mode="wb", compresslevel=3, fileobj=target, mtime=0) as packed:
+            shutil.copyfileobj(next(entries).stream, packed, BLOCK_BYTES)

@@ -41,10 +41,8 @@ class _Text:
 
     @staticmethod
     def _decode(stream: BinaryIO, chunk_bytes: int) -> Iterator[str]:
-        held, last = "", ""
-        for number, decoded in enumerate(
-            codecs.iterdecode(iter(lambda: stream.read(chunk_bytes), b""), "utf-8", "replace")
-        ):
+        held, last, packets = "", "", iter(lambda: stream.read(chunk_bytes), b"")
+        for number, decoded in enumerate(codecs.iterdecode(packets, "utf-8", "replace")):
             text = (held + decoded if number else decoded.removeprefix("\ufeff")).replace("\r\n", "\n")
             held = "\r" if text.endswith("\r") else ""
             if text := text.removesuffix("\r"):

@@ -55,13 +55,12 @@ def read_records(
     """
     kind, record = F.col("kind"), F.col("record")
     carried = [*files.drop("content", "location").columns, "entry_no", "member", "piece_no", "pieces", "error"]
-    blocks = archives.text_blocks(files, layout, block_bytes, n_files).where(
-        F.lit(with_lead) | ~kind.isin("entry", "lead")
-    )
+    blocks = archives.text_blocks(files, layout, block_bytes, n_files)
     texts = F.when(kind == "lines", F.split("text", "\n")).otherwise(F.array("text"))
     is_record = kind.isin("lines", "record")
     records = (
-        blocks.repartition(task_count(files.sparkSession, n_files), "file_name", "entry_no", "stretch")
+        blocks.where(F.lit(with_lead) | ~kind.isin("entry", "lead"))
+        .repartition(task_count(files.sparkSession, n_files), "file_name", "entry_no", "stretch")
         .select(*carried, "kind", "line_no", F.posexplode(texts).alias("line_in_block", "record"))
         .where(~record.eqNullSafe(""))
         .withColumn("fields", F.when(is_record, _fields(record, len(layout.fields))))

@@ -94,9 +94,8 @@ def read_folders(
         yield from ({"path": folder} for folder in waiting)
 
     roots = [(stage, folders.qualified(spark, folder).rstrip("/"), "") for stage, folder in folder_of_stage.items()]
-    trees, listings, is_folder = local_rows(
-        spark, "stage string, root string, folder string", roots
-    ), [], F.isnull("size")
+    trees = local_rows(spark, "stage string, root string, folder string", roots)
+    listings, is_folder = [], F.isnull("size")
     while True:
         found = archives.map_files(trees, list_tree, "path string, size bigint, modified_at timestamp_ntz")
         found, seen = materialize_with(found, "listing", folders=F.count_if(is_folder))

@@ -74,9 +74,8 @@ def test_records_do_not_depend_on_where_the_blocks_end(spark, block_bytes):
 @given(text=st.text('aé,"\n', max_size=40), block_bytes=st.integers(1, 50), line_end=st.sampled_from(["\n", "\r\n"]))
 def test_blocks_cover_any_text_exactly_once(text, block_bytes, line_end):
     numbered, pieces = [], []
-    for block in blocks(
-        io.BytesIO(f"{text}\n".replace("\n", line_end).encode()), CsvFormat("gzip", 0, ("a",)), block_bytes
-    ):
+    stream = io.BytesIO(f"{text}\n".replace("\n", line_end).encode())
+    for block in blocks(stream, CsvFormat("gzip", 0, ("a",)), block_bytes):
         if block["kind"] == "piece":
             pieces.append(block["text"])
         else:

@@ -38,6 +38,9 @@ def test_a_failed_write_or_check_leaves_the_earlier_tables_live(spark, lake, tmp
         rows = [trip(ride_id, start_station_id=ride_id), trip(ride_id.lower(), ended_at=None)]
         JOBS[name](spark, write_tables(tmp_path / name / ride_id, trips_ny=rows), lake.root)
 
+    def write_only_facts(draft, rows, part="", write=Draft.write):
+        return write(draft, rows.where(F.lit(part == "fact_rides")), part)
+
     def write_no_stations(draft, rows, part="", write=Draft.write):
         if part == "dim_station":
             raise RuntimeError("no space left")
@@ -46,13 +49,7 @@ def test_a_failed_write_or_check_leaves_the_earlier_tables_live(spark, lake, tmp
     for name in ("gold_star_schema", "silver_trips_quarantine"):
         publish(name, "A")
         with monkeypatch.context() as losing_rows, pytest.raises(RuntimeError, match="is held 0 times|do not add up"):
-            losing_rows.setattr(
-                Draft,
-                "write",
-                lambda draft, rows, part="", write=Draft.write: write(
-                    draft, rows.where(F.lit(part == "fact_rides")), part
-                ),
-            )
+            losing_rows.setattr(Draft, "write", write_only_facts)
             publish(name, "B")
     monkeypatch.setattr(Draft, "write", write_no_stations)
     with pytest.raises(RuntimeError, match="no space"):
@@ -61,6 +58,7 @@ def test_a_failed_write_or_check_leaves_the_earlier_tables_live(spark, lake, tmp
     facts = "SELECT ride_id, station_id FROM gold_fact_rides JOIN gold_dim_station ON start_station_key = station_key"
     assert_same_rows(spark.sql(facts), [("A", "A")])
     assert ride_ids(spark.table("silver_trips_quarantine")) == ["a"]
+    assert spark.table("silver_trips_quarantine").columns == ["city", *trip(), "reason"]
 
 
 @pytest.mark.parametrize("name", ["compact_reloaded_files", "silver_trips", "gold_star_schema", "verify_bronze_report"])

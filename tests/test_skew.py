@@ -77,9 +77,8 @@ def test_running_totals_cross_tasks(spark, as_if_large, hot):
 
 def test_chains_and_hubs_are_connected_and_leave_one_table_behind(spark, monkeypatch):
     monkeypatch.setattr(components, "_STAR_LINKS", 100)
-    chain, hub = spark.range(60).selectExpr(
-        "id AS a", "id + 1 AS b"
-    ), spark.range(1000, 2000).selectExpr("2000 AS a", "id AS b")
+    chain = spark.range(60).selectExpr("id AS a", "id + 1 AS b")
+    hub = spark.range(1000, 2000).selectExpr("2000 AS a", "id AS b")
     before = folders.matching(spark, f"{shared_folder(spark)}/*")
     roots = components.smallest_linked(chain.union(hub))
     assert_same_rows(roots, [*((n, 0) for n in range(61)), *((n, 1000) for n in range(1000, 2001))])
