@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
@@ -17,9 +18,15 @@ from tokenizers import Tokenizer
 from spokelake.llm.batches import split_words
 
 ID_TYPE = np.dtype("<u4")
-_KNOWN_WORDS_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 160
+# The words that a worker remembers, which take some 120 MB.
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 600_000, 32
+
+# Latin and Cyrillic letters whose small form is one letter, and marks that often end a word.
+_LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-įĲ-žА-я", ".,;:!?)#$%&*"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
+_ALPHABET = re.findall(f"[{_LETTERS}]", "".join(map(chr, range(0x500))))
 _SPACING_PROBE = " One of the\ttwo ,  it 's 3 4\n\nnew\x0bYork\x0c\r\nend "
+_PLAIN_PROBES = [*(f"{letter}ab{letter}" for letter in _ALPHABET), *(f"The{mark}{_MARKS}" for mark in _MARKS)]
 
 
 class Tokens(NamedTuple):
@@ -29,6 +36,45 @@ class Tokens(NamedTuple):
     offsets: np.ndarray
 
 
+def _packed(ids: list[int]) -> bytes:
+    return pack(f"<{len(ids)}I", *ids)
+
+
+class _WordIds(dict[str, bytes]):
+    """The packed ids of words, each encoded when it is first asked for.
+
+    Most of a tokenizer's time goes into preparing text for its model. If ``spelling`` says what that does to each
+    letter, a plain word goes straight to the model, and shares its ids with its other cases and endings.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, spelling: dict[int, str] | None = None) -> None:
+        self._tokenizer, self._split, self._spelling = tokenizer, tokenizer.model.tokenize, spelling
+
+    def __missing__(self, word: str) -> bytes:
+        if not (plain := self._spelling and _PLAIN_WORD.fullmatch(word)):
+            ids = _packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
+        elif (stem := plain[1].lower()) != word:
+            ids = self[stem] + self[plain[2]]
+        else:
+            ids = _packed([token.id for token in self._split(word.translate(self._spelling))])
+        if len(word) <= _LONGEST_REMEMBERED:
+            self[word] = ids
+        return ids
+
+
+def _word_ids(tokenizer: Tokenizer) -> _WordIds | None:
+    """The fastest table of words that gives the tokenizer's own ids on the probes; None if spacing matters to it."""
+    careful = _WordIds(tokenizer)
+    if careful[_SPACING_PROBE] != b"".join(careful[word] for word in _SPACING_PROBE.split()):
+        return None
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    if not tokenizer.pre_tokenizer or any(_PLAIN_WORD.fullmatch(f"a{token}") for token in added):
+        return careful
+    prepare = tokenizer.pre_tokenizer.pre_tokenize_str
+    direct = _WordIds(tokenizer, {ord(letter): "".join(piece for piece, _ in prepare(letter)) for letter in _ALPHABET})
+    return direct if all(direct[word] == careful[word] for word in _PLAIN_PROBES) else careful
+
+
 class Encoder:
     """Gives the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``.
 
@@ -40,37 +86,25 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
-        self.by_word = self._encode([_SPACING_PROBE]) == [b"".join(self._encode(_SPACING_PROBE.split()))]
+        self._words = _word_ids(self._tokenizer)
+        self.by_word = self._words is not None
 
     def __call__(self, texts: pa.Array, end_id: int) -> Tokens:
         """The ids of each text, followed by ``end_id``. Null is the empty text."""
         if self.by_word:
             vocabulary, codes, offsets = split_words(texts)
-            pieces = self._recall(vocabulary)
+            if len(self._words) > _REMEMBERED_WORDS:
+                self._words.clear()
+            pieces = list(map(self._words.__getitem__, vocabulary))
         else:
-            pieces = self._encode(texts.fill_null("").to_pylist())
+            encodings = self._tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
+            pieces = [_packed(encoding.ids) for encoding in encodings]
             codes, offsets = np.arange(len(texts)), np.arange(len(texts) + 1)
         table = pa.array([*pieces, pack("<I", end_id)], pa.large_binary())
         _, bounds, content = table.take(np.insert(codes, offsets[1:], len(pieces))).buffers()
         ends = np.frombuffer(bounds, np.int64)[offsets + np.arange(len(offsets))] // ID_TYPE.itemsize
         return Tokens(np.frombuffer(content, ID_TYPE, ends[-1]), ends)
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
-
-    def _recall(self, words: list[str]) -> list[bytes]:
-        if self._known_bytes > _KNOWN_WORDS_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        encoded = self._encode(new)
-        known.update(zip(new, encoded))
-        self._known_bytes += len(new) * _BYTES_PER_ENTRY + sum(map(len, new)) + sum(map(len, encoded))
-        return [known[word] for word in words]
-
 
 @lru_cache(maxsize=1)
 def _worker_encoder(definition: str) -> Encoder:
