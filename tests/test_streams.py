@@ -50,7 +50,8 @@ def test_streams_start_afresh_when_a_table_is_recreated(spark, lake):
 
     def load_and_stream():
         load_feeds(lake, uploads)
-        return run_together(spark, lambda name: sorted(JOBS[name](spark, lake.root, lake.root).collect()), STREAMS)
+        results = run_together(spark, lambda name: JOBS[name](spark, lake.root, lake.root), STREAMS)
+        return [sorted(rows.drop("load_ts").collect()) for rows in results]
 
     first = load_and_stream()
     for feed in (TRIPS_JC, WEATHER_YEAR):
