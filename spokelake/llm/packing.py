@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokelake.llm.batches import Columns, as_binaries, map_batches
@@ -19,6 +19,7 @@ from spokelake.operators.prefix_sums import with_total_before
 from spokelake.session import materialize
 
 _KEY_BITS = 62
+_CURVE_ORDER = ["curve_key", "doc_id", "tie", "row"]
 # With this slope the logistic function is within 0.01 of the normal distribution function.
 _NORMAL_SLOPE = 1.702
 
@@ -60,7 +61,7 @@ def pack_documents(
     end_id: int,
     sequence_length: int = 2048,
     dimensions: int = 6,
-    repeats_apart: bool = False,
+    passes: int = 1,
     seed: int = 0,
 ) -> DataFrame:
     """Cut the ids of each ``text``, followed by ``end_id``, into pieces that fill sequences of ``sequence_length``.
@@ -71,11 +72,11 @@ def pack_documents(
 
     A null or empty text is ``end_id`` alone, and a long one runs over many sequences. Equal keys are ordered by
     id, null first, so many copies of a text still spread over many tasks. Every row is packed, repeats too, side
-    by side. With ``repeats_apart``, which is meant for the few epochs of a mix, the n-th row of each id goes into
-    an n-th pass along the curve instead. An empty table gives no pieces.
+    by side. With several ``passes``, the rows are dealt in turn to so many trips along the curve, which keeps up to
+    that many repeats of a document out of each other's sequences. An empty table gives no pieces.
     """
-    if sequence_length < 1 or not 2 <= dimensions <= _KEY_BITS // 2:
-        raise ValueError(f"Sequences need a positive length, and the curve 2 to {_KEY_BITS // 2} dimensions.")
+    if min(sequence_length, passes) < 1 or not 2 <= dimensions <= _KEY_BITS // 2:
+        raise ValueError(f"Length and passes must be positive, and the curve needs 2 to {_KEY_BITS // 2} dimensions.")
     encode, bits = task_encoder(docs.sparkSession, tokenizer_path, end_id), _KEY_BITS // dimensions
 
     def locate(batch: pa.RecordBatch) -> Columns:
@@ -91,9 +92,10 @@ def pack_documents(
     # Row numbers are only used once they are written, so a task that is run again cannot change them.
     numbered = located.withColumns({"row": F.monotonically_increasing_id(), "tie": F.xxhash64("ids")})
     tokenized = materialize(numbered, "tokens", compression="zstd")
-    lap = F.row_number().over(Window.partitionBy("doc_id").orderBy("tie")) if repeats_apart else F.lit(1)
-    queue = tokenized.drop("ids").withColumn("lap", lap)
-    queue = with_total_before(queue, "position", F.col("doc_tokens"), ["lap", "curve_key", "doc_id", "tie", "row"])
+    queue = tokenized.select(*_CURVE_ORDER, "doc_tokens", F.lit(0).alias("trip"))
+    if passes > 1:
+        queue = with_total_before(queue, "rank", F.lit(1), _CURVE_ORDER).withColumn("trip", F.col("rank") % passes)
+    queue = with_total_before(queue, "position", F.col("doc_tokens"), ["trip", *_CURVE_ORDER])
     return _cut(tokenized.join(as_decisions(queue.select("row", "position"), "positions"), "row"), sequence_length)
 
 

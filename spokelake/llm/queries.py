@@ -29,6 +29,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 SHARD_END_ID = 2
 PACKING_END_ID = 1
 SOURCE_WEIGHTS = (1, 2, 3)
+MAX_EPOCHS = 3
 N_SHARDS = 24
 MIN_COSINE = 0.93
 # The length prefix that a record takes in a shard.
@@ -84,7 +85,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words the training mix takes of each document."""
-    plan = plan_mix(read_documents(spark, data_dir), SOURCE_WEIGHTS)
+    plan = plan_mix(read_documents(spark, data_dir), SOURCE_WEIGHTS, max_epochs=MAX_EPOCHS)
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 

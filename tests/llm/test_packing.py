@@ -64,7 +64,7 @@ def test_neighbours_share_a_topic_and_repeats_can_be_kept_apart(spark):
     draw = Random(1)
     topics = [["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(60)] for _ in range(8)]
     rows = [(n, " ".join(draw.choices(topics[n % 8], k=150))) for n in range(400)]
-    pieces = in_order(pack_documents(documents(2 * rows), tokenizer_path(), END, repeats_apart=True))
+    pieces = in_order(pack_documents(documents(2 * rows), tokenizer_path(), END, passes=2))
     order = [piece.doc_id for piece in pieces if piece.start == 0]
     assert order[:400] == order[400:]
     # In a random order, one neighbour in eight would.
