@@ -18,7 +18,7 @@ from spokelake.llm.mixing import mix_sources
 from spokelake.llm.near_duplicates import drop_near_duplicates
 from spokelake.llm.packing import pack_documents
 from spokelake.llm.quality import drop_low_quality
-from spokelake.llm.queries import PACKING_END_ID, SOURCE_WEIGHTS, read_documents, tokenizer_path
+from spokelake.llm.queries import MAX_EPOCHS, PACKING_END_ID, SOURCE_WEIGHTS, read_documents, tokenizer_path
 from spokelake.llm.secret_scan import mask_secrets
 from spokelake.session import build_session, materialize, release
 
@@ -40,12 +40,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their weights: a document is left out, or appears up to three times."""
-    return mix_sources(docs, SOURCE_WEIGHTS)
+    return mix_sources(docs, SOURCE_WEIGHTS, max_epochs=MAX_EPOCHS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the documents' token ids into the pieces of full sequences, keeping the repeats of a document apart."""
-    pieces = pack_documents(docs, tokenizer_path(), PACKING_END_ID, repeats_apart=True)
+    pieces = pack_documents(docs, tokenizer_path(), PACKING_END_ID, passes=MAX_EPOCHS)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
