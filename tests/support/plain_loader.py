@@ -71,7 +71,7 @@ def physical_lines(data: bytes) -> list[str]:
     return re.split("\r?\n", data.decode("utf-8-sig", "replace"))
 
 
-def _records(text: str, line_no: int) -> Iterator[tuple[int, list[str] | None]]:
+def records(text: str, line_no: int) -> Iterator[tuple[int, list[str] | None]]:
     """The first line and the fields of each record; None in place of the fields if a quote stays open."""
     fields, state, first_line = [""], "new record", line_no
     for character in text + "\n":
@@ -103,7 +103,7 @@ def parse(file: dict, table: str) -> ParsedFile:
     texts = [(member, data) for member, data in unpacked(file) if holds_csv(member)]
     parsed = ParsedFile(has_csv=bool(texts))
     for member, data in texts:
-        for line_no, fields in _records("\n".join(physical_lines(data)[skipped:]), skipped + 1):
+        for line_no, fields in records("\n".join(physical_lines(data)[skipped:]), skipped + 1):
             if fields is None:
                 parsed.rejected.append((member, line_no, "unclosed_quote", None))
             elif too_long := [number for number, text in enumerate(fields[:width], start=1) if len(text) > 256]:

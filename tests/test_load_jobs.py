@@ -1,11 +1,13 @@
 """The jobs that open staged files, against a loader that works one character at a time."""
 
 import hashlib
+import re
 from datetime import datetime
 
 import pytest
 
 from spokelake.jobs import JOBS
+from spokelake.schemas import RIDE_FIELDS
 from tests.support import plain_loader as plain
 from tests.support.compare import assert_same_rows
 from tests.support.tables import table_rows
@@ -143,3 +145,25 @@ def test_landing_reports_on_every_folder_and_month(spark, data_dir, uploads):
 
     expected = [(folder, month, *outcome(folder, month)) for folder in dict(files.keys()) for month in months]
     assert_same_rows(JOBS["land_jc_months"](spark, data_dir), expected)
+
+
+def test_layout_check_counts_every_entrys_fields(spark, data_dir, uploads):
+    def layout(data, skipped, expected):
+        lines, width = plain.physical_lines(data), len(expected)
+        named = [re.sub('[\ufeff" ]', "", line).lower().split(",") for line in lines[:skipped]]
+        line_no, names = next(((n, own) for n, own in enumerate(named, 1) if {*own} & {*expected}), (None, []))
+        verdict = "match" if names[:width] == expected else "moved" if {*names} >= {*expected} else "different"
+        records = (fields for _, fields in plain.records("\n".join(lines[skipped:]), 1) if fields)
+        widths = [len(fields) for fields in records if max(map(len, fields[:width])) <= 256]
+        counts = len(widths), sum(n < width for n in widths), sum(n > width for n in widths)
+        return line_no, verdict if line_no else "no_header", *counts
+
+    weather = "id date element data_value m_flag q_flag s_flag obs_time".split()
+    expected = [
+        (table, path, member, *layout(data, plain.RULES[table].skipped_lines, names))
+        for table, names in zip(plain.REFRESHED_TABLES, (list(RIDE_FIELDS), list(RIDE_FIELDS), weather))
+        for path, file in plain.feed_uploads(uploads, table).items()
+        for member, data in plain.unpacked(file)
+        if plain.holds_csv(member)
+    ]
+    assert_same_rows(JOBS["file_layout_check"](spark, data_dir), expected)

@@ -2,12 +2,29 @@
 
 from datetime import date, datetime
 
-from spokelake.plans.whole_lake import refresh_lake_to_gold
+from spokelake.plans.whole_lake import RUN_TIMES, refresh_lake_to_gold
+from spokelake.sources.feeds import FEEDS
+from tests.support import plain_loader as plain
 from tests.support.compare import assert_same_rows
-from tests.support.tables import jc_upload, ny_upload, upload, weather_upload, write_tables, zip_of
+from tests.support.tables import (
+    gzip_of,
+    jc_upload,
+    ny_upload,
+    select,
+    table_rows,
+    upload,
+    weather_upload,
+    write_tables,
+    zip_of,
+)
 
 RUNS = datetime(2024, 6, 2, 3), datetime(2024, 8, 4, 3)
 BETWEEN = datetime(2024, 7, 1)
+DAILY_RIDES = """
+SELECT city, day, rides, tmax / 10, prcp / 10
+FROM (SELECT city, start_time::DATE AS day, count(*) AS rides FROM rides GROUP BY ALL)
+LEFT JOIN city_weather USING (city, day)
+"""
 
 
 def ride(ride_id, day, end="08:10"):
@@ -47,3 +64,38 @@ def test_replaced_files_reach_the_gold_table(spark, lake, tmp_path):
     steps = ["LAND_TRIPS_JC", "LOAD_TRIPS_NY", "LOAD_TRIPS_JC", "LOAD_WEATHER_YEAR"]
     steps += ["SILVER_TRIPS", "SILVER_WEATHER_DAILY", "GOLD_DAILY_RIDES"]
     assert [row.task_name for row in lake.read("load_log").orderBy("run_ts").collect()] == 2 * steps
+
+
+def plainly_landed(uploads, run_time):
+    archives = {
+        path.rpartition("/")[::2]: file for path, file in plain.current_uploads(uploads, "trips", run_time).items()
+    }
+    months = [f"{year}{month:02}" for year in (2024, 2025, 2026) for month in range(1, 13)]
+    for folder in dict(archives.keys()):
+        for month in months[: months.index(f"{run_time:%Y%m}") + 1]:
+            names = (f"JC-{month}-bikeshare-tripdata{ending}" for ending in (".csv.zip", ".zip"))
+            file = next((archives[folder, name] for name in names if (folder, name) in archives), None)
+            for member, data in [
+                entry for entry in (plain.unpacked(file) if file else ()) if plain.holds_csv(entry[0])
+            ][:1]:
+                yield upload("landing", f"{folder}/{plain.name_of(member)}.gz", gzip_of(data), run_time)
+
+
+def test_the_sample_uploads_give_what_a_plain_replay_gives(spark, sample_dir, tmp_path):
+    uploads = [file for file in table_rows(sample_dir, "stage_files") if file["stage"] != "landing"]
+    tried, held, expected = {}, {feed.table: {} for feed in FEEDS}, []
+    for run_no, run_time in enumerate(RUN_TIMES, start=1):
+        uploads, new_rows = [*uploads, *plainly_landed(uploads, run_time)], 0
+        for feed in FEEDS:
+            is_due = feed.table != "weather_year" or new_rows
+            for path, file in plain.feed_uploads(uploads if is_due else [], feed.table, run_time).items():
+                if tried.get(path) != file["content"]:
+                    lineage = {"source_file": plain.name_of(path), "load_ts": run_time}
+                    records = plain.parse(file, feed.table).accepted
+                    held[feed.table][path] = [dict(zip(feed.format.fields, record)) | lineage for record in records]
+                    tried[path], new_rows = file["content"], new_rows + len(records)
+        bronze = write_tables(
+            tmp_path / str(run_no), **{table: sum(files.values(), []) for table, files in held.items()}
+        )
+        expected += [(run_no, *row) for row in select(bronze, DAILY_RIDES)]
+    assert_same_rows(refresh_lake_to_gold(spark, sample_dir), expected)
