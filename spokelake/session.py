@@ -9,6 +9,7 @@ import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from pathlib import Path
 from typing import TypeVar
 from weakref import WeakKeyDictionary, WeakSet
@@ -36,6 +37,7 @@ SETTINGS = {
 }
 
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_here: ContextVar[list[DataFrame]] = ContextVar("made_here")
 _has_package: WeakSet[SparkContext] = WeakSet()
 _shipping = threading.Lock()
 
@@ -76,6 +78,7 @@ def materialize(rows: DataFrame, label: str, compression: str | None = None) ->
     rows.write.parquet(f"{folder}/rows", compression=compression)
     written = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
     _folder_of[written] = folder
+    _made_here.get([]).append(written)
     return written
 
 
@@ -92,6 +95,18 @@ def release(*tables: DataFrame) -> None:
         folders.remove_temporary(table.sparkSession, _folder_of.pop(table))
 
 
+def materialize_result(compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``materialize`` the result of ``compute``, and free every table that was materialized on the way to it."""
+    outer = _made_here.set(steps := [])
+    try:
+        rows = compute()
+    finally:
+        _made_here.reset(outer)
+    result = materialize(rows, label)
+    release(*(table for table in steps if table in _folder_of))
+    return result
+
+
 def task_count(spark: SparkSession, items: int = 0) -> int:
     """Tasks for rows that each mean much work, such as files: one per item, between the cores and a shuffle's tasks."""
     return max(spark.sparkContext.defaultParallelism, min(items, int(spark.conf.get("spark.sql.shuffle.partitions"))))

@@ -12,7 +12,7 @@ from spokelake.jobs import JOBS
 from spokelake.operators.frames import local_rows
 from spokelake.plans.gold.star import build_star_schema, key_faults
 from spokelake.plans.verify.health import record_health
-from spokelake.session import materialize, release, shared_folder
+from spokelake.session import materialize, materialize_result, release, shared_folder
 from spokelake.sources import folders
 from spokelake.sources.batches import KeyedTable
 from spokelake.sources.lake import Draft
@@ -87,6 +87,15 @@ def test_only_this_runs_own_scratch_space_can_be_removed(spark, tmp_path):
     assert tmp_path.exists()
 
 
+def test_a_result_outlives_the_tables_that_led_to_it(spark):
+    def scratch():
+        return set(folders.matching(spark, f"{shared_folder(spark)}/*"))
+
+    earlier, before = materialize(spark.range(3), "earlier"), scratch()
+    result = materialize_result(lambda: materialize(materialize(earlier, "one"), "two"), "result")
+    assert len(scratch() ^ before) == 1 and result.count() == earlier.count() == 3
+
+
 def test_upserts_add_up_across_repeats_and_rewrites(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
