@@ -1,4 +1,4 @@
-"""Unwrapping nested encodings. Every decoded layer knows where each of its characters lies in the original text.
+"""Taking one layer of encoding off parts of a text, so that each decoded character can be traced back.
 
 Bytes are held as Latin-1 text, one character each, so the same patterns apply to every layer.
 """
@@ -14,8 +14,9 @@ import unicodedata
 import zlib
 from collections.abc import Callable, Iterator
 from contextlib import suppress
+from dataclasses import dataclass
+from functools import cached_property
 from html.entities import html5
-from typing import NamedTuple
 
 import numpy as np
 import zstandard
@@ -52,38 +53,27 @@ _DECOMPRESSION_ERRORS = (zlib.error, zstandard.ZstdError, lzma.LZMAError, OSErro
 _FED_AT_ONCE = 256
 
 
-class Layer(NamedTuple):
-    """Text behind ``encodings``, outermost first. Its character ``i`` stands for ``spans[i]`` of the original."""
+@dataclass(frozen=True)
+class Piece:
+    """What a text from ``start`` to ``end`` decodes to.
 
-    text: str
-    spans: np.ndarray | None = None
-    encodings: tuple[str, ...] = ()
-
-    def origin(self, start: int, end: int) -> tuple[int, int]:
-        """The part of the original text that this layer's characters from ``start`` up to ``end`` were decoded from."""
-        return (start, end) if self.spans is None else (int(self.spans[start, 0]), int(self.spans[end - 1, 1]))
-
-    def unwrap(self, piece: Piece, lead: int) -> Layer:
-        """The decoded ``piece`` as a layer, after the ``lead`` characters that stand before it in this one."""
-        spans = np.concatenate([_each_character(piece.start - lead, piece.start), piece.start + piece.spans()])
-        if self.spans is not None:
-            spans = np.column_stack([self.spans[spans[:, 0], 0], self.spans[spans[:, 1] - 1, 1]])
-        text = self.text[piece.start - lead : piece.start] + piece.text
-        return Layer(text, spans.astype(np.int32), (*self.encodings, piece.encoding))
-
-
-class Piece(NamedTuple):
-    """What a text from ``start`` to ``end`` decodes to. ``spans`` works out each character's source there."""
+    ``trace`` gives, for each decoded character, the span within that part which it stands for. It is costly, and is
+    only called once something has been found.
+    """
 
     encoding: str
     start: int
     end: int
     text: str
-    spans: Callable[[], np.ndarray]
+    trace: Callable[[], np.ndarray]
 
+    @cached_property
+    def _sources(self) -> np.ndarray:
+        return self.trace()
 
-def _each_character(start: int, end: int) -> np.ndarray:
-    return np.arange(start, end, dtype=np.int32)[:, None] + np.array([0, 1], np.int32)
+    def origin(self, start: int, end: int) -> tuple[int, int]:
+        """The span of the encoded text that the decoded characters from ``start`` up to ``end`` come from."""
+        return self.start + int(self._sources[start, 0]), self.start + int(self._sources[end - 1, 1])
 
 
 def _meaning(escape: re.Match) -> str:
@@ -102,29 +92,29 @@ def _unescaped(line: re.Match) -> Piece:
     """The line with all its escapes undone at once, so that their order does not multiply the layers."""
     text = line[0]
 
-    def spans() -> np.ndarray:
-        sources, is_left = _each_character(0, len(text)), np.ones(len(text), bool)
+    def trace() -> np.ndarray:
+        sources, is_left = np.arange(len(text))[:, None] + [0, 1], np.ones(len(text), bool)
         for escape in _ESCAPE.finditer(text):
             sources[escape.start(), 1] = escape.end()
             is_left[escape.start() + len(_meaning(escape)) : escape.end()] = False
         return sources[is_left]
 
     kinds = sorted({escape.lastgroup for escape in _ESCAPE.finditer(text)})
-    return Piece("+".join(kinds), *line.span(), _ESCAPE.sub(_meaning, text), spans)
+    return Piece("+".join(kinds), *line.span(), _ESCAPE.sub(_meaning, text), trace)
 
 
 def _from_base64(run: re.Match, skipped: int) -> Piece:
     digits = run[0].translate(_URL_SAFE)[skipped:]
     content = binascii.a2b_base64((digits[:-1] if len(digits) % 4 == 1 else digits) + "==")
 
-    def spans() -> np.ndarray:
+    def trace() -> np.ndarray:
         places = np.flatnonzero(~np.isin(np.frombuffer(run[0].encode(), np.uint8), list(b"\r\n=")))[skipped:]
         first_bits = np.arange(len(content)) * 8
         sources = np.column_stack([places[first_bits // 6], places[(first_bits + 7) // 6] + 1])
         sources[-1, 1] = len(run[0].rstrip())
         return sources
 
-    return Piece("base64", *run.span(), content.decode("latin-1"), spans)
+    return Piece("base64", *run.span(), content.decode("latin-1"), trace)
 
 
 def _decompressed(magic: re.Match, most_bytes: int) -> Piece:
@@ -140,8 +130,8 @@ def _decompressed(magic: re.Match, most_bytes: int) -> Piece:
             end += len(data) - len(decompressor.unused_data)
     # Data that was not followed to its end may go on to that of the text.
     end = end if decompressor.eof else len(text)
-    whole = np.array([0, end - start], np.int32)
-    return Piece(encoding, start, end, content.decode("latin-1"), lambda: np.tile(whole, (len(content), 1)))
+    whole = np.broadcast_to([0, end - start], (len(content), 2))
+    return Piece(encoding, start, end, content.decode("latin-1"), lambda: whole)
 
 
 def decoded_pieces(text: str, start: int, most_bytes: Callable[[], int]) -> Iterator[Piece]:
