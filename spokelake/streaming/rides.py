@@ -36,7 +36,7 @@ def stream_dedup_rides(spark: SparkSession, data_dir: str, lake_dir: str | None
         if earlier := [other for other in sink.batches() if other < number]:
             (months,) = batch.agg(F.concat_ws(",", F.collect_set(F.col("month").cast("string")))).first()
             unseen = join_groups(unseen, sink.read(earlier, f"month={{{months}}}"), batch.columns, "anti")
-        sink.write(number, unseen.hint("rebalance", "month"), partition_by=["month"])
+        sink.write(number, unseen, partition_by=["month"])
 
     drain(records, folder, append_first_occurrences)
     return sink.read().select("city", *RIDE_FIELDS)
