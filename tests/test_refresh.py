@@ -16,10 +16,10 @@ LONG_MESSAGE = "stage not reachable " * 100
 
 
 def fail_loads_of(table_name, monkeypatch):
-    def failing_load(table, uploads):
+    def failing_load(table, *given):
         if table.feed.table == table_name:
             raise OSError(LONG_MESSAGE)
-        return load(table, uploads)
+        return load(table, *given)
 
     monkeypatch.setattr(module, "load", failing_load)
 
