@@ -47,6 +47,16 @@ def _change(before: str, after: str) -> Column:
     return F.when(F.isnull(before), "inserted").when(F.col(before) != F.col(after), "updated").otherwise("unchanged")
 
 
+def _log_entries(changes: DataFrame, loads: DataFrame) -> DataFrame:
+    """Each load with its size, and what its rows add to the count of each kind of change."""
+
+    def tally(name: str) -> Column:
+        return (F.count_if(F.col("change") == name) - F.count_if(F.col("undone") == name)).alias(name)
+
+    both = changes.unionByName(loads, allowMissingColumns=True)
+    return both.groupBy(*_LOAD).agg(F.max("input_rows").alias("input_rows"), *map(tally, _CHANGES))
+
+
 class MergedRides:
     """The stored rides, and the log of their merges. A merge counts once it is in the log."""
 
@@ -78,15 +88,9 @@ class MergedRides:
         staged = BatchTable(spark, scratch_folder(spark, "changes"), changes.schema.toDDL())
         staged.write(0, changes, partition_by=["quarter"])
 
-        tallies = (F.count_if(F.col("change") == name) - F.count_if(F.col("undone") == name) for name in _CHANGES)
-        entries = staged.read().unionByName(due, allowMissingColumns=True).groupBy(*_LOAD)
-        entries = materialize(
-            entries.agg(F.max("input_rows"), *tallies).toDF(*StructType.fromDDL(_LOG).names), "tallies"
-        )
+        entries, columns = materialize(_log_entries(staged.read(), due), "tallies"), StructType.fromDDL(_STORED).names
         for number, quarter in enumerate(sorted(seen["quarters"]), start=first_number):
-            self.table.upsert(
-                number, staged.read(partitions=f"quarter={quarter}").select(StructType.fromDDL(_STORED).names)
-            )
+            self.table.upsert(number, staged.read(partitions=f"quarter={quarter}").select(columns))
             self.log.write(number, entries.where(_quarter("load_ts") == quarter))
 
     def _changes(self, rows: DataFrame, n_rows: int, number: int) -> DataFrame:
@@ -105,10 +109,9 @@ class MergedRides:
         again = _quarter("held.load_ts") == F.col("quarter")
         ride = Window.partitionBy(*RIDE_KEY).orderBy("load_ts")
         held_before = F.when(again, F.col("held.before")).otherwise(F.col("held.fingerprint"))
+        winners = arriving.join(stored, RIDE_KEY, "left").where(outranks)
         return (
-            with_computed(
-                arriving.join(stored, RIDE_KEY, "left").where(outranks), fingerprint=fingerprint(*schemas.RIDE_FIELDS)
-            )
+            with_computed(winners, fingerprint=fingerprint(*schemas.RIDE_FIELDS))
             .withColumn("before", F.coalesce(F.lag("fingerprint").over(ride), held_before))
             .withColumns(
                 {

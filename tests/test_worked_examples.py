@@ -199,14 +199,8 @@ EXPECTED = {
     "silver_trips": (
         "ride_id IN ('B', 'C')",
         [
-            ("NY", "B", "electric_bike", may_1(8, 5), may_1(8, 15), 600.0, "First St", "1", "Second St", "2") + (
-                40.7,
-                -74.0,
-                40.71,
-                -74.0,
-                "casual",
-                MAY_FILE,
-            )
+            ("NY", "B", "electric_bike", may_1(8, 5), may_1(8, 15), 600.0, "First St", "1", "Second St", "2")
+            + (40.7, -74.0, 40.71, -74.0, "casual", MAY_FILE)
         ],
     ),
     "silver_trips_quarantine": (
