@@ -23,13 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from spokelake.llm.batches import Columns, as_binaries, map_batches, map_groups
+from spokelake.llm.batches import Columns, as_binaries, local_roots, map_batches, map_groups
 from spokelake.llm.corpus import as_decisions, id_and_text
 from spokelake.llm.shingles import ROUNDING, hash_functions, labelled, order_minhash, shingle_sequences, spanning_links
 from spokelake.operators.components import smallest_linked
 from spokelake.operators.frames import join_groups
 from spokelake.operators.skew import join_spread
-from spokelake.session import materialize, materialize_with, release
+from spokelake.session import materialize, materialize_result, materialize_with
 
 # What a text counts for in a block besides its bytes, so that a block of short texts is bounded too.
 _ROW_BYTES = 1024
@@ -64,17 +64,7 @@ def near_duplicate_classes(docs: DataFrame, settings: OrderMinHash = OrderMinHas
     """
     texts = id_and_text(docs, F.xxhash64("text").alias("text_key"))
     rows = materialize(_sketches(texts, settings), "sketches")
-    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *_ROW_KEY, "node")).alias("first")
-    alike = (F.min(name).alias(name) for name in ("bytes", "n_shingles", "keys"))
-    nodes = rows.groupBy("digest").agg(first, F.count("*").alias("copies"), *alike)
-    nodes = materialize(nodes.select("*", "first.*"), "distinct-texts")
-
-    roots = _roots(nodes, texts, settings)
-    classed = nodes.join(roots, "node", "left").where("root IS NOT NULL OR copies > 1")
-    classed = materialize(classed.selectExpr("digest", "first", "copies", "nvl(root, node) AS root"), "classed")
-    classes = classed.groupBy("root").agg(F.min("first").alias("keeper"), F.sum("copies").alias("class_size"))
-    classed = join_spread(classed, materialize(classes, "classes"), "root", "class_size", spread_by="digest")
-    classed = materialize(classed.select("digest", "copies", "keeper", "class_size"), "class-of-text")
+    classed = materialize_result(lambda: _classes(rows, texts, settings), "class-of-text")
     return join_spread(rows, classed, "digest", "copies", spread_by="node", how="left").select(
         "doc_id",
         F.coalesce("keeper.doc_id", "doc_id").alias("class_id"),
@@ -119,9 +109,23 @@ def _sketches(texts: DataFrame, settings: OrderMinHash) -> DataFrame:
     return map_batches(sized, sketch, schema).withColumn("node", F.monotonically_increasing_id())
 
 
+def _classes(rows: DataFrame, texts: DataFrame, settings: OrderMinHash) -> DataFrame:
+    """Each ``digest`` with a duplicate: its ``copies``, its class's ``keeper`` row, and the ``class_size``."""
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *_ROW_KEY, "node")).alias("first")
+    alike = (F.min(name).alias(name) for name in ("bytes", "n_shingles", "keys"))
+    nodes = rows.groupBy("digest").agg(first, F.count("*").alias("copies"), *alike)
+    nodes = materialize(nodes.select("*", "first.*"), "distinct-texts")
+
+    classed = nodes.join(_roots(nodes, texts, settings), "node", "left").where("root IS NOT NULL OR copies > 1")
+    classed = materialize(classed.selectExpr("digest", "first", "copies", "nvl(root, node) AS root"), "classed")
+    classes = classed.groupBy("root").agg(F.min("first").alias("keeper"), F.sum("copies").alias("class_size"))
+    classed = join_spread(classed, materialize(classes, "classes"), "root", "class_size", spread_by="digest")
+    return classed.select("digest", "copies", "keeper", "class_size")
+
+
 def _roots(nodes: DataFrame, texts: DataFrame, settings: OrderMinHash) -> DataFrame:
     """Each ``node`` that is similar to another, with a node that stands for its class as ``root``."""
-    members = _group_members(nodes)
+    members = materialize_result(lambda: _group_members(nodes), "groups")
     candidates = nodes.join(members, "node", "left_semi").select(*_ROW_KEY, "node", "n_shingles")
     texts = join_groups(texts, as_decisions(candidates, "candidates"), _ROW_KEY).select("node", "n_shingles", "text")
     texts = materialize(texts.dropDuplicates(["node"]), "candidate-texts")
@@ -140,7 +144,6 @@ def _roots(nodes: DataFrame, texts: DataFrame, settings: OrderMinHash) -> DataFr
         further, seen = materialize_with(_links_across_blocks(crowd, texts, settings), "links", links=F.count("*"))
         if seen["links"]:
             roots = smallest_linked(further.union(roots))
-    release(texts)
     return roots
 
 
@@ -153,20 +156,18 @@ def _group_members(nodes: DataFrame) -> DataFrame:
     entries = nodes.select("node", "doc_id", "bytes", F.explode("keys").alias("key"))
     first = F.min_by("node", F.zeroifnull("doc_id")).alias("group")
     buckets = materialize(entries.groupBy("key").agg(first, F.count("*").alias("n")).where("n > 1"), "buckets")
-    members = join_spread(entries, buckets, "key", "n", spread_by="node").select("group", "node", "bytes")
-    members = materialize(members.distinct(), "groups")
-    release(buckets)
-    return members
+    return join_spread(entries, buckets, "key", "n", spread_by="node").select("group", "node", "bytes").distinct()
 
 
 def _links(placed: DataFrame, settings: OrderMinHash) -> DataFrame:
-    """Links from ``a`` to ``b`` that connect the ``root`` nodes of the similar texts in each ``unit`` of a group."""
+    """Links from each ``root`` in a ``unit`` of a group to the lowest that similar texts there connect it to."""
 
     def link(unit: pa.Table) -> Columns:
-        roots = unit["root"].to_numpy()
+        roots, classes = np.unique(unit["root"].to_numpy(), return_inverse=True)
         sequences = shingle_sequences(unit["text"].combine_chunks(), settings.shingle_words)
-        a, b = roots[np.array(list(spanning_links(sequences, roots, settings.similarity)), int).reshape(-1, 2).T]
-        return {"a": a, "b": b}
+        pairs = np.array(list(spanning_links(sequences, classes, settings.similarity)), int).reshape(-1, 2)
+        lowest = roots[local_roots(len(roots), *classes[pairs.T])]
+        return {"a": roots[lowest < roots], "b": lowest[lowest < roots]}
 
     return map_groups(placed.select("group", "unit", "root", "text"), ["group", "unit"], link, "a bigint, b bigint")
 

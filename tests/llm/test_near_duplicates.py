@@ -84,14 +84,18 @@ def test_crowded_groups_lose_no_link(spark, monkeypatch):
     # Pairs of near copies within a crowd that only shares a passage.
     twins = [f"{passage} {prose(n, 36)}" for n in range(40)]
     texts += [*twins, *(edited(text, 70, 78, 86, 96) for text in twins)]
-    across_blocks, found = near_duplicates._links_across_blocks, []
-    monkeypatch.setattr(
-        near_duplicates, "_links_across_blocks", lambda *given: found.append(1) or across_blocks(*given)
-    )
+    late_links = []
+
+    def counting_links(*given, across_blocks=near_duplicates._links_across_blocks):
+        links = across_blocks(*given)
+        late_links.extend(links.collect())
+        return links
+
+    monkeypatch.setattr(near_duplicates, "_links_across_blocks", counting_links)
     classes = near_duplicate_classes(documents(enumerate(texts)), OrderMinHash(keys=7, picks=1, block_bytes=12_000))
     expected = plain_classes(texts)
     sizes = Counter(expected.values())
-    assert found and 1 < len(sizes) < 80
+    assert late_links and 1 < len(sizes) < 80
     assert_same_rows(classes.drop("text_key"), [(n, root, sizes[root], n == root) for n, root in expected.items()])
 
 
