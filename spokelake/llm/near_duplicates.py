@@ -19,13 +19,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from spokelake.llm.batches import Columns, as_binaries, local_roots, map_batches, map_groups
 from spokelake.llm.corpus import as_decisions, id_and_text
-from spokelake.llm.shingles import ROUNDING, hash_functions, labelled, order_minhash, shingle_sequences, spanning_links
+from spokelake.llm.shingles import (
+    SEVERAL_OWNERS,
+    hash_functions,
+    labelled,
+    needed_matches,
+    order_minhash,
+    shingle_sequences,
+    sole_owners,
+    spanning_links,
+)
 from spokelake.operators.components import smallest_linked
 from spokelake.operators.frames import join_groups
 from spokelake.operators.skew import join_spread
@@ -33,7 +43,6 @@ from spokelake.session import materialize, materialize_result, materialize_with
 
 # What a text counts for in a block besides its bytes, so that a block of short texts is bounded too.
 _ROW_BYTES = 1024
-_NO_OWNER = -1
 _ROW_KEY = ["doc_id", "text_key"]
 
 
@@ -99,20 +108,19 @@ def _sketches(texts: DataFrame, settings: OrderMinHash) -> DataFrame:
         sequences = shingle_sequences(batch["text"], settings.shingle_words)
         keys = np.concatenate([order_minhash(sequence, functions, settings.picks) for sequence in sequences])
         return {name: batch[name] for name in (*_ROW_KEY, "bytes")} | {
-            "n_shingles": [len(sequence) for sequence in sequences],
             "digest": [xxh3_128_digest(sequence.tobytes()) for sequence in sequences],
             "keys": pa.ListArray.from_arrays(np.arange(0, len(keys) + 1, settings.keys), keys.view(np.int64)),
         }
 
     sized = texts.withColumn("bytes", F.octet_length("text").cast("bigint") + _ROW_BYTES)
-    schema = "doc_id bigint, text_key bigint, bytes bigint, n_shingles bigint, digest binary, keys array<bigint>"
+    schema = "doc_id bigint, text_key bigint, bytes bigint, digest binary, keys array<bigint>"
     return map_batches(sized, sketch, schema).withColumn("node", F.monotonically_increasing_id())
 
 
 def _classes(rows: DataFrame, texts: DataFrame, settings: OrderMinHash) -> DataFrame:
     """Each ``digest`` with a duplicate: its ``copies``, its class's ``keeper`` row, and the ``class_size``."""
     first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), *_ROW_KEY, "node")).alias("first")
-    alike = (F.min(name).alias(name) for name in ("bytes", "n_shingles", "keys"))
+    alike = (F.min(name).alias(name) for name in ("bytes", "keys"))
     nodes = rows.groupBy("digest").agg(first, F.count("*").alias("copies"), *alike)
     nodes = materialize(nodes.select("*", "first.*"), "distinct-texts")
 
@@ -126,8 +134,8 @@ def _classes(rows: DataFrame, texts: DataFrame, settings: OrderMinHash) -> DataF
 def _roots(nodes: DataFrame, texts: DataFrame, settings: OrderMinHash) -> DataFrame:
     """Each ``node`` that is similar to another, with a node that stands for its class as ``root``."""
     members = materialize_result(lambda: _group_members(nodes), "groups")
-    candidates = nodes.join(members, "node", "left_semi").select(*_ROW_KEY, "node", "n_shingles")
-    texts = join_groups(texts, as_decisions(candidates, "candidates"), _ROW_KEY).select("node", "n_shingles", "text")
+    candidates = nodes.join(members, "node", "left_semi").select(*_ROW_KEY, "node")
+    texts = join_groups(texts, as_decisions(candidates, "candidates"), _ROW_KEY).select("node", "text")
     texts = materialize(texts.dropDuplicates(["node"]), "candidate-texts")
 
     blocks = F.least(F.ceil(F.sum("bytes") / settings.block_bytes), F.ceil(F.count("*") / 2))
@@ -174,9 +182,10 @@ def _links(placed: DataFrame, settings: OrderMinHash) -> DataFrame:
 
 def _links_across_blocks(crowd: DataFrame, texts: DataFrame, settings: OrderMinHash) -> DataFrame:
     """The links between classes of a crowded group that never met in a block."""
-    crowd_texts = texts.join(crowd, "node", "left_semi")
-    crowd_texts, seen = materialize_with(crowd_texts, "crowd-texts", shingles=F.sum("n_shingles"))
-    crowd = materialize(crowd.join(_loners(crowd_texts, seen["shingles"], settings), "node", "left_anti"), "crowds")
+    crowd_texts = texts.join(crowd.drop("group").distinct(), "node")
+    crowd_texts, seen = materialize_with(crowd_texts, "crowd-texts", bytes=F.sum("bytes"))
+    linkable = _linkable(crowd_texts, math.ceil(seen["bytes"] / settings.block_bytes), settings)
+    crowd = materialize(crowd.join(linkable, "node"), "crowds")
 
     classes = crowd.groupBy("group", "root").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("n"))
     divided = classes.groupBy("group").agg(
@@ -191,40 +200,54 @@ def _links_across_blocks(crowd: DataFrame, texts: DataFrame, settings: OrderMinH
     partners = F.sequence(F.lit(0), other_blocks + F.when(in_main, 0).otherwise(main_blocks) - 1)
     placed = (
         join_spread(crowd, divided, "group", "n", spread_by="node")
-        .join(crowd_texts, "node")
+        .join(crowd_texts.select("node", "text"), "node")
         .withColumn("partner", F.explode(partners))
         .withColumn("unit", F.least(block, "partner") * (other_blocks + main_blocks) + F.greatest(block, "partner"))
     )
     return _links(placed, settings)
 
 
-def _loners(texts: DataFrame, n_shingles: int, settings: OrderMinHash) -> DataFrame:
-    """Each ``node`` with more shingles that no other of ``texts`` has than it may lose in an alignment.
+def _linkable(texts: DataFrame, n_blocks: int, settings: OrderMinHash) -> DataFrame:
+    """Each ``node`` of ``texts`` that has enough shingles in common with other classes to be similar to any of them.
 
-    This is what keeps a passage that many documents share from making the work quadratic: in linear time it sets
-    aside all of them that have enough text of their own. Shingles travel in parcels, by ranges of their hashes.
+    This is what keeps a passage that many documents share from making the work quadratic: in linear time it sets aside
+    all of them that have enough text of their own. Each block sends its distinct shingles out in parcels, by ranges
+    of their hashes, and gets back those that several classes have.
     """
-    entry = np.dtype([("shingle", np.uint64), ("owner", np.int64)])
-    n_parcels = np.uint64(math.ceil(n_shingles * entry.itemsize / settings.block_bytes))
-
-    def merged(entries: np.ndarray) -> np.ndarray:
-        _, first, counts = np.unique(entries["shingle"], return_index=True, return_counts=True)
-        entries = entries[first]
-        entries["owner"][counts > 1] = _NO_OWNER
-        return entries
-
-    def send(batch: pa.RecordBatch) -> Columns:
-        shingles = [labelled(sequence) for sequence in shingle_sequences(batch["text"], settings.shingle_words)]
-        owners = np.repeat(batch["node"].to_numpy(), [len(own) for own in shingles])
-        entries = merged(np.rec.fromarrays([np.concatenate(shingles), owners], dtype=entry))
-        parcels, starts = np.unique((entries["shingle"] >> 32) * n_parcels >> 32, return_index=True)
-        return {"parcel": parcels.astype(np.int64), "entries": as_binaries(entries, np.append(starts, len(entries)))}
-
-    def count(parcel: pa.Table) -> Columns:
-        owners = merged(np.frombuffer(b"".join(parcel["entries"].to_pylist()), entry))["owner"]
-        return dict(zip(("node", "own"), np.unique(owners[owners != _NO_OWNER], return_counts=True)))
-
-    parcels = map_batches(texts, send, "parcel bigint, entries binary")
-    own = map_groups(parcels, ["parcel"], count, "node bigint, own bigint")
-    own = own.groupBy("node").agg(F.sum("own").alias("own"))
-    return own.join(texts, "node").where(F.col("own") > (1 - settings.similarity) * F.col("n_shingles") + ROUNDING)
+
+    def shingles_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        sequences = shingle_sequences(block["text"].drop_null().combine_chunks(), settings.shingle_words)
+        return np.concatenate([labelled(own) for own in sequences]), np.array([len(own) for own in sequences])
+
+    def joined(parts: pa.ChunkedArray, dtype: type) -> np.ndarray:
+        return np.frombuffer(b"".join(parts.drop_null().to_pylist()), dtype)
+
+    def ask(block: pa.Table) -> Columns:
+        shingles, lengths = shingles_of(block)
+        shingles, owners = sole_owners(shingles, np.repeat(block["root"].to_numpy(), lengths))
+        parcels, starts = np.unique((shingles >> 32) * np.uint64(n_blocks) >> 32, return_index=True)
+        bounds = np.append(starts, len(shingles))
+        return {
+            "parcel": parcels.astype(np.int64),
+            "block": pa.repeat(block["block"][0], len(parcels)),
+            "shingles": as_binaries(shingles, bounds),
+            "owners": as_binaries(owners, bounds),
+        }
+
+    def answer(parcel: pa.Table) -> Columns:
+        asked = joined(parcel["shingles"], np.uint64)
+        shingles, owners = sole_owners(asked, joined(parcel["owners"], np.int64))
+        shared = np.flatnonzero(owners[np.searchsorted(shingles, asked)] == SEVERAL_OWNERS)
+        bounds = np.cumsum([0, *pc.binary_length(parcel["shingles"]).to_numpy()]) // asked.itemsize
+        return {"block": parcel["block"], "shared": as_binaries(asked[shared], np.searchsorted(shared, bounds))}
+
+    def decide(block: pa.Table) -> Columns:
+        shingles, lengths = shingles_of(block)
+        is_shared = np.isin(shingles, joined(block["shared"], np.uint64))
+        shared = np.add.reduceat(is_shared, np.cumsum(lengths) - lengths, dtype=np.int64)
+        return {"node": block["node"].drop_null().filter(shared >= needed_matches(lengths, settings.similarity))}
+
+    blocks = texts.select("node", "root", "text", F.pmod(F.xxhash64("node"), F.lit(n_blocks)).alias("block"))
+    parcels = map_groups(blocks, ["block"], ask, "parcel bigint, block bigint, shingles binary, owners binary")
+    answers = map_groups(parcels, ["parcel"], answer, "block bigint, shared binary")
+    return map_groups(blocks.unionByName(answers, allowMissingColumns=True), ["block"], decide, "node bigint")

@@ -17,7 +17,8 @@ _CHAIN, _LABEL = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _HALF = np.uint64(32)
 _HASHES_AT_ONCE = 1 << 20
 # Keeps a share that should be a whole number, such as a fifth of 10, from being rounded down.
-ROUNDING = 1e-9
+_ROUNDING = 1e-9
+SEVERAL_OWNERS = -1
 
 
 def _chained(so_far: np.ndarray, following: np.ndarray) -> np.ndarray:
@@ -70,6 +71,19 @@ def order_minhash(shingles: np.ndarray, functions: np.ndarray, picks: int) -> np
     return keys
 
 
+def needed_matches(lengths: np.ndarray, similarity: float) -> np.ndarray:
+    """How many of its shingles a sequence must share with another to be similar to it."""
+    return lengths - ((1 - similarity) * lengths + _ROUNDING).astype(np.int64)
+
+
+def sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct shingles in order, each with its owner if it has only one, and else with ``SEVERAL_OWNERS``."""
+    distinct, first, codes = np.unique(shingles, return_index=True, return_inverse=True)
+    sole = owners[first]
+    sole[codes[owners != sole[codes]]] = SEVERAL_OWNERS
+    return distinct, sole
+
+
 def spanning_links(sequences: list[np.ndarray], classes: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
     """Just enough similar pairs, as indexes, to connect all that comparing every pair would.
 
@@ -78,7 +92,7 @@ def spanning_links(sequences: list[np.ndarray], classes: np.ndarray, similarity:
     found nowhere else. Each class then takes in its neighbours. The largest goes last, when none is left to it.
     """
     lengths = np.array([len(sequence) for sequence in sequences])
-    needed = lengths - ((1 - similarity) * lengths + ROUNDING).astype(np.int64)
+    needed = needed_matches(lengths, similarity)
     codes, distinct = pd.factorize(np.concatenate([labelled(sequence) for sequence in sequences]))
     owners, own_codes = np.repeat(np.arange(len(lengths)), lengths), np.split(codes, np.cumsum(lengths[:-1]))
     is_shared = np.bincount(codes)[codes] > 1

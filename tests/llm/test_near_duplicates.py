@@ -99,6 +99,15 @@ def test_crowded_groups_lose_no_link(spark, monkeypatch):
     assert_same_rows(classes.drop("text_key"), [(n, root, sizes[root], n == root) for n, root in expected.items()])
 
 
+def test_texts_that_share_only_a_passage_with_other_classes_are_set_aside(spark):
+    texts = [f"{prose('passage', 60)} {prose(n // 2, 40)}" for n in range(200)]
+    # Each text has a twin. All but the first two are already known to be of one class with it.
+    crowd = documents(enumerate(texts)).selectExpr(
+        "doc_id AS node", "if(doc_id < 2, doc_id, doc_id | 1) AS root", "text"
+    )
+    assert_same_rows(near_duplicates._linkable(crowd, 7, OrderMinHash()), [(0,), (1,)])
+
+
 def test_odd_rows(spark):
     text, long, other = prose(1), prose(2, 60_000), prose(3)
     halves = prose(4), prose(5)
