@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 COMPLETE = "_SUCCESS"
 MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
+_temporary: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -41,13 +43,16 @@ def make_temporary(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     storage.mkdirs(location)
     storage.deleteOnExit(location)
+    _temporary.add(path)
 
 
 def remove_temporary(spark: SparkSession, path: str) -> None:
     """Remove a folder ahead of time. It must have been made by ``make_temporary`` in this application."""
-    storage, location = _locate(spark, path)
-    if not storage.cancelDeleteOnExit(location):
+    if path not in _temporary:
         raise ValueError(f"{path} is not a temporary folder of this application")
+    _temporary.remove(path)
+    storage, location = _locate(spark, path)
+    storage.cancelDeleteOnExit(location)
     storage.delete(location, True)
 
 

@@ -32,22 +32,31 @@ class ChangeFeed:
 
     def unread_rows(self) -> int:
         """How many rows have not been delivered yet. Only the footers of their files are read, and nothing moves."""
-        appended = self._rows_at(appended_files(self.spark, self.data_dir, self.table).pattern, TABLES[self.table])
-        unread = set(appended.inputFiles()) - committed_files(self.spark, self.folder)
-        # A filter on the path drops files from the listing before any is opened.
-        return appended.where(F.col("_metadata.file_path").isin(*map(_as_in_metadata, unread))).count() if unread else 0
+        if not (unread := self._unread_files()):
+            return 0
+        appended = self._appended()
+        if len(unread) < len(appended.inputFiles()):
+            # A filter on the path drops files from the listing before any is opened.
+            appended = appended.where(F.col("_metadata.file_path").isin(*map(_as_in_metadata, unread)))
+        return appended.count()
 
     def read(self, read_no: int) -> None:
         """Deliver the unread rows, if there are any, marked with ``read_no``."""
         unread = self.unread_rows()
         _log.info("%s has %d unread rows before read %d.", self.table, unread, read_no)
-        if unread:
+        if unread or self._unread_files():
             changes = stream_table(self.spark, self.data_dir, self.table)
             drain_into_files(changes.select(F.lit(read_no).alias("read_no"), "*"), self.folder)
 
     def delivered(self) -> DataFrame:
         return self._rows_at(f"{self.folder}/sink", f"read_no int, {TABLES[self.table]}")
 
+    def _appended(self) -> DataFrame:
+        return self._rows_at(appended_files(self.spark, self.data_dir, self.table).pattern, TABLES[self.table])
+
+    def _unread_files(self) -> set[str]:
+        return set(self._appended().inputFiles()) - committed_files(self.spark, self.folder)
+
     def _rows_at(self, pattern: str, schema: str) -> DataFrame:
         paths = folders.matching(self.spark, pattern)
         return self.spark.read.schema(schema).parquet(*paths) if paths else local_rows(self.spark, schema)
