@@ -61,18 +61,21 @@ def map_groups(rows: DataFrame, keys: list[str], work: Callable[[pa.Table], Colu
 class Words(NamedTuple):
     """The words of many texts: text ``i`` is ``vocabulary[code] for code in codes[offsets[i]:offsets[i + 1]]``."""
 
-    vocabulary: list[str]
+    vocabulary: pa.Array
     codes: np.ndarray
     offsets: np.ndarray
 
 
 def split_words(texts: pa.Array) -> Words:
-    """Split at ASCII white space, making a Python string only once per distinct word. A blank text is one word ''."""
+    """Split at ASCII white space, so that further work is needed only once per distinct word. A blank text is ''."""
     lists = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts.fill_null("")))
     words = lists.flatten().dictionary_encode()
-    return Words(
-        words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy(), lists.offsets.to_numpy()
-    )
+    return Words(words.dictionary, words.indices.to_numpy(), lists.offsets.to_numpy())
+
+
+def as_strings(texts: pa.Array) -> list[str]:
+    """Like ``to_pylist``, at a fraction of its cost."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
 
 
 def as_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:

@@ -10,6 +10,8 @@ import pandas as pd
 
 # Multiplying by an odd number permutes 32-bit values, which breaks ties in no particular order.
 _SCRAMBLE = 0x9E3779B1
+_INDEX = np.int32
+_CLOSED = 0
 
 
 @dataclass(frozen=True)
@@ -23,7 +25,7 @@ class Grammar:
 
     @cached_property
     def _length_of(self) -> np.ndarray:
-        return np.concatenate([np.ones(self.first_rule, np.int64), self.lengths])
+        return np.concatenate([np.ones(self.first_rule, _INDEX), self.lengths])
 
     @cached_property
     def _bounds(self) -> np.ndarray:
@@ -34,14 +36,17 @@ class Grammar:
         ids = np.empty(stop - start, "<u4")
         wanted = slice(np.searchsorted(self._bounds, start, "right") - 1, np.searchsorted(self._bounds, stop))
         symbols, places = self.sequence[wanted], self._bounds[wanted] - start
+        overhangs = (self._bounds[wanted.start], self._bounds[wanted.stop]) != (start, stop)
+        lefts, rights = self.rules.T
         while len(symbols):
-            inside = (places < len(ids)) & (places + self._length_of[symbols] > 0)
-            is_id = symbols < self.first_rule
-            done, nested = np.flatnonzero(inside & is_id), np.flatnonzero(inside & ~is_id)
+            if overhangs:
+                inside = (places < len(ids)) & (places + self._length_of[symbols] > 0)
+                symbols, places = symbols[inside], places[inside]
+            done, nested = np.flatnonzero(symbols < self.first_rule), np.flatnonzero(symbols >= self.first_rule)
             ids[places[done]] = symbols[done]
-            left, right = self.rules[symbols[nested] - self.first_rule].T
-            symbols = np.concatenate([left, right])
-            places = np.concatenate([places[nested], places[nested] + self._length_of[left]])
+            rules, places = symbols[nested] - self.first_rule, places[nested]
+            symbols = np.concatenate([lefts.take(rules), rights.take(rules)])
+            places = np.concatenate([places, places + self._length_of.take(symbols[: len(rules)])])
         return ids
 
 
@@ -54,27 +59,30 @@ def compress(ids: np.ndarray, ends: np.ndarray, min_count: int) -> Grammar:
     out of the work.
     """
     first_rule = int(ids.max(initial=0)) + 1
-    rules, length_of = [np.empty((0, 2), np.int64)], np.ones(first_rule, np.int64)
-    sequence = ids.astype(np.int64)
-    symbols, places = sequence.copy(), np.arange(len(ids))
+    rules, length_of = [np.empty((0, 2), _INDEX)], np.ones(first_rule, _INDEX)
+    sequence = ids.astype(_INDEX)
+    symbols, places = sequence.copy(), np.arange(len(ids), dtype=_INDEX)
     is_open = np.ones(len(ids), bool)
     is_open[ends - 1] = is_open[-1:] = False
-    while len(gaps := np.flatnonzero(is_open)):
-        codes, pairs = pd.factorize(symbols[gaps] << 32 | symbols[gaps + 1], size_hint=1 << 12)
-        counted = _without_overlaps(gaps, codes)
-        counts = np.bincount(codes[counted], minlength=len(pairs))
-        is_open[gaps] = (counts >= min_count)[codes]
-        ranks = np.zeros(len(symbols), np.int64)
-        ranks[gaps] = rank = (counts << 32 | np.arange(len(pairs)) * _SCRAMBLE & 0xFFFFFFFF)[codes] * counted
-        chosen = np.flatnonzero((rank > ranks[gaps - 1]) & (rank > ranks[gaps + 1]))
-        is_rule = np.bincount(codes[chosen], minlength=len(pairs)) >= min_count
-        chosen = chosen[is_rule[codes[chosen]]]
-
-        at = gaps[chosen]
-        sequence[places[at]] = symbols[at] = (np.cumsum(is_rule) + len(length_of) - 1)[codes[chosen]]
+    while is_open.any():
+        codes, pairs = _pairs(symbols, is_open)
+        overlapping = _overlapping(codes)
+        counts = np.bincount(codes)
+        np.subtract.at(counts, codes[overlapping], 1)
+        counts[_CLOSED] = 0
+        ranks = np.where(counts >= min_count, counts << 32 | np.arange(len(pairs)) * _SCRAMBLE & 0xFFFFFFFF, 0)[codes]
+        is_open = ranks > 0
+        ranks[overlapping] = 0
+        is_peak = ranks[:-1] > ranks[1:]
+        is_peak[1:] &= ranks[1:-1] > ranks[:-2]
+        at = np.flatnonzero(is_peak)
+        is_rule = np.bincount(codes[at], minlength=len(pairs)) >= min_count
+        at = at[is_rule[codes[at]]]
+
+        sequence[places[at]] = symbols[at] = (np.cumsum(is_rule, dtype=_INDEX) + len(length_of) - 1)[codes[at]]
         sequence[places[at + 1]] = -1
-        rules.append(np.column_stack(np.divmod(pairs[is_rule], 1 << 32)))
-        length_of = np.concatenate([length_of, length_of[rules[-1]].sum(axis=1)])
+        rules.append(pairs[is_rule])
+        length_of = np.concatenate([length_of, length_of[rules[-1]].sum(axis=1, dtype=_INDEX)])
 
         is_open[at] = is_open[at + 1]
         in_play = is_open | np.roll(is_open, 1)
@@ -84,11 +92,18 @@ def compress(ids: np.ndarray, ends: np.ndarray, min_count: int) -> Grammar:
     return Grammar(first_rule, np.concatenate(rules), length_of[first_rule:], sequence[sequence >= 0])
 
 
-def _without_overlaps(gaps: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """Which occurrences of pairs count: in a run of one symbol, only every other one."""
-    counted = np.ones(len(gaps), bool)
-    repeats = np.flatnonzero(codes[1:] == codes[:-1]) + 1
-    repeats = repeats[gaps[repeats] == gaps[repeats - 1] + 1]
+def _pairs(symbols: np.ndarray, is_open: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A code for the pair that each symbol begins, ``_CLOSED`` before a closed gap, and the pair of each code."""
+    # Two neighbouring 32-bit symbols, read in place as one 64-bit number.
+    neighbours = np.ndarray(len(symbols) - 1, np.int64, symbols, strides=symbols.strides)
+    keys = np.full(len(symbols) + 1, -1)
+    np.bitwise_or(neighbours, is_open[:-1].view(np.int8) - 1, out=keys[1:-1])
+    codes, distinct = pd.factorize(keys, size_hint=len(keys) // 8 + 1)
+    return codes[1:], distinct.view(_INDEX).reshape(-1, 2)
+
+
+def _overlapping(codes: np.ndarray) -> np.ndarray:
+    """Where pairs must not count: in a run of one symbol, at every other place."""
+    repeats = np.flatnonzero((codes[1:] == codes[:-1]) & (codes[1:] != _CLOSED)) + 1
     run_starts = np.maximum.accumulate(np.where(np.diff(repeats, prepend=-1) > 1, repeats, 0))
-    counted[repeats[(repeats - run_starts) % 2 == 0]] = False
-    return counted
+    return repeats[(repeats - run_starts) % 2 == 0]

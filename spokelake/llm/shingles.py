@@ -10,7 +10,7 @@ import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
 from spokelake.llm.alignment import within_edits
-from spokelake.llm.batches import split_words
+from spokelake.llm.batches import as_strings, split_words
 
 # Odd 64-bit multipliers with well mixed bits.
 _CHAIN, _LABEL = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
@@ -30,8 +30,8 @@ def _chained(so_far: np.ndarray, following: np.ndarray) -> np.ndarray:
 def shingle_sequences(texts: pa.Array, width: int) -> list[np.ndarray]:
     """For each text, a hash per run of ``width`` words in lower case. A shorter text is one shingle."""
     vocabulary, codes, offsets = split_words(texts)
-    words = np.fromiter((xxh3_64_intdigest(word.lower().encode()) for word in vocabulary), np.uint64)[codes]
-    runs = words
+    hashes = (xxh3_64_intdigest(word.lower().encode()) for word in as_strings(vocabulary))
+    runs = words = np.fromiter(hashes, np.uint64)[codes]
     for step in range(1, width):
         runs = _chained(runs[:-1], words[step:])
     return [

@@ -4,27 +4,29 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
+from operator import attrgetter
 from pathlib import Path
-from struct import pack
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from spokelake.llm.batches import split_words
+from spokelake.llm.batches import as_strings, split_words
 
 ID_TYPE = np.dtype("<u4")
-# The words that a worker remembers, which take some 120 MB.
-_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 600_000, 32
+# The memory that a worker spends on remembering words, and what one takes besides its letters and ids.
+_MEMORY_BYTES, _BYTES_PER_WORD = 96 << 20, 130
 
 # Latin and Cyrillic letters whose small form is one letter, and marks that often end a word.
 _LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-įĲ-žА-я", ".,;:!?)#$%&*"
-_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
-_ALPHABET = re.findall(f"[{_LETTERS}]", "".join(map(chr, range(0x500))))
+_PLAIN_WORD = f"[{_LETTERS}]+[{_MARKS}]*"
+_ALPHABET = re.sub(f"[^{_LETTERS}]", "", "".join(map(chr, range(0x500))))
 _SPACING_PROBE = " One of the\ttwo ,  it 's 3 4\n\nnew\x0bYork\x0c\r\nend "
 _PLAIN_PROBES = [*(f"{letter}ab{letter}" for letter in _ALPHABET), *(f"The{mark}{_MARKS}" for mark in _MARKS)]
 
@@ -36,43 +38,62 @@ class Tokens(NamedTuple):
     offsets: np.ndarray
 
 
-def _packed(ids: list[int]) -> bytes:
-    return pack(f"<{len(ids)}I", *ids)
+def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
+    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
 
-class _WordIds(dict[str, bytes]):
-    """The packed ids of words, each encoded when it is first asked for.
+class _WordTable:
+    """The packed ids of words. Each is encoded when it is first met, and is remembered while there is room.
 
     Most of a tokenizer's time goes into preparing text for its model. If ``spelling`` says what that does to each
-    letter, a plain word goes straight to the model, and shares its ids with its other cases and endings.
+    letter, a plain word shares its stem with its other cases and endings, and the stem goes straight to the model.
     """
 
     def __init__(self, tokenizer: Tokenizer, spelling: dict[int, str] | None = None) -> None:
-        self._tokenizer, self._split, self._spelling = tokenizer, tokenizer.model.tokenize, spelling
-
-    def __missing__(self, word: str) -> bytes:
-        if not (plain := self._spelling and _PLAIN_WORD.fullmatch(word)):
-            ids = _packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
-        elif (stem := plain[1].lower()) != word:
-            ids = self[stem] + self[plain[2]]
-        else:
-            ids = _packed([token.id for token in self._split(word.translate(self._spelling))])
-        if len(word) <= _LONGEST_REMEMBERED:
-            self[word] = ids
-        return ids
-
-
-def _word_ids(tokenizer: Tokenizer) -> _WordIds | None:
-    """The fastest table of words that gives the tokenizer's own ids on the probes; None if spacing matters to it."""
-    careful = _WordIds(tokenizer)
-    if careful[_SPACING_PROBE] != b"".join(careful[word] for word in _SPACING_PROBE.split()):
+        self._tokenizer, self._spelling = tokenizer, spelling
+        self._known: dict[str, bytes] = {}
+        self._known_bytes = 0
+
+    def ids_of(self, words: pa.Array) -> pa.Array:
+        if not self._spelling:
+            return self._look_up(words, self._encode_words)
+        is_plain = pc.match_substring_regex(words, f"^{_PLAIN_WORD}$")
+        stems = self._look_up(pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), ""), self._split_stems)
+        rests = self._look_up(pc.if_else(is_plain, pc.utf8_ltrim(words, _ALPHABET), words), self._encode_words)
+        return pc.binary_join_element_wise(stems, rests, b"")
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        return _encode(self._tokenizer, words)
+
+    def _split_stems(self, stems: list[str]) -> list[bytes]:
+        split, id_of = self._tokenizer.model.tokenize, attrgetter("id")
+        spelled = (stem if stem.isascii() else stem.translate(self._spelling) for stem in stems)
+        return [array("I", map(id_of, split(stem))).tobytes() for stem in spelled]
+
+    def _look_up(self, words: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        if self._known_bytes > _MEMORY_BYTES:
+            self._known, self._known_bytes = {}, 0
+        words = words.dictionary_encode()
+        found = pa.array(list(map(self._known.get, as_strings(words.dictionary))), pa.binary())
+        new = as_strings(words.dictionary.filter(found.is_null()))
+        encoded = encode(new)
+        self._known.update(zip(new, encoded))
+        self._known_bytes += len(new) * _BYTES_PER_WORD + sum(map(len, new)) + sum(map(len, encoded))
+        return pc.replace_with_mask(found, found.is_null(), pa.array(encoded, pa.binary())).take(words.indices)
+
+
+def _word_table(tokenizer: Tokenizer) -> _WordTable | None:
+    """The fastest table that gives the tokenizer's own ids on the probes; None if spacing matters to it."""
+    if _encode(tokenizer, [_SPACING_PROBE]) != [b"".join(_encode(tokenizer, _SPACING_PROBE.split()))]:
         return None
     added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-    if not tokenizer.pre_tokenizer or any(_PLAIN_WORD.fullmatch(f"a{token}") for token in added):
-        return careful
-    prepare = tokenizer.pre_tokenizer.pre_tokenize_str
-    direct = _WordIds(tokenizer, {ord(letter): "".join(piece for piece, _ in prepare(letter)) for letter in _ALPHABET})
-    return direct if all(direct[word] == careful[word] for word in _PLAIN_PROBES) else careful
+    if tokenizer.pre_tokenizer and not any(re.fullmatch(_PLAIN_WORD, f"a{token}") for token in added):
+        prepare = tokenizer.pre_tokenizer.pre_tokenize_str
+        table = _WordTable(tokenizer, {ord(letter): "".join(dict(prepare(letter))) for letter in _ALPHABET})
+        if table.ids_of(pa.array(_PLAIN_PROBES)).to_pylist() == _encode(tokenizer, _PLAIN_PROBES):
+            return table
+    return _WordTable(tokenizer)
 
 
 class Encoder:
@@ -86,24 +107,21 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = _word_ids(self._tokenizer)
+        self._words = _word_table(self._tokenizer)
         self.by_word = self._words is not None
 
     def __call__(self, texts: pa.Array, end_id: int) -> Tokens:
         """The ids of each text, followed by ``end_id``. Null is the empty text."""
         if self.by_word:
             vocabulary, codes, offsets = split_words(texts)
-            if len(self._words) > _REMEMBERED_WORDS:
-                self._words.clear()
-            pieces = list(map(self._words.__getitem__, vocabulary))
+            pieces = self._words.ids_of(vocabulary)
         else:
-            encodings = self._tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
-            pieces = [_packed(encoding.ids) for encoding in encodings]
+            pieces = pa.array(_encode(self._tokenizer, as_strings(texts.fill_null(""))), pa.binary())
             codes, offsets = np.arange(len(texts)), np.arange(len(texts) + 1)
-        table = pa.array([*pieces, pack("<I", end_id)], pa.large_binary())
+        table = pa.concat_arrays([pieces, pa.array([array("I", [end_id]).tobytes()])])
         _, bounds, content = table.take(np.insert(codes, offsets[1:], len(pieces))).buffers()
-        ends = np.frombuffer(bounds, np.int64)[offsets + np.arange(len(offsets))] // ID_TYPE.itemsize
-        return Tokens(np.frombuffer(content, ID_TYPE, ends[-1]), ends)
+        ends = np.frombuffer(bounds, np.int32)[offsets + np.arange(len(offsets))] // ID_TYPE.itemsize
+        return Tokens(np.frombuffer(content, np.uint32, ends[-1]).astype(ID_TYPE, copy=False), ends)
 
 
 @lru_cache(maxsize=1)
