@@ -11,6 +11,7 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,7 +60,13 @@ class Reference:
 
 
 def _terms() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), 0)
+    return F.array_remove(F.split(F.lower("text"), r"[^\p{L}\p{M}]+"), "")
+
+
+def _words() -> Column:
+    """The matches of ``WORD``. Splitting at one plain character needs no regular expression, and is much faster."""
+    spaced = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), "\t\n\v\f\r", F.col("text"))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _common_words(docs: DataFrame, rules: Rules) -> dict[str, list[str]]:
@@ -101,7 +108,7 @@ def _profiles(docs: DataFrame, vocabulary: Sequence[str], rules: Rules) -> DataF
     """Each document's base counts, its ``class_counts``, and the ``word_counts`` of the words in ``vocabulary``."""
     split = docs.withColumns(
         {
-            "words": F.regexp_extract_all("text", F.lit(WORD), 0),
+            "words": _words(),
             "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
             "terms": _terms(),
             "marks": F.regexp_replace("text", r"[\p{Ll}\x20\x09-\x0D]+", ""),
@@ -163,32 +170,38 @@ def _too_far(distance: str, limit: float, size: str, least: int, bins: int) -> C
     return F.coalesce((F.col(size) >= least) & beyond, F.lit(False))
 
 
-def _judge(profiles: DataFrame, references: Sequence[Reference], rules: Rules) -> DataFrame:
-    """Add the ``closest_lang`` by common words, both distances from it, and ``kept``."""
+def _word_match(reference: Column) -> Column:
+    """The ``word_distance`` of a profile from a reference, with that one's ``lang`` and ``class_shares``."""
     n_terms = F.col("n_terms")
 
-    def compared(reference: Column) -> Column:
-        counts = F.transform(reference["words"], lambda word: F.coalesce(F.col("word_counts")[word], F.lit(0.0)))
-        distance = jensen_shannon(F.array_append(counts, n_terms - _total(counts)), n_terms, reference["word_shares"])
-        return F.struct(
-            distance.alias("word_distance"), reference["lang"].alias("lang"), reference["class_shares"].alias("shares")
-        )
+    def distance(counts: Column) -> Column:
+        return jensen_shannon(F.array_append(counts, n_terms - _total(counts)), n_terms, reference["word_shares"])
+
+    counts = F.transform(reference["words"], lambda word: F.coalesce(F.col("word_counts")[word], F.lit(0.0)))
+    # Passing the counts through an array of one looks them up only once.
+    word_distance = F.transform(F.array(counts), distance)[0].alias("word_distance")
+    return F.struct(word_distance, *(reference[name].alias(name) for name in ("lang", "class_shares")))
+
+
+def _judge(profiles: DataFrame, references: Sequence[Reference], rules: Rules) -> DataFrame:
+    """Add the ``reference_lang`` that each profile is held against, both distances from it, and ``kept``."""
+
+    def has_odd_words(distance: str) -> Column:
+        return _too_far(distance, rules.max_word_distance, "n_terms", rules.min_terms, rules.common_words + 1)
 
     known = F.from_json(F.lit(json.dumps([asdict(reference) for reference in references])), _REFERENCES)
-    closest = with_computed(profiles, closest=F.array_min(F.transform(known, compared)))
+    own = F.filter(known, lambda reference: reference["lang"] == F.col("lang"))
+    fits_own = F.col("own").isNotNull() & ~has_odd_words("own.word_distance")
+    match = F.when(fits_own, F.col("own")).otherwise(F.array_min(F.transform(known, _word_match)))
+    char_distance = jensen_shannon(F.col("class_counts"), F.col("word_chars"), F.col("match.class_shares"))
     measured = with_computed(
-        closest,
-        closest_lang=F.when(n_terms > 0, F.col("closest.lang")),
-        word_distance=F.col("closest.word_distance"),
-        char_distance=F.when(
-            F.col("closest").isNotNull(), jensen_shannon(
-                F.col("class_counts"), F.col("word_chars"), F.col("closest.shares")
-            )
-        ),
+        with_computed(with_computed(profiles, own=F.get(F.transform(own, _word_match), 0)), match=match),
+        reference_lang=F.col("match.lang"),
+        word_distance=F.col("match.word_distance"),
+        char_distance=F.when(F.col("match").isNotNull(), char_distance),
     )
     odd_characters = _too_far("char_distance", rules.max_char_distance, "word_chars", rules.min_chars, _N_CLASSES)
-    odd_words = _too_far("word_distance", rules.max_word_distance, "n_terms", rules.min_terms, rules.common_words + 1)
-    return measured.withColumn("kept", ~(F.col("base_failed") | odd_characters | odd_words))
+    return measured.withColumn("kept", ~(F.col("base_failed") | odd_characters | has_odd_words("word_distance")))
 
 
 def _references(profiles: DataFrame, common: Mapping[str, list[str]]) -> list[Reference]:
@@ -214,8 +227,8 @@ def assess_quality(docs: DataFrame, rules: Rules = Rules(), references: Sequence
     """One row per row of ``docs``, which has ``doc_id``, ``text`` and ``lang``: its counts, distances and ``kept``.
 
     Unless ``references`` are given, they are learned twice: from all documents that pass the base rules, and then
-    from those that this first estimate keeps, so that junk does not shape them. A document is held against the
-    language whose common words it is closest to, so a null or wrong ``lang`` does it no harm.
+    from those that this first estimate keeps, so that junk does not shape them. A document whose words do not fit its
+    own language is held against the closest one instead, so a null or wrong ``lang`` does it no harm.
 
     A null or empty text has no words and fails the base rules. Texts of any length are measured whole. Repeated
     rows and null ids are judged like any other, and a tie between languages goes to the first by name. Without any
@@ -230,7 +243,7 @@ def assess_quality(docs: DataFrame, rules: Rules = Rules(), references: Sequence
         references = _references(_judge(profiles, rough, rules).where("kept"), common) or rough
     return _judge(profiles, references, rules).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"),
-        *("closest_lang", "char_distance", "word_distance", "text_key"),
+        *("reference_lang", "char_distance", "word_distance", "text_key"),
     )
 
 

@@ -50,7 +50,7 @@ def test_distances_from_given_references_and_the_length_guards(spark):
     ]
     docs = documents([(1, "The cat, the 7 #"), (2, "# $ %"), (3, " ".join(f"#{n}" for n in range(60)))])
     first, short, long = assess_quality(docs, Rules(min_words=0), references).orderBy("doc_id").collect()
-    assert first.closest_lang == "en"
+    assert first.reference_lang == "en"
     assert first.word_distance == pytest.approx(distance([2 / 3, 0, 1 / 3], [0.3, 0.2, 0.5]))
     assert first.char_distance == pytest.approx(distance([n / 12 for n in (1, 0, 1, 1, 8, 1)], classes))
     assert (short.char_distance, short.word_distance, short.kept) == (pytest.approx(1), None, True)
