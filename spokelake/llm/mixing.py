@@ -59,6 +59,26 @@ def _with_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFram
     return sources.withColumn("target", F.least(cap.cast("double"), weight * (level or 0.0)))
 
 
+def _cuts(queued: DataFrame) -> DataFrame:
+    """Where each source's sample ends, if its ``rest`` of words runs out in the middle of a document.
+
+    That document, which begins at ``split_at``, is taken or left as a whole, and the ``cut`` among the others moves
+    by its size to make up for it. It is taken if most of it fits, unless the others can only make up for the opposite.
+    """
+    before, size, rest = F.col("before"), F.col("size"), F.col("rest")
+    excess_if_taken = F.greatest(size - rest, F.lit(0))
+    lack_if_left = F.greatest(rest - (F.col("source_size") - size), F.lit(0))
+    mostly_fits = before + size / 2 < rest
+    is_taken = F.when(excess_if_taken == lack_if_left, mostly_fits).otherwise(excess_if_taken < lack_if_left)
+    return queued.where((before < rest) & (rest < before + size)).select(
+        "source_key",
+        "n_docs",
+        before.alias("split_at"),
+        is_taken.alias("split_is_taken"),
+        (rest + F.when(is_taken, -size).otherwise(size)).alias("cut"),
+    )
+
+
 def plan_mix(
     docs: DataFrame,
     weights: Weights,
@@ -73,7 +93,8 @@ def plan_mix(
     of their names, null last. The sources share ``share`` times all words by weight. None gives more than
     ``max_epochs`` times its size; the others make up for it. ``quality``, by default ``prose_share``, raises a
     document's chance in the last, partial epoch. Documents are taken whole, so a source misses its target by at
-    most half a document. The choice depends on the rows and ``seed`` alone.
+    most half a document; where the budget ends within a long one, its neighbours in the queue make up for it.
+    The choice depends on the rows and ``seed`` alone.
 
     One row per input row: ``doc_id``, ``source``, ``size`` in words, ``source_size``, ``target``, ``copies``,
     ``taken`` words and ``row_key``. Null is a source like any other. A null or empty text has size 0 and is taken
@@ -100,10 +121,15 @@ def plan_mix(
     targets = materialize(targets.select(source_key, "source_size", "target", "n_docs"), "targets")
     queued = with_total_before(sized, "before", F.col("size"), order=["lot", "doc_id", "row_key"], by=["source"])
     queued = join_spread(queued.select("*", source_key), targets, "source_key", "n_docs", spread_by="before")
-
     epochs = F.zeroifnull(F.floor(F.try_divide("target", "source_size")))
     rest = F.col("target") - epochs * F.col("source_size")
-    copies = (epochs + (F.col("before") + F.col("size") / 2 < rest).cast("int")).cast("int")
+    queued = materialize(queued.drop("lot").withColumn("rest", rest), "queue")
+    cuts = materialize(_cuts(queued), "cuts")
+    queued = join_spread(queued.drop("n_docs"), cuts, "source_key", "n_docs", spread_by="before", how="left")
+
+    is_split = (F.col("before") == F.col("split_at")) & (F.col("size") > 0)
+    fits = F.col("before") + F.col("size") / 2 < F.coalesce("cut", "rest")
+    copies = (epochs + F.when(is_split, F.col("split_is_taken")).otherwise(fits).cast("int")).cast("int")
     taken = (copies * F.col("size")).alias("taken")
     return queued.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"), taken, "row_key")
 

@@ -52,6 +52,14 @@ def test_chances_follow_the_quality_weights(spark):
     assert 1 - taken["4"] / 4000 == pytest.approx((1 - taken["1"] / 4000) ** 4, abs=0.05)
 
 
+@pytest.mark.parametrize("share", [0.2, 0.5, 1.9])
+def test_a_budget_that_ends_within_a_long_document_is_still_met(spark, share):
+    sizes = [400, *[4] * 150, 0, 0]
+    rows = [(1000 * s + n, "word " * size, "en", f"source {s}") for s in range(12) for n, size in enumerate(sizes)]
+    taken = plan_mix(documents(rows), (1,), share=share).groupBy("source").sum("taken").collect()
+    assert len(taken) == 12 and all(abs(words - share * sum(sizes)) <= 2 for _, words in taken)
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "en", "a"), (2, "", "en", "a"), (None, "x " * 100_000, "en", "a"), (3, "y", "en", None)]
     rows += [(3, "z", "en", None), (3, "z", "en", None), (4, None, "en", "no words"), (5, "left out", "en", "unnamed")]
