@@ -3,13 +3,15 @@
 Rotating the unit vectors changes no cosine, but puts most of their length into the leading dimensions. A tile adds
 those up first. What the others can still add is at most the product of their norms (Cauchy-Schwarz), so a pair is
 given up as soon as that cannot lift it to the threshold. No link is lost.
+
+A vector is shuffled once for each block that it must meet, so blocks are made large, and a task cuts them into tiles.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import combinations_with_replacement, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from spokelake.llm.batches import Batches, Columns, local_roots, map_groups, map
 from spokelake.operators.components import smallest_linked
 from spokelake.operators.prefix_sums import with_total_before
 from spokelake.operators.skew import join_spread
-from spokelake.session import materialize, release
+from spokelake.session import materialize, release, task_count
 
 # Covers the rounding of the rotation, so that bounds only ever err towards keeping a pair.
 _SLACK = 1e-9
@@ -29,6 +31,9 @@ _STAGES = 4
 _DENSE_SHARE = 0.02
 _PAIRS_AT_ONCE = 1 << 12
 _GROUP = ["label", "width"]
+# The most memory that a block may take, and what a row of it takes besides its vector.
+_BLOCK_BYTES, _ROW_BYTES = 16 << 20, 64
+_BLOCK_PAIRS_PER_TASK = 2
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -70,16 +75,33 @@ def reachable_pairs(left: np.ndarray, right: np.ndarray, least: float) -> tuple[
 
 
 def _similar_pairs(
-    left: np.ndarray, right: np.ndarray, axes: np.ndarray, threshold: float
+    vectors: np.ndarray, rotated: np.ndarray, left: np.ndarray, right: np.ndarray, threshold: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of all pairs with a cosine of at least ``threshold``. Close calls are settled without the rotation."""
-    rotated = (_unit(side) @ axes if side.shape[1] == len(axes) else _unit(side) for side in (left, right))
-    i, j, cosines = reachable_pairs(*rotated, threshold - _SLACK)
+    """Each pair of the rows ``left`` and ``right`` that reaches ``threshold``. Close calls are settled unrotated."""
+    i, j, cosines = reachable_pairs(rotated[left], rotated[right], threshold - _SLACK)
+    i, j = left[i], right[j]
     close = np.flatnonzero(cosines < threshold + _SLACK)
     a, b = i[close], j[close]
-    squares = _paired_products(left, left, a, a) * _paired_products(right, right, b, b)
-    cosines[close] = _paired_products(left, right, a, b) / np.sqrt(squares)
-    return i[cosines >= threshold], j[cosines >= threshold]
+    squares = _paired_products(vectors, vectors, a, a) * _paired_products(vectors, vectors, b, b)
+    cosines[close] = _paired_products(vectors, vectors, a, b) / np.sqrt(squares)
+    wanted = (cosines >= threshold) & ((i < j) | (left is not right))
+    return i[wanted], j[wanted]
+
+
+def _reach(threshold: float) -> float:
+    """The most that two linked unit vectors can differ by in any direction."""
+    return math.sqrt(2 - 2 * threshold + _SLACK)
+
+
+def _tiles(
+    block: np.ndarray, along: np.ndarray, threshold: float, tile_rows: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows on both sides of each tile that can hold a link, within one block or between two."""
+    in_order = np.argsort(along, kind="stable")
+    blocks = [in_order[block[in_order] == number] for number in np.unique(block)]
+    sides = [np.array_split(rows, math.ceil(len(rows) / tile_rows)) for rows in blocks]
+    tiles = product(*sides) if len(sides) == 2 else combinations_with_replacement(sides[0], 2)
+    return ((left, right) for left, right in tiles if along[right[0]] - along[left[-1]] <= _reach(threshold))
 
 
 def _principal_axes(vectors: DataFrame) -> np.ndarray:
@@ -106,26 +128,33 @@ def _principal_axes(vectors: DataFrame) -> np.ndarray:
 def _along(direction: np.ndarray) -> Column:
     """The coordinate of a row's unit vector in a direction."""
 
-    def product(one: Column, other: Column) -> Column:
+    def dot(one: Column, other: Column) -> Column:
         terms = F.zip_with(one, other, lambda a, b: F.coalesce(a * b, F.lit(0.0)))
         return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
     scaled = F.transform("vector", lambda value: value / F.col("largest"))
-    return product(scaled, F.lit(direction)) / F.sqrt(product(scaled, scaled))
+    return dot(scaled, F.lit(direction)) / F.sqrt(dot(scaled, scaled))
+
 
+def _block_rows(vectors: DataFrame, tile_rows: int) -> int:
+    """As many rows as fit into a block's memory, while the largest label still gives every task some work."""
+    most, widest = (size or 1 for size in vectors.groupBy(*_GROUP).count().agg(F.max("count"), F.max("width")).first())
+    blocks = math.sqrt(2 * _BLOCK_PAIRS_PER_TASK * task_count(vectors.sparkSession, most))
+    return max(tile_rows, min(math.ceil(most / blocks), _BLOCK_BYTES // (8 * widest + _ROW_BYTES)))
 
-def _tiles(vectors: DataFrame, axes: np.ndarray, threshold: float, tile_rows: int) -> DataFrame:
+
+def _block_pairs(vectors: DataFrame, axes: np.ndarray, threshold: float, block_rows: int) -> DataFrame:
     """Each vector once for every pair of blocks, ``low`` and ``high``, that its own ``block`` is part of.
 
-    A label's vectors are cut into blocks along the first component. Linked unit vectors differ by at most
-    sqrt(2 - 2 threshold) in any direction, so blocks that lie further apart than that are never brought together.
+    A label's vectors are cut into blocks along the first component. Blocks that lie out of each other's reach there
+    are never brought together.
     """
     places = materialize(vectors.select("node", *_GROUP, _along(axes[:, :1].ravel()).alias("along")), "places")
     ranked = with_total_before(places, "rank", F.lit(1), order=["along", "node"], by=_GROUP)
-    blocked = ranked.withColumn("block", F.expr(f"rank div {tile_rows}"))
+    blocked = ranked.withColumn("block", F.expr(f"rank div {block_rows}"))
 
     spans = blocked.groupBy(*_GROUP, "block").agg(F.min("along").alias("from"), F.max("along").alias("to"))
-    reach, by_label = math.sqrt(2 - 2 * threshold + _SLACK), Window.partitionBy(*_GROUP)
+    reach, by_label = _reach(threshold), Window.partitionBy(*_GROUP)
     # With each block stretched by the reach, its partners are the blocks that have begun when it ends, less those
     # that have ended when it begins. The window holds two rows per block.
     edges = spans.selectExpr(*_GROUP, "block", f"stack(2, `from`, false, `to` + {reach}D, true) AS (at, is_end)")
@@ -138,27 +167,30 @@ def _tiles(vectors: DataFrame, axes: np.ndarray, threshold: float, tile_rows: in
         .join(vectors.select("node", "copies", "vector"), "node")
         .withColumn("other", F.explode(F.sequence("first", "last")))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .select("node", "copies", "vector", *_GROUP, "block", "low", "high")
+        .select("node", "copies", "vector", "along", *_GROUP, "block", "low", "high")
     )
 
 
-def _compare(tiles: DataFrame, axes: np.ndarray, threshold: float) -> DataFrame:
-    """One row per tile and ``node`` with a link in it: the number of its ``links``, and a node connected to it."""
-    shared_axes = tiles.sparkSession.sparkContext.broadcast(axes)
-
-    def compare(tile: pa.Table) -> Columns:
-        tile = tile.sort_by("node")
-        nodes, copies, block, low, high = (tile[name].to_numpy() for name in ("node", "copies", "block", "low", "high"))
-        vectors = _matrix(tile["vector"].combine_chunks())
-        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-        i, j = _similar_pairs(vectors[left], vectors[right], shared_axes.value, threshold)
-        once = (i < j) | (low[0] != high[0])
-        i, j = left[i[once]], right[j[once]]
-        links = (np.bincount(i, copies[j], len(nodes)) + np.bincount(j, copies[i], len(nodes))).astype(np.int64)
+def _compare(pairs: DataFrame, axes: np.ndarray, threshold: float, tile_rows: int) -> DataFrame:
+    """One row per pair of blocks and ``node`` with a link there: the number of its ``links``, and a connected node."""
+    shared_axes = pairs.sparkSession.sparkContext.broadcast(axes)
+
+    def compare(pair: pa.Table) -> Columns:
+        pair = pair.sort_by("node")
+        nodes, copies, block, along = (pair[name].to_numpy() for name in ("node", "copies", "block", "along"))
+        vectors, rotation = _matrix(pair["vector"].combine_chunks()), shared_axes.value
+        rotated = _unit(vectors) @ rotation if vectors.shape[1] == len(rotation) else _unit(vectors)
+        links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+        for left, right in _tiles(block, along, threshold, tile_rows):
+            i, j = _similar_pairs(vectors, rotated, left, right, threshold)
+            if len(i):
+                np.add.at(links, i, copies[j])
+                np.add.at(links, j, copies[i])
+                roots = local_roots(len(nodes), roots[i], roots[j])[roots]
         linked = np.flatnonzero(links)
-        return {"node": nodes[linked], "links": links[linked], "via": nodes[local_roots(len(nodes), i, j)[linked]]}
+        return {"node": nodes[linked], "links": links[linked], "via": nodes[roots[linked]]}
 
-    return map_groups(tiles, [*_GROUP, "low", "high"], compare, "node bigint, links bigint, via bigint")
+    return map_groups(pairs, [*_GROUP, "low", "high"], compare, "node bigint, links bigint, via bigint")
 
 
 def embedding_components(embeddings: DataFrame, threshold: float, tile_rows: int = 1024) -> DataFrame:
@@ -166,7 +198,8 @@ def embedding_components(embeddings: DataFrame, threshold: float, tile_rows: int
 
     One row per input row: ``vec_id``, ``n_links`` to other rows, the smallest id that links reach as
     ``component_id``, and ``kept``, which tells whether that is its own. Equal vectors are collapsed first, a task
-    holds two blocks of ``tile_rows``, and it passes on counts and a spanning forest, never the pairs.
+    holds two blocks of bounded size and compares ``tile_rows`` of each at a time, and it passes on counts and a
+    spanning forest, never the pairs.
 
     A null label, and a vector that is null, empty, zero or holds a null or non-finite number, link with nothing.
     Vectors of different lengths never link. Rows with repeated or null ids are compared like any other; a null id
@@ -191,7 +224,8 @@ def embedding_components(embeddings: DataFrame, threshold: float, tile_rows: int
     )
     distinct = materialize(distinct.withColumn("width", F.size("vector")), "distinct-vectors")
     axes = _principal_axes(distinct)
-    found = materialize(_compare(_tiles(distinct, axes, threshold, tile_rows), axes, threshold), "tile-links")
+    pairs = _block_pairs(distinct, axes, threshold, _block_rows(distinct, tile_rows))
+    found = materialize(_compare(pairs, axes, threshold, tile_rows), "tile-links")
 
     placed = (
         distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")

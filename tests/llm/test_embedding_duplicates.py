@@ -45,13 +45,24 @@ def test_hopeless_pairs_are_given_up_after_the_leading_dimensions(monkeypatch):
     assert len(followed) == 3 and followed[0] < 0.02 * 300**2
 
 
-def test_links_and_components_across_many_tiles(spark):
+@pytest.mark.parametrize("n_blocks", [1, 2])
+def test_tiles_hold_each_pair_within_reach_once_and_leave_out_distant_ones(n_blocks):
+    along = np.random.default_rng(0).uniform(-1, 1, 200)
+    block, met = (along > 0) * (n_blocks - 1), np.zeros((200, 200), int)
+    for left, right in embedding_duplicates._tiles(block, along, 0.98, tile_rows=7):
+        met[np.ix_(left, right)] += 1
+    gap = along - along[:, None]
+    is_due = (gap > 0) & (gap <= 0.2) & (block - block[:, None] == n_blocks - 1)
+    assert is_due.any() and (met[is_due] == 1).all() and not met[gap > 0.6].any()
+
+
+def test_links_and_components_across_many_blocks_of_many_tiles(spark):
     vectors, labels = clustered(400, 16), np.arange(400) % 4 // 3
     linked = (unit(vectors) @ unit(vectors).T >= 0.93) & (labels[:, None] == labels) & ~np.eye(400, dtype=bool)
     roots = smallest_connected(range(400), lambda a, b: linked[a, b])
     rows = local_rows(spark, EMBEDDINGS, zip(range(400), vectors.tolist(), labels.tolist()))
     expected = [(n, int(linked[n].sum()), roots[n], roots[n] == n) for n in range(400)]
-    assert_same_rows(embedding_components(rows, 0.93, tile_rows=20), expected)
+    assert_same_rows(embedding_components(rows, 0.93, tile_rows=8), expected)
 
 
 def test_odd_rows(spark):
