@@ -6,6 +6,7 @@ import random
 from collections.abc import Iterator
 
 UNKNOWN = "unknown"
+PROPRIETARY = "proprietary"
 
 # The usual ways to name a licence in a sentence.
 _STATEMENTS = (
@@ -120,7 +121,7 @@ _FAMILIES = {
             "This work has been dedicated to the public domain.",
         ),
     ),
-    "proprietary": (
+    PROPRIETARY: (
         (),
         (),
         (

@@ -8,6 +8,7 @@ words meet the model in a broadcast join, and only the numbers of the matched fe
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from spokelake.llm import license_notices
 from spokelake.llm.corpus import id_and_text
-from spokelake.llm.license_notices import UNKNOWN
+from spokelake.llm.license_notices import PROPRIETARY, UNKNOWN
 from spokelake.operators.frames import with_computed
 from spokelake.session import materialize
 
@@ -157,12 +158,22 @@ def _paragraph_features(docs: DataFrame, model: LicenseModel) -> DataFrame:
     )
 
 
+def _hallmarks(templates: list[list[list[int]]]) -> list[list[list[int]]]:
+    """Of each notice the features that no other family uses, such as its licence's name; all, if there are none."""
+    users = Counter(feature for notices in templates for feature in set().union(*notices))
+    return [
+        [[feature for feature in notice if users[feature] == 1] or notice for notice in notices]
+        for notices in templates
+    ]
+
+
 def classify_paragraphs(docs: DataFrame, model: LicenseModel, min_template_match: float = 0.6) -> DataFrame:
     """One row per ``doc_id`` and ``paragraph``, counted from 0, that holds a feature; all others are unknown.
 
     ``family`` is the likeliest licence family if its ``probability`` reaches the model's threshold, else ``UNKNOWN``.
     ``template_match`` is the largest share of the features of one of that family's notices that the paragraph holds.
-    The prediction is ``confirmed`` if that is at least ``min_template_match``.
+    A notice counts as 0 if the paragraph holds only wording that other families use too. The prediction is
+    ``confirmed`` if the match is at least ``min_template_match``.
     """
     weights = _constant(model.weights, "array<array<double>>")
 
@@ -177,13 +188,17 @@ def classify_paragraphs(docs: DataFrame, model: LicenseModel, min_template_match
     def add_odds(total: Column, score: Column) -> Column:
         return total + F.exp((score - F.col("scores")[F.col("best")]) / model.temperature)
 
-    def share_held(notice: Column) -> Column:
-        return F.try_divide(F.size(F.array_intersect(notice, "features")), F.size(notice))
+    def share_held(notice: Column, hallmarks: Column) -> Column:
+        share = F.try_divide(F.size(F.array_intersect(notice, "features")), F.size(notice))
+        return F.when(F.arrays_overlap(hallmarks, "features"), share).otherwise(0.0)
+
+    def of_best_family(notices: list[list[list[int]]]) -> Column:
+        return _constant(notices, "array<array<array<int>>>")[F.col("best")]
 
-    notices = _constant(model.templates, "array<array<array<int>>>")[F.col("best")]
+    shares = F.zip_with(of_best_family(model.templates), of_best_family(_hallmarks(model.templates)), share_held)
     scored = with_computed(scored, probability=1 / F.aggregate("scores", F.lit(0.0), add_odds))
     is_known = F.col("probability") >= model.threshold
-    matched = with_computed(scored, template_match=F.when(is_known, F.array_max(F.transform(notices, share_held))))
+    matched = with_computed(scored, template_match=F.when(is_known, F.array_max(shares)))
     return matched.select(
         "doc_id",
         "paragraph",
@@ -195,30 +210,33 @@ def classify_paragraphs(docs: DataFrame, model: LicenseModel, min_template_match
 
 
 def scan_licenses(docs: DataFrame, model: LicenseModel, min_template_match: float = 0.6) -> DataFrame:
-    """One row per ``doc_id``: the ``license`` of its surest confirmed paragraph, or ``UNKNOWN`` without one.
+    """One row per ``doc_id``: the ``license`` of its first confirmed paragraph, or ``UNKNOWN`` without one.
 
-    That ``paragraph``, its ``probability`` and its ``template_match`` follow. ``licenses`` joins all confirmed
-    families by commas, and ``n_unconfirmed`` counts the predictions that no notice backs, for review.
+    A text states its own licence before those that it mentions or bundles. A reservation of rights often precedes an
+    open licence, so it decides only where there is no other. That ``paragraph``, its ``probability`` and its
+    ``template_match`` follow. ``licenses`` joins all confirmed families by commas, and is the column to filter on
+    where any restriction matters. ``n_unconfirmed`` counts the predictions that no notice backs, for review.
 
-    Every paragraph of a text is classified, however long it is; a null or empty text has none. Ties go to the
-    earliest paragraph. Rows that share an id, null too, are reported together, and repeats count once. An empty table
+    Every paragraph of a text is classified, however long it is; a null or empty text has none. Rows that share an id,
+    null too, are reported together, where ties go to the surest paragraph and repeats count once. An empty table
     gives no rows.
     """
     predicted = classify_paragraphs(docs, model, min_template_match).where(F.col("family") != UNKNOWN)
     confirmed = F.col("confirmed")
-    surest = F.struct("probability", "template_match", (-F.col("paragraph")).alias("earliness"), "family")
+    is_open, earliness = (F.col("family") != PROPRIETARY).alias("is_open"), (-F.col("paragraph")).alias("earliness")
+    declared = F.struct(is_open, earliness, "probability", "template_match", "family")
     found = predicted.groupBy("doc_id").agg(
-        F.max(F.when(confirmed, surest)).alias("surest"),
+        F.max(F.when(confirmed, declared)).alias("declared"),
         F.sort_array(F.collect_set(F.when(confirmed, F.col("family")))).alias("licenses"),
         F.count_if(~confirmed).alias("n_unconfirmed"),
     )
     ids = id_and_text(docs).select(F.col("doc_id").alias("any_id")).distinct()
     return ids.join(found, F.col("any_id").eqNullSafe(F.col("doc_id")), "left").select(
         F.col("any_id").alias("doc_id"),
-        F.coalesce("surest.family", F.lit(UNKNOWN)).alias("license"),
-        (-F.col("surest.earliness")).alias("paragraph"),
-        F.round("surest.probability", 6).alias("probability"),
-        "surest.template_match",
+        F.coalesce("declared.family", F.lit(UNKNOWN)).alias("license"),
+        (-F.col("declared.earliness")).alias("paragraph"),
+        F.round("declared.probability", 6).alias("probability"),
+        "declared.template_match",
         F.concat_ws(",", "licenses").alias("licenses"),
         F.zeroifnull("n_unconfirmed").alias("n_unconfirmed"),
     )

@@ -67,6 +67,17 @@ def test_a_prediction_needs_a_template_to_count(model):
     assert (strict.license, strict.n_unconfirmed) == (UNKNOWN, 1)
 
 
+def test_wording_that_all_families_share_confirms_none(model):
+    texts = ["Distributed under the terms of the License.", "This work is licensed under this License."]
+    assert classify_paragraphs(documents(enumerate(texts)), model).where("confirmed").isEmpty()
+
+
+def test_the_first_open_licence_is_the_declared_one(model):
+    text = "All rights reserved.\nCode released under the BSD 3-clause license.\nSPDX-License-Identifier: GPL-2.0-only"
+    (found,) = scan_licenses(documents([(1, text)]), model).collect()
+    assert (found.license, found.paragraph, found.licenses) == ("BSD", 1, "BSD,GPL,proprietary")
+
+
 def test_odd_rows(model, capsys):
     notice = "Released under the MIT License."
     rows = [
