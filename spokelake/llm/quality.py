@@ -2,30 +2,33 @@
 
 The references are learned from the whole corpus, and distances are Jensen-Shannon distances in bits, from 0 to 1.
 Everything is built-in Spark functions. A document is measured within its own row, so no text is ever shuffled.
+The references are a table with a row per language, which is broadcast only if it measures small.
 """
 
 from __future__ import annotations
 
-import json
 import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokelake.llm.corpus import WORD, as_decisions, id_and_text
-from spokelake.operators.frames import with_computed
-from spokelake.session import materialize
+from spokelake.operators.frames import as_lookup, local_rows, with_computed
+from spokelake.session import materialize, materialize_with
 
 SYMBOLS = "#*$%&|<>"
 # The classes of a word's characters besides small letters and "anything else": capitals, letters of scripts
 # without case, digits, and the punctuation of sentences.
 _CLASSES = (r"\p{Lu}\p{Lt}", r"\p{Lo}\p{Lm}\p{M}", r"\p{N}", r".,;:!?'\"()\p{Pd}\p{Pi}\p{Pf}")
 _N_CLASSES = len(_CLASSES) + 2
-_REFERENCES = "array<struct<lang:string,class_shares:array<double>,words:array<string>,word_shares:array<double>>>"
+_REFERENCES = "lang string, class_shares array<double>, words array<string>, word_shares array<double>"
+# What a reference takes in memory besides its letters: once, and for each of its words.
+_LANGUAGE_BYTES, _WORD_BYTES = 192, 24
+_BLOCK_BYTES = 256 << 10
+_LISTED_WORDS = 10_000
 
 
 @dataclass(frozen=True)
@@ -34,8 +37,8 @@ class Rules:
 
     A document fails the base rules with fewer than ``min_words`` words, or if more than ``max_repeat_percent`` of
     them lie in repeated three-word windows. A histogram of fewer than ``min_chars`` characters or ``min_terms`` runs
-    of letters is not judged. The ``max_languages`` most frequent languages with at least ``min_language_docs``
-    documents get a reference, of their ``common_words`` most widespread words.
+    of letters is not judged. Every language with at least ``min_language_docs`` documents gets a reference, of its
+    ``common_words`` most widespread words.
     """
 
     min_words: int = 50
@@ -45,7 +48,6 @@ class Rules:
     min_chars: int = 100
     min_terms: int = 40
     common_words: int = 24
-    max_languages: int = 200
     min_language_docs: int = 10
 
 
@@ -69,19 +71,32 @@ def _words() -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def _common_words(docs: DataFrame, rules: Rules) -> dict[str, list[str]]:
-    """For each frequent language, the words that most of its documents use."""
-    languages = docs.dropna(subset=["lang"]).groupBy("lang").count().where(F.col("count") >= rules.min_language_docs)
-    frequent = [row.lang for row in languages.orderBy(F.desc("count"), "lang").take(rules.max_languages)]
-    uses = docs.where(F.col("lang").isin(frequent)).select(
-        "lang", F.explode_outer(F.array_distinct(_terms())).alias("word")
-    )
+def _in_order(value: str, order: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(order, value)))[value]
+
+
+def _common_words(docs: DataFrame, rules: Rules) -> DataFrame:
+    """For each ``lang`` with enough documents, the ``words`` that most of them use."""
+    named = docs.dropna(subset=["lang"])
+    languages = named.groupBy("lang").count().where(F.col("count") >= rules.min_language_docs)
+    uses = named.select("lang", F.explode_outer(F.array_distinct(_terms())).alias("word"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("uses"), "word"))
     ranked = uses.groupBy("lang", "word").agg(F.count("word").alias("uses")).withColumn("rank", rank)
-    common = defaultdict(list)
-    for row in sorted(ranked.where(f"rank <= {rules.common_words} AND uses > 0").collect()):
-        common[row.lang].append(row.word)
-    return common
+    common = ranked.where(f"rank <= {rules.common_words} AND uses > 0")
+    return common.groupBy("lang").agg(_in_order("word", "rank").alias("words")).join(languages, "lang", "semi")
+
+
+def _with_size(languages: DataFrame) -> tuple[DataFrame, int]:
+    """The rows of ``lang`` and ``words`` written out, and the bytes that references for all of them take."""
+    size = F.octet_length(F.concat_ws("", "lang", "words")) + _LANGUAGE_BYTES + _WORD_BYTES * F.size("words")
+    written, seen = materialize_with(languages, "languages", size=F.sum(size))
+    return written, seen["size"] or 0
+
+
+def _counted_terms(languages: DataFrame) -> Column:
+    """At least the ``terms`` that are ``words`` of a language: only those if they can be listed, otherwise all."""
+    listed = [word for (word,) in languages.select(F.explode("words")).distinct().take(_LISTED_WORDS + 1)]
+    return F.col("terms") if len(listed) > _LISTED_WORDS else F.filter("terms", lambda term: term.isin(*listed))
 
 
 def _with_repeat_words(docs: DataFrame) -> DataFrame:
@@ -104,8 +119,8 @@ def _with_repeat_words(docs: DataFrame) -> DataFrame:
     )
 
 
-def _profiles(docs: DataFrame, vocabulary: Sequence[str], rules: Rules) -> DataFrame:
-    """Each document's base counts, its ``class_counts``, and the ``word_counts`` of the words in ``vocabulary``."""
+def _profiles(docs: DataFrame, counted_terms: Column, rules: Rules) -> DataFrame:
+    """Each document's base counts, its ``class_counts``, and the ``word_counts`` of its ``counted_terms``."""
     split = docs.withColumns(
         {
             "words": _words(),
@@ -118,7 +133,7 @@ def _profiles(docs: DataFrame, vocabulary: Sequence[str], rules: Rules) -> DataF
         {
             "word_chars": F.length(F.concat_ws("", "words")),
             "classes": F.array(*(F.length(F.regexp_replace("marks", f"[^{members}]+", "")) for members in _CLASSES)),
-            "hits": F.sort_array(F.filter("terms", lambda term: term.isin(*vocabulary))),
+            "hits": F.sort_array(counted_terms),
         }
     )
     run_bounds = "filter(sequence(0, size(hits)), i -> i IN (0, size(hits)) OR get(hits, i) != get(hits, i - 1))"
@@ -183,19 +198,35 @@ def _word_match(reference: Column) -> Column:
     return F.struct(word_distance, *(reference[name].alias(name) for name in ("lang", "class_shares")))
 
 
-def _judge(profiles: DataFrame, references: Sequence[Reference], rules: Rules) -> DataFrame:
+def _with_closest_match(profiles: DataFrame, known: DataFrame, size_bytes: int) -> DataFrame:
+    """Add each profile's ``match`` with the closest ``reference`` in ``known``, which must not be empty.
+
+    The references are met in blocks, so that a profile is repeated once per block instead of once per language.
+    """
+    block = F.pmod(F.xxhash64("lang"), F.lit(size_bytes // _BLOCK_BYTES + 1))
+    blocks = known.groupBy(block).agg(F.collect_list("reference").alias("block")).select("block")
+    paired = profiles.crossJoin(as_lookup(blocks, size_bytes))
+    matches = paired.withColumn("match", F.array_min(F.transform("block", _word_match)))
+    unchanged = (F.first(name).alias(name) for name in profiles.columns if name != "row")
+    return matches.groupBy("row").agg(*unchanged, F.min("match").alias("match"))
+
+
+def _judge(profiles: DataFrame, references: DataFrame, size_bytes: int, rules: Rules) -> DataFrame:
     """Add the ``reference_lang`` that each profile is held against, both distances from it, and ``kept``."""
 
     def has_odd_words(distance: str) -> Column:
         return _too_far(distance, rules.max_word_distance, "n_terms", rules.min_terms, rules.common_words + 1)
 
-    known = F.from_json(F.lit(json.dumps([asdict(reference) for reference in references])), _REFERENCES)
-    own = F.filter(known, lambda reference: reference["lang"] == F.col("lang"))
-    fits_own = F.col("own").isNotNull() & ~has_odd_words("own.word_distance")
-    match = F.when(fits_own, F.col("own")).otherwise(F.array_min(F.transform(known, _word_match)))
+    known = references.select("lang", F.struct("*").alias("reference"))
+    own = F.when(F.col("reference").isNotNull(), _word_match(F.col("reference")))
+    matched = with_computed(profiles.join(as_lookup(known, size_bytes), "lang", "left"), match=own).drop("reference")
+    if not references.isEmpty():
+        astray = F.col("lang").isNull() | has_odd_words("match.word_distance")
+        closest = _with_closest_match(matched.where(astray).drop("match"), known, size_bytes)
+        matched = matched.where(~astray).unionByName(closest)
     char_distance = jensen_shannon(F.col("class_counts"), F.col("word_chars"), F.col("match.class_shares"))
     measured = with_computed(
-        with_computed(with_computed(profiles, own=F.get(F.transform(own, _word_match), 0)), match=match),
+        matched,
         reference_lang=F.col("match.lang"),
         word_distance=F.col("match.word_distance"),
         char_distance=F.when(F.col("match").isNotNull(), char_distance),
@@ -204,23 +235,29 @@ def _judge(profiles: DataFrame, references: Sequence[Reference], rules: Rules) -
     return measured.withColumn("kept", ~(F.col("base_failed") | odd_characters | has_odd_words("word_distance")))
 
 
-def _references(profiles: DataFrame, common: Mapping[str, list[str]]) -> list[Reference]:
-    """The mean histograms of each language in ``common``. Every document weighs the same, however long it is."""
-    own_words = F.from_json(F.lit(json.dumps(common)), "map<string,array<string>>")[F.col("lang")]
+def _references(profiles: DataFrame, languages: DataFrame) -> DataFrame:
+    """The mean histograms of each of the ``languages``. Every document weighs the same, however long it is."""
     shares = F.concat(
         F.transform("class_counts", lambda count: count / F.col("word_chars")),
-        F.transform(own_words, lambda word: F.coalesce(F.col("word_counts")[word], F.lit(0)) / F.col("n_terms")),
+        F.transform("words", lambda word: F.coalesce(F.col("word_counts")[word], F.lit(0)) / F.col("n_terms")),
     )
-    usable = profiles.where(F.col("lang").isin(*common) & (F.col("n_terms") > 0))
+    usable = profiles.where(F.col("n_terms") > 0).join(languages, "lang")
     bins = usable.select("lang", F.posexplode_outer(shares).alias("bin", "share"))
-    means = defaultdict(list)
     # Rounding hides the order in which the tasks' sums were added.
-    for lang, _, share in sorted(bins.groupBy("lang", "bin").agg(F.round(F.avg("share"), 7)).collect()):
-        means[lang].append(share)
-    return [
-        Reference(lang, mean[:_N_CLASSES], common[lang], [*mean[_N_CLASSES:], max(0.0, 1 - sum(mean[_N_CLASSES:]))])
-        for lang, mean in means.items()
-    ]
+    means = bins.groupBy("lang", "bin").agg(F.round(F.avg("share"), 7).alias("share"))
+    histograms = means.groupBy("lang").agg(_in_order("share", "bin").alias("mean")).join(languages, "lang")
+    common = F.slice("mean", _N_CLASSES + 1, F.size("words"))
+    word_shares = F.array_append(common, F.greatest(1 - _total(common), F.lit(0.0))).alias("word_shares")
+    return histograms.select("lang", F.slice("mean", 1, _N_CLASSES).alias("class_shares"), "words", word_shares)
+
+
+def _learn_references(profiles: DataFrame, languages: DataFrame, size_bytes: int, rules: Rules) -> DataFrame:
+    """References from the profiles that a first estimate keeps. Where it keeps none, that estimate stands."""
+    passed, languages = profiles.where(~F.col("base_failed")), as_lookup(languages, size_bytes)
+    rough = materialize(_references(passed, languages), "rough-references")
+    refined = _references(_judge(passed, rough, size_bytes, rules).where("kept"), languages)
+    refined = materialize(refined, "references")
+    return refined.unionByName(rough.join(refined, "lang", "anti"))
 
 
 def assess_quality(docs: DataFrame, rules: Rules = Rules(), references: Sequence[Reference] | None = None) -> DataFrame:
@@ -228,20 +265,22 @@ def assess_quality(docs: DataFrame, rules: Rules = Rules(), references: Sequence
 
     Unless ``references`` are given, they are learned twice: from all documents that pass the base rules, and then
     from those that this first estimate keeps, so that junk does not shape them. A document whose words do not fit its
-    own language is held against the closest one instead, so a null or wrong ``lang`` does it no harm.
+    own language is held against the closest one instead, so a null or wrong ``lang`` does it no harm. For a named
+    language without a reference, such as one with too few documents, the distances are null and the base rules decide.
 
     A null or empty text has no words and fails the base rules. Texts of any length are measured whole. Repeated
     rows and null ids are judged like any other, and a tie between languages goes to the first by name. Without any
     reference, as in a tiny table, the distances are null and the base rules decide. An empty table gives no rows.
     """
+    if references and len({known.lang for known in references}) < len(references):
+        raise ValueError("A language can have only one reference.")
     texts = id_and_text(docs, F.col("lang").cast("string"))
-    common = _common_words(texts, rules) if references is None else {known.lang: known.words for known in references}
-    vocabulary = sorted({word for words in common.values() for word in words})
-    profiles = materialize(_profiles(texts, vocabulary, rules), "profiles")
-    if references is None:
-        rough = _references(profiles.where(~F.col("base_failed")), common)
-        references = _references(_judge(profiles, rough, rules).where("kept"), common) or rough
-    return _judge(profiles, references, rules).select(
+    given = None if references is None else local_rows(docs.sparkSession, _REFERENCES, map(astuple, references))
+    languages, size_bytes = _with_size(_common_words(texts, rules) if given is None else given)
+    profiles = _profiles(texts, _counted_terms(languages), rules)
+    profiles = materialize(profiles.withColumn("row", F.monotonically_increasing_id()), "profiles")
+    table = _learn_references(profiles, languages, size_bytes, rules) if given is None else languages
+    return _judge(profiles, table, size_bytes, rules).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"),
         *("reference_lang", "char_distance", "word_distance", "text_key"),
     )

@@ -9,7 +9,7 @@ import pytest
 
 from spokelake.llm.quality import Reference, Rules, assess_quality, drop_low_quality
 from spokelake.llm.queries import document_quality
-from tests.llm.support import assert_runs_no_python, documents, prose
+from tests.llm.support import assert_runs_no_python, documents, prose, settings
 from tests.support.compare import assert_same_rows
 from tests.support.tables import table_rows
 
@@ -32,6 +32,12 @@ def distance(p, q):
     return math.sqrt(sum(x / 2 * math.log2(2 * x / (a + b)) for a, b in zip(p, q) for x in (a, b) if x))
 
 
+def foreign_prose(seed, language):
+    """Clean text of a made-up language, which has a caseless alphabet of its own and so shares no word with another."""
+    alphabet = {ord("a") + n: 0x4E00 + 26 * language + n for n in range(26)}
+    return prose(seed).lower().translate(alphabet)
+
+
 def test_base_counts_of_odd_texts(spark, capsys):
     draw = Random(1)
     parts = ["a", "a", "b", "A", "#", "<é>", "😀", "\xa0", "\x1c", *"    \n\n\r\t\x0b\x0c"]
@@ -69,6 +75,41 @@ def test_junk_goes_and_clean_documents_stay(spark):
     assert_same_rows(kept.select("doc_id", "text", "lang"), clean)
 
 
+@pytest.mark.parametrize(("n_docs", "reference_lang"), [(9, None), (10, "rare")])
+def test_clean_text_of_a_rare_language_stays(spark, n_docs, reference_lang):
+    clean = [(n, prose(n), "en") for n in range(30)]
+    clean += [(100 + n, foreign_prose(n, 0), "rare") for n in range(1, n_docs)]
+    docs = documents([*clean, (100, foreign_prose(0, 0)[:40], "rare"), (50, prose(50).upper(), None)])
+    assert_same_rows(drop_low_quality(docs).select("doc_id", "text", "lang"), clean)
+    assert {row.reference_lang for row in assess_quality(docs).collect() if row.doc_id >= 100} == {reference_lang}
+
+
+@pytest.mark.parametrize("small", [True, False], ids=["broadcast", "shuffled"])
+def test_each_of_many_languages_is_judged_by_its_own_reference(spark, monkeypatch, small):
+    if not small:
+        monkeypatch.setattr("spokelake.operators.frames.BROADCAST_BYTES", 0)
+        monkeypatch.setattr("spokelake.llm.quality._LISTED_WORDS", 0)
+        monkeypatch.setattr("spokelake.llm.quality._BLOCK_BYTES", 20_000)
+    clean = [(n, foreign_prose(n, n // 10), f"x{n // 10:03}") for n in range(2100)]
+    astray = [(-1, foreign_prose("a", 209), "x000"), *[(None, foreign_prose("b", 209), None)] * 2]
+    junk = (-2, foreign_prose("c", 209).replace(" ", "$$$ "), "x209")
+    expected = [(n, lang, True) for n, _, lang in clean] + [(n, "x209", True) for n, _, _ in astray]
+    with settings(spark, autoBroadcastJoinThreshold=-1):
+        assessed = assess_quality(documents([*clean, *astray, junk])).select("doc_id", "reference_lang", "kept")
+        assert_same_rows(assessed, [*expected, (-2, "x209", False)])
+
+
+def test_a_language_of_nothing_but_junk_is_still_judged(spark):
+    clean = [(n, prose(n), "en") for n in range(30)]
+    junk = [(n, prose(n).upper() if n % 2 else prose(n).replace(" ", "$$$ "), "xx") for n in range(30, 40)]
+    assert_same_rows(drop_low_quality(documents([*clean, *junk])).select("doc_id", "text", "lang"), clean)
+
+
+def test_two_references_for_one_language_are_refused(spark):
+    with pytest.raises(ValueError, match="only one reference"):
+        assess_quality(documents([]), references=[Reference("en", [0, 0, 0, 0, 1, 0], ["the"], [0.1, 0.9])] * 2)
+
+
 def test_without_references_the_base_rules_decide(spark):
     assessed = assess_quality(documents([(1, prose(1)), (2, "short")]))
     assert_same_rows(
