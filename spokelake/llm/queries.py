@@ -22,7 +22,7 @@ from spokelake.llm.sharding import assign_shards, shard_of
 from spokelake.llm.token_shards import read_token_shards, write_token_shards
 from spokelake.llm.tokens import ID_TYPE
 from spokelake.llm.warc import index_records, read_warc, write_warc
-from spokelake.session import materialize, scratch_folder, task_count
+from spokelake.session import scratch_folder, task_count
 from spokelake.sources import folders
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -106,14 +106,18 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str, n_shards: int = N_SHARDS) -> DataFrame:
     """Place each document in one of equally weighted shards by its id, and show where one more shard would put it."""
-    records = id_and_text(read_table(spark, data_dir, "documents")).select(
+    docs = read_table(spark, data_dir, "documents")
+    whole = docs.withColumns({"doc_id": F.col("doc_id").cast("bigint"), "text": F.coalesce("text", F.lit(""))})
+    placed = assign_shards(whole, "doc_id", [1] * n_shards)
+    return placed.select(
         "doc_id",
         (F.octet_length("text").cast("bigint") + _RECORD_PREFIX_BYTES).alias("size"),
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        shard_of("doc_id", [1] * (n_shards + 1)).alias("grown_shard"),
     )
-    placed = assign_shards(materialize(records, "records"), "doc_id", [1] * n_shards)
-    return placed.withColumn("grown_shard", shard_of("doc_id", [1] * (n_shards + 1)))
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokelake.llm.corpus import uniform
-from spokelake.operators.prefix_sums import with_total_before
+from spokelake.operators.prefix_sums import with_rows_before
 
 _LOT = "__lot"
 
@@ -41,13 +41,13 @@ def assign_shards(rows: DataFrame, key: str, weights: Sequence[float], seed: int
 
     Slots follow a hash of the key, so each shard is shuffled. They are numbered by many tasks per shard. Rows with
     equal or null keys all stay, and take neighbouring slots in the order of a hash of their other columns. Texts
-    play no other part, and an empty table gives an empty result. ``rows`` is read and shuffled twice, so where slots
-    are not needed, ``shard_of`` or ``write_shards`` is cheaper.
+    play no other part, and an empty table gives an empty result. ``rows`` is read twice, shuffled, and written to
+    scratch space in order of shard and slot. Where slots are not needed, ``shard_of`` or ``write_shards`` is cheaper.
     """
     rows = rows.drop("shard", "slot")
     lot = F.struct(F.xxhash64(F.lit(seed), key).alias("key"), F.xxhash64(F.struct("*").cast("string")).alias("row"))
     placed = rows.withColumns({"shard": shard_of(key, weights, seed), _LOT: lot})
-    return with_total_before(placed, "slot", F.lit(1), order=[_LOT], by=["shard"]).drop(_LOT)
+    return with_rows_before(placed, "slot", order=[_LOT], by=["shard"]).drop(_LOT)
 
 
 def moves(rows: DataFrame, key: str, before: Sequence[float], after: Sequence[float], seed: int = 0) -> DataFrame:

@@ -33,3 +33,19 @@ def with_total_before(
     total = F.zeroifnull(F.col(_CARRIED)) + F.zeroifnull(_sum_before(size, [*by, _RANGE], order))
     joined = join_groups(ranged, F.broadcast(carried), [*by, _RANGE], "left")
     return joined.withColumn(name, total).drop(_RANGE, _CARRIED)
+
+
+def with_rows_before(rows: DataFrame, name: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``with_total_before`` for a size of 1, which shuffles the rows once instead of twice.
+
+    The ranges are written out in order, with consecutive numbers. Each group's part of a range then needs only one
+    offset. The offsets are written out too, so that they are broadcast only if they are few enough.
+    """
+    ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    numbered = ordered.withColumns({_RANGE: F.spark_partition_id(), name: F.monotonically_increasing_id()})
+    ranged = materialize(numbered, "ranges")
+    parts = ranged.groupBy(*by, _RANGE).agg(F.count("*").alias(_CARRIED), F.min(name).alias(name))
+    offset = F.zeroifnull(_sum_before(F.col(_CARRIED), by, [_RANGE])) - F.col(name)
+    offsets = materialize(parts.select(*by, _RANGE, offset.alias(_CARRIED)), "offsets")
+    joined = join_groups(ranged, offsets, [*by, _RANGE])
+    return joined.withColumn(name, F.col(name) + F.col(_CARRIED)).drop(_RANGE, _CARRIED)

@@ -4,6 +4,7 @@ from collections import Counter
 from zlib import crc32
 
 import pytest
+from pyspark.sql import functions as F
 
 from spokelake.llm.queries import document_shards
 from spokelake.llm.sharding import assign_shards, moves, shard_of, write_shards
@@ -64,6 +65,22 @@ def test_bad_weights_are_refused(weights):
         shard_of("id", weights)
 
 
+def test_the_report_describes_the_documents_as_they_leave_the_sharding(spark, tmp_path, monkeypatch):
+    docs, sharded = documents([(1, "één"), (2, None), (None, "three")]), []
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+
+    def assign_and_mark(rows, *arguments):
+        sharded.append(assign_shards(rows, *arguments))
+        return sharded[0].withColumn("text", F.concat("text", F.lit("!")))
+
+    monkeypatch.setattr("spokelake.llm.queries.assign_shards", assign_and_mark)
+    report = document_shards(spark, str(tmp_path))
+    assert sharded[0].columns == [*docs.columns, "shard", "slot"]
+    assert report.columns == ["doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"]
+    marked = {1: "één!".encode(), 2: b"!", None: b"three!"}
+    assert_same_rows(report.select(report.columns[:3]), [(n, len(text) + 8, crc32(text)) for n, text in marked.items()])
+
+
 def test_the_sample_corpus_is_placed_whole(spark, sample_dir):
     placed = document_shards(spark, sample_dir).collect()
     texts = {row["doc_id"]: row["text"].encode() for row in table_rows(sample_dir, "documents")}
