@@ -87,14 +87,21 @@ def next_folder(spark: SparkSession, parent: str, key: str) -> str:
     return f"{parent}/{key}={last_number(spark, parent, key) + 1}"
 
 
+def _is_named_as_shared(spark: SparkSession, path: str) -> bool:
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    is_inside = bool(shared) and f"{qualified(spark, path)}/".startswith(f"{qualified(spark, shared).rstrip('/')}/")
+    return is_inside or path.startswith("file:")
+
+
 def for_tasks(spark: SparkSession, path: str) -> str:
     """The qualified path of a folder that tasks will write to.
 
     On a cluster, a path that merely defaults to the local file system is refused: each executor would write to its
-    own disk. A file system that all of them have mounted must be named as ``file:/...``.
+    own disk. A file system that all of them have mounted must be named as ``file:/...``, unless the path lies in
+    ``spark.checkpoint.dir``: that setting already says that they share the folder, however it is spelled.
     """
-    full = qualified(spark, path)
-    if full.startswith("file:") and not path.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+    full, is_cluster = qualified(spark, path), not spark.sparkContext.master.startswith("local")
+    if is_cluster and full.startswith("file:") and not _is_named_as_shared(spark, path):
         raise ValueError(
             f"{path} is on a local disk. Name shared storage, or write {full} if every executor mounts it."
         )

@@ -58,3 +58,10 @@ def data_dir(request) -> str:
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake.at(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def cluster(spark, monkeypatch) -> SparkSession:
+    """The session, reporting a made-up cluster as its master. Its shared folder is named by a plain path."""
+    monkeypatch.setattr(spark.sparkContext, "master", "spark://cluster.example:7077")
+    return spark

@@ -123,3 +123,10 @@ def test_the_sample_corpus_survives_the_round_trip(spark, sample_dir):
     starts = accumulate((len(ids) for _, ids in rows), initial=0)
     expected = [(doc_id, start, len(ids), crc32(np.array(ids, "<u4"))) for (doc_id, ids), start in zip(rows, starts)]
     assert_same_rows(token_shard_round_trip(spark, sample_dir), expected)
+
+
+def test_the_round_trip_runs_on_a_cluster_that_shares_a_mounted_folder(cluster, tmp_path):
+    documents([(2, "two words"), (1, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    ids = np.array(plain_ids("two words", END), "<u4")
+    expected = [(1, 0, 1, crc32(ids[-1:])), (2, 1, len(ids), crc32(ids))]
+    assert_same_rows(token_shard_round_trip(cluster, str(tmp_path)), expected)

@@ -122,3 +122,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_tasks_of_a_cluster_write_below_the_shared_folder_but_to_no_other_plain_path(cluster, tmp_path):
+    shared = cluster.conf.get("spark.checkpoint.dir")
+    assert folders.for_tasks(cluster, f"{shared}/a b") == f"file:{shared}/a b"
+    assert folders.for_tasks(cluster, f"file:{tmp_path}") == f"file:{tmp_path}"
+    for path in (str(tmp_path), f"{shared}-other/a", f"{shared}/../a"):
+        with pytest.raises(ValueError, match="local disk"):
+            folders.for_tasks(cluster, path)
