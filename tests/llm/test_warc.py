@@ -111,3 +111,10 @@ def test_the_round_trip_matches_its_statement(spark, sample_dir, tmp_path):
     copies = pages.selectExpr("page_id + 10000", "url", "if(page_id % 5 = 0, NULL, html)")
     pages.union(copies).write.parquet(f"{tmp_path}/pages.parquet")
     assert_matches_its_sql(spark, warc_round_trip, str(tmp_path))
+
+
+def test_the_round_trip_runs_on_a_cluster_that_shares_a_mounted_folder(cluster, tmp_path):
+    pages = local_rows(cluster, PAGES, [(1, "u", "copy"), (2, "u", None), (3, "u", "copy")])
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    expected = [(1, 4, "response", None), (2, 0, "response", None), (3, 4, "revisit", 1)]
+    assert_same_rows(warc_round_trip(cluster, str(tmp_path)).drop("payload_digest"), expected)
