@@ -66,6 +66,12 @@ def test_replaced_files_reach_the_gold_table(spark, lake, tmp_path):
     assert [row.task_name for row in lake.read("load_log").orderBy("run_ts").collect()] == 2 * steps
 
 
+def test_all_layers_run_on_a_cluster_that_shares_a_mounted_folder(cluster, tmp_path):
+    uploads = [jc_archive("202401", ride("A", 5)), weather_upload(2024, "USW00014734,20240105,PRCP,3")]
+    result = refresh_lake_to_gold(cluster, write_tables(tmp_path, stage_files=uploads), run_times=RUNS[:1])
+    assert_same_rows(result, [(1, "JC", date(2024, 1, 5), 1, None, 0.3)])
+
+
 def plainly_landed(uploads, run_time):
     archives = {
         path.rpartition("/")[::2]: file for path, file in plain.current_uploads(uploads, "trips", run_time).items()
