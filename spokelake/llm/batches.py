@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spokelake.session import ship_package
 
 BATCH_BYTES = 4 << 20
+_TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, object]
@@ -28,6 +30,31 @@ def _bounded(batch: pa.RecordBatch) -> Batches:
         yield batch
 
 
+@contextmanager
+def small_transfers(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run in this block hand their rows to Python about ``BATCH_BYTES`` at a time.
+
+    Spark's own batches of texts are many times larger than a task works on at once, and each is held twice outside
+    the JVM's heap and again by the Python worker.
+    """
+    earlier = spark.conf.get(_TRANSFER_BYTES, None)
+    # Spark ends a batch only after the row that passes the limit. With some room left, it need not be split again.
+    spark.conf.set(_TRANSFER_BYTES, BATCH_BYTES * 7 // 8)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(_TRANSFER_BYTES)
+        else:
+            spark.conf.set(_TRANSFER_BYTES, earlier)
+
+
+def _release_freed_memory() -> None:
+    """Workers outlive their tasks, and what one allocator has freed is of no use to another until it is given back."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_partitions(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """The columns that ``work`` yields for each partition's batches, which hold a few megabytes or a single row."""
     ship_package(rows.sparkSession)
@@ -35,8 +62,10 @@ def map_partitions(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]]
     arrow_schema = to_arrow_schema(columns)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Batches:
+        _release_freed_memory()
         for result in work(piece for batch in batches for piece in _bounded(batch)):
             yield pa.RecordBatch.from_pydict(dict(result), arrow_schema)
+        _release_freed_memory()
 
     return rows.mapInArrow(run, columns)
 

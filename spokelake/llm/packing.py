@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokelake.llm.batches import Columns, as_binaries, map_batches
+from spokelake.llm.batches import Columns, as_binaries, map_batches, small_transfers
 from spokelake.llm.corpus import as_decisions, id_and_text
 from spokelake.llm.tokens import ID_TYPE, Tokens, task_encoder
 from spokelake.operators.prefix_sums import with_total_before
@@ -91,7 +91,8 @@ def pack_documents(
     located = map_batches(id_and_text(docs), locate, "doc_id bigint, curve_key bigint, doc_tokens bigint, ids binary")
     # Row numbers are only used once they are written, so a task that is run again cannot change them.
     numbered = located.withColumns({"row": F.monotonically_increasing_id(), "tie": F.xxhash64("ids")})
-    tokenized = materialize(numbered, "tokens", compression="zstd")
+    with small_transfers(docs.sparkSession):
+        tokenized = materialize(numbered, "tokens", compression="zstd")
     queue = tokenized.select(*_CURVE_ORDER, "doc_tokens", F.lit(0).alias("trip"))
     if passes > 1:
         queue = with_total_before(queue, "rank", F.lit(1), _CURVE_ORDER).withColumn("trip", F.col("rank") % passes)

@@ -20,8 +20,9 @@ from tokenizers import Tokenizer
 from spokelake.llm.batches import as_strings, split_words
 
 ID_TYPE = np.dtype("<u4")
-# The memory that a worker spends on remembering words, and what one takes besides its letters and ids.
-_MEMORY_BYTES, _BYTES_PER_WORD = 96 << 20, 130
+# Room for some 700,000 remembered words with their ids.
+_MEMORY_BYTES, _MOST_CHUNKS = 24 << 20, 64
+_KNOWN_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()})
 
 # Latin and Cyrillic letters whose small form is one letter, and marks that often end a word.
 _LETTERS, _MARKS = "A-Za-zÀ-ÖØ-öø-įĲ-žА-я", ".,;:!?)#$%&*"
@@ -43,6 +44,34 @@ def _encode(tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
     return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
 
+class _Memory:
+    """Words with their packed ids, in an Arrow table. As Python objects they would take over four times the room."""
+
+    def __init__(self) -> None:
+        self._known = _KNOWN_WORDS.empty_table()
+
+    def look_up(self, words: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
+        words = words.cast(pa.string()).dictionary_encode()
+        # The known words are sought among the wanted ones, so only the smaller side is put into a hash table.
+        places = pc.index_in(self._known["word"], words.dictionary)
+        found = self._known["ids"].filter(places.is_valid())
+        rows = np.full(len(words.dictionary), -1, np.int32)
+        rows[places.drop_null().to_numpy()] = np.arange(len(found))
+        new = words.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(found) + np.arange(len(new))
+        encoded = pa.array(encode(as_strings(new)), pa.binary())
+        if len(new):
+            self._remember(pa.table([new, encoded], schema=_KNOWN_WORDS))
+        return pa.concat_arrays([*found.chunks, encoded]).take(rows).take(words.indices)
+
+    def _remember(self, new: pa.Table) -> None:
+        self._known = pa.concat_tables([self._known, new])
+        if self._known.nbytes > _MEMORY_BYTES:
+            self._known = _KNOWN_WORDS.empty_table()
+        elif self._known["word"].num_chunks > _MOST_CHUNKS:
+            self._known = self._known.combine_chunks()
+
+
 class _WordTable:
     """The packed ids of words. Each is encoded when it is first met, and is remembered while there is room.
 
@@ -52,16 +81,17 @@ class _WordTable:
 
     def __init__(self, tokenizer: Tokenizer, spelling: dict[int, str] | None = None) -> None:
         self._tokenizer, self._spelling = tokenizer, spelling
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._stems, self._others = _Memory(), _Memory()
 
     def ids_of(self, words: pa.Array) -> pa.Array:
         if not self._spelling:
-            return self._look_up(words, self._encode_words)
+            return self._others.look_up(words, self._encode_words)
         is_plain = pc.match_substring_regex(words, f"^{_PLAIN_WORD}$")
-        stems = self._look_up(pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), ""), self._split_stems)
-        rests = self._look_up(pc.if_else(is_plain, pc.utf8_ltrim(words, _ALPHABET), words), self._encode_words)
-        return pc.binary_join_element_wise(stems, rests, b"")
+        stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), "")
+        rests = pc.if_else(is_plain, pc.utf8_ltrim(words, _ALPHABET), words)
+        return pc.binary_join_element_wise(
+            self._stems.look_up(stems, self._split_stems), self._others.look_up(rests, self._encode_words), b""
+        )
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         return _encode(self._tokenizer, words)
@@ -71,17 +101,6 @@ class _WordTable:
         spelled = (stem if stem.isascii() else stem.translate(self._spelling) for stem in stems)
         return [array("I", map(id_of, split(stem))).tobytes() for stem in spelled]
 
-    def _look_up(self, words: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = words.dictionary_encode()
-        found = pa.array(list(map(self._known.get, as_strings(words.dictionary))), pa.binary())
-        new = as_strings(words.dictionary.filter(found.is_null()))
-        encoded = encode(new)
-        self._known.update(zip(new, encoded))
-        self._known_bytes += len(new) * _BYTES_PER_WORD + sum(map(len, new)) + sum(map(len, encoded))
-        return pc.replace_with_mask(found, found.is_null(), pa.array(encoded, pa.binary())).take(words.indices)
-
 
 def _word_table(tokenizer: Tokenizer) -> _WordTable | None:
     """The fastest table that gives the tokenizer's own ids on the probes; None if spacing matters to it."""

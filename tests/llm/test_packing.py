@@ -1,12 +1,17 @@
 """Packing along a Hilbert curve."""
 
+import tracemalloc
 from collections import Counter
 from itertools import accumulate, pairwise, product
+from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from spokelake.llm import tokens
+from spokelake.llm.batches import BATCH_BYTES
 from spokelake.llm.packing import assemble_sequences, hilbert_keys, pack_documents
 from spokelake.llm.queries import tokenizer_path
 from spokelake.operators import frames
@@ -73,3 +78,44 @@ def test_neighbours_share_a_topic_and_repeats_can_be_kept_apart(spark):
 
 def test_an_empty_table_gives_no_pieces(spark):
     assert assemble_sequences(pack_documents(documents([]), tokenizer_path(), END), 0).isEmpty()
+
+
+def test_texts_reach_the_workers_a_few_megabytes_at_a_time(spark, monkeypatch):
+    docs = spark.range(0, 4000, 1, 1).selectExpr("id AS doc_id", "repeat('word ', 1000) AS text")
+    handed, too_large = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    map_in_arrow, settings = type(docs).mapInArrow, spark.conf.getAll
+
+    def watched(rows, work, schema):
+        def counted(batch):
+            handed.add(batch.num_rows)
+            too_large.add(int(batch.nbytes > BATCH_BYTES))
+            return batch
+
+        return map_in_arrow(rows, lambda batches: work(map(counted, batches)), schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", watched)
+    pack_documents(docs, tokenizer_path(), END)
+    assert (handed.value, too_large.value) == (4000, 0)
+    assert spark.conf.getAll == settings
+
+
+def test_a_remembered_word_takes_little_more_than_its_letters_and_ids():
+    encode = tokens.Encoder(Path(tokenizer_path()).read_text("utf-8"))
+    words = pa.array(map("".join, product("abcdefghij", repeat=5)))
+    encode(words[:1], END)
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encode(words, END)
+        held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    finally:
+        tracemalloc.stop()
+    assert held < 40 * len(words)
+
+
+@pytest.mark.parametrize("room", [0, 2000, 1 << 20])
+def test_ids_do_not_depend_on_what_is_remembered(monkeypatch, room):
+    monkeypatch.setattr(tokens, "_MEMORY_BYTES", room)
+    encode = tokens.Encoder(Path(tokenizer_path()).read_text("utf-8"))
+    for text in (prose(n % 150, 12) for n in range(200)):
+        assert encode(pa.array([text]), END).ids.tolist() == plain_ids(text, END)
